@@ -19,16 +19,15 @@ def fill_missing(code: Column | str, marker: int = MISSING_MARKER) -> Column:
     return F.coalesce(nan_to_null(code), F.lit(marker))
 
 
+def is_int64(lowest: Column, highest: Column | None = None) -> Column:
+    """Whether a number, or a range of them, fits a signed 64-bit integer. False for NaN and the infinities."""
+    return (lowest >= -_INT64_LIMIT) & ((lowest if highest is None else highest) < _INT64_LIMIT)
+
+
 def code_to_int(code: Column | str) -> Column:
     """Truncate toward zero. Null if the code is missing or does not fit a signed 64-bit integer."""
     code = as_column(code)
-    return F.when((code >= -_INT64_LIMIT) & (code < _INT64_LIMIT), code.cast("long"))
-
-
-def is_out_of_range(code: Column | str) -> Column:
-    """True for a reported code that is infinite or does not fit a signed 64-bit integer."""
-    code = nan_to_null(code)
-    return (code < -_INT64_LIMIT) | (code >= _INT64_LIMIT)
+    return F.when(is_int64(code), code.cast("long"))
 
 
 def sentinel_to_null(code: Column | str, marker: int | str = MISSING_MARKER) -> Column:

@@ -39,7 +39,7 @@ def follow_chains(links: DataFrame, node: str, successor: str) -> DataFrame:
     for _ in range(state.n_rows.bit_length() + 1):
         if not state.metrics["under_way"]:
             return state.rows.drop("_arrived")
-        onward = state.join_side.select(node, *start).toDF("end", "_end", "_hops", "_arrived")
+        onward = state.select(node, *start).join_side.toDF("end", "_end", "_hops", "_arrived")
         jumped = state.rows.drop("_arrived").join(onward, "end")
         moved = jumped.withColumns({"end": F.col("_end"), "hops": F.col("hops") + F.col("_hops")})
         state = pin(moved.select(*state.rows.columns), as_table=True, under_way=under_way)

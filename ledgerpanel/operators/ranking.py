@@ -102,8 +102,8 @@ def _per_slice(slices: list[Row], values: Sequence, data_type: str) -> Column:
 
 
 def _exact_sum_type(magnitude: float | None) -> str:
-    """The decimal type with the most fraction digits that still holds the sum, or double if none does."""
-    if magnitude is not None and not magnitude < 1e30:
+    """The decimal type with the most fraction digits that still holds the sum, or double where no decimal suits it."""
+    if magnitude and not 1e-12 < magnitude < 1e24:
         return "double"
     whole_digits = math.ceil(math.log10(max(magnitude or 0, 1))) + 2
     return f"decimal({_DECIMAL_DIGITS},{_DECIMAL_DIGITS - whole_digits})"

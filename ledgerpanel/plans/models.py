@@ -127,12 +127,15 @@ def bank_peer_clusters(panel: DataFrame, clusters: int = 4, restarts: int = 3) -
     by_bank = panel.where(F.isnotnull("rssdid") & plausible).groupBy("rssdid")
     moments = {name: F.struct(F.avg(name).alias("mean"), sample_std(name).alias("std")) for name in traits}
     banks = pin(by_bank.agg(*[F.avg(trait).alias(name) for name, trait in traits.items()]), as_table=True, **moments)
-    if banks.n_rows == 0:
-        return banks.rows.withColumn("cluster", F.lit(0))
+    scales = banks.metrics.items()
+    position = F.array(*[(F.col(name) - seen.mean) / seen.std if seen.std else F.lit(0.0) for name, seen in scales])
 
-    standardised = [(F.col(name) - seen.mean) / seen.std if seen.std else F.lit(0.0) for name, seen in banks.metrics.items()]
-    points = banks.rows.withColumn("features", array_to_vector(F.array(*standardised)))
-    attempts = [KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster") for seed in range(restarts)]
+    # MLlib's k-means fails when asked for more clusters than there are distinct points.
+    k = banks.rows.select(position).distinct().limit(clusters).count()
+    if k < 2:
+        return banks.rows.withColumn("cluster", F.lit(0))
+    points = banks.rows.withColumn("features", array_to_vector(position))
+    attempts = [KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster") for seed in range(restarts)]
     models = run_concurrently(panel.sparkSession, [partial(attempt.fit, points) for attempt in attempts])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 

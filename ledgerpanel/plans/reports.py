@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerpanel.functions.labels import DISPLAY_NAMES, SCHEME_LABELS, label_position, map_labels
@@ -16,7 +16,9 @@ from ledgerpanel.operators.histogram import histogram
 from ledgerpanel.operators.joins import complete_grid, stack, union_all
 from ledgerpanel.operators.ranking import ordinal_rank
 from ledgerpanel.plans.cohorts import COHORT_DATASETS
+from ledgerpanel.plans.ratios import RATIO_DATASETS
 from ledgerpanel.schemas import SERIES
+from ledgerpanel.sources.datasets import scan_datasets
 from ledgerpanel.workspace import run_concurrently
 
 Datasets = Mapping[str, DataFrame]
@@ -77,3 +79,17 @@ def write_chart_tables(datasets: Datasets, out_dir: str) -> DataFrame:
         return spark.read.schema(table.schema).parquet(path)
 
     return union_all(run_concurrently(spark, [partial(write, scheme) for scheme in COHORT_DATASETS]))
+
+
+def write_reports(spark: SparkSession, out_dir: str) -> None:
+    """Describe the six datasets of a finished build, in its ``reports`` and ``charts`` folders."""
+    stored = scan_datasets(spark, out_dir, [*RATIO_DATASETS, *COHORT_DATASETS.values()])
+    ratios = {name: stored[name] for name in RATIO_DATASETS}
+    banks = {name: stored[name] for name in ("bank_leverage", "bank_liquidity")}
+
+    def write(report: Callable[[Datasets], DataFrame], datasets: Datasets) -> None:
+        report(datasets).write.mode("overwrite").parquet(f"{out_dir}/reports/{report.__name__}")
+
+    scopes = {dataset_preview: ratios, ratio_distributions: ratios, series_profile: banks, cross_section_band: banks}
+    writes = [partial(write, report, datasets) for report, datasets in scopes.items()]
+    run_concurrently(spark, [*writes, partial(write_chart_tables, stored, out_dir)])

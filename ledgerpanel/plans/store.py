@@ -6,7 +6,7 @@ its current state as the plain, ordered Parquet that a full build would write.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,8 +51,8 @@ def read_panel(spark: SparkSession, store_dir: str) -> DataFrame:
     return blank_nans(filings.select(*CORE_PANEL.names, "amendment_id"))
 
 
-def read_datasets(spark: SparkSession, store_dir: str, names: Iterable[str] = ALL_DATASETS) -> dict[str, DataFrame]:
-    return {name: dataset_table(spark, store_dir, name).read() for name in names}
+def read_datasets(spark: SparkSession, store_dir: str, names: Sequence[str] = ALL_DATASETS) -> dict[str, DataFrame]:
+    return dict(zip(names, run_concurrently(spark, [dataset_table(spark, store_dir, name).read for name in names])))
 
 
 def store_panel(panel: DataFrame, store_dir: str) -> None:
@@ -103,12 +103,19 @@ def refresh_ratio_datasets(panel: DataFrame, winners: Pinned, store_dir: str) ->
     touches both its old and its new holding company.
     """
     spark, merged = panel.sparkSession, apply_amendments(panel, winners)
-    old_parents = panel.join(winners.join_side, list(FILING_KEY), "left_semi").select("bhcid")
+    old_parents = panel.join(winners.select(*FILING_KEY).join_side, list(FILING_KEY), "left_semi").select("bhcid")
     parents = old_parents.union(winners.rows.where(~F.col("withdrawn")).select("bhcid")).where(has_parent())
-    banks, holdings = run_concurrently(spark, [partial(pin, ids.distinct()) for ids in (winners.rows.select("rssdid"), parents)])
 
-    sums = stage(holding_sums(merged.join(holdings.join_side, "bhcid", "left_semi")))
-    recipes = ratio_recipes(merged.join(banks.join_side, "rssdid", "left_semi"), sums)
+    def touched_banks() -> tuple[Pinned, DataFrame]:
+        ids = pin(winners.rows.select("rssdid").distinct())
+        return ids, merged.join(ids.join_side, "rssdid", "left_semi")
+
+    def touched_holdings() -> tuple[Pinned, DataFrame]:
+        ids = pin(parents.distinct())
+        return ids, stage(holding_sums(merged.join(ids.join_side, "bhcid", "left_semi")))
+
+    (banks, filings), (holdings, sums) = run_concurrently(spark, [touched_banks, touched_holdings])
+    recipes = ratio_recipes(filings, sums)
 
     def replace_series(name: str) -> None:
         touched = banks if name.startswith("bank") else holdings

@@ -18,7 +18,7 @@ EW_NAMES = "['Q1_small_ew', 'Q2_ew', 'Q3_ew', 'Q4_large_ew']"
 VW_NAMES = "['Q1_small_vw', 'Q2_vw', 'Q3_vw', 'Q4_large_vw']"
 CHART_NAMES = "['Q1 (Smallest Banks)', 'Q2', 'Q3', 'Q4 (Largest Banks)']"
 
-STORED_PANEL = f"panel AS (SELECT rssdid, bhcid, chartertype, date, {REPORTED} FROM bank_panel)"
+STORED_PANEL = f"panel AS (SELECT rssdid, bhcid, date, {REPORTED} FROM bank_panel)"
 
 WINNERS = f"""
 winners AS (

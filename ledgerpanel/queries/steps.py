@@ -244,8 +244,8 @@ def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, spread, extremes and exact quartiles."""
-    return statistics.describe(joins.stack({"bank_leverage": _leverage(spark, data_dir)}), "y", ["dataset"])
+    """Count, mean, spread, extremes and exact quartiles per calendar year."""
+    return statistics.describe(_leverage(spark, data_dir).withColumn("year", F.year("ds")), "y", ["year"])
 
 
 def cross_section(spark: SparkSession, data_dir: str) -> DataFrame:

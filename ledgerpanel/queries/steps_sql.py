@@ -3,7 +3,7 @@
 from ledgerpanel.queries.common_sql import CHART_NAMES, LEVERAGE_GUARD, LIQUIDITY_GUARD, WITH_PANEL
 from ledgerpanel.queries.cohorts_sql import COHORT_BANK_COUNTS, EW_COHORT_LEVERAGE
 from ledgerpanel.queries.ratios_sql import BANK_LIQUIDITY
-from ledgerpanel.queries.reports_sql import CROSS_SECTION_BAND, RATIO_DISTRIBUTIONS, SERIES_PROFILE
+from ledgerpanel.queries.reports_sql import CROSS_SECTION_BAND, RATIO_DISTRIBUTIONS
 from ledgerpanel.schemas import CODES
 
 _EACH_CODE = f"COLUMNS({list(CODES)})"
@@ -31,8 +31,8 @@ FROM (SELECT date AS digits FROM ({SENTINEL_TO_NULL}))
 # Cleaning ratios
 
 PROJECT = "SELECT rssdid, bhcid, date, assets, equity, cash FROM bank_panel"
-VALID_LEVERAGE_ROWS = f"{WITH_PANEL} SELECT * EXCLUDE (chartertype) FROM panel WHERE {LEVERAGE_GUARD}"
-VALID_LIQUIDITY_ROWS = f"{WITH_PANEL} SELECT * EXCLUDE (chartertype) FROM panel WHERE {LIQUIDITY_GUARD}"
+VALID_LEVERAGE_ROWS = f"{WITH_PANEL} SELECT * FROM panel WHERE {LEVERAGE_GUARD}"
+VALID_LIQUIDITY_ROWS = f"{WITH_PANEL} SELECT * FROM panel WHERE {LIQUIDITY_GUARD}"
 RATIO = """
 SELECT rssdid, date, nullif(assets / nullif(equity, 0), 'NaN') AS leverage, nullif(cash / nullif(assets, 0), 'NaN') AS liquidity
 FROM bank_panel
@@ -73,8 +73,10 @@ HEAD = f"{WITH_PANEL} SELECT * FROM bank_leverage ORDER BY unique_id, ds, y LIMI
 ROW_COUNT = f"{WITH_PANEL} SELECT count(*) AS n_rows, 3 AS n_columns FROM bank_leverage"
 DISTINCT_COUNT = f"{WITH_PANEL} SELECT count(DISTINCT unique_id) AS n_series FROM bank_leverage"
 DATE_RANGE = f"{WITH_PANEL} SELECT min(ds) AS first_ds, max(ds) AS last_ds FROM bank_leverage"
-DESCRIBE = f"""
-SELECT * EXCLUDE (n_series, first_ds, last_ds) FROM ({SERIES_PROFILE}) WHERE dataset = 'bank_leverage' AND n_rows > 0
+DESCRIBE = f"""{WITH_PANEL}
+SELECT year(ds)::INTEGER AS year, count(*) AS n_rows, avg(y) AS mean, stddev_samp(y) AS std, min(y) AS min,
+       quantile_cont(y, 0.25) AS q25, median(y) AS median, quantile_cont(y, 0.75) AS q75, max(y) AS max
+FROM bank_leverage GROUP BY ALL
 """
 CROSS_SECTION = f"SELECT ds, median, mean, std, count FROM ({CROSS_SECTION_BAND}) WHERE dataset = 'bank_leverage'"
 DISPERSION_BAND = f"SELECT ds, band_low, median, band_high FROM ({CROSS_SECTION_BAND}) WHERE dataset = 'bank_leverage'"

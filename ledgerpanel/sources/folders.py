@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -51,25 +51,41 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str, last: int | None = None) -> bytes:
+    """A small file, or the ``last`` bytes of a file of any size."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        if last is not None:
+            stream.seek(max(file_system.getFileStatus(location).getLen() - last, 0))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def any_data_file(spark: SparkSession, path: str) -> str | None:
+    """One of the files that Spark would read at a path, if there is any."""
+    return next((entry.getPath().toString() for entry in _data_files(spark, path) if entry.getLen()), None)
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
-    """A digest of the names, sizes and modification times of all files at or under the paths. Reads no data."""
-    files = []
-    for path in paths:
-        file_system, location = _locate(spark, path)
-        pending = list(file_system.globStatus(location) or [])
-        while pending:
-            entry = pending.pop()
-            if entry.isDirectory():
-                pending.extend(file_system.listStatus(entry.getPath()))
-            else:
-                files.append(f"{entry.getPath().toString()} {entry.getLen()} {entry.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
+    """A digest of the names, sizes and modification times of the data files at the paths. Reads no data."""
+    entries = (entry for path in paths for entry in _data_files(spark, path))
+    lines = sorted(f"{entry.getPath().toString()} {entry.getLen()} {entry.getModificationTime()}" for entry in entries)
+    return hashlib.sha256("\n".join(lines).encode()).hexdigest()
+
+
+def _data_files(spark: SparkSession, path: str) -> Iterator:
+    """The status of each file at or under a path or pattern, skipping the names that Spark treats as hidden."""
+    file_system, location = _locate(spark, path)
+
+    def walk(entry) -> Iterator:
+        if not entry.isDirectory():
+            yield entry
+            return
+        for child in file_system.listStatus(entry.getPath()):
+            if not child.getPath().getName().startswith(("_", ".")):
+                yield from walk(child)
+
+    for match in file_system.globStatus(location) or []:
+        yield from walk(match)

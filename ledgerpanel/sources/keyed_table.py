@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ledgerpanel.schemas import BOOLEAN, LONG, struct_of
 from ledgerpanel.sources import folders
+from ledgerpanel.workspace import pin
 
 _FOLDER = re.compile(r"(\d{10})-(snapshot|change)")
 
@@ -37,12 +38,13 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those as they were before a version was written."""
-        snapshot, changes = self._current_folders(before)
-        rows = self._scan(snapshot + changes).where("_is_row")
-        if changes:
-            cleared = self._scan(changes).where("_clears_key")
-            superseded = [rows[key] == cleared[key] for key in self.keys] + [rows["_version"] < cleared["_version"]]
-            rows = rows.join(cleared, superseded, "left_anti")
+        current = self._current_folders(before)
+        rows = self._scan(current).where("_is_row")
+        if len(current) > 1:
+            cleared = pin(self._scan(current[1:]).where("_clears_key").select(*self.keys, "_version"))
+            same_key = [F.col(f"row.{key}") == F.col(f"cleared.{key}") for key in self.keys]
+            superseded = [*same_key, F.col("row._version") < F.col("cleared._version")]
+            rows = rows.alias("row").join(cleared.join_side.alias("cleared"), superseded, "left_anti")
         return rows.select(*self.schema.names)
 
     def has(self, version: int) -> bool:
@@ -69,7 +71,7 @@ class KeyedTable:
         if self.has(version):
             return
         self._write(change, version, "change")
-        if len(self._current_folders()[1]) >= self.max_changes:
+        if len(self._current_folders()) > self.max_changes:
             self._write(self._mark(self.read(), clears_key=False, is_row=True), version, "snapshot")
 
     def _mark(self, rows: DataFrame, clears_key: bool, is_row: Column | bool) -> DataFrame:
@@ -101,13 +103,13 @@ class KeyedTable:
     def _next_version(self) -> int:
         return max((version for version, _ in self._versions()), default=-1) + 1
 
-    def _current_folders(self, before: int | None = None) -> tuple[list[str], list[str]]:
-        """The newest finished snapshot, if any, and the finished changes after it."""
-        changes = []
+    def _current_folders(self, before: int | None = None) -> list[str]:
+        """The newest finished snapshot, if any, and the finished changes after it, oldest first."""
+        current = []
         for version, kind in self._versions():
             folder = self._folder(version, kind)
             if (before is None or version < before) and self._is_complete(folder):
+                current.insert(0, folder)
                 if kind == "snapshot":
-                    return [folder], changes
-                changes.append(folder)
-        return [], changes
+                    break
+        return current

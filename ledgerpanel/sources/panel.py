@@ -6,14 +6,13 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerpanel.schemas import CORE_PANEL, MEASURES, require_schema, struct_of
-from ledgerpanel.sources.blobs import open_blob
+from ledgerpanel.sources import folders
 
 _MICROS_PER_DAY = 86_400_000_000
 _NANOS_PER_MICRO = 1_000
@@ -47,23 +46,25 @@ def _text_field(name: str) -> T.StructField:
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    try:
+    """Spark refuses nanosecond timestamps, but reads them as integers when given a schema that says so."""
+    stored = _stored_schema(spark, path)
+    in_nanos = [column.name for column in stored or [] if "nanoseconds" in str(column.logical_type)]
+    if not in_nanos:
         return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PARQUET_TYPE_ILLEGAL":
-            raise
-    return _read_nanosecond_parquet(spark, path)
-
-
-def _read_nanosecond_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Spark has no nanosecond timestamps, but reads them as integers when given a schema that says so."""
-    any_file = spark.read.format("binaryFile").load(path).select("path").first().path
-    with open_blob(any_file) as source:
-        stored = pq.read_schema(source)
-    in_nanos = [field.name for field in stored if pa.types.is_timestamp(field.type) and field.type.unit == "ns"]
-    readable = pa.schema(field.with_type(pa.int64()) if field.name in in_nanos else field for field in stored)
-    rows = spark.read.schema(from_arrow_schema(readable, prefer_timestamp_ntz=True)).parquet(path)
-    return rows.withColumns({name: F.timestamp_micros(_floor_divide(F.col(name), _NANOS_PER_MICRO)) for name in in_nanos})
+    fields = [field.with_type(pa.int64()) if field.name in in_nanos else field for field in stored.to_arrow_schema()]
+    rows = spark.read.schema(from_arrow_schema(pa.schema(fields), prefer_timestamp_ntz=True)).parquet(path)
+    in_micros = {name: _floor_divide(F.col(name), _NANOS_PER_MICRO) for name in in_nanos}
+    return rows.withColumns({name: F.timestamp_micros(micros) for name, micros in in_micros.items()})
+
+
+def _stored_schema(spark: SparkSession, path: str) -> pq.ParquetSchema | None:
+    """From one file's footer. A Parquet file ends with its footer, the footer's length and a magic word."""
+    sample = folders.any_data_file(spark, path)
+    trailer = folders.read_bytes(spark, sample, last=8) if sample else b""
+    if not trailer.endswith(b"PAR1"):
+        return None
+    footer = folders.read_bytes(spark, sample, last=int.from_bytes(trailer[:4], "little") + len(trailer))
+    return pq.read_metadata(pa.BufferReader(footer)).schema
 
 
 def _floor_divide(count: Column, divisor: int) -> Column:

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -55,9 +55,17 @@ class Pinned:
 
     rows: DataFrame
     n_rows: int
-    n_bytes: int
+    text_bytes: dict[str, int]
     metrics: dict[str, Any]
 
+    def select(self, *columns: str) -> Pinned:
+        """The same with fewer columns, which may bring it under the broadcast limit."""
+        return replace(self, rows=self.rows.select(*columns))
+
+    @property
+    def n_bytes(self) -> int:
+        return sum(self.n_rows * _BYTES_PER_FIELD + self.text_bytes.get(name, 0) for name in self.rows.columns)
+
     @property
     def join_side(self) -> DataFrame:
         """The rows, marked for a broadcast join if they are small enough and for a merge join otherwise.
@@ -71,23 +79,18 @@ class Pinned:
 
 def pin(df: DataFrame, *, as_table: bool = False, **metrics: Column) -> Pinned:
     """Checkpoint ``df``, or :func:`stage` it, measuring its size and any further aggregates in the same pass."""
+    if nested := [field.name for field in df.schema if not isinstance(field.dataType, T.AtomicType)]:
+        raise TypeError(f"cannot bound the size of nested columns: {', '.join(nested)}")
+    texts = [field.name for field in df.schema if isinstance(field.dataType, (T.StringType, T.BinaryType))]
+    aggregates = {"_rows": F.count("*"), **{f"_bytes_{name}": F.sum(F.octet_length(name)) for name in texts}, **metrics}
+
     shared_folder(df.sparkSession)
     observation = Observation()
-    aggregates = {"n_rows": F.count("*"), "n_bytes": F.sum(_row_bytes(df.schema)), **metrics}
     observed = df.observe(observation, *[column.alias(name) for name, column in aggregates.items()])
     rows = stage(observed) if as_table else observed.checkpoint()
-    measured = dict(observation.get)
-    return Pinned(rows, measured.pop("n_rows"), measured.pop("n_bytes") or 0, measured)
-
-
-def _row_bytes(schema: T.StructType) -> Column:
-    size = F.lit(_BYTES_PER_FIELD * len(schema)).cast("long")
-    for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += F.zeroifnull(F.octet_length(field.name))
-        elif not isinstance(field.dataType, T.AtomicType):
-            raise TypeError(f"cannot bound the size of nested column {field.name}")
-    return size
+    measured = observation.get
+    text_bytes = {name: measured[f"_bytes_{name}"] or 0 for name in texts}
+    return Pinned(rows, measured["_rows"], text_bytes, {name: measured[name] for name in metrics})
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

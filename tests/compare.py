@@ -55,6 +55,6 @@ def _sort_key(row: tuple) -> tuple:
 
 
 def _same(got, wanted, tolerance: float) -> bool:
-    if _is_number(got) and _is_number(wanted) and float in (type(got), type(wanted)):
+    if isinstance(got, float) and _is_number(wanted):
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance / 1000) or math.isnan(got) and math.isnan(wanted)
     return got == wanted
