@@ -16,12 +16,13 @@ from ledgerpanel.session import build_session
 from ledgerpanel.sources.panel import scan_panel
 from ledgerpanel.streaming.amendments import LatestAmendmentStream
 from ledgerpanel.streaming.datasets import BankLiquidityStream, CohortLeverageStream, HoldingLeverageStream
-from ledgerpanel.streaming.ingest import ArchiveIngestStream, BankLeverageStream
+from ledgerpanel.streaming.ingest import ArchiveIngestStream, BankLeverageStream, LandingFolderStream
 
 log = logging.getLogger("ledgerpanel")
 
 STREAMS = {
-    "archives": ArchiveIngestStream,
+    "landing": LandingFolderStream,
+    "downloads": ArchiveIngestStream,
     "bank-leverage": BankLeverageStream,
     "holding-leverage": HoldingLeverageStream,
     "bank-liquidity": BankLiquidityStream,
@@ -72,7 +73,7 @@ def run_fix_cohorts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run or resume a streaming job on a feed folder of Parquet files."""
+    """Run or resume a streaming job on a feed folder."""
     STREAMS[args.job](spark, args.out_dir).start(args.feed_dir, args.every, args.max_files).awaitTermination()
 
 

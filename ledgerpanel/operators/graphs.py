@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerpanel.operators.joins import join_lookup
 from ledgerpanel.workspace import Pinned, pin
 
 
@@ -15,13 +16,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     another. Each pass merges neighbourhoods into single nodes, so the graph shrinks geometrically: a hub collapses at
     once, and a chain of any length takes logarithmically many passes.
     """
-    graph, levels = _simple_graph(edges.toDF("a", "b")), []
+    graph = _simple_graph(edges.toDF("a", "b"))
+    merges: list[Pinned] = []
     while graph.n_rows:
-        levels.append(_merge_neighbourhoods(graph.rows, seed=len(levels)))
-        graph = _simple_graph(_relabel(_relabel(graph.rows, "a", levels[-1]), "b", levels[-1]))
+        labels = _merge_neighbourhoods(graph.rows, seed=len(merges))
+        graph = _simple_graph(_relabel(_relabel(graph.rows, "a", labels), "b", labels))
+        merges.append(labels)
 
-    components = (levels[0] if levels else graph).rows.toDF("node", "component")
-    for labels in levels[1:]:
+    first, *later = merges or [graph]
+    components = first.rows.toDF("node", "component")
+    for labels in later:
         components = _relabel(components, "component", labels)
     return components
 
@@ -31,24 +35,27 @@ def follow_chains(links: DataFrame, node: str, successor: str) -> DataFrame:
 
     ``links`` has one row per node, successors included. Every pass doubles the distance covered.
     """
-    is_last = F.isnull(successor)
-    start = {"end": F.coalesce(successor, node), "hops": (~is_last).cast("long"), "_arrived": is_last}
-    under_way = F.count_if(~F.col("_arrived"))
-    state = pin(links.withColumns(start), as_table=True, under_way=under_way)
 
+    def store(walkers: DataFrame) -> Pinned:
+        return pin(walkers, as_table=True, under_way=F.count_if(~F.col("_arrived")))
+
+    is_last = F.isnull(successor)
+    first_step = {"end": F.coalesce(successor, node), "hops": (~is_last).cast("long"), "_arrived": is_last}
+    state = store(links.withColumns(first_step))
     for _ in range(state.n_rows.bit_length() + 1):
         if not state.metrics["under_way"]:
             return state.rows.drop("_arrived")
-        onward = state.select(node, *start).join_side.toDF("end", "_end", "_hops", "_arrived")
-        jumped = state.rows.drop("_arrived").join(onward, "end")
-        moved = jumped.withColumns({"end": F.col("_end"), "hops": F.col("hops") + F.col("_hops")})
-        state = pin(moved.select(*state.rows.columns), as_table=True, under_way=under_way)
+        onward = state.select(node, *first_step).renamed("end", "_next_end", "_more_hops", "_arrived")
+        jumped = join_lookup(state.rows.drop("_arrived"), onward, ["end"])
+        moved = jumped.withColumns({"end": F.col("_next_end"), "hops": F.col("hops") + F.col("_more_hops")})
+        state = store(moved.select(*state.rows.columns))
     raise ValueError(f"the {successor} links contain a cycle")
 
 
 def _simple_graph(edges: DataFrame) -> Pinned:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return pin(proper.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct(), as_table=True)
+    """Each edge once, without loops."""
+    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
+    return pin(ordered.toDF("a", "b").distinct(), as_table=True)
 
 
 def _merge_neighbourhoods(edges: DataFrame, seed: int) -> Pinned:
@@ -60,13 +67,13 @@ def _merge_neighbourhoods(edges: DataFrame, seed: int) -> Pinned:
     def priority(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("id"))
 
-    arcs = edges.union(edges.select("b", "a"))
-    first = pin(arcs.groupBy("a").agg(F.min(priority("b"))["id"].alias("b")))
-    two_steps = _relabel(first.rows.withColumn("c", F.col("b")), "c", first)
+    both_ways = edges.union(edges.select("b", "a"))
+    first_neighbour = pin(both_ways.groupBy("a").agg(F.min(priority("b"))["id"].alias("b")))
+    two_steps = _relabel(first_neighbour.rows.withColumn("c", F.col("b")), "c", first_neighbour)
     return pin(two_steps.select("a", F.least(priority("b"), priority("c"))["id"].alias("label")))
 
 
 def _relabel(df: DataFrame, column: str, mapping: Pinned) -> DataFrame:
     """Replace the values of a column by a two-column mapping. Values that it lacks stay."""
-    joined = df.join(mapping.join_side.toDF(column, "_new"), column, "left")
+    joined = join_lookup(df, mapping.renamed(column, "_new"), [column], "left")
     return joined.withColumn(column, F.coalesce("_new", column)).select(*df.columns)

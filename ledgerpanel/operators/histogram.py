@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpanel.functions.numbers import is_finite
-from ledgerpanel.operators.joins import complete_grid
+from ledgerpanel.operators.joins import complete_grid, join_lookup
 from ledgerpanel.workspace import pin
 
 
@@ -26,7 +26,7 @@ def histogram(df: DataFrame, value: str, by: str, bins: int = 100, groups: Seque
     spans = extremes.withColumns({"_low": F.col("_low") - margin, "_high": F.col("_high") + margin})
     spans = pin(spans.withColumn("_width", (F.col("_high") - F.col("_low")) / bins))
 
-    counts = _with_bin(values.join(spans.join_side, by), bins).groupBy(by, "bin").count()
+    counts = _with_bin(join_lookup(values, spans, [by]), bins).groupBy(by, "bin").count()
     grid = spans.rows.withColumn("bin", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(bins - 1))))
     next_bin = F.col("bin") + 1
     return grid.join(counts, [by, "bin"], "left").select(

@@ -21,9 +21,9 @@ from ledgerpanel.operators.ranking import rank_within
 from ledgerpanel.settings import GROUP_ROWS
 from ledgerpanel.workspace import pin
 
-# A cell spans a factor of exp(1/128), about 0.8%. The natural logarithm of any double lies within +-745,
-# so a group has fewer than 400,000 cells whatever it holds.
-_CELLS_PER_LOG_UNIT = 128
+# A cell spans a factor of exp(1/64), about 1.6%. The natural logarithm of any double lies within +-745,
+# so a group has fewer than 200,000 cells whatever it holds.
+_CELLS_PER_LOG_UNIT = 64
 _LOG_RANGE = 746
 
 
@@ -40,7 +40,7 @@ def exact_quantiles(df: DataFrame, value: str, by: Sequence[str], probabilities:
     overlaps = [(lower <= last_rank) & (upper >= first_rank) for lower, upper in neighbours.values()]
     wanted = pin(_count_cells(values, by).where(reduce(operator.or_, overlaps)), largest=F.max("_cell_rows"))
 
-    candidates = values.join(wanted.join_side, [*by, "_cell"])
+    candidates = join_lookup(values, wanted, [*by, "_cell"])
     ranked = rank_within(candidates, [*by, "_cell"], [value], wanted.metrics["largest"] or 0)
     rank = F.col("_below") + F.col("rank")
 
@@ -67,7 +67,7 @@ def quantile_buckets(df: DataFrame, order: Sequence[str], by: Sequence[str], buc
         largest=F.max(F.when(straddles, F.col("_cell_rows"))),
     )
 
-    located = rows.join(cells.join_side, [*by, "_cell"])
+    located = join_lookup(rows, cells, [*by, "_cell"])
     ranked = rank_within(located.where(straddles), [*by, "_cell"], order, cells.metrics["largest"] or 0)
     resolved = ranked.withColumn("bucket", rank_bucket(F.col("_below") + F.col("rank"), "_group_rows", buckets))
     columns = [*df.columns, "bucket"]
@@ -79,8 +79,9 @@ def with_median_and_mad(df: DataFrame, value: str, by: Sequence[str]) -> DataFra
 
     Made for many small groups, which share one shuffle. Groups too large for a task use :func:`exact_quantiles`.
     """
-    df, by = df.dropna(subset=[*by, value]), list(by)
-    group, distance = Window.partitionBy(*by), F.abs(F.col(value) - F.col("median"))
+    df = df.dropna(subset=[*by, value])
+    group = Window.partitionBy(*by)
+    distance = F.abs(F.col(value) - F.col("median"))
 
     def in_window(rows: DataFrame) -> DataFrame:
         centred = rows.withColumns({"n_rows": F.count("*").over(group), "median": F.median(value).over(group)})
@@ -93,8 +94,9 @@ def with_median_and_mad(df: DataFrame, value: str, by: Sequence[str]) -> DataFra
     large = pin(sizes.where(F.col("n_rows") > GROUP_ROWS.of(df.sparkSession)))
     if large.n_rows == 0:
         return in_window(df)
-    large_groups = with_median(with_median(df.join(large.join_side, by), F.col(value), "median"), distance, "mad")
-    return in_window(df.join(large.join_side, by, "left_anti")).unionByName(large_groups)
+    small_groups = in_window(join_lookup(df, large, by, "left_anti"))
+    large_groups = with_median(join_lookup(df, large, by), F.col(value), "median")
+    return small_groups.unionByName(with_median(large_groups, distance, "mad"))
 
 
 def _with_cell(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:

@@ -14,10 +14,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from ledgerpanel.operators.joins import join_lookup
 from ledgerpanel.settings import GROUP_ROWS
 from ledgerpanel.workspace import pin, stage
 
 _DECIMAL_DIGITS = 38
+# Totals in this range leave a decimal with room to spare on both sides of the point.
+_DECIMAL_RANGE = (1e-12, 1e24)
 
 
 def sort_rows(df: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -41,18 +44,21 @@ def running_sum(df: DataFrame, value: str, order: Sequence[str]) -> DataFrame:
 
     Sums are accumulated as decimals, so that a share on a threshold does not depend on where slices were cut.
     """
-    stored = pin(_slice(df, order), as_table=True, magnitude=F.sum(F.abs(value)))
-    sliced, sum_type = stored.rows, _exact_sum_type(stored.metrics["magnitude"])
-    amount = F.coalesce(value, F.lit(0)).cast(sum_type)
-    slices = _summarise_slices(sliced, F.sum(amount).alias("total"))
-    with decimal.localcontext(decimal.Context(prec=_DECIMAL_DIGITS)):
-        *earlier, total = accumulate((row.total for row in slices), initial=0)
+    sliced = pin(_slice(df, order), as_table=True, magnitude=F.sum(F.abs(value)))
+    sum_type = _exact_sum_type(sliced.metrics["magnitude"])
+    amount = F.zeroifnull(value).cast(sum_type)
+    slices = _summarise_slices(sliced.rows, F.sum(amount).alias("total"))
+    with decimal.localcontext(prec=_DECIMAL_DIGITS):
+        *earlier_totals, total = accumulate((row.total for row in slices), initial=0)
 
     so_far = Window.partitionBy("_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = _per_slice(slices, earlier, sum_type) + F.sum(amount).over(so_far)
-    totals = {"running_total": running.cast("double"), "grand_total": F.lit(float(total))}
-    summed = sliced.withColumns({**_rank_columns(slices), **totals}).drop("_slice", "_place")
-    return summed.withColumn("running_share", F.try_divide("running_total", "grand_total"))
+    running = _per_slice(slices, earlier_totals, sum_type) + F.sum(amount).over(so_far)
+    return (
+        sliced.rows.withColumns(_rank_columns(slices))
+        .withColumns({"running_total": running.cast("double"), "grand_total": F.lit(float(total))})
+        .withColumn("running_share", F.try_divide("running_total", "grand_total"))
+        .drop("_slice", "_place")
+    )
 
 
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[str], largest_group: int | None = None) -> DataFrame:
@@ -64,33 +70,32 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[str], largest_
         window = Window.partitionBy(*by).orderBy(*[F.asc_nulls_last(name) for name in order])
         return df.withColumn("rank", F.row_number().over(window).cast("long"))
 
-    sliced = stage(_slice(df, [*by, *order]))
-    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    piece = F.struct(*by, "_slice")
-    pieces = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("_rows"), F.min("_place").alias("_start"))
-    shifts = pieces.select(*by, "_slice", (F.zeroifnull(F.sum("_rows").over(earlier)) - F.col("_start") + 1).alias("_shift"))
-    # Joining on a struct keeps the rows of groups whose key holds a null.
-    lookup = pin(shifts).join_side.select(piece.alias("_piece"), "_shift")
-    placed = sliced.withColumn("_piece", piece).join(lookup, "_piece")
+    # A piece is the part of one group in one slice. As a struct it joins even where the group's key holds a null.
+    sliced = stage(_slice(df, [*by, *order])).withColumn("_group", F.struct(*by))
+    piece = ["_group", "_slice"]
+    pieces = sliced.groupBy(*piece).agg(F.count("*").alias("rows"), F.min("_place").alias("start"))
+    earlier_pieces = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.zeroifnull(F.sum("rows").over(earlier_pieces)) - F.col("start") + 1
+    placed = join_lookup(sliced, pieces.select(*piece, shift.alias("_shift")), piece)
     return placed.select(*df.columns, (F.col("_place") + F.col("_shift")).alias("rank"))
 
 
 def _slice(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Slice boundaries come from a sample, so the result must be stored before it is read twice."""
-    return sort_rows(df, order).withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    position = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return sort_rows(df, order).withColumns(position)
 
 
 def _summarise_slices(sliced: DataFrame, *aggregates: Column) -> list[Row]:
     """One row per slice, in order. There are at most ``spark.sql.shuffle.partitions`` of them."""
-    summary = sliced.groupBy(F.col("_slice").alias("slice")).agg(
-        F.count("*").alias("rows"), F.min("_place").alias("start"), *aggregates
-    )
+    by_slice = sliced.groupBy(F.col("_slice").alias("slice"))
+    summary = by_slice.agg(F.count("*").alias("rows"), F.min("_place").alias("start"), *aggregates)
     return sorted(summary.collect(), key=lambda row: row.slice)
 
 
 def _rank_columns(slices: list[Row]) -> dict[str, Column]:
-    *earlier, count = accumulate((row.rows for row in slices), initial=0)
-    shifts = [rows_before - row.start + 1 for row, rows_before in zip(slices, earlier)]
+    *earlier_rows, count = accumulate((row.rows for row in slices), initial=0)
+    shifts = [earlier - row.start + 1 for row, earlier in zip(slices, earlier_rows)]
     return {"rank": F.col("_place") + _per_slice(slices, shifts, "long"), "n_ranked": F.lit(count).cast("long")}
 
 
@@ -103,7 +108,8 @@ def _per_slice(slices: list[Row], values: Sequence, data_type: str) -> Column:
 
 def _exact_sum_type(magnitude: float | None) -> str:
     """The decimal type with the most fraction digits that still holds the sum, or double where no decimal suits it."""
-    if magnitude and not 1e-12 < magnitude < 1e24:
+    smallest, largest = _DECIMAL_RANGE
+    if not magnitude or not smallest < magnitude < largest:
         return "double"
-    whole_digits = math.ceil(math.log10(max(magnitude or 0, 1))) + 2
+    whole_digits = math.ceil(math.log10(max(magnitude, 1))) + 2
     return f"decimal({_DECIMAL_DIGITS},{_DECIMAL_DIGITS - whole_digits})"

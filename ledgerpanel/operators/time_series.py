@@ -22,7 +22,7 @@ def in_time(keys: Sequence[str]) -> WindowSpec:
 
 
 def quarters_ago(value: Column | str, quarters: int, keys: Sequence[str]) -> Column:
-    """The series' value exactly so many calendar quarters earlier; null across a gap, where ``lag`` would reach further."""
+    """The value exactly so many calendar quarters earlier. Null across a gap, where ``lag`` would reach further."""
     return F.max(value).over(in_time(keys).rangeBetween(-quarters, -quarters))
 
 
@@ -32,11 +32,21 @@ def histories(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return packed.select(*keys, F.col("points.quarter").alias("quarters"), F.col("points.y").alias("values"))
 
 
+def hold_out(points: DataFrame, keys: Sequence[str], quarters: int) -> DataFrame:
+    """Add ``is_test`` for each series' last quarters, and ``last_known``, its latest value before them."""
+    whole_series = Window.partitionBy(*keys)
+    is_test = F.col("quarter") > F.max("quarter").over(whole_series) - quarters
+    last_known = F.max_by("y", F.when(~F.col("is_test"), F.col("quarter"))).over(whole_series)
+    return points.withColumn("is_test", is_test).withColumn("last_known", last_known)
+
+
 def fill_forward(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Carry each point over the gap that follows it, counting ``quarters_stale``. Nothing is added past the last."""
-    gap = F.zeroifnull(F.lead("quarter").over(in_time(keys)) - F.col("quarter") - 1)
-    filled = points.withColumn("gap", gap).withColumn("quarters_stale", F.explode(F.sequence(F.lit(0), "gap")))
-    return filled.select(*keys, quarter_end(F.col("quarter") + F.col("quarters_stale")).alias("ds"), "y", "quarters_stale")
+    return (
+        points.withColumn("gap", F.lead("quarter").over(in_time(keys)) - F.col("quarter") - 1)
+        .withColumn("quarters_stale", F.explode(F.sequence(F.lit(0), F.zeroifnull("gap"))))
+        .select(*keys, quarter_end(F.col("quarter") + F.col("quarters_stale")).alias("ds"), "y", "quarters_stale")
+    )
 
 
 def rolling_statistics(points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,54 +69,68 @@ def naive_forecast_scores(points: DataFrame, keys: Sequence[str], holdout: int =
 
     The scale is the mean absolute year-on-year change before the holdout. Without one, or with zero, there is no score.
     """
-    in_training = F.col("quarter") <= F.max("quarter").over(Window.partitionBy(*keys)) - holdout
-    marked = points.withColumns({"is_train": in_training, "year_ago": quarters_ago("y", QUARTERS_PER_YEAR, keys)})
-    is_train, y = F.col("is_train"), F.col("y")
-    last_known = F.max_by("y", F.when(is_train, F.col("quarter"))).over(Window.partitionBy(*keys))
-    by_series = marked.withColumn("last_known", last_known).groupBy(*keys)
-    scores = by_series.agg(
-        F.count_if(is_train).alias("n_train"),
-        F.count_if(~is_train).alias("n_test"),
-        F.max("last_known").alias("forecast"),
-        F.avg(F.when(~is_train, F.abs(y - F.col("last_known")))).alias("mae"),
-        F.avg(F.when(is_train, F.abs(y - F.col("year_ago")))).alias("scale"),
+    is_test = F.col("is_test")
+    return (
+        hold_out(points.withColumn("year_ago", quarters_ago("y", QUARTERS_PER_YEAR, keys)), keys, holdout)
+        .groupBy(*keys)
+        .agg(
+            F.count_if(~is_test).alias("n_train"),
+            F.count_if(is_test).alias("n_test"),
+            F.max("last_known").alias("forecast"),
+            F.avg(F.when(is_test, F.abs(F.col("y") - F.col("last_known")))).alias("mae"),
+            F.avg(F.when(~is_test, F.abs(F.col("y") - F.col("year_ago")))).alias("scale"),
+        )
+        .where(F.col("n_train") > 0)
+        .withColumn("mase", F.try_divide("mae", "scale"))
     )
-    return scores.where(F.col("n_train") > 0).withColumn("mase", F.try_divide("mae", "scale"))
 
 
 def autoregression(points: DataFrame, keys: Sequence[str], min_pairs: int = 8) -> DataFrame:
     """Regress each series on its previous quarter and forecast the quarter after its last point."""
-    by_series = points.withColumn("previous", quarters_ago("y", 1, keys)).groupBy(*keys)
-    fits = by_series.agg(
-        F.count("previous").alias("n_pairs"),
-        F.regr_intercept("y", "previous").alias("intercept"),
-        F.regr_slope("y", "previous").alias("slope"),
-        quarter_end(F.max("quarter") + 1).alias("forecast_ds"),
-        F.max_by("y", "quarter").alias("last"),
-        (F.min("previous") < F.max("previous")).alias("varies"),
+    return (
+        points.withColumn("previous", quarters_ago("y", 1, keys))
+        .groupBy(*keys)
+        .agg(
+            F.count("previous").alias("n_pairs"),
+            F.regr_intercept("y", "previous").alias("intercept"),
+            F.regr_slope("y", "previous").alias("slope"),
+            quarter_end(F.max("quarter") + 1).alias("forecast_ds"),
+            F.max_by("y", "quarter").alias("last"),
+            (F.min("previous") < F.max("previous")).alias("varies"),
+        )
+        .where((F.col("n_pairs") >= min_pairs) & F.col("varies"))
+        .withColumn("forecast", F.col("intercept") + F.col("slope") * F.col("last"))
+        .drop("last", "varies")
     )
-    usable = fits.where((F.col("n_pairs") >= min_pairs) & F.col("varies"))
-    return usable.withColumn("forecast", F.col("intercept") + F.col("slope") * F.col("last")).drop("last", "varies")
 
 
 def exponential_smoothing(
     points: DataFrame, keys: Sequence[str], weights: Sequence[float] = SMOOTHING_WEIGHTS, min_points: int = 8
 ) -> DataFrame:
     """Smooth each series with the weight that gives the least one-step error; the smallest wins a near tie."""
+    good_enough = F.array_min("fits.mse") * (1 + _TIE_TOLERANCE)
+    return (
+        histories(points, keys)
+        .withColumn("n_points", F.size("values").cast("long"))
+        .where(F.col("n_points") >= min_points)
+        .withColumn("fits", F.transform(F.lit(sorted(weights)), lambda alpha: _smooth(F.col("values"), alpha)))
+        .withColumn("best", F.filter("fits", lambda fit: fit["mse"] <= good_enough)[0])
+        .select(*keys, "n_points", "best.*")
+    )
 
-    def smooth(alpha: Column) -> Column:
-        def step(state: Column, point: Column) -> Column:
-            error = point - state["level"]
-            return F.struct((state["level"] + alpha * error).alias("level"), (state["sse"] + error * error).alias("sse"))
 
-        def finish(state: Column) -> Column:
-            mse = state["sse"] / (F.col("n_points") - 1)
-            return F.struct(alpha.alias("alpha"), mse.alias("mse"), state["level"].alias("forecast"))
+def _smooth(values: Column, alpha: Column) -> Column:
+    """Fold an array of values into its mean squared one-step error and its final level."""
 
-        return F.aggregate("values", F.struct(F.col("values")[0].alias("level"), F.lit(0.0).alias("sse")), step, finish)
+    def state(level: Column, squared_error: Column) -> Column:
+        return F.struct(level.alias("level"), squared_error.alias("squared_error"))
 
-    series = histories(points, keys).withColumn("n_points", F.size("values").cast("long"))
-    fitted = series.where(F.col("n_points") >= min_points).withColumn("fits", F.transform(F.lit(sorted(weights)), smooth))
-    good_enough = F.array_min("fits.mse") * (1 + _TIE_TOLERANCE)
-    best = F.filter("fits", lambda fit: fit["mse"] <= good_enough)[0]
-    return fitted.select(*keys, "n_points", F.inline(F.array(best)))
+    def step(before: Column, point: Column) -> Column:
+        error = point - before["level"]
+        return state(before["level"] + alpha * error, before["squared_error"] + error * error)
+
+    def finish(last: Column) -> Column:
+        mse = last["squared_error"] / (F.size(values) - 1)
+        return F.struct(alpha.alias("alpha"), mse.alias("mse"), last["level"].alias("forecast"))
+
+    return F.aggregate(values, state(values[0], F.lit(0.0)), step, finish)

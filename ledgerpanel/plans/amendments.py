@@ -43,7 +43,7 @@ def winning_amendments(amendments: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 def apply_amendments(panel: DataFrame, winners: Pinned) -> DataFrame:
     """The merged panel. ``amendment_id`` is null on the rows that no winner touched."""
-    untouched = panel.join(winners.select(*FILING_KEY).join_side, list(FILING_KEY), "left_anti")
+    untouched = join_lookup(panel, winners.select(*FILING_KEY), FILING_KEY, "left_anti")
     restated = winners.rows.where(~F.col("withdrawn")).select(*CORE_PANEL.names, "amendment_id")
     return blank_nans(untouched.select(*CORE_PANEL.names).unionByName(restated, allowMissingColumns=True))
 
@@ -75,7 +75,7 @@ def holding_leverage_revisions(panel: DataFrame, amendments: DataFrame) -> DataF
     """
     winners = pin(winning_amendments(amendments))
     columns = ["bhcid", "date", "assets", "equity"]
-    filed = panel.join(winners.select(*FILING_KEY, "amendment_id").join_side, list(FILING_KEY), "left")
+    filed = join_lookup(panel, winners.select(*FILING_KEY, "amendment_id"), FILING_KEY, "left")
     rows = filed.select(*columns, F.lit(True).alias("old"), F.isnull("amendment_id").alias("new")).union(
         winners.rows.select(*columns, F.lit(False), ~F.col("withdrawn"))
     )

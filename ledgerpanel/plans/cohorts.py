@@ -14,7 +14,7 @@ from ledgerpanel.functions.labels import EW_LABELS, VW_LABELS
 from ledgerpanel.functions.numbers import weighted_mean
 from ledgerpanel.functions.ratios import LEVERAGE
 from ledgerpanel.operators import cohorts
-from ledgerpanel.operators.joins import complete_grid, stack
+from ledgerpanel.operators.joins import complete_grid, join_lookup, stack
 from ledgerpanel.operators.ranking import running_sum
 from ledgerpanel.operators.series import guarded_ratio, to_series
 from ledgerpanel.workspace import Pinned, pin
@@ -67,9 +67,9 @@ def assign_cohorts(panel: DataFrame) -> DataFrame:
     )
 
 
-def attach_cohorts(observations: DataFrame, assignments: Pinned) -> DataFrame:
+def attach_cohorts(observations: DataFrame, assignments: DataFrame | Pinned) -> DataFrame:
     """Tag observations with their bank's cohorts. Those of banks without one are left out."""
-    return observations.join(assignments.join_side, "rssdid")
+    return join_lookup(observations, assignments, ["rssdid"])
 
 
 def cohort_bank_counts(assignments: DataFrame) -> DataFrame:
@@ -103,14 +103,14 @@ def cohort_means(tagged: DataFrame, value: Column | str) -> DataFrame:
 
 def ew_cohort_leverage(panel: DataFrame) -> DataFrame:
     """Mean leverage per equal-weighted quartile. Every date has all four, with a null for an empty one."""
-    tagged = attach_cohorts(dated_observations(panel), pin(ew_cohorts(panel).select("rssdid", "quartile")))
+    tagged = attach_cohorts(dated_observations(panel), ew_cohorts(panel).select("rssdid", "quartile"))
     means = tagged.groupBy("quartile", "date").agg(F.avg("leverage").alias("y"))
     return _with_empty_quartiles(to_series(means, "quartile", "date", "y"))
 
 
 def vw_cohort_leverage(panel: DataFrame) -> DataFrame:
     """Asset-weighted mean leverage per value-weighted quartile. Empty cells are absent."""
-    tagged = attach_cohorts(dated_observations(panel), pin(vw_cohorts(panel).select("rssdid", "quartile")))
+    tagged = attach_cohorts(dated_observations(panel), vw_cohorts(panel).select("rssdid", "quartile"))
     means = tagged.groupBy("quartile", "date").agg(weighted_mean("leverage", "assets").alias("y"))
     return to_series(means, "quartile", "date", "y")
 

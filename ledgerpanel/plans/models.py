@@ -1,16 +1,15 @@
-"""Models trained across all banks with MLlib: a liquidity forecast, an early warning of thin capital, and peer groups."""
+"""Models trained across all banks with MLlib: a liquidity forecast, a warning of thin capital, and peer groups."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +21,11 @@ from ledgerpanel.operators.series import drop_null_keys, quarterly_points
 from ledgerpanel.operators.time_series import in_time, quarters_ago
 from ledgerpanel.plans.ratios import ratio_series
 from ledgerpanel.schemas import FILING_KEY
-from ledgerpanel.workspace import pin, run_concurrently
+from ledgerpanel.workspace import map_concurrently, pin
 
+# Equity over assets. Below the minimum, leverage has passed its cap; below the thin level, risk rises more steeply.
 MIN_CAPITAL = 1 / LEVERAGE_CAP
+THIN_CAPITAL = 3 * MIN_CAPITAL
 
 # Just enough shrinkage to keep a fit defined when features coincide or the outcomes are separable.
 _RIDGE = 1e-5
@@ -41,32 +42,31 @@ class Evaluation:
 def pooled_liquidity_forecast(panel: DataFrame, test_from: int = 2011) -> Evaluation:
     """Forecast each bank's next liquidity from its own past, with one regression fitted before year ``test_from``.
 
-    The model learns how fast liquidity returns to the bank's recent and long-run means, and a seasonal swing.
+    The model learns how fast liquidity returns to the bank's recent and long-run means, and a seasonal swing. Without
+    anything to learn from, it forecasts no change.
     """
-    points = quarterly_points(ratio_series(panel, "rssdid", LIQUIDITY), ["unique_id"])
-    # Cash above assets is a reporting error. Capping it keeps one such filing from steering the fit.
-    share, past = F.least("y", F.lit(1.0)), in_time(["unique_id"])
-    described = points.withColumns(
-        {
-            "previous_y": quarters_ago("y", 1, ["unique_id"]),
-            "recent": F.avg(share).over(past.rangeBetween(-QUARTERS_PER_YEAR, -1)),
-            "usual": F.avg(share).over(past.rowsBetween(Window.unboundedPreceding, -1)),
-        }
-    )
     in_training = F.col("quarter") < first_quarter_of(test_from)
-    examples = pin(described.where(F.isnotnull("previous_y")), as_table=True, n_train=F.count_if(in_training))
-
-    previous, season = F.least("previous_y", F.lit(1.0)), F.col("quarter") % QUARTERS_PER_YEAR
-    features = [F.col("recent") - previous, F.col("usual") - previous]
-    features += [F.when(season == phase, F.col("recent")).otherwise(0.0) for phase in range(QUARTERS_PER_YEAR)]
+    examples = pin(_liquidity_examples(panel), as_table=True, n_train=F.count_if(in_training))
+
+    previous = _plausible_share("previous_y")
+    season = F.col("quarter") % QUARTERS_PER_YEAR
+    features = [
+        F.col("recent") - previous,
+        F.col("usual") - previous,
+        *[F.when(season == phase, F.col("recent")).otherwise(0.0) for phase in range(QUARTERS_PER_YEAR)],
+    ]
     change = F.lit(0.0)
     if examples.metrics["n_train"]:
-        training = _labelled(examples.rows.where(in_training), features, share - previous)
+        training = _labelled(examples.rows.where(in_training), features, _plausible_share("y") - previous)
         change = _linear_score(LinearRegression(solver="normal", regParam=_RIDGE).fit(training), features)
 
-    forecast = F.greatest(previous + change, F.lit(0.0)).alias("forecast")
-    tested = examples.rows.where(~in_training)
-    predictions = tested.select("unique_id", quarter_end("quarter").alias("ds"), "y", "previous_y", forecast)
+    predictions = examples.rows.where(~in_training).select(
+        "unique_id",
+        quarter_end("quarter").alias("ds"),
+        "y",
+        "previous_y",
+        F.greatest(previous + change, F.lit(0.0)).alias("forecast"),
+    )
     measures = predictions.agg(
         F.count("*").alias("n_test"),
         F.avg(F.abs(F.col("y") - F.col("forecast"))).alias("mae"),
@@ -79,7 +79,7 @@ def capital_shortfall_classifier(panel: DataFrame, test_from: int = 2011) -> Eva
     """Estimate the chance that an adequately capitalised bank falls below 2% capital within a year.
 
     A logistic regression on the level and recent fall of capital. Training ends a year before ``test_from``, so that
-    no outcome it learns from lies in the test period.
+    no outcome it learns from lies in the test period. If those outcomes are all alike, that is the estimate.
     """
     in_training = F.col("quarter") < first_quarter_of(test_from - 1)
     outcome = F.col("shortfall").cast("double")
@@ -87,12 +87,17 @@ def capital_shortfall_classifier(panel: DataFrame, test_from: int = 2011) -> Eva
     base_rate = examples.metrics["base_rate"] or 0.0
 
     level = F.col("level")
-    features = [level, F.least(level - math.log(3 * MIN_CAPITAL), F.lit(0.0))]
-    features += [clip(F.zeroifnull(level - F.col(earlier)), -1.0, 0.0) for earlier in ("last_level", "peak_level")]
+    features = [
+        level,
+        clip(level - math.log(THIN_CAPITAL), upper=0.0),
+        clip(F.zeroifnull(level - F.col("last_level")), -1.0, 0.0),
+        clip(F.zeroifnull(level - F.col("peak_level")), -1.0, 0.0),
+    ]
     score = F.lit(base_rate)
     if 0 < base_rate < 1:
-        model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(_labelled(examples.rows.where(in_training), features, outcome))
-        score = 1 / (1 + F.exp(-_linear_score(model, features)))
+        training = _labelled(examples.rows.where(in_training), features, outcome)
+        log_odds = _linear_score(LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(training), features)
+        score = 1 / (1 + F.exp(-log_odds))
 
     predictions = examples.rows.where(F.col("quarter") >= first_quarter_of(test_from)).select(
         "rssdid", quarter_end("quarter").alias("quarter_end"), "capital", "shortfall", score.alias("score")
@@ -102,18 +107,19 @@ def capital_shortfall_classifier(panel: DataFrame, test_from: int = 2011) -> Eva
 
 def classifier_measures(predictions: DataFrame, outcome: str, score: str, base_rate: float) -> DataFrame:
     """The exact area under the ROC curve, and the mean squared error beside that of always predicting ``base_rate``."""
-    positives, negatives = F.col("positives"), F.col("negatives")
     by_score = predictions.groupBy(score).agg(
         F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives")
     )
+    positives, negatives = F.col("positives"), F.col("negatives")
+    n_test = F.sum(positives + negatives)
 
     def squared_error(estimate: Column) -> Column:
-        return F.try_divide(F.sum(positives * (1 - estimate) ** 2 + negatives * estimate**2), F.sum(positives + negatives))
+        return F.try_divide(F.sum(positives * (1 - estimate) ** 2 + negatives * estimate**2), n_test)
 
-    outscored = F.col("running_total") - negatives / 2
+    negatives_outscored = F.col("running_total") - negatives / 2
     return running_sum(by_score, "negatives", [score]).agg(
-        F.zeroifnull(F.sum(positives + negatives)).alias("n_test"),
-        F.try_divide(F.sum(positives * outscored), F.sum(positives * F.col("grand_total"))).alias("auc"),
+        F.zeroifnull(n_test).alias("n_test"),
+        F.try_divide(F.sum(positives * negatives_outscored), F.sum(positives * F.col("grand_total"))).alias("auc"),
         squared_error(F.col(score)).alias("mse"),
         squared_error(F.lit(base_rate)).alias("base_rate_mse"),
     )
@@ -121,47 +127,83 @@ def classifier_measures(predictions: DataFrame, outcome: str, score: str, base_r
 
 def bank_peer_clusters(panel: DataFrame, clusters: int = 4, restarts: int = 3) -> DataFrame:
     """Group banks by k-means on their standardised mean size, capital and liquidity, keeping the best restart."""
-    assets, equity, cash = F.col("assets"), F.col("equity"), F.col("cash")
-    plausible = is_finite(assets) & (equity > DENOMINATOR_FLOOR) & (equity <= assets) & cash.between(0, assets)
-    traits = {"log_assets": F.log(assets), "capital": equity / assets, "liquidity": cash / assets}
-    by_bank = panel.where(F.isnotnull("rssdid") & plausible).groupBy("rssdid")
-    moments = {name: F.struct(F.avg(name).alias("mean"), sample_std(name).alias("std")) for name in traits}
-    banks = pin(by_bank.agg(*[F.avg(trait).alias(name) for name, trait in traits.items()]), as_table=True, **moments)
-    scales = banks.metrics.items()
-    position = F.array(*[(F.col(name) - seen.mean) / seen.std if seen.std else F.lit(0.0) for name, seen in scales])
+    traits = _bank_traits(panel)
+    moments = {name: F.struct(F.avg(name), sample_std(name)) for name in traits.columns if name != "rssdid"}
+    banks = pin(traits, as_table=True, **moments)
+    standardised = [(F.col(name) - mean) / std if std else F.lit(0.0) for name, (mean, std) in banks.metrics.items()]
+    position = F.array(*standardised)
 
     # MLlib's k-means fails when asked for more clusters than there are distinct points.
-    k = banks.rows.select(position).distinct().limit(clusters).count()
+    k = len(banks.rows.select(position).distinct().take(clusters))
     if k < 2:
         return banks.rows.withColumn("cluster", F.lit(0))
     points = banks.rows.withColumn("features", array_to_vector(position))
-    attempts = [KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster") for seed in range(restarts)]
-    models = run_concurrently(panel.sparkSession, [partial(attempt.fit, points) for attempt in attempts])
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(points)
+
+    attempts = map_concurrently(panel.sparkSession, fit, range(restarts))
+    best = min(attempts.values(), key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")
+
+
+def _plausible_share(liquidity: str) -> Column:
+    """Cash above assets is a reporting error. Capping it keeps one such filing from steering a fit."""
+    return clip(liquidity, upper=1.0)
+
+
+def _liquidity_examples(panel: DataFrame) -> DataFrame:
+    """Bank-quarters that follow another, with the bank's mean over the year and over all the time before them."""
+    keys = ["unique_id"]
+    mean = F.avg(_plausible_share("y"))
+    history = {
+        "previous_y": quarters_ago("y", 1, keys),
+        "recent": mean.over(in_time(keys).rangeBetween(-QUARTERS_PER_YEAR, -1)),
+        "usual": mean.over(in_time(keys).rowsBetween(Window.unboundedPreceding, -1)),
+    }
+    points = quarterly_points(ratio_series(panel, "rssdid", LIQUIDITY), keys)
+    return points.withColumns(history).where(F.isnotnull("previous_y"))
 
 
 def _capital_examples(panel: DataFrame) -> DataFrame:
     """Bank-quarters with adequate capital and a known outcome, with the logarithm of capital now and before."""
-    reported = is_finite("equity") & is_finite("assets") & (F.col("assets") > DENOMINATOR_FLOOR)
-    by_quarter = drop_null_keys(panel, FILING_KEY).where(reported).groupBy("rssdid", quarter_index("date").alias("quarter"))
-    capital = by_quarter.agg(F.min(F.col("equity") / F.col("assets")).alias("capital"))
-
-    history = in_time(["rssdid"])
-    described = capital.withColumn("level", F.log(clip("capital", MIN_CAPITAL, 1.0))).withColumns(
-        {
-            "last_level": F.lag("level").over(history),
-            "peak_level": F.max("level").over(history.rangeBetween(-QUARTERS_PER_YEAR, -1)),
-            "shortfall": F.min("capital").over(history.rangeBetween(1, QUARTERS_PER_YEAR)) < MIN_CAPITAL,
-        }
+    in_order = in_time(["rssdid"])
+    neighbours = {
+        "last_level": F.lag("level").over(in_order),
+        "peak_level": F.max("level").over(in_order.rangeBetween(-QUARTERS_PER_YEAR, -1)),
+        "shortfall": F.min("capital").over(in_order.rangeBetween(1, QUARTERS_PER_YEAR)) < MIN_CAPITAL,
+    }
+    return (
+        drop_null_keys(panel, FILING_KEY)
+        .where(is_finite("equity") & is_finite("assets") & (F.col("assets") > DENOMINATOR_FLOOR))
+        .groupBy("rssdid", quarter_index("date").alias("quarter"))
+        .agg(F.min(F.col("equity") / F.col("assets")).alias("capital"))
+        .withColumn("level", F.log(clip("capital", MIN_CAPITAL, 1.0)))
+        .withColumns(neighbours)
+        .where((F.col("capital") >= MIN_CAPITAL) & F.isnotnull("shortfall"))
+    )
+
+
+def _bank_traits(panel: DataFrame) -> DataFrame:
+    """Each bank's means over the filings whose equity and cash fit within their assets."""
+    assets, equity, cash = F.col("assets"), F.col("equity"), F.col("cash")
+    plausible = is_finite(assets) & (equity > DENOMINATOR_FLOOR) & (equity <= assets) & cash.between(0, assets)
+    return (
+        panel.where(F.isnotnull("rssdid") & plausible)
+        .groupBy("rssdid")
+        .agg(
+            F.avg(F.log(assets)).alias("log_assets"),
+            F.avg(equity / assets).alias("capital"),
+            F.avg(cash / assets).alias("liquidity"),
+        )
     )
-    return described.where((F.col("capital") >= MIN_CAPITAL) & F.isnotnull("shortfall"))
 
 
 def _labelled(examples: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
     return examples.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"))
 
 
-def _linear_score(model, features: Sequence[Column]) -> Column:
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]) -> Column:
     """A fitted linear model as a plain expression, which scores rows inside generated code."""
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray()))
     return sum(terms, F.lit(model.intercept))

@@ -10,7 +10,7 @@ from ledgerpanel.operators.joins import join_lookup
 from ledgerpanel.operators.series import drop_null_keys
 from ledgerpanel.plans.ratios import NO_PARENT, has_parent
 from ledgerpanel.schemas import FILING_KEY
-from ledgerpanel.workspace import stage
+from ledgerpanel.workspace import pin, stage
 
 
 def parents_by_date(panel: DataFrame) -> DataFrame:
@@ -21,21 +21,28 @@ def parents_by_date(panel: DataFrame) -> DataFrame:
 def ownership_spells(panel: DataFrame) -> DataFrame:
     """One row per unbroken run of a bank's filings under the same parent. Skipped quarters do not break a run."""
     history = Window.partitionBy("rssdid").orderBy("date")
-    starts_spell = ~F.col("bhcid").eqNullSafe(F.lag("bhcid").over(history))
-    marked = parents_by_date(panel).withColumn("starts_spell", starts_spell)
-    spells = marked.withColumn("spell_no", F.count_if("starts_spell").over(history)).groupBy("rssdid", "spell_no", "bhcid")
-    return spells.agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("n_dates"))
+    return (
+        parents_by_date(panel)
+        .withColumn("starts_spell", ~F.col("bhcid").eqNullSafe(F.lag("bhcid").over(history)))
+        .withColumn("spell_no", F.count_if("starts_spell").over(history))
+        .groupBy("rssdid", "spell_no", "bhcid")
+        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("n_dates"))
+    )
 
 
 def holding_successors(panel: DataFrame) -> DataFrame:
     """For every company: the one that most of its last banks went to, and where that chain of takeovers ends."""
     next_parent = F.lead("bhcid").over(Window.partitionBy("rssdid").orderBy("date"))
     moves = parents_by_date(panel).withColumn("successor", F.nullif(next_parent, F.lit(NO_PARENT)))
-    # On a company's last date none of its banks stays, so only departures need counting to find that date too.
+
+    # On a company's last date none of its banks stays, so departures alone give both that date and its votes.
     departures = moves.where(has_parent() & ~F.col("successor").eqNullSafe(F.col("bhcid")))
     ballots = departures.groupBy("bhcid", "date", "successor").agg(F.count("successor").alias("votes"))
-    winner = F.min(F.struct(-F.unix_date("date"), -F.col("votes"), "successor"))["successor"]
-    links = ballots.groupBy("bhcid").agg(F.max("date").alias("last_date"), winner.alias("successor"))
+    latest_then_most_voted = F.struct(-F.unix_date("date"), -F.col("votes"), "successor")
+    links = ballots.groupBy("bhcid").agg(
+        F.max("date").alias("last_date"),
+        F.min(latest_then_most_voted)["successor"].alias("successor"),
+    )
     return follow_chains(links, "bhcid", "successor").withColumnRenamed("end", "final_bhcid")
 
 
@@ -47,16 +54,19 @@ def ownership_families(panel: DataFrame) -> DataFrame:
     """
     owner = F.when(has_parent(), F.col("bhcid")).alias("bhcid")
     links = stage(panel.where(F.isnotnull("rssdid")).select("rssdid", owner).distinct())
-    anchors = stage(links.groupBy("rssdid").agg(F.min("bhcid").alias("node")))
-    components = connected_components(links.join(anchors, "rssdid").select("node", "bhcid"))
+    anchors = pin(links.groupBy("rssdid").agg(F.min("bhcid").alias("node")))
+    components = pin(connected_components(join_lookup(links, anchors, ["rssdid"]).select("node", "bhcid")))
 
-    companies = links.where(F.isnotnull("bhcid")).select(F.col("bhcid").alias("node")).distinct()
-    members = anchors.where(F.isnotnull("node")).unionByName(companies, allowMissingColumns=True)
-    members = join_lookup(members, components, ["node"], "left").select("rssdid", F.coalesce("component", "node").alias("family"))
+    # A company that shares no bank with another is a component by itself.
+    owned = links.where(F.isnotnull("bhcid")).withColumnRenamed("bhcid", "node")
+    members = join_lookup(owned, components, ["node"], "left").withColumn("family", F.coalesce("component", "node"))
     families = members.groupBy("family").agg(
         F.min("rssdid").alias("family_id"),
-        F.count("rssdid").alias("n_banks"),
-        F.count_if(F.isnull("rssdid")).alias("n_holdings"),
+        F.count_distinct("rssdid").alias("n_banks"),
+        F.count_distinct("node").alias("n_holdings"),
+    )
+    linked_banks = join_lookup(members.select("rssdid", "family").distinct(), families, ["family"]).drop("family")
+    lone_banks = anchors.rows.where(F.isnull("node")).select(
+        "rssdid", F.col("rssdid").alias("family_id"), F.lit(1).alias("n_banks"), F.lit(0).alias("n_holdings")
     )
-    linked = join_lookup(members.where(F.isnotnull("rssdid")), families, ["family"]).drop("family")
-    return linked.union(anchors.where(F.isnull("node")).select("rssdid", "rssdid", F.lit(1), F.lit(0)))
+    return linked_banks.unionByName(lone_banks)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +25,17 @@ def has_parent() -> Column:
     return F.col("bhcid") != NO_PARENT
 
 
-def holding_sums(panel: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Consolidated measures per holding company and date.
+def parent_sums(panel: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Consolidated measures per holding id and date, the placeholder included.
 
     Every filing counts, valid or not: a subsidiary's negative equity is part of its parent's balance sheet.
     """
-    return sum_to_parent(panel.where(has_parent()), ["bhcid", "date"], measures)
+    return sum_to_parent(panel, ["bhcid", "date"], measures)
+
+
+def holding_sums(panel: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The same for real holding companies only."""
+    return parent_sums(panel.where(has_parent()), measures)
 
 
 def ratio_series(balances: DataFrame, key: str, ratio: Ratio) -> DataFrame:
@@ -38,52 +43,44 @@ def ratio_series(balances: DataFrame, key: str, ratio: Ratio) -> DataFrame:
     return to_series(guarded_ratio(balances, ratio), key, "date", ratio.name)
 
 
-def leverage_series(balances: DataFrame, key: str) -> DataFrame:
-    return ratio_series(balances, key, LEVERAGE)
-
-
-def liquidity_series(balances: DataFrame, key: str) -> DataFrame:
-    return drop_constant_series(ratio_series(balances, key, LIQUIDITY))
-
-
 def bank_leverage(panel: DataFrame) -> DataFrame:
     """Assets over equity for each filing."""
-    return leverage_series(panel, "rssdid")
+    return ratio_series(panel, "rssdid", LEVERAGE)
 
 
 def bank_liquidity(panel: DataFrame) -> DataFrame:
     """Cash over assets for each filing, without banks whose ratio never changes."""
-    return liquidity_series(panel, "rssdid")
+    return drop_constant_series(ratio_series(panel, "rssdid", LIQUIDITY))
 
 
 def holding_leverage(panel: DataFrame) -> DataFrame:
     """Summed assets over summed equity for each holding company and date."""
-    return leverage_series(holding_sums(panel), "bhcid")
+    return ratio_series(holding_sums(panel), "bhcid", LEVERAGE)
 
 
 def holding_liquidity(panel: DataFrame) -> DataFrame:
     """Summed cash over summed assets for each holding company and date, without constant series."""
-    return liquidity_series(stage(holding_sums(panel, ["cash", "assets"])), "bhcid")
+    return drop_constant_series(stage(ratio_series(holding_sums(panel), "bhcid", LIQUIDITY)))
 
 
 def bank_datasets(panel: DataFrame) -> dict[str, DataFrame]:
     return {"bank_leverage": bank_leverage(panel), "bank_liquidity": bank_liquidity(panel)}
 
 
-def ratio_recipes(filings: DataFrame, sums: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """How to make each ratio dataset from bank filings and stored holding sums. The recipes can run side by side."""
+def holding_datasets(sums: DataFrame) -> dict[str, DataFrame]:
+    """Both holding-company datasets from sums that are already stored, so that the panel is consolidated only once."""
+    holdings = sums.where(has_parent())
     return {
-        "bank_leverage": lambda: bank_leverage(filings),
-        "holding_leverage": lambda: leverage_series(sums, "bhcid"),
-        "bank_liquidity": lambda: bank_liquidity(filings),
-        "holding_liquidity": lambda: liquidity_series(sums, "bhcid"),
+        "holding_leverage": ratio_series(holdings, "bhcid", LEVERAGE),
+        "holding_liquidity": drop_constant_series(ratio_series(holdings, "bhcid", LIQUIDITY)),
     }
 
 
 def ratio_datasets(panel: DataFrame) -> dict[str, DataFrame]:
-    """All four datasets by name, consolidating the holding companies only once."""
-    recipes = ratio_recipes(panel, stage(holding_sums(panel)))
-    return dict(zip(recipes, run_concurrently(panel.sparkSession, recipes.values())))
+    """All four datasets by name."""
+    levels = [lambda: bank_datasets(panel), lambda: holding_datasets(stage(holding_sums(panel)))]
+    banks, holdings = run_concurrently(panel.sparkSession, levels)
+    return banks | holdings
 
 
 def removed_constant_series(panel: DataFrame) -> DataFrame:
@@ -96,25 +93,23 @@ def removed_constant_series(panel: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_funnel(panel: DataFrame, parent_sums: DataFrame | None = None) -> DataFrame:
+def cleaning_funnel(panel: DataFrame, sums: DataFrame | None = None) -> DataFrame:
     """Rows left after each cleaning stage of every dataset, as ``(dataset, stage, n)``.
 
-    One pass per level gives all of its stages. ``parent_sums`` are the sums per ``bhcid`` and date with the
-    placeholder included, if the caller already has them.
+    One pass per level gives all of its stages. A caller that has stored the :func:`parent_sums` passes them in.
     """
-    if parent_sums is None:
-        parent_sums = sum_to_parent(panel, ["bhcid", "date"], MEASURES)
-    cohort_stages = {
+    banks = _count_by_series(panel, "rssdid", F.isnotnull("rssdid") & F.isnotnull("date"))
+    holdings = _count_by_series(parent_sums(panel) if sums is None else sums, "bhcid", has_parent())
+    bank_stages = _ratio_stages("bank") | {
         ("cohorts", "observations"): F.sum("valid_leverage"),
         ("cohorts", "banks"): F.count_if(F.isnotnull("rssdid") & (F.col("valid_leverage") > 0)),
     }
-    banks = _count_by_series(panel, "rssdid", F.isnotnull("rssdid") & F.isnotnull("date"))
-    holdings = _count_by_series(parent_sums, "bhcid", has_parent())
-    return _as_stages(banks, _ratio_stages("bank") | cohort_stages).union(_as_stages(holdings, _ratio_stages("holding")))
+    return _as_stages(banks, bank_stages).union(_as_stages(holdings, _ratio_stages("holding")))
 
 
 def _count_by_series(balances: DataFrame, key: str, publishable: Column) -> DataFrame:
-    valid_leverage, liquidity = LEVERAGE.is_valid, F.when(publishable, LIQUIDITY.value)
+    valid_leverage = LEVERAGE.is_valid
+    liquidity = F.when(publishable, LIQUIDITY.value)
     return balances.groupBy(key).agg(
         F.count("*").alias("input"),
         F.count_if(LEVERAGE.guard).alias("guarded_leverage"),

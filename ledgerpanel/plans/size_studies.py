@@ -38,7 +38,7 @@ def holding_cohort_leverage(panel: DataFrame) -> DataFrame:
 def cohort_asset_shares(panel: DataFrame) -> DataFrame:
     """The banks and the share of current assets that each lifelong cohort holds on each date."""
     filings = cohorts.dated_observations(panel).groupBy(*FILING_KEY).agg(F.sum("assets").alias("assets"))
-    tagged = cohorts.under_both_labels(cohorts.attach_cohorts(filings, pin(cohorts.assign_cohorts(panel))))
+    tagged = cohorts.under_both_labels(cohorts.attach_cohorts(filings, cohorts.assign_cohorts(panel)))
     by_cell = tagged.groupBy("unique_id", F.col("date").alias("ds"))
     cells = by_cell.agg(F.count("*").alias("n_banks"), F.sum("assets").alias("assets"))
     same_scheme = Window.partitionBy("ds", F.col("unique_id").isin(*EW_LABELS))

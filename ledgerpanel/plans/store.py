@@ -12,17 +12,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpanel.operators.joins import stack
+from ledgerpanel.operators.joins import join_lookup, stack
 from ledgerpanel.operators.series import blank_nans
+from ledgerpanel.plans import ratios
 from ledgerpanel.plans.amendments import PRECEDENCE, apply_amendments, names_a_filing, winning_amendments
 from ledgerpanel.plans.cohorts import COHORT_DATASETS, cohort_datasets
-from ledgerpanel.plans.ratios import RATIO_DATASETS, has_parent, holding_sums, ratio_datasets, ratio_recipes
 from ledgerpanel.schemas import AMENDMENT, CORE_PANEL, FILING_KEY, SERIES, require_schema, struct_of
+from ledgerpanel.sources import folders
 from ledgerpanel.sources.datasets import write_datasets
 from ledgerpanel.sources.keyed_table import KeyedTable
-from ledgerpanel.workspace import Pinned, pin, run_concurrently, stage
+from ledgerpanel.workspace import Pinned, map_concurrently, pin, run_concurrently, stage
 
-ALL_DATASETS = (*RATIO_DATASETS, *COHORT_DATASETS.values())
+ALL_DATASETS = (*ratios.RATIO_DATASETS, *COHORT_DATASETS.values())
 
 # An amended row remembers its winner, withdrawals too, so that an older amendment merged later cannot undo it.
 _STORED_FILING = struct_of(*CORE_PANEL, *[AMENDMENT[name] for name in (*PRECEDENCE, "withdrawn")])
@@ -41,35 +42,36 @@ def quarantine_table(spark: SparkSession, store_dir: str) -> KeyedTable:
 
 def dataset_table(spark: SparkSession, store_dir: str, name: str) -> KeyedTable:
     """Ratio datasets are replaced a series at a time, cohort datasets an observation at a time."""
-    keys = ("unique_id",) if name in RATIO_DATASETS else ("unique_id", "ds")
+    keys = ("unique_id",) if name in ratios.RATIO_DATASETS else ("unique_id", "ds")
     return KeyedTable(spark, f"{store_dir}/{name}", SERIES, keys)
 
 
 def read_panel(spark: SparkSession, store_dir: str) -> DataFrame:
     """The merged panel as it stands."""
-    filings = panel_table(spark, store_dir).read().where(~F.col("withdrawn"))
+    filings = _existing(panel_table(spark, store_dir)).read().where(~F.col("withdrawn"))
     return blank_nans(filings.select(*CORE_PANEL.names, "amendment_id"))
 
 
 def read_datasets(spark: SparkSession, store_dir: str, names: Sequence[str] = ALL_DATASETS) -> dict[str, DataFrame]:
-    return dict(zip(names, run_concurrently(spark, [dataset_table(spark, store_dir, name).read for name in names])))
+    return map_concurrently(spark, lambda name: _existing(dataset_table(spark, store_dir, name)).read(), names)
 
 
 def store_panel(panel: DataFrame, store_dir: str) -> None:
-    unamended = {"received_at": F.lit(None), "amendment_id": F.lit(None), "withdrawn": F.lit(False)}
-    panel_table(panel.sparkSession, store_dir).overwrite(require_schema(panel, CORE_PANEL, "the panel").withColumns(unamended))
+    require_schema(panel, CORE_PANEL, "the panel")
+    unamended = panel.withColumns({"received_at": F.lit(None), "amendment_id": F.lit(None), "withdrawn": F.lit(False)})
+    panel_table(panel.sparkSession, store_dir).overwrite(unamended)
 
 
 def store_datasets(datasets: Mapping[str, DataFrame], store_dir: str) -> None:
     spark = next(iter(datasets.values())).sparkSession
-    run_concurrently(spark, [partial(dataset_table(spark, store_dir, name).overwrite, rows) for name, rows in datasets.items()])
+    map_concurrently(spark, lambda name: dataset_table(spark, store_dir, name).overwrite(datasets[name]), datasets)
 
 
 def create_store(panel: DataFrame, store_dir: str) -> None:
     """Fill a store with a panel and the six datasets built from it."""
     steps = [
-        partial(store_panel, panel, store_dir),
-        lambda: store_datasets(ratio_datasets(panel), store_dir),
+        lambda: store_panel(panel, store_dir),
+        lambda: store_datasets(ratios.ratio_datasets(panel), store_dir),
         lambda: store_datasets(cohort_datasets(panel), store_dir),
     ]
     run_concurrently(panel.sparkSession, steps)
@@ -77,10 +79,11 @@ def create_store(panel: DataFrame, store_dir: str) -> None:
 
 def upsert_amendments(amendments: DataFrame, store_dir: str) -> DataFrame:
     """Merge amendments into the stored panel alone, in one atomic step, and return it."""
+    spark = amendments.sparkSession
     winners = _admit(amendments, store_dir)
     if winners.n_rows:
-        panel_table(amendments.sparkSession, store_dir).upsert(winners.rows)
-    return read_panel(amendments.sparkSession, store_dir)
+        panel_table(spark, store_dir).upsert(winners.rows)
+    return read_panel(spark, store_dir)
 
 
 def amend_store(amendments: DataFrame, store_dir: str) -> int:
@@ -88,9 +91,11 @@ def amend_store(amendments: DataFrame, store_dir: str) -> int:
 
     The panel is merged last. If the job is stopped earlier, the amendments still count as new and a rerun completes it.
     """
-    spark, winners = amendments.sparkSession, _admit(amendments, store_dir)
+    spark = amendments.sparkSession
+    winners = _admit(amendments, store_dir)
     if winners.n_rows:
-        panel, refreshes = read_panel(spark, store_dir), (refresh_ratio_datasets, refresh_cohort_datasets)
+        panel = read_panel(spark, store_dir)
+        refreshes = (refresh_ratio_datasets, refresh_cohort_datasets)
         run_concurrently(spark, [partial(refresh, panel, winners, store_dir) for refresh in refreshes])
         panel_table(spark, store_dir).upsert(winners.rows)
     return winners.n_rows
@@ -102,27 +107,28 @@ def refresh_ratio_datasets(panel: DataFrame, winners: Pinned, store_dir: str) ->
     Whole series are recomputed, because one filing can make a series constant or stop it being so. A moved bank
     touches both its old and its new holding company.
     """
-    spark, merged = panel.sparkSession, apply_amendments(panel, winners)
-    old_parents = panel.join(winners.select(*FILING_KEY).join_side, list(FILING_KEY), "left_semi").select("bhcid")
-    parents = old_parents.union(winners.rows.where(~F.col("withdrawn")).select("bhcid")).where(has_parent())
+    spark = panel.sparkSession
+    merged = apply_amendments(panel, winners)
 
-    def touched_banks() -> tuple[Pinned, DataFrame]:
-        ids = pin(winners.rows.select("rssdid").distinct())
-        return ids, merged.join(ids.join_side, "rssdid", "left_semi")
+    def replace_series(touched: Pinned, datasets: Mapping[str, DataFrame]) -> None:
+        def replace_in(name: str) -> None:
+            dataset_table(spark, store_dir, name).append(datasets[name], clearing=touched.rows.toDF("unique_id"))
 
-    def touched_holdings() -> tuple[Pinned, DataFrame]:
-        ids = pin(parents.distinct())
-        return ids, stage(holding_sums(merged.join(ids.join_side, "bhcid", "left_semi")))
+        map_concurrently(spark, replace_in, datasets)
 
-    (banks, filings), (holdings, sums) = run_concurrently(spark, [touched_banks, touched_holdings])
-    recipes = ratio_recipes(filings, sums)
+    def refresh_banks() -> None:
+        touched = pin(winners.rows.select("rssdid").distinct())
+        replace_series(touched, ratios.bank_datasets(join_lookup(merged, touched, ["rssdid"], "left_semi")))
 
-    def replace_series(name: str) -> None:
-        touched = banks if name.startswith("bank") else holdings
-        dataset_table(spark, store_dir, name).append(recipes[name](), clearing=touched.rows.toDF("unique_id"))
+    def refresh_holdings() -> None:
+        old_parents = join_lookup(panel, winners.select(*FILING_KEY), FILING_KEY, "left_semi").select("bhcid")
+        new_parents = winners.rows.where(~F.col("withdrawn")).select("bhcid")
+        touched = pin(old_parents.union(new_parents).where(ratios.has_parent()).distinct())
+        sums = stage(ratios.holding_sums(join_lookup(merged, touched, ["bhcid"], "left_semi")))
+        replace_series(touched, ratios.holding_datasets(sums))
 
-    run_concurrently(spark, [partial(replace_series, name) for name in RATIO_DATASETS])
-    return stack(read_datasets(spark, store_dir, RATIO_DATASETS))
+    run_concurrently(spark, [refresh_banks, refresh_holdings])
+    return stack(read_datasets(spark, store_dir, ratios.RATIO_DATASETS))
 
 
 def refresh_cohort_datasets(panel: DataFrame, winners: Pinned, store_dir: str) -> DataFrame:
@@ -131,33 +137,58 @@ def refresh_cohort_datasets(panel: DataFrame, winners: Pinned, store_dir: str) -
     One amendment can move a quartile's boundary and so alter any date. The datasets are therefore recomputed in full,
     and only the observations that differ are written.
     """
-    spark, fresh = panel.sparkSession, cohort_datasets(apply_amendments(panel, winners))
+    spark = panel.sparkSession
+    fresh = cohort_datasets(apply_amendments(panel, winners))
 
-    def write_differences(name: str) -> DataFrame:
+    def refresh(name: str) -> DataFrame:
         table = dataset_table(spark, store_dir, name)
-        keys, old = list(table.keys), table.read().withColumnRenamed("y", "old_y")
-        compared = fresh[name].withColumn("is_new", F.lit(True)).join(old.withColumn("is_old", F.lit(True)), keys, "full")
-        y, old_y = F.col("y"), F.col("old_y")
-        same = F.col("is_new") & F.col("is_old") & (y.eqNullSafe(old_y) | (F.abs(y - old_y) < y * _SUMMATION_NOISE))
-        differences = pin(compared.where(~same.eqNullSafe(True)))
+        old = table.read().withColumnRenamed("y", "old_y")
+        differences = pin(_differences(old, fresh[name]))
         if differences.n_rows:
-            table.upsert(differences.rows, keep=F.isnotnull("is_new"))
-        return table.read().join(old, keys, "left")
+            table.upsert(differences.rows, keep=F.isnotnull("in_new"))
+        return table.read().join(old, list(table.keys), "left")
 
-    return stack(dict(zip(fresh, run_concurrently(spark, [partial(write_differences, name) for name in fresh]))))
+    return stack(map_concurrently(spark, refresh, fresh))
 
 
 def export_datasets(spark: SparkSession, store_dir: str, out_dir: str) -> None:
     """Publish the store's six datasets as ordered Parquet folders."""
+    if folders.qualified(spark, out_dir) == folders.qualified(spark, store_dir):
+        raise ValueError("exporting into the store would replace its own tables")
     write_datasets(read_datasets(spark, store_dir), out_dir)
 
 
+def _existing(table: KeyedTable) -> KeyedTable:
+    """A mistyped store must not pass for an empty one."""
+    if not table.exists():
+        raise FileNotFoundError(f"no stored table at {table.path}")
+    return table
+
+
 def _admit(amendments: DataFrame, store_dir: str) -> Pinned:
     """Quarantine the amendments that name no filing. Return the winners that are newer than what the panel holds."""
     spark = require_schema(amendments, AMENDMENT, "the amendments").sparkSession
-    merged_before = panel_table(spark, store_dir).read().where(F.isnotnull("amendment_id"))
-    held = merged_before.select(*FILING_KEY, F.struct(*PRECEDENCE).alias("held"))
-    contest = winning_amendments(amendments).join(held, list(FILING_KEY), "left")
-    newer = contest.where(F.isnull("held") | (F.struct(*PRECEDENCE) > F.col("held"))).drop("held")
+    precedence = F.struct(*PRECEDENCE)
+    merged_before = _existing(panel_table(spark, store_dir)).read().where(F.isnotnull("amendment_id"))
+    newer = (
+        winning_amendments(amendments)
+        .join(merged_before.select(*FILING_KEY, precedence.alias("held")), list(FILING_KEY), "left")
+        .where(F.isnull("held") | (precedence > F.col("held")))
+        .drop("held")
+    )
     unusable = amendments.where(~names_a_filing()).dropDuplicates(["amendment_id"])
-    return run_concurrently(spark, [partial(pin, newer), partial(quarantine_table(spark, store_dir).upsert, unusable)])[0]
+    steps = [lambda: pin(newer), lambda: quarantine_table(spark, store_dir).upsert(unusable)]
+    winners, _ = run_concurrently(spark, steps)
+    return winners
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Observations that are added, removed or changed. ``in_new`` is null for the removed ones."""
+    y, old_y = F.col("y"), F.col("old_y")
+    in_both = F.col("in_old") & F.col("in_new")
+    unchanged = in_both & (y.eqNullSafe(old_y) | (F.abs(y - old_y) < y * _SUMMATION_NOISE))
+    return (
+        new.withColumn("in_new", F.lit(True))
+        .join(old.withColumn("in_old", F.lit(True)), ["unique_id", "ds"], "full")
+        .where(~unchanged.eqNullSafe(True))
+    )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerpanel.plans import builds, cohorts, size_studies
 from ledgerpanel.queries import inputs
 from ledgerpanel.sources.datasets import write_series
-from ledgerpanel.workspace import pin
 
 
 def ew_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +32,7 @@ def cohort_bank_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every valid filing with both cohorts of its bank."""
     panel = inputs.panel(spark, data_dir)
-    tagged = cohorts.attach_cohorts(cohorts.valid_observations(panel), pin(cohorts.assign_cohorts(panel)))
+    tagged = cohorts.attach_cohorts(cohorts.valid_observations(panel), cohorts.assign_cohorts(panel))
     return tagged.select("rssdid", "date", "assets", "leverage", "ew_quartile", "vw_quartile")
 
 

@@ -16,7 +16,6 @@ from ledgerpanel.plans import cohorts, ratios, reports
 from ledgerpanel.queries import inputs
 from ledgerpanel.schemas import CODES, CORE_PANEL, FILING_KEY, MEASURES
 from ledgerpanel.sources import datasets, panel
-from ledgerpanel.workspace import pin
 
 _BY_SIZE = ("initial_assets", "rssdid")
 
@@ -185,7 +184,7 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dated, valid filing with its bank's equal-weighted quartile."""
     observations = cohorts.dated_observations(inputs.panel(spark, data_dir)).select(*FILING_KEY, "assets", "leverage")
-    return cohorts.attach_cohorts(observations, pin(_quartiles(spark, data_dir)))
+    return cohorts.attach_cohorts(observations, _quartiles(spark, data_dir))
 
 
 def grouped_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerpanel.queries import inputs
+from ledgerpanel.schemas import CORE_PANEL
 from ledgerpanel.streaming.amendments import LatestAmendmentStream
 from ledgerpanel.streaming.datasets import BankLiquidityStream, CohortLeverageStream, HoldingLeverageStream
 from ledgerpanel.streaming.ingest import ArchiveIngestStream, BankLeverageStream
@@ -12,31 +13,37 @@ from ledgerpanel.streaming.ingest import ArchiveIngestStream, BankLeverageStream
 
 def stream_ingest_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Grow the stored panel as downloads land."""
-    return ArchiveIngestStream(spark, inputs.output_folder(spark, out_dir)).replay(inputs.downloads(spark, data_dir))
+    job = ArchiveIngestStream(spark, inputs.output_folder(spark, out_dir))
+    return job.backfill(inputs.downloads(spark, data_dir)).select("archive_id", *CORE_PANEL.names)
 
 
 def stream_bank_leverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append bank leverage as raw filings arrive."""
-    return BankLeverageStream(spark, inputs.output_folder(spark, out_dir)).replay(inputs.raw_filings(spark, data_dir))
+    job = BankLeverageStream(spark, inputs.output_folder(spark, out_dir))
+    return job.backfill(inputs.raw_filings(spark, data_dir))
 
 
 def stream_holding_leverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep holding-company leverage current as its banks' filings arrive."""
-    return HoldingLeverageStream(spark, inputs.output_folder(spark, out_dir)).replay(inputs.panel(spark, data_dir))
+    job = HoldingLeverageStream(spark, inputs.output_folder(spark, out_dir))
+    return job.backfill(inputs.panel(spark, data_dir))
 
 
 def stream_bank_liquidity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep bank liquidity current, withholding a series while it is constant."""
-    return BankLiquidityStream(spark, inputs.output_folder(spark, out_dir)).replay(inputs.panel(spark, data_dir))
+    job = BankLiquidityStream(spark, inputs.output_folder(spark, out_dir))
+    return job.backfill(inputs.panel(spark, data_dir))
 
 
 def stream_cohort_leverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fix the size cohorts, then keep their leverage current as filings arrive."""
-    panel, job = inputs.panel(spark, data_dir), CohortLeverageStream(spark, inputs.output_folder(spark, out_dir))
+    panel = inputs.panel(spark, data_dir)
+    job = CohortLeverageStream(spark, inputs.output_folder(spark, out_dir))
     job.fix_cohorts(panel)
-    return job.replay(panel)
+    return job.backfill(panel)
 
 
 def stream_latest_amendments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain the current version of every amended filing."""
-    return LatestAmendmentStream(spark, inputs.output_folder(spark, out_dir)).replay(inputs.amendments(spark, data_dir))
+    job = LatestAmendmentStream(spark, inputs.output_folder(spark, out_dir))
+    return job.backfill(inputs.amendments(spark, data_dir))

@@ -7,8 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-STRING, DOUBLE, DATE, LONG, BOOLEAN = T.StringType(), T.DoubleType(), T.DateType(), T.LongType(), T.BooleanType()
-BINARY, TIMESTAMP = T.BinaryType(), T.TimestampNTZType()
+BINARY = T.BinaryType()
+BOOLEAN = T.BooleanType()
+DATE = T.DateType()
+DOUBLE = T.DoubleType()
+LONG = T.LongType()
+STRING = T.StringType()
+TIMESTAMP = T.TimestampNTZType()
 
 # Identifiers and calendar fields, which filings deliver as numbers.
 CODES = ("rssdid", "chartertype", "cert", "bhcid", "date", "year", "month", "quarter", "day")
@@ -24,8 +29,13 @@ def struct_of(*inherited: T.StructField, **fields: T.DataType) -> T.StructType:
     return T.StructType([*inherited, *(T.StructField(name, data_type) for name, data_type in fields.items())])
 
 
+# A filing as decoded, the same with the further variables of the Stata files, and that with its codes normalised.
 RAW_FILING = struct_of(**dict.fromkeys((*CODES, *MEASURES, "deposits", "loans"), DOUBLE), name=STRING)
 STATA_FILING = struct_of(*RAW_FILING, form=STRING, filed=DATE)
+PANEL_FILING = struct_of(
+    **{field.name: field.dataType for field in STATA_FILING} | dict.fromkeys(CODES, STRING) | {"date": DATE}
+)
+
 CORE_PANEL = struct_of(rssdid=STRING, bhcid=STRING, date=DATE, assets=DOUBLE, equity=DOUBLE, cash=DOUBLE)
 SERIES = struct_of(unique_id=STRING, ds=DATE, y=DOUBLE)
 AMENDMENT = struct_of(*CORE_PANEL, amendment_id=LONG, received_at=TIMESTAMP, withdrawn=BOOLEAN, remark=STRING)

@@ -32,3 +32,8 @@ FILE_BYTES = Limit("spark.ledgerpanel.fileBytes", 32 * MIB)
 
 # Most periods for which a period-by-period matrix is formed. Beyond it, effects are found iteratively.
 MATRIX_PERIODS = Limit("spark.ledgerpanel.matrixPeriods", 1_500)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks to spread work over: the session's shuffle width, but at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

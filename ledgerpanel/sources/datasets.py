@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
-from functools import partial
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerpanel.operators.joins import stack
 from ledgerpanel.operators.ranking import sort_rows
 from ledgerpanel.schemas import SERIES, require_schema
-from ledgerpanel.workspace import run_concurrently
+from ledgerpanel.workspace import map_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -23,15 +22,14 @@ _PLAIN_NAME = r"\A[a-z0-9][a-z0-9_.-]{0,99}\z"
 def write_series(series: DataFrame, path: str) -> DataFrame:
     """Store a dataset in place of the earlier one, ordered by id as text, then date, and return the stored rows."""
     series = require_schema(series, SERIES, "the dataset").select(*SERIES.names)
-    sort_rows(series, SERIES.names).write.mode("overwrite").parquet(path)
+    sort_rows(series, ["unique_id", "ds"]).write.mode("overwrite").parquet(path)
     return series.sparkSession.read.schema(SERIES).parquet(path)
 
 
-def write_datasets(datasets: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    """Store several datasets side by side, each under its name; return their rows under a ``dataset`` column."""
+def write_datasets(datasets: Mapping[str, DataFrame], folder: str) -> None:
+    """Store several datasets side by side, each under its name."""
     spark = next(iter(datasets.values())).sparkSession
-    writes = [partial(write_series, series, f"{folder}/{name}") for name, series in datasets.items()]
-    return stack(dict(zip(datasets, run_concurrently(spark, writes))))
+    map_concurrently(spark, lambda name: write_series(datasets[name], f"{folder}/{name}"), datasets)
 
 
 def write_report(report: DataFrame, path: str) -> None:
@@ -46,11 +44,9 @@ def scan_series(spark: SparkSession, path: str) -> DataFrame:
     return require_schema(spark.read.parquet(path), SERIES, f"the dataset at {path}")
 
 
-def scan_datasets(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
+def scan_datasets(spark: SparkSession, folder: str, names: Collection[str]) -> dict[str, DataFrame]:
     """Read and check the named datasets of one output folder."""
-    names = list(names)
-    scans = run_concurrently(spark, [partial(scan_series, spark, f"{folder}/{name}") for name in names])
-    return {name: series.select(*SERIES.names) for name, series in zip(names, scans)}
+    return map_concurrently(spark, lambda name: scan_series(spark, f"{folder}/{name}").select(*SERIES.names), names)
 
 
 def stored_rows(spark: SparkSession, folder: str, names: Iterable[str]) -> DataFrame:

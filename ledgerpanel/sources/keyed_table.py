@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerpanel.operators.joins import join_lookup
 from ledgerpanel.schemas import BOOLEAN, LONG, struct_of
 from ledgerpanel.sources import folders
-from ledgerpanel.workspace import pin
 
 _FOLDER = re.compile(r"(\d{10})-(snapshot|change)")
 
+# Stored beside each row: whether it removes the key's earlier rows, whether it is data itself, and when it was written.
+_MARKS = struct_of(_clears_key=BOOLEAN, _is_row=BOOLEAN, _version=LONG)
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -41,12 +44,15 @@ class KeyedTable:
         current = self._current_folders(before)
         rows = self._scan(current).where("_is_row")
         if len(current) > 1:
-            cleared = pin(self._scan(current[1:]).where("_clears_key").select(*self.keys, "_version"))
-            same_key = [F.col(f"row.{key}") == F.col(f"cleared.{key}") for key in self.keys]
-            superseded = [*same_key, F.col("row._version") < F.col("cleared._version")]
-            rows = rows.alias("row").join(cleared.join_side.alias("cleared"), superseded, "left_anti")
+            clearings = self._scan(current[1:]).where("_clears_key")
+            last_cleared = clearings.groupBy(*self.keys).agg(F.max("_version").alias("_cleared_in"))
+            rows = join_lookup(rows, last_cleared, self.keys, "left")
+            rows = rows.where(F.col("_version") >= F.zeroifnull("_cleared_in"))
         return rows.select(*self.schema.names)
 
+    def exists(self) -> bool:
+        return bool(self._current_folders())
+
     def has(self, version: int) -> bool:
         return self._is_complete(self._folder(version, "change"))
 
@@ -55,11 +61,11 @@ class KeyedTable:
         self._write(self._mark(rows, clears_key=False, is_row=True), self._next_version(), "snapshot")
 
     def upsert(self, rows: DataFrame, keep: Column | bool = True, version: int | None = None) -> None:
-        """Given one row per key, replace that key's stored rows with it, or with nothing if it fails ``keep``."""
+        """Replace the stored rows of every key in ``rows`` with those that pass ``keep``, which may be none."""
         self._commit(self._mark(rows, clears_key=True, is_row=keep), version)
 
     def append(self, rows: DataFrame, clearing: DataFrame | None = None, version: int | None = None) -> None:
-        """Add rows, after removing the stored rows of the distinct keys in ``clearing``."""
+        """Add rows, after removing the stored rows of the keys in ``clearing``."""
         change = self._mark(rows, clears_key=False, is_row=True)
         if clearing is not None:
             removals = self._mark(clearing.select(*self.keys), clears_key=True, is_row=False)
@@ -79,15 +85,12 @@ class KeyedTable:
         return rows.select(*columns, F.lit(clears_key).alias("_clears_key"), F.lit(is_row).alias("_is_row"))
 
     def _write(self, marked: DataFrame, version: int, kind: str) -> None:
-        stored = marked.select(*self.schema.names, "_clears_key", "_is_row", F.lit(version).cast("long").alias("_version"))
+        stored = marked.withColumn("_version", F.lit(version).cast("long")).select(*self.schema.names, *_MARKS.names)
         writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(self._folder(version, kind))
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        stored = struct_of(*self.schema, _clears_key=BOOLEAN, _is_row=BOOLEAN, _version=LONG)
-        if not paths:
-            return self.spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in stored]).limit(0)
-        return self.spark.read.schema(stored).parquet(*paths)
+        return self.spark.read.schema(struct_of(*self.schema, *_MARKS)).parquet(*paths)
 
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:010d}-{kind}"

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,9 +42,13 @@ class LatestAmendmentStream(StreamJob):
         # An amendment without a filing forms a group of its own, so that it reaches the quarantine whole.
         stray_id = F.when(~names_a_filing(), F.col("amendment_id")).alias("stray_id")
         stray_remark = F.when(~names_a_filing(), F.col("remark")).alias("remark")
-        filings = feed.dropDuplicates(["amendment_id"]).groupBy(*FILING_KEY, stray_id)
-        latest = filings.agg(latest_version(stray_remark).alias("winner"), F.count("*").alias("n_amendments"))
-        return latest.select(*FILING_KEY, "winner.*", "n_amendments")
+        return (
+            feed.mapInArrow(_without_nearby_copies, feed.schema)
+            .dropDuplicates(["amendment_id"])
+            .groupBy(*FILING_KEY, stray_id)
+            .agg(latest_version(stray_remark).alias("winner"), F.count("*").alias("n_amendments"))
+            .select(*FILING_KEY, "winner.*", "n_amendments")
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         changed = pin(batch).rows
@@ -53,3 +60,10 @@ class LatestAmendmentStream(StreamJob):
 
     def read(self) -> DataFrame:
         return self.latest.read()
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming deduplication has no step before its shuffle, so a flood of one amendment would reach a single task."""
+    for batch in batches:
+        _, first_of_each = np.unique(batch["amendment_id"].to_numpy(), return_index=True)
+        yield batch.take(first_of_each)

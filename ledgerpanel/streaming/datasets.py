@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpanel.functions.numbers import sum_reported
 from ledgerpanel.functions.ratios import LEVERAGE, LIQUIDITY
+from ledgerpanel.operators.joins import join_lookup
 from ledgerpanel.plans import cohorts
 from ledgerpanel.plans.ratios import has_parent, ratio_series
 from ledgerpanel.schemas import CORE_PANEL, DATE, DOUBLE, LONG, SERIES, STRING, struct_of
+from ledgerpanel.sources import folders
 from ledgerpanel.sources.keyed_table import KeyedTable
 from ledgerpanel.streaming.job import StreamJob, append_batch, read_batches
-from ledgerpanel.workspace import pin, run_concurrently
+from ledgerpanel.workspace import Pinned, pin, run_concurrently
 
 COUNTED_SERIES = struct_of(unique_id=STRING, ds=DATE, n_rows=LONG, y=DOUBLE)
 
@@ -34,15 +36,19 @@ class HoldingLeverageStream(StreamJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         owned = feed.where(has_parent() & F.isnotnull("date"))
-        groups = owned.groupBy(F.col("bhcid").alias("unique_id"), F.col("date").alias("ds"))
-        return groups.agg(F.count("*").alias("n_rows"), *[sum_reported(name).alias(name) for name in ("assets", "equity")])
+        sums = owned.groupBy(F.col("bhcid").alias("unique_id"), F.col("date").alias("ds")).agg(
+            F.count("*").alias("n_rows"),
+            sum_reported("assets").alias("assets"),
+            sum_reported("equity").alias("equity"),
+        )
+        return sums.withColumn("y", LEVERAGE.value)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.dataset.has(batch_id):
             # A repeated batch has nothing left to write, but Spark saves its state only once it has been consumed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.dataset.upsert(batch.withColumn("y", LEVERAGE.value), keep=F.isnotnull("y"), version=batch_id)
+            self.dataset.upsert(batch, keep=F.isnotnull("y"), version=batch_id)
 
     def read(self) -> DataFrame:
         return self.dataset.read()
@@ -69,17 +75,20 @@ class BankLiquidityStream(StreamJob):
         return ratio_series(feed, "rssdid", LIQUIDITY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = pin(self._advance(batch, batch_id))
+        banks = pin(self._advance(batch, batch_id))
         was_withheld, is_withheld = _withheld("earlier_"), _withheld()
 
-        arrived = batch.join(touched.join_side, "unique_id")
-        earlier = read_batches(self.spark, self.held_dir, SERIES, before=batch_id)
-        released = earlier.join(touched.join_side.where(was_withheld & ~is_withheld), "unique_id", "left_semi")
-        published = arrived.where(~is_withheld).select(*SERIES.names).unionByName(released)
+        arrived = join_lookup(batch, banks, ["unique_id"])
+        held = read_batches(self.spark, self.held_dir, SERIES, before=batch_id)
+        released = join_lookup(held, banks.where(was_withheld & ~is_withheld).select("unique_id"), ["unique_id"])
+        to_publish = arrived.where(~is_withheld).select(*SERIES.names).unionByName(released)
+        to_retract = banks.rows.where(is_withheld & ~was_withheld)
+        to_hold = arrived.where(~_varies()).select(*SERIES.names)
+
         writes = [
-            partial(self.dataset.append, published, touched.rows.where(is_withheld & ~was_withheld), batch_id),
-            partial(append_batch, arrived.where(~_varies()).select(*SERIES.names), self.held_dir, batch_id),
-            partial(self.banks.upsert, touched.rows.where(~_varies("earlier_")), version=batch_id),
+            partial(self.dataset.append, to_publish, clearing=to_retract, version=batch_id),
+            partial(append_batch, to_hold, self.held_dir, batch_id),
+            partial(self.banks.upsert, banks.rows.where(~_varies("earlier_")), version=batch_id),
         ]
         run_concurrently(self.spark, writes)
 
@@ -88,8 +97,11 @@ class BankLiquidityStream(StreamJob):
 
     def _advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """For each bank in the batch, its summary now and, under ``earlier_`` names, before the batch."""
-        arrived = batch.groupBy("unique_id").agg(F.count("*").alias("n_rows"), F.min("y").alias("lowest"), F.max("y").alias("highest"))
-        earlier = self.banks.read(before=batch_id).toDF("unique_id", "earlier_n_rows", "earlier_lowest", "earlier_highest")
+        arrived = batch.groupBy("unique_id").agg(
+            F.count("*").alias("n_rows"), F.min("y").alias("lowest"), F.max("y").alias("highest")
+        )
+        stored = self.banks.read(before=batch_id)
+        earlier = stored.toDF("unique_id", "earlier_n_rows", "earlier_lowest", "earlier_highest")
         return arrived.join(earlier, "unique_id", "left").withColumns(
             {
                 "n_rows": F.col("n_rows") + F.zeroifnull("earlier_n_rows"),
@@ -123,23 +135,35 @@ class CohortLeverageStream(StreamJob):
         self.cohorts_dir = f"{out_dir}/cohorts"
 
     def fix_cohorts(self, panel: DataFrame) -> None:
-        """Store every bank's two quartiles. Refuses to replace them, since the stored sums depend on them."""
-        cohorts.assign_cohorts(panel).write.parquet(self.cohorts_dir)
+        """Store every bank's two quartiles. Once fixed they stay, since the stored sums depend on them."""
+        if not folders.exists(self.spark, f"{self.cohorts_dir}/_SUCCESS"):
+            cohorts.assign_cohorts(panel).write.mode("overwrite").parquet(self.cohorts_dir)
+
+    @cached_property
+    def assignments(self) -> Pinned:
+        return pin(self.spark.read.parquet(self.cohorts_dir).drop("initial_assets"))
+
+    def transform(self, feed: DataFrame) -> DataFrame:
+        return cohorts.dated_observations(feed)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        assignments = self.spark.read.schema("rssdid string, ew_quartile string, vw_quartile string").parquet(self.cohorts_dir)
-        arrived = cohorts.under_both_labels(cohorts.dated_observations(batch).join(assignments, "rssdid")).select(
+        arrived = cohorts.under_both_labels(cohorts.attach_cohorts(batch, self.assignments)).select(
             "unique_id",
             F.col("date").alias("ds"),
             F.lit(1).alias("n_rows"),
             (F.col("leverage") * F.col("weight")).alias("weighted"),
             "weight",
-            F.lit(True).alias("is_touched"),
+            F.lit(True).alias("is_new"),
         )
-        combined = arrived.unionByName(self.dataset.read(before=batch_id).drop("y"), allowMissingColumns=True)
         sums = [F.sum(name).alias(name) for name in ("n_rows", "weighted", "weight")]
-        cells = combined.groupBy("unique_id", "ds").agg(*sums, F.bool_or("is_touched").alias("is_touched"))
-        self.dataset.upsert(cells.where("is_touched").withColumn("y", F.try_divide("weighted", "weight")), version=batch_id)
+        changed_cells = (
+            arrived.unionByName(self.dataset.read(before=batch_id), allowMissingColumns=True)
+            .groupBy("unique_id", "ds")
+            .agg(*sums, F.bool_or("is_new").alias("is_changed"))
+            .where("is_changed")
+            .withColumn("y", F.try_divide("weighted", "weight"))
+        )
+        self.dataset.upsert(changed_cells, version=batch_id)
 
     def read(self) -> DataFrame:
         return self.dataset.read().select(*COUNTED_SERIES.names)

@@ -1,35 +1,52 @@
-"""Streams that only ever append: each input row is judged by itself."""
+"""Streams that only ever append: each input row stands by itself."""
 
 from __future__ import annotations
 
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerpanel.plans.ingest import PANEL, QUARANTINE, decode_archives, screen_filings, screen_records
 from ledgerpanel.plans.ratios import bank_leverage
-from ledgerpanel.schemas import CORE_PANEL, DOWNLOAD, RAW_FILING, SERIES, STATA_FILING, struct_of
-from ledgerpanel.sources.archives import archives_in_table
+from ledgerpanel.schemas import BINARY, DOWNLOAD, LONG, PANEL_FILING, RAW_FILING, SERIES, STRING, struct_of
+from ledgerpanel.sources.archives import archives_in_files, archives_in_table, spread_over_cores
 from ledgerpanel.streaming.job import StreamJob, append_batch, read_batches
 from ledgerpanel.workspace import run_concurrently
 
+_STREAMED_PANEL = struct_of(DOWNLOAD["archive_id"], *PANEL_FILING)
+
 
 class ArchiveIngestStream(StreamJob):
-    """Decodes each download once, appending accepted records to ``panel`` and rejections to ``quarantine``."""
+    """Decodes each row of a feed of downloads once, appending records to ``panel`` and rejections to ``quarantine``."""
 
     feed_schema = DOWNLOAD
 
+    def transform(self, feed: DataFrame) -> DataFrame:
+        return archives_in_table(feed)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_archives(archives_in_table(batch)).persist()
+        decoded = decode_archives(spread_over_cores(batch)).persist()
         try:
             accepted, rejected = screen_records(decoded)
-            outputs = {PANEL: accepted.select("archive_id", *STATA_FILING.names), QUARANTINE: rejected}
-            _append_all(self, outputs, batch_id)
+            _append_all(self, {PANEL: accepted.select(*_STREAMED_PANEL.names), QUARANTINE: rejected}, batch_id)
         finally:
             decoded.unpersist()
 
     def read(self) -> DataFrame:
-        return read_batches(self.spark, f"{self.out_dir}/{PANEL}", struct_of(DOWNLOAD["archive_id"], *CORE_PANEL))
+        return read_batches(self.spark, f"{self.out_dir}/{PANEL}", _STREAMED_PANEL)
+
+
+class LandingFolderStream(ArchiveIngestStream):
+    """The same for ZIP files moved into a landing folder. Spark's file source passes over empty files."""
+
+    feed_format = "binaryFile"
+    feed_schema = struct_of(path=STRING, modificationTime=T.TimestampType(), length=LONG, content=BINARY)
+
+    def transform(self, feed: DataFrame) -> DataFrame:
+        """Only paths flow through the stream. Tasks open the files, so that any size will do."""
+        return archives_in_files(feed.withColumn("content", F.lit(None).cast(BINARY)))
 
 
 class BankLeverageStream(StreamJob):

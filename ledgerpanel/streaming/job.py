@@ -1,8 +1,10 @@
-"""What all streaming jobs share: a feed folder of Parquet files in, idempotent batch writes out."""
+"""What all streaming jobs share: a feed folder in, idempotent batch writes out."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerpanel.schemas import LONG, require_schema, struct_of
 from ledgerpanel.sources import folders
-from ledgerpanel.workspace import scratch_folder
+
+# State is never evicted and so grows with the history. It belongs on disk, not in the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# By default the file source ignores files dated a week before the newest that it has seen.
+_FEED_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
 class StreamJob(ABC):
@@ -23,10 +35,12 @@ class StreamJob(ABC):
     """
 
     feed_schema: ClassVar[T.StructType]
+    feed_format: ClassVar[str] = "parquet"
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.spark, self.out_dir = spark, out_dir
+        self.spark = spark
+        self.out_dir = out_dir
 
     def transform(self, feed: DataFrame) -> DataFrame:
         """The part of the work that Spark runs incrementally, with state if it aggregates."""
@@ -42,26 +56,38 @@ class StreamJob(ABC):
 
     def start(self, feed_dir: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         """Process what has arrived and stop or, given an interval such as ``"5 minutes"``, keep watching."""
-        reader = self.spark.readStream.schema(self.feed_schema).option("recursiveFileLookup", True)
-        # By default the file source ignores files dated a week before the newest it has seen.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.format(self.feed_format).schema(self.feed_schema).options(**_FEED_OPTIONS)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        writer = self.transform(reader.parquet(feed_dir)).writeStream.outputMode(self.output_mode)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.out_dir}/_progress").foreachBatch(self.store).start()
-
-    def replay(self, table: DataFrame, deliveries: int = 3) -> DataFrame:
-        """Backfill from a stored table: deal all its rows into deliveries, and run the job as each one lands."""
-        rows = require_schema(table, self.feed_schema, "the replayed table").select(*self.feed_schema.names)
-        outbox, feed_dir = scratch_folder(self.spark, "deliveries"), f"{self.out_dir}/_feed"
-        dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-        dealt.write.partitionBy("delivery").parquet(outbox)
-        folders.make_folder(self.spark, feed_dir)
-        for name in folders.list_names(self.spark, outbox):
-            if name.startswith("delivery="):
-                folders.move(self.spark, f"{outbox}/{name}", f"{feed_dir}/{name.replace('=', '-')}")
-                self.start(feed_dir).awaitTermination()
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        with _session_defaults(self.spark, _STATE_ON_DISK):
+            return (
+                self.transform(reader.load(feed_dir))
+                .writeStream.outputMode(self.output_mode)
+                .trigger(**trigger)
+                .option("checkpointLocation", f"{self.out_dir}/_progress")
+                .foreachBatch(self.store)
+                .start()
+            )
+
+    def backfill(self, table: DataFrame, deliveries: int = 3) -> DataFrame:
+        """Stream a stored table: deal all its rows into deliveries, and run the job as each one lands.
+
+        The deliveries wait in ``out_dir``, so a stopped backfill goes on where it was and a finished one does nothing.
+        """
+        outbox, feed_dir = f"{self.out_dir}/backfill/outbox", f"{self.out_dir}/backfill/feed"
+        if not folders.exists(self.spark, feed_dir):
+            rows = require_schema(table, self.feed_schema, "the table to backfill").select(*self.feed_schema.names)
+            dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+            dealt.write.partitionBy("delivery").mode("overwrite").parquet(outbox)
+            folders.make_folder(self.spark, feed_dir)
+
+        waiting = [name for name in folders.list_names(self.spark, outbox) if name.startswith("delivery=")]
+        for name in waiting:
+            folders.move(self.spark, f"{outbox}/{name}", f"{feed_dir}/{name.replace('=', '-')}")
+            self.start(feed_dir).awaitTermination()
+        if not waiting:
+            self.start(feed_dir).awaitTermination()
         return self.read()
 
 
@@ -72,6 +98,19 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """What :func:`append_batch` has stored, optionally only before some batch."""
-    folders.make_folder(spark, path)
-    rows = spark.read.schema(struct_of(*schema, batch=LONG)).parquet(path)
+    paths = [path] if folders.exists(spark, path) else []
+    rows = spark.read.schema(struct_of(*schema, batch=LONG)).parquet(*paths)
     return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Supply the settings that the user has not chosen, just long enough for a starting query to copy them."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

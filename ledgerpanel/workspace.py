@@ -5,18 +5,21 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from typing import Any
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerpanel.settings import BROADCAST_BYTES
+Key = TypeVar("Key")
+Result = TypeVar("Result")
 
+# A field's eight-byte slot in a row, and as much again for padding and its share of a hash table.
 _BYTES_PER_FIELD = 16
 
 
@@ -51,46 +54,52 @@ def stage(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Pinned:
-    """A stored intermediate result with its measured size."""
+    """A stored intermediate result with its measured size, which tells a join whether it may be broadcast."""
 
     rows: DataFrame
     n_rows: int
-    text_bytes: dict[str, int]
+    column_bytes: dict[str, int]
     metrics: dict[str, Any]
 
-    def select(self, *columns: str) -> Pinned:
-        """The same with fewer columns, which may bring it under the broadcast limit."""
-        return replace(self, rows=self.rows.select(*columns))
-
     @property
     def n_bytes(self) -> int:
-        return sum(self.n_rows * _BYTES_PER_FIELD + self.text_bytes.get(name, 0) for name in self.rows.columns)
+        return sum(self.column_bytes[name] for name in self.rows.columns)
 
-    @property
-    def join_side(self) -> DataFrame:
-        """The rows, marked for a broadcast join if they are small enough and for a merge join otherwise.
+    def select(self, *columns: str) -> Pinned:
+        """The same with fewer columns, and so fewer bytes."""
+        return replace(self, rows=self.rows.select(*columns))
 
-        In the merge join both sides come straight from a shuffle, which lets adaptive execution split hot keys.
-        """
-        if self.n_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession):
-            return F.broadcast(self.rows)
-        return self.rows.hint("merge")
+    def where(self, condition: Column) -> Pinned:
+        """Some of the rows. The measurements stay, as upper bounds."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def renamed(self, *names: str) -> Pinned:
+        sizes = {new: self.column_bytes[old] for old, new in zip(self.rows.columns, names, strict=True)}
+        return replace(self, rows=self.rows.toDF(*names), column_bytes=sizes)
 
 
 def pin(df: DataFrame, *, as_table: bool = False, **metrics: Column) -> Pinned:
     """Checkpoint ``df``, or :func:`stage` it, measuring its size and any further aggregates in the same pass."""
-    if nested := [field.name for field in df.schema if not isinstance(field.dataType, T.AtomicType)]:
-        raise TypeError(f"cannot bound the size of nested columns: {', '.join(nested)}")
-    texts = [field.name for field in df.schema if isinstance(field.dataType, (T.StringType, T.BinaryType))]
-    aggregates = {"_rows": F.count("*"), **{f"_bytes_{name}": F.sum(F.octet_length(name)) for name in texts}, **metrics}
+    varying = {field.name: _varying_bytes(field) for field in df.schema}
+    sizes = {f"_bytes_{name}": F.sum(size) for name, size in varying.items() if size is not None}
+    aggregates = {"_rows": F.count("*"), **sizes, **metrics}
 
     shared_folder(df.sparkSession)
     observation = Observation()
     observed = df.observe(observation, *[column.alias(name) for name, column in aggregates.items()])
     rows = stage(observed) if as_table else observed.checkpoint()
+
     measured = observation.get
-    text_bytes = {name: measured[f"_bytes_{name}"] or 0 for name in texts}
-    return Pinned(rows, measured["_rows"], text_bytes, {name: measured[name] for name in metrics})
+    n_rows = measured["_rows"]
+    column_bytes = {name: n_rows * _BYTES_PER_FIELD + (measured.get(f"_bytes_{name}") or 0) for name in df.columns}
+    return Pinned(rows, n_rows, column_bytes, {name: measured[name] for name in metrics})
+
+
+def _varying_bytes(field: T.StructField) -> Column | None:
+    """What a value takes beyond its fixed slot in a row, if anything. Nested values are measured as JSON."""
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.octet_length(field.name)
+    return None if isinstance(field.dataType, T.AtomicType) else F.octet_length(F.to_json(field.name))
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
@@ -98,3 +107,8 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]])
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def map_concurrently(spark: SparkSession, action: Callable[[Key], Result], keys: Collection[Key]) -> dict[Key, Result]:
+    """Run one action for each key, all together, and return the results by key."""
+    return dict(zip(keys, run_concurrently(spark, [partial(action, key) for key in keys])))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ledgerpanel.operators.joins import join_lookup
 from ledgerpanel.plans import holdings, ingest, ratios
 from ledgerpanel.queries import all_queries, inputs
-from ledgerpanel.settings import BROADCAST_BYTES
+from ledgerpanel.settings import BROADCAST_BYTES, GROUP_ROWS
 from ledgerpanel.workspace import pin
+from tests.compare import assert_same_rows
 
 LARGEST_METHOD_THE_JVM_COMPILES = 8000
 
@@ -61,12 +62,12 @@ def test_normalising_and_auditing_stay_within_what_the_jvm_compiles(spark, sampl
 def test_a_lookup_is_broadcast_by_its_measured_size(spark, plan_of, configure):
     configure({BROADCAST_BYTES.key: "5000"})
     lookup = pin(spark.range(10).withColumn("text", F.repeat(F.lit("x"), 1000)))
-    assert "SortMergeJoin" in plan_of(spark.range(50).join(lookup.join_side, "id"))
-    assert "BroadcastHashJoin" in plan_of(spark.range(50).join(lookup.select("id").join_side, "id"))
+    assert "SortMergeJoin" in plan_of(join_lookup(spark.range(50), lookup, ["id"]))
+    assert "BroadcastHashJoin" in plan_of(join_lookup(spark.range(50), lookup.select("id"), ["id"]))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, plan_of, configure, how):
+def test_adaptive_execution_can_still_split_a_key_too_small_for_a_salt(spark, plan_of, configure, how):
     configure(
         {
             BROADCAST_BYTES.key: "0",
@@ -79,3 +80,17 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, pla
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
     rows = spark.range(0, 30_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
     assert "skew=true" in plan_of(join_lookup(rows, rows.groupBy("key").count(), ["key"], how))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_masses_of_identical_rows_and_null_keys_are_salted_over_many_tasks(spark, configure, how):
+    configure({BROADCAST_BYTES.key: "0", GROUP_ROWS.key: "500"})
+    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"})
+    third = F.col("id") % 3
+    key = F.when(third == 0, 0).when(third == 1, F.col("id") % 1000).alias("key")
+    rows = spark.range(0, 30_000, numPartitions=16).select(key)
+    lookup = spark.range(0, 1000, 2).select(F.col("id").alias("key"), (F.col("id") + 7).alias("value"))
+
+    joined = join_lookup(rows, lookup, ["key"], how)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 3000

@@ -1,5 +1,6 @@
 """Streams fed a batch at a time, with a restart before each batch and a crash after some."""
 
+import os
 from datetime import datetime
 from math import nan
 
@@ -7,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerpanel.plans.ratios import holding_leverage
 from ledgerpanel.schemas import CORE_PANEL
 from ledgerpanel.streaming.amendments import LatestAmendmentStream
 from ledgerpanel.streaming.datasets import BankLiquidityStream, CohortLeverageStream, HoldingLeverageStream
-from ledgerpanel.streaming.ingest import ArchiveIngestStream, BankLeverageStream
-from tests.archives import filings, stata_bytes, zip_bytes
+from ledgerpanel.streaming.ingest import ArchiveIngestStream, BankLeverageStream, LandingFolderStream
+from tests.archives import filings, land, stata_bytes, zip_bytes
 from tests.compare import assert_same_rows
-from tests.tables import DEC, JUN, MAR, SEP, amendment, arrow_table, frame
+from tests.tables import DEC, EDGE_PANEL, JUN, MAR, SEP, amendment, arrow_table, frame
 
 
 @pytest.fixture(params=["clean stop", "crash before the batch is acknowledged"])
@@ -49,7 +51,8 @@ def test_archives_are_decoded_once_and_bad_ones_do_not_stop_the_stream(spark, fe
     job, content = ArchiveIngestStream(spark, out_dir), zip_bytes({"a.dta": stata_bytes(filings(2, date=[20190331, 7]))})
     feed(job, (1, "a.zip", datetime(2021, 5, 1), content), (2, "b.zip", datetime(2021, 5, 2), content[:50]))
     stored = feed(job, (3, "a.zip", datetime(1999, 1, 1), content))
-    assert_same_rows(stored, [(archive, "1", "90", MAR, 100, 8, 5) for archive in (1, 3)])
+    expected = [(archive, "1", "90", MAR, 100, 8, 5) for archive in (1, 3)]
+    assert_same_rows(stored.select("archive_id", *CORE_PANEL.names), expected)
     rejected = spark.read.parquet(f"{out_dir}/quarantine").select("archive_id", "level")
     assert_same_rows(rejected, [(1, "record"), (2, "archive"), (3, "record")])
 
@@ -96,3 +99,32 @@ def test_redelivered_and_late_amendments_cannot_revive_a_withdrawn_filing(spark,
     stored = feed(job, amendment(5, 10, ("1", "9", MAR, 7, 7, 7)), withdrawal, stray)
     assert_same_rows(stored, [("1", MAR, 1, True, None, None, 2, 3, 2)])
     assert_same_rows(job.quarantine.read(), [stray])
+
+
+def test_a_landing_folder_is_watched_and_old_files_still_count(spark, at_any_size, out_dir, tmp_path):
+    job = LandingFolderStream(spark, out_dir)
+    landing = land(tmp_path / "new arrivals", {1: zip_bytes({"a.dta": stata_bytes(filings(40))}), 2: b"not a zip"})
+    job.start(landing).awaitTermination()
+    land(tmp_path / "new arrivals", {3: zip_bytes({"a.dta": stata_bytes(filings(2))})})
+    os.utime(f"{landing}/download_3.zip", (1e9, 1e9))
+    job.start(landing).awaitTermination()
+
+    assert_same_rows(job.read().groupBy("archive_id").count(), [(1, 40), (3, 2)])
+    assert_same_rows(spark.read.parquet(f"{out_dir}/quarantine").select("archive_id", "level"), [(2, "archive")])
+
+
+def test_a_stopped_backfill_goes_on_and_a_finished_one_adds_nothing(spark, out_dir):
+    class CrashesOnTheLastDelivery(HoldingLeverageStream):
+        def store(self, batch, batch_id):
+            assert batch_id < 2, "crashed"
+            super().store(batch, batch_id)
+
+    panel = frame(spark, EDGE_PANEL, CORE_PANEL)
+    settings_before = spark.conf.getAll
+    with pytest.raises(StreamingQueryException, match="crashed"):
+        CrashesOnTheLastDelivery(spark, out_dir).backfill(panel)
+    for _ in range(2):
+        stored = HoldingLeverageStream(spark, out_dir).backfill(panel)
+        assert_same_rows(stored.drop("n_rows"), holding_leverage(panel))
+        assert sum(row.n_rows for row in stored.collect()) == 12
+    assert spark.conf.getAll == settings_before
