@@ -42,11 +42,15 @@ def two_way_effects(df: DataFrame, entity: str, date: str, value: str) -> DataFr
 
     Every input row counts in the fit. Date effects average zero over the rows, so entity effects carry the level.
     """
-    usable = drop_null_keys(df, [entity, date]).where(is_finite(value))
-    cells = usable.groupBy(entity, F.unix_date(date).alias("day")).agg(F.count("*").alias("rows"), F.avg(value).alias("mean"))
     histories = stage(
-        cells.groupBy(entity).agg(
-            F.collect_list(F.struct("day", "rows", "mean")).alias("cells"), weighted_mean("mean", "rows").alias("level")
+        drop_null_keys(df, [entity, date])
+        .where(is_finite(value))
+        .groupBy(entity, F.unix_date(date).alias("day"))
+        .agg(F.count("*").alias("rows"), F.avg(value).alias("mean"))
+        .groupBy(entity)
+        .agg(
+            F.collect_list(F.struct("day", "rows", "mean")).alias("cells"),
+            weighted_mean("mean", "rows").alias("level"),
         )
     )
     days, effects = _date_effects(histories)
@@ -69,6 +73,7 @@ def two_way_effects(df: DataFrame, entity: str, date: str, value: str) -> DataFr
 
 
 def _date_effects(histories: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct days in order, and the effect of each."""
     deviation = F.col("rows") * (F.col("mean") - F.col("level"))
     by_day = histories.select("level", F.inline("cells")).groupBy("day").agg(F.sum("rows"), F.sum(deviation))
     days, rows, deviations = (column.to_numpy() for column in by_day.toArrow().sort_by("day").columns)
@@ -106,20 +111,25 @@ def _solve_iteratively(histories: DataFrame, days: np.ndarray, rows: np.ndarray,
         return rows * vector - _sum_over_entities(histories, days, absorbed, size)
 
     mean_square = histories.select(F.inline("cells")).agg(weighted_mean(F.col("mean") ** 2, "rows")).first()[0]
-    effects, residual = np.zeros(size), deviations
-    direction, error = residual / rows, residual @ (residual / rows)
+    effects = np.zeros(size)
+    residual = deviations
+    direction = residual / rows
+    error = residual @ direction
     for _ in range(10 * size):
         if error <= _TOLERANCE**2 * mean_square * rows.sum():
             return effects
         response = apply_system(direction)
         step = error / (direction @ response)
-        effects, residual = effects + step * direction, residual - step * response
+        effects = effects + step * direction
+        residual = residual - step * response
         previous_error, error = error, residual @ (residual / rows)
         direction = residual / rows + error / previous_error * direction
     raise ArithmeticError("the date effects did not converge")
 
 
-def _sum_over_entities(histories: DataFrame, days: np.ndarray, term: Callable[[_Cells], np.ndarray], size: int) -> np.ndarray:
+def _sum_over_entities(
+    histories: DataFrame, days: np.ndarray, term: Callable[[_Cells], np.ndarray], size: int
+) -> np.ndarray:
     """Add up a vector of fixed size over all entities: first within each task, then in a Spark aggregate."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from ledgerpanel.functions.numbers import clip
 from ledgerpanel.functions.quarters import quarter_end
 from ledgerpanel.operators.smoothing_models import select_and_forecast
-from ledgerpanel.operators.time_series import histories
+from ledgerpanel.operators.time_series import histories, hold_out, in_time
 from ledgerpanel.schemas import DOUBLE, LONG, STRING, struct_of
 from ledgerpanel.workspace import stage
 
 INTERVAL_LEVELS = (80, 95)
+# A point this many typical steps beyond both its neighbours is taken for a reporting error.
+SPIKE_STEPS = 10
 
 # Series fitted together: enough to amortise NumPy's overhead, few enough for the states to stay in cache.
 _SERIES_PER_BLOCK = 256
+_FITTED = struct_of(n_points=LONG, model=STRING, freedom=LONG, step=LONG, quarter=LONG, mean=DOUBLE, std_error=DOUBLE)
 
 
 def auto_forecast(points: DataFrame, keys: Sequence[str], horizon: int = 8, floor: float = -math.inf) -> DataFrame:
@@ -30,8 +33,8 @@ def auto_forecast(points: DataFrame, keys: Sequence[str], horizon: int = 8, floo
     Each series chooses among a plain level, a linear or damped trend and a seasonal pattern. Gaps are skipped, not
     filled. Forecasts and their 80% and 95% intervals never fall below ``floor``; a single point gets no interval.
     """
-    series = histories(points, keys)
-    outputs = {"n_points": LONG, "model": STRING, "freedom": LONG, "step": LONG, "quarter": LONG, "mean": DOUBLE, "std_error": DOUBLE}
+    series = histories(flatten_spikes(points, keys), keys)
+    series = series.withColumn("span", F.array_max("quarters") - F.array_min("quarters") + 1)
 
     def forecast_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -39,14 +42,12 @@ def auto_forecast(points: DataFrame, keys: Sequence[str], horizon: int = 8, floo
             for start in range(0, len(batch), _SERIES_PER_BLOCK):
                 yield _forecast_block(longest_first.slice(start, _SERIES_PER_BLOCK), keys, horizon)
 
-    with_span = series.withColumn("span", F.array_max("quarters") - F.array_min("quarters") + 1)
-    forecasts = with_span.mapInArrow(forecast_all, struct_of(*[series.schema[key] for key in keys], **outputs))
     bounds = [
         clip(F.col("mean") + sign * _t_quantile(level) * F.col("std_error"), floor).alias(f"{side}_{level}")
         for level in INTERVAL_LEVELS
         for side, sign in (("lower", -1), ("upper", 1))
     ]
-    return forecasts.select(
+    return series.mapInArrow(forecast_all, struct_of(*[series.schema[key] for key in keys], *_FITTED)).select(
         *keys,
         quarter_end(F.col("quarter").cast("int")).alias("ds"),
         F.col("step").cast("int").alias("horizon"),
@@ -57,45 +58,70 @@ def auto_forecast(points: DataFrame, keys: Sequence[str], horizon: int = 8, floo
     )
 
 
-def backtest(points: DataFrame, keys: Sequence[str], by: Sequence[str], horizon: int = 8, floor: float = -math.inf) -> DataFrame:
+def backtest(
+    points: DataFrame, keys: Sequence[str], by: Sequence[str], horizon: int = 8, floor: float = -math.inf
+) -> DataFrame:
     """Hide each series' last ``horizon`` quarters, forecast them, and score the result per ``by`` group and horizon."""
-    cutoff = F.max("quarter").over(Window.partitionBy(*keys)) - horizon
-    last_known = F.max_by("y", F.when(~F.col("is_hidden"), F.col("quarter"))).over(Window.partitionBy(*keys))
-    marked = stage(points.withColumn("is_hidden", F.col("quarter") > cutoff).withColumn("last_known", last_known))
-
-    hidden = marked.where("is_hidden").withColumn("ds", quarter_end("quarter"))
-    scored = auto_forecast(marked.where(~F.col("is_hidden")), keys, horizon, floor).join(hidden, [*keys, "ds"])
+    marked = stage(hold_out(points, keys, horizon))
+    hidden = marked.where("is_test").withColumn("ds", quarter_end("quarter"))
     y = F.col("y")
     covered = {level: y.between(F.col(f"lower_{level}"), F.col(f"upper_{level}")) for level in INTERVAL_LEVELS}
-    return scored.groupBy(*by, "horizon").agg(
-        F.count("*").alias("n_forecasts"),
-        F.avg(F.abs(y - F.col("forecast"))).alias("mae"),
-        F.avg(F.abs(y - F.col("last_known"))).alias("no_change_mae"),
-        *[F.avg(inside.cast("double")).alias(f"coverage_{level}") for level, inside in covered.items()],
+    return (
+        auto_forecast(marked.where(~F.col("is_test")), keys, horizon, floor)
+        .join(hidden, [*keys, "ds"])
+        .groupBy(*by, "horizon")
+        .agg(
+            F.count("*").alias("n_forecasts"),
+            F.avg(F.abs(y - F.col("forecast"))).alias("mae"),
+            F.avg(F.abs(y - F.col("last_known"))).alias("no_change_mae"),
+            *[F.avg(inside.cast("double")).alias(f"coverage_{level}") for level, inside in covered.items()],
+        )
     )
 
 
+def flatten_spikes(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Move an isolated spike onto its nearer neighbour; one such point would otherwise dominate a least-squares fit.
+
+    A lasting jump has a neighbour on its own level and stays. So does the last point, which may be the start of one.
+    """
+    y, history = F.col("y"), in_time(keys)
+    before = F.coalesce(F.lag(y).over(history), F.lead(y, 2).over(history))
+    after = F.lead(y).over(history)
+    between_neighbours = F.when(before.isNotNull() & after.isNotNull(), _middle_of(before, y, after))
+    is_spike = F.abs(y - F.col("middle")) > SPIKE_STEPS * F.median("step").over(Window.partitionBy(*keys))
+    return (
+        points.withColumns({"middle": between_neighbours, "step": F.abs(after - y)})
+        .withColumn("y", F.when(is_spike, F.col("middle")).otherwise(y))
+        .drop("middle", "step")
+    )
+
+
+def _middle_of(first: Column, second: Column, third: Column) -> Column:
+    return clip(second, F.least(first, third), F.greatest(first, third))
+
+
 def _forecast_block(block: pa.RecordBatch, keys: Sequence[str], horizon: int) -> pa.RecordBatch:
-    spans, n_points = block["span"].to_numpy(), block["quarters"].value_lengths().to_numpy().astype("int64")
-    quarters, owner = block["quarters"].flatten().to_numpy(), np.repeat(np.arange(len(block)), n_points)
+    """Lay ragged histories out as rows of a matrix, fit them, and return one row per series and step."""
+    spans = block["span"].to_numpy()
+    n_points = block["quarters"].value_lengths().to_numpy().astype("int64")
+    quarters = block["quarters"].flatten().to_numpy()
+    owner = np.repeat(np.arange(len(block)), n_points)
     first_quarter = quarters[np.cumsum(n_points) - n_points]
     aligned = np.full((len(block), spans[0]), np.nan)
     aligned[owner, quarters - first_quarter[owner]] = block["values"].flatten().to_numpy()
 
     result = select_and_forecast(aligned, spans, horizon)
     row, step = np.divmod(np.arange(len(block) * horizon), horizon)
-    return pa.record_batch(
-        {key: block[key].take(row) for key in keys}
-        | {
-            "n_points": n_points[row],
-            "model": pa.array(result.model).take(row),
-            "freedom": result.freedom[row],
-            "step": step + 1,
-            "quarter": (first_quarter + spans)[row] + step,
-            "mean": result.mean.ravel(),
-            "std_error": pa.array(result.std_error.ravel(), from_pandas=True),
-        }
-    )
+    fitted = {
+        "n_points": n_points[row],
+        "model": pa.array(result.model).take(row),
+        "freedom": result.freedom[row],
+        "step": step + 1,
+        "quarter": (first_quarter + spans)[row] + step,
+        "mean": result.mean.ravel(),
+        "std_error": pa.array(result.std_error.ravel(), from_pandas=True),
+    }
+    return pa.record_batch({key: block[key].take(row) for key in keys} | fitted)
 
 
 def _t_quantile(level: int) -> Column:

@@ -14,7 +14,7 @@ TAILS = {"p05": 0.05, "median": 0.5, "p95": 0.95}
 # 2**14 HyperLogLog registers give a standard error of 0.8% of the count.
 _HLL_LOG_REGISTERS = 14
 # The rank error of the Greenwald-Khanna summary is at most 1 / accuracy.
-_SUMMARY_ACCURACY = 2_000
+_SUMMARY_ACCURACY = 5_000
 # The rank error of a KLL sketch of this size is under 0.08% with 99% confidence.
 _KLL_SIZE = 4_096
 
@@ -39,16 +39,22 @@ def approx_cross_section(series: DataFrame, probabilities: Mapping[str, float] =
     Rows are sketched once, by date. Years and the whole history merge those sketches.
     """
     by_date = series.groupBy("ds").agg(
-        F.count("*").alias("n_rows"), _id_sketch().alias("ids"), F.kll_sketch_agg_double("y", _KLL_SIZE).alias("values")
+        F.count("*").alias("n_rows"),
+        _id_sketch().alias("ids"),
+        F.kll_sketch_agg_double("y", _KLL_SIZE).alias("values"),
     )
     periods = F.array(F.date_format("ds", "yyyy-MM-dd"), F.date_format("ds", "yyyy"), F.lit("all"))
-    quantiles = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("values", _KLL_SIZE), F.lit(list(probabilities.values())))
-    merged = by_date.withColumn("period", F.explode(periods)).groupBy("period").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("n_series"),
-        quantiles.alias("quantiles"),
+    values = F.kll_merge_agg_double("values", _KLL_SIZE)
+    return (
+        by_date.withColumn("period", F.explode(periods))
+        .groupBy("period")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("n_series"),
+            F.kll_sketch_get_quantile_double(values, F.lit(list(probabilities.values()))).alias("quantiles"),
+        )
+        .select("period", "n_rows", "n_series", *_unpack(probabilities))
     )
-    return merged.select("period", "n_rows", "n_series", *_unpack(probabilities))
 
 
 def _id_sketch() -> Column:

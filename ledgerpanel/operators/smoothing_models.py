@@ -10,14 +10,14 @@ from itertools import product
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 SEASONS = 4
 
 _LEVEL_WEIGHTS = (1.0, 0.85, 0.7, 0.55, 0.4, 0.25, 0.15, 0.05)
-# Name, weight as a share of its allowed range, damping, and parameters added to those of the level model.
-_TRENDS = (("", 0, 0, 0), ("+damped", 0.1, 0.85, 3), ("+damped", 0.4, 0.85, 3), ("+trend", 0.01, 1, 2), ("+trend", 0.1, 1, 2))
-_SEASONALITIES = (("", 0, 0), ("+season", 0.02, SEASONS), ("+season", 0.2, SEASONS))
-_LEVEL_PARAMETERS = 3
+# Trend weights as a share of the level weight, with their damping; seasonal weights as a share of what it leaves.
+_TRENDS = ((0.0, 0.0), (0.1, 0.85), (0.4, 0.85), (0.01, 1.0), (0.1, 1.0))
+_SEASONAL_WEIGHTS = (0.0, 0.02, 0.2)
 
 
 class Forecasts(NamedTuple):
@@ -29,66 +29,80 @@ class Forecasts(NamedTuple):
     std_error: np.ndarray
 
 
-def _candidates() -> np.recarray:
-    """The first candidate repeats the last value. It stands in where a series is too short for any other."""
-    rows = [
-        (f"level{trend}{season}", alpha, alpha * pull, phi, (1 - alpha) * swing, bool(season), _LEVEL_PARAMETERS + more + most)
-        for (trend, pull, phi, more), (season, swing, most), alpha in product(_TRENDS, _SEASONALITIES, _LEVEL_WEIGHTS)
-    ]
-    return np.rec.fromrecords(rows, names="name,alpha,beta,phi,gamma,seasonal,parameters")
+class _States(NamedTuple):
+    """Indexed by series and candidate; ``season`` by its phase first."""
+
+    level: np.ndarray
+    trend: np.ndarray
+    season: np.ndarray
 
 
 def select_and_forecast(series: np.ndarray, spans: np.ndarray, horizon: int) -> Forecasts:
     """Fit every candidate to every series and forecast with the best.
 
     ``series`` has a row per series, starting at its first point, with NaN for gaps and padding. ``spans`` holds their
-    lengths in descending order.
+    lengths in descending order. A candidate needs two points per parameter to be chosen.
     """
-    grid, n_points = _candidates(), np.isfinite(series).sum(axis=1)
-    level, trend, season = _initial_states(series, spans, grid)
-    squared_error = np.zeros_like(level)
-    alpha, beta, phi, gamma = (np.ascontiguousarray(grid[name], float) for name in ("alpha", "beta", "phi", "gamma"))
-    for time in range(spans[0]):
-        live = slice(np.count_nonzero(spans > time))
-        observed, offset = series[live, time], season[time % SEASONS, live]
-        trend[live] *= phi
-        level[live] += trend[live]
-        error = observed[:, None] - level[live] - offset
-        error[np.isnan(observed)] = 0
-        squared_error[live] += error * error
-        level[live] += alpha * error
-        trend[live] += beta * error
-        offset += gamma * error
-
-    n, k = n_points[:, None], grid.parameters
-    noise_floor = np.maximum((1e-12 * np.nanmax(np.abs(series), axis=1, keepdims=True)) ** 2, np.finfo(float).tiny)
-    aicc = n * np.log(np.maximum(squared_error / n, noise_floor)) + 2 * k * n / np.maximum(n - k - 1, 1)
-    best = np.argmin(np.where(n >= 2 * k, aicc, np.inf), axis=1)
-
-    row, steps, chosen = np.arange(len(series)), np.arange(1, horizon + 1), grid[best]
-    reach = np.cumsum(chosen.phi[:, None] ** steps, axis=1)
-    future_season = season[(spans[:, None] + steps - 1) % SEASONS, row[:, None], best[:, None]]
-    mean = level[row, best, None] + reach * trend[row, best, None] + future_season
-    carry = chosen.alpha[:, None] + chosen.beta[:, None] * reach + chosen.gamma[:, None] * (steps % SEASONS == 0)
-    freedom = np.maximum(n_points - chosen.parameters + 1, 1)
-    variance = np.where(n_points > 1, squared_error[row, best] / freedom, np.nan)
-    growth = 1 + np.cumsum(carry**2, axis=1) - carry**2
-    return Forecasts(chosen.name, freedom, mean, np.sqrt(variance[:, None] * growth))
-
-
-def _initial_states(series: np.ndarray, spans: np.ndarray, grid: np.recarray) -> tuple[np.ndarray, ...]:
+    grid = _candidates()
+    states = _initial_states(series, spans, grid)
+    squared_error = _smooth(series, spans, grid, states)
+
+    n, k = np.isfinite(series).sum(axis=1, keepdims=True), grid.parameters
+    rounding_noise = (1e-12 * np.nanmax(np.abs(series), axis=1, keepdims=True)) ** 2 + np.finfo(float).tiny
+    aicc = n * np.log(squared_error / n + rounding_noise) + 2 * k * n / np.maximum(n - k - 1, 1)
+    best = np.argmin(np.where(n >= 2 * k, aicc, np.inf), axis=1, keepdims=True)
+
+    row, steps, chosen = np.arange(len(series))[:, None], np.arange(1, horizon + 1), grid[best]
+    trend_reach = np.cumsum(chosen.phi**steps, axis=1)
+    phases = (spans[:, None] + steps - 1) % SEASONS
+    mean = states.level[row, best] + trend_reach * states.trend[row, best] + states.season[phases, row, best]
+
+    freedom = np.maximum(n - chosen.parameters + 1, 1)
+    variance = np.where(n > 1, squared_error[row, best] / freedom, np.nan)
+    carried_error = chosen.alpha + chosen.beta * trend_reach + chosen.gamma * (steps % SEASONS == 0)
+    growth = 1 + np.cumsum(carried_error**2, axis=1) - carried_error**2
+    return Forecasts(chosen.name.ravel(), freedom.ravel(), mean, np.sqrt(variance * growth))
+
+
+def _candidates() -> np.recarray:
+    """The first candidate repeats the last value. It stands in where a series is too short for any other."""
+    rows = []
+    for (trend, phi), season, alpha in product(_TRENDS, _SEASONAL_WEIGHTS, _LEVEL_WEIGHTS):
+        parameters = {"level": 3, "trend": 2 * (phi == 1), "damped": 3 * (0 < phi < 1), "season": 4 * (season > 0)}
+        name = "+".join(part for part, count in parameters.items() if count)
+        rows.append((name, alpha, alpha * trend, phi, (1 - alpha) * season, season > 0, sum(parameters.values())))
+    return np.rec.fromrecords(rows, names="name,alpha,beta,phi,gamma,seasonal,parameters")
+
+
+def _initial_states(series: np.ndarray, spans: np.ndarray, grid: np.recarray) -> _States:
     """Seasons from deviations about a centred yearly mean, trend from overall drift, level from the first year."""
     padded = np.pad(series, ((0, 0), (2, 2 + SEASONS)), constant_values=np.nan)
-    yearly_mean = np.lib.stride_tricks.sliding_window_view(padded, 5, axis=1) @ np.array([1, 2, 2, 2, 1]) / 8
-    deviation = padded[:, 2:-2] - yearly_mean
+    deviation = padded[:, 2:-2] - sliding_window_view(padded, 5, axis=1) @ np.array([1, 2, 2, 2, 1]) / 8
     pattern = np.stack([_mean_or_zero(deviation[:, phase::SEASONS]) for phase in range(SEASONS)])
-    season = (pattern - pattern.mean(axis=0))[:, :, None] * grid.seasonal
+    season = (pattern - pattern.mean(axis=0)) * grid.seasonal
 
-    drift = _mean_or_zero(padded[:, SEASONS:] - padded[:, :-SEASONS]) / SEASONS
-    trend = drift[:, None] * (grid.phi > 0)
+    trend = _mean_or_zero(padded[:, SEASONS:] - padded[:, :-SEASONS]) / SEASONS * (grid.phi > 0)
     middle_of_first_year = (np.minimum(spans, SEASONS)[:, None] + 1) / 2
-    return _mean_or_zero(series[:, :SEASONS])[:, None] - trend * middle_of_first_year, trend, season
+    return _States(_mean_or_zero(series[:, :SEASONS]) - trend * middle_of_first_year, trend, season)
+
+
+def _smooth(series: np.ndarray, spans: np.ndarray, grid: np.recarray, states: _States) -> np.ndarray:
+    """Advance the states in place to each series' last point; return the sums of squared one-step errors."""
+    alpha, beta, phi, gamma = (np.ascontiguousarray(grid[name]) for name in ("alpha", "beta", "phi", "gamma"))
+    squared_error = np.zeros_like(states.level)
+    for time in range(spans[0]):
+        live = slice(np.count_nonzero(spans > time))
+        level, trend, season = states.level[live], states.trend[live], states.season[time % SEASONS, live]
+        trend *= phi
+        level += trend
+        error = series[live, time, None] - level - season
+        error[np.isnan(series[live, time])] = 0
+        squared_error[live] += error * error
+        level += alpha * error
+        trend += beta * error
+        season += gamma * error
+    return squared_error
 
 
 def _mean_or_zero(values: np.ndarray) -> np.ndarray:
-    return np.nansum(values, axis=1) / np.maximum(np.isfinite(values).sum(axis=1), 1)
+    return np.nansum(values, axis=1, keepdims=True) / np.maximum(np.isfinite(values).sum(axis=1, keepdims=True), 1)

@@ -7,13 +7,14 @@ with the highest id. It replaces every panel row of that filing with its own, or
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpanel.functions.labels import SCHEME_LABELS
 from ledgerpanel.functions.numbers import sum_reported, weighted_mean
-from ledgerpanel.functions.ratios import LEVERAGE, Ratio
+from ledgerpanel.functions.ratios import LEVERAGE
 from ledgerpanel.operators.joins import join_lookup
 from ledgerpanel.operators.series import blank_nans, guarded_ratio
 from ledgerpanel.plans.cohorts import assign_cohorts, dated_observations
@@ -25,6 +26,8 @@ PRECEDENCE = ("received_at", "amendment_id")
 REPORTING_LAGS = (90, 180, 365)
 REVISION_TOLERANCE = 1e-9
 
+_RELEASES = ("old", "new")
+
 
 def names_a_filing() -> Column:
     return F.isnotnull("rssdid") & F.isnotnull("date")
@@ -43,9 +46,9 @@ def winning_amendments(amendments: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 def apply_amendments(panel: DataFrame, winners: Pinned) -> DataFrame:
     """The merged panel. ``amendment_id`` is null on the rows that no winner touched."""
-    untouched = join_lookup(panel, winners.select(*FILING_KEY), FILING_KEY, "left_anti")
+    untouched = join_lookup(panel, winners.select(*FILING_KEY), FILING_KEY, "left_anti").select(*CORE_PANEL.names)
     restated = winners.rows.where(~F.col("withdrawn")).select(*CORE_PANEL.names, "amendment_id")
-    return blank_nans(untouched.select(*CORE_PANEL.names).unionByName(restated, allowMissingColumns=True))
+    return blank_nans(untouched.unionByName(restated, allowMissingColumns=True))
 
 
 def cohort_reassignments(panel: DataFrame, amendments: DataFrame) -> DataFrame:
@@ -55,17 +58,18 @@ def cohort_reassignments(panel: DataFrame, amendments: DataFrame) -> DataFrame:
         lambda: assign_cohorts(apply_amendments(panel, pin(winning_amendments(amendments)))),
     ]
     old, new = run_concurrently(panel.sparkSession, rankings)
-    moves = [
-        F.struct(
-            F.lit(scheme).alias("scheme"),
-            "rssdid",
-            *[F.col(f"{side}.{scheme}_quartile").alias(f"{side}_quartile") for side in ("old", "new")],
-            *[F.col(f"{side}.initial_assets").alias(f"{side}_initial_assets") for side in ("old", "new")],
-        )
-        for scheme in SCHEME_LABELS
-    ]
-    compared = old.alias("old").join(new.alias("new"), "rssdid", "full").select(F.inline(F.array(*moves)))
-    return compared.where(~F.col("old_quartile").eqNullSafe(F.col("new_quartile")))
+
+    def side_by_side(scheme: str) -> Column:
+        quartiles = [F.col(f"{side}.{scheme}_quartile").alias(f"{side}_quartile") for side in _RELEASES]
+        sizes = [F.col(f"{side}.initial_assets").alias(f"{side}_initial_assets") for side in _RELEASES]
+        return F.struct(F.lit(scheme).alias("scheme"), "rssdid", *quartiles, *sizes)
+
+    return (
+        old.alias("old")
+        .join(new.alias("new"), "rssdid", "full")
+        .select(F.inline(F.array(*map(side_by_side, SCHEME_LABELS))))
+        .where(~F.col("old_quartile").eqNullSafe(F.col("new_quartile")))
+    )
 
 
 def holding_leverage_revisions(panel: DataFrame, amendments: DataFrame) -> DataFrame:
@@ -76,39 +80,57 @@ def holding_leverage_revisions(panel: DataFrame, amendments: DataFrame) -> DataF
     winners = pin(winning_amendments(amendments))
     columns = ["bhcid", "date", "assets", "equity"]
     filed = join_lookup(panel, winners.select(*FILING_KEY, "amendment_id"), FILING_KEY, "left")
-    rows = filed.select(*columns, F.lit(True).alias("old"), F.isnull("amendment_id").alias("new")).union(
-        winners.rows.select(*columns, F.lit(False), ~F.col("withdrawn"))
-    )
+    filed = filed.select(*columns, F.lit(True).alias("old"), F.isnull("amendment_id").alias("new"))
+    restated = winners.rows.select(*columns, F.lit(False).alias("old"), (~F.col("withdrawn")).alias("new"))
+
     sums = [
         sum_reported(F.when(F.col(release), F.col(measure))).alias(f"{release}_{measure}")
-        for release in ("old", "new")
+        for release in _RELEASES
         for measure in ("assets", "equity")
     ]
-    both = rows.where(has_parent() & F.isnotnull("date")).groupBy("bhcid", "date").agg(*sums)
-
-    old, new = (Ratio(LEVERAGE.name, f"{release}_assets", f"{release}_equity").value for release in ("old", "new"))
+    leverages = {
+        f"{release}_y": replace(LEVERAGE, numerator=f"{release}_assets", denominator=f"{release}_equity").value
+        for release in _RELEASES
+    }
+    old, new = F.col("old_y"), F.col("new_y")
     revision = (
         F.when(old.isNull() & new.isNotNull(), "added")
         .when(old.isNotNull() & new.isNull(), "removed")
         .when(F.abs(new - old) > old * REVISION_TOLERANCE, "changed")
     )
-    revisions = both.select("bhcid", "date", revision, old, new).toDF("unique_id", "ds", "revision", "old_y", "new_y")
-    return revisions.where(F.isnotnull("revision"))
+    return (
+        filed.unionByName(restated)
+        .where(has_parent() & F.isnotnull("date"))
+        .groupBy(F.col("bhcid").alias("unique_id"), F.col("date").alias("ds"))
+        .agg(*sums)
+        .withColumns(leverages)
+        .select("unique_id", "ds", revision.alias("revision"), old, new)
+        .where(F.isnotnull("revision"))
+    )
 
 
 def point_in_time_leverage(panel: DataFrame, amendments: DataFrame, lags: Sequence[int] = REPORTING_LAGS) -> DataFrame:
     """Asset-weighted system leverage per report date, from what was known so many days after it."""
-    each_lag, delay, lag = F.explode(F.lit(list(lags))), F.col("delay"), F.col("lag_days")
-    delayed = amendments.where(names_a_filing()).withColumn("delay", F.datediff(F.col("received_at").cast("date"), "date"))
-    delayed = delayed.where(delay <= max(lags))
+    delay, lag = F.col("delay"), F.col("lag_days")
+    each_lag = F.explode(F.lit(list(lags)))
+    timely = (
+        amendments.where(names_a_filing())
+        .withColumn("delay", F.datediff(F.col("received_at").cast("date"), "date"))
+        .where(delay <= max(lags))
+    )
 
-    first_amended = delayed.groupBy(*FILING_KEY).agg(F.min("delay").alias("delay"))
-    filed = join_lookup(dated_observations(panel), first_amended, FILING_KEY, "left").withColumn("lag_days", each_lag)
-    standing = filed.where(delay.isNull() | (delay > lag))
+    # A filing stands as filed until its first amendment is known.
+    first_amended = timely.groupBy(*FILING_KEY).agg(F.min("delay").alias("delay"))
+    filed = join_lookup(dated_observations(panel), first_amended, FILING_KEY, "left")
+    standing = filed.withColumn("lag_days", each_lag).where(delay.isNull() | (delay > lag))
 
-    known = winning_amendments(delayed.withColumn("lag_days", each_lag).where(delay <= lag), by=["lag_days"])
+    known = winning_amendments(timely.withColumn("lag_days", each_lag).where(delay <= lag), by=["lag_days"])
     restated = guarded_ratio(known.where(~F.col("withdrawn")), LEVERAGE)
 
     columns = [F.col("date").alias("ds"), "lag_days", "leverage", "assets"]
-    by_view = standing.select(*columns).union(restated.select(*columns)).groupBy("ds", "lag_days")
-    return by_view.agg(F.count("*").alias("n_rows"), weighted_mean("leverage", "assets").alias("y"))
+    return (
+        standing.select(*columns)
+        .unionByName(restated.select(*columns))
+        .groupBy("ds", "lag_days")
+        .agg(F.count("*").alias("n_rows"), weighted_mean("leverage", "assets").alias("y"))
+    )

@@ -15,7 +15,7 @@ from ledgerpanel.schemas import MEASURES
 
 
 def holding_totals(panel: DataFrame) -> DataFrame:
-    """One row per holding id and date with its sums, filings and banks. The placeholder id is a group like any other."""
+    """One row per holding id and date with its sums, filings and banks. The placeholder counts as an id."""
     groups = drop_null_keys(panel, ["bhcid", "date"]).groupBy("bhcid", "date")
     sums = [sum_reported(name).alias(name) for name in MEASURES]
     return groups.agg(*sums, F.count("*").alias("n_rows"), F.count_distinct("rssdid").alias("n_banks"))
@@ -30,7 +30,8 @@ def largest_holdings(panel: DataFrame, top: int = 10) -> DataFrame:
 
 def holding_concentration(panel: DataFrame) -> DataFrame:
     """Per date: the Herfindahl-Hirschman index of company assets, and the share of the ten largest."""
-    sizes, total = _sized(holding_sums(panel, ["assets"])), F.col("total_assets")
+    sizes = _sized(holding_sums(panel, ["assets"]))
+    total = F.col("total_assets")
     market = sizes.groupBy("ds").agg(
         F.count("*").alias("n_holdings"),
         F.sum("assets").alias("total_assets"),

@@ -47,7 +47,8 @@ def cohort_asset_shares(panel: DataFrame) -> DataFrame:
 
 def cohort_migration(panel: DataFrame) -> DataFrame:
     """How many banks go from each quartile of first size to each quartile of last size, zeros included."""
-    quartiles, by_bank = len(EW_LABELS), cohorts.valid_observations(panel).groupBy("rssdid")
+    quartiles = len(EW_LABELS)
+    by_bank = cohorts.valid_observations(panel).groupBy("rssdid")
     banks = by_bank.agg(earliest("assets", "date").alias("initial"), latest("assets", "date").alias("final"))
     for size in ("initial", "final"):
         quartile = rank_bucket("rank", "n_ranked", quartiles).alias(f"{size}_quartile")

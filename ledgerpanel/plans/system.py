@@ -36,10 +36,20 @@ def bank_entry_exit(panel: DataFrame) -> DataFrame:
     filing = filings.groupBy("quarter").agg(F.count_distinct("rssdid").alias("n_filing"))
 
     # Banks with the same first and last quarter are counted together before their span is spelled out.
-    lives = filings.groupBy("rssdid").agg(F.min("quarter").alias("first"), F.max("quarter").alias("last"))
-    spans = lives.groupBy("first", "last").count().withColumn("quarter", F.explode(F.sequence("first", "last")))
-    ends = [F.sum(F.when(F.col(end) == F.col("quarter"), F.col("count"))).alias(f"n_{end}") for end in ("first", "last")]
-    alive = spans.groupBy("quarter").agg(F.sum("count").alias("n_alive"), *ends)
+    quarter, banks = F.col("quarter"), F.col("count")
+    alive = (
+        filings.groupBy("rssdid")
+        .agg(F.min(quarter).alias("first"), F.max(quarter).alias("last"))
+        .groupBy("first", "last")
+        .count()
+        .withColumn("quarter", F.explode(F.sequence("first", "last")))
+        .groupBy(quarter)
+        .agg(
+            F.sum(banks).alias("n_alive"),
+            F.sum(F.when(quarter == F.col("first"), banks)).alias("n_first"),
+            F.sum(F.when(quarter == F.col("last"), banks)).alias("n_last"),
+        )
+    )
 
     calendar = F.sequence(F.min("quarter"), F.max("quarter"))
     quarters = complete_grid(alive.join(filing, "quarter", "left"), [], "quarter", calendar).fillna(0)

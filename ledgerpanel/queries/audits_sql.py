@@ -42,7 +42,8 @@ totals AS (
 ),
 by_series AS (
     SELECT dataset, unique_id, count(*) AS n, count(DISTINCT ds) AS n_days, count(DISTINCT y) AS n_values,
-           count(*) FILTER (ds <> {QUARTER_END}) AS n_off, max(quarter) - min(quarter) + 1 - count(DISTINCT quarter) AS n_gaps
+           count(*) FILTER (ds <> {QUARTER_END}) AS n_off,
+           max(quarter) - min(quarter) + 1 - count(DISTINCT quarter) AS n_gaps
     FROM usable GROUP BY ALL
 )
 SELECT dataset, n_rows, n_null_key, (n_rows - n_null_key - coalesce(sum(n), 0))::BIGINT AS n_bad_y,

@@ -51,9 +51,10 @@ last_filings AS (
 moves AS (
     SELECT ew_number AS initial_quartile,
            [k FOR k IN [1, 2, 3, 4] IF final_rank <= 1 + k * (n_ranked - 1) / 4][1] AS final_quartile, rssdid
-    FROM banks JOIN (SELECT rssdid, row_number() OVER (ORDER BY assets, rssdid) AS final_rank FROM last_filings) USING (rssdid)
+    FROM banks
+    JOIN (SELECT rssdid, row_number() OVER (ORDER BY assets, rssdid) AS final_rank FROM last_filings) USING (rssdid)
 ),
-grid AS (SELECT initial_quartile, unnest([1, 2, 3, 4]) AS final_quartile FROM unnest([1, 2, 3, 4]) AS q(initial_quartile))
+grid AS (SELECT *, unnest([1, 2, 3, 4]) AS final_quartile FROM unnest([1, 2, 3, 4]) AS q(initial_quartile))
 SELECT initial_quartile, final_quartile, count(rssdid) AS n_banks,
        count(rssdid) / nullif(sum(count(rssdid)) OVER (PARTITION BY initial_quartile), 0) AS share
 FROM grid LEFT JOIN moves USING (initial_quartile, final_quartile)

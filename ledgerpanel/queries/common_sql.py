@@ -37,7 +37,9 @@ panel AS (
     SELECT rssdid, bhcid, date, assets, equity, cash, amendment_id FROM winners WHERE NOT withdrawn
 )"""
 
-_FITS = " AND ".join(f"coalesce(isnan({code}) OR ({code} >= -pow(2, 63) AND {code} < pow(2, 63)), true)" for code in CODES)
+_FITS = " AND ".join(
+    f"coalesce(isnan({code}) OR ({code} >= -pow(2, 63) AND {code} < pow(2, 63)), true)" for code in CODES
+)
 _DIGITS = ", ".join(f"nullif(try_cast(trunc({code}) AS BIGINT), 99999)::VARCHAR AS {code}" for code in CODES)
 NORMALISED_PANEL = f"""
 digits AS (

@@ -60,7 +60,8 @@ placed AS (
     SELECT rssdid, bhcid, coalesce(min(smallest) OVER (PARTITION BY rssdid), rssdid) AS family_id
     FROM links LEFT JOIN (SELECT bhcid, min(bank) AS smallest FROM reached GROUP BY bhcid) USING (bhcid)
 )
-SELECT DISTINCT rssdid, family_id, count(DISTINCT rssdid) OVER kin AS n_banks, count(DISTINCT bhcid) OVER kin AS n_holdings
+SELECT DISTINCT rssdid, family_id, count(DISTINCT rssdid) OVER kin AS n_banks,
+       count(DISTINCT bhcid) OVER kin AS n_holdings
 FROM placed WINDOW kin AS (PARTITION BY family_id)
 """
 
@@ -74,11 +75,14 @@ elected AS (
     SELECT bhcid, next_parent AS successor FROM moves WHERE date = last_date AND next_parent <> '0'
     GROUP BY bhcid, next_parent QUALIFY row_number() OVER (PARTITION BY bhcid ORDER BY count(*) DESC, next_parent) = 1
 ),
-companies AS (SELECT DISTINCT bhcid, last_date, successor FROM moves LEFT JOIN elected USING (bhcid) WHERE bhcid <> '0'),
+companies AS (
+    SELECT DISTINCT bhcid, last_date, successor FROM moves LEFT JOIN elected USING (bhcid) WHERE bhcid <> '0'
+),
 walk(bhcid, reached, hops) AS (
     SELECT bhcid, bhcid, 0::BIGINT FROM companies
     UNION ALL
-    SELECT walk.bhcid, successor, hops + 1 FROM walk JOIN companies ON companies.bhcid = reached WHERE successor IS NOT NULL
+    SELECT walk.bhcid, successor, hops + 1
+    FROM walk JOIN companies ON companies.bhcid = reached WHERE successor IS NOT NULL
 )
 SELECT bhcid, last_date, successor, arg_max(reached, hops) AS final_bhcid, max(hops) AS hops
 FROM companies JOIN walk USING (bhcid) GROUP BY ALL

@@ -35,5 +35,5 @@ def auto_model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score those forecasts on each series' last eight quarters, beside a no-change forecast."""
+    """Score the automatic forecasts on each series' last eight quarters, beside a no-change forecast."""
     return series.backtest_ratio_forecasts(ratio_datasets(inputs.panel(spark, data_dir)))

@@ -26,14 +26,17 @@ names AS (SELECT level, level || unnest(['_leverage', '_liquidity']) AS name FRO
 SELECT name AS dataset, 'input' AS stage, (SELECT count(*) FROM balances WHERE source = level) AS n FROM names
 UNION ALL
 SELECT name, 'guarded', (
-    SELECT count(*) FROM balances WHERE source = level AND if(name LIKE '%leverage', {LEVERAGE_GUARD}, {LIQUIDITY_GUARD})
+    SELECT count(*) FROM balances
+    WHERE source = level AND if(name LIKE '%leverage', {LEVERAGE_GUARD}, {LIQUIDITY_GUARD})
 ) FROM names
 UNION ALL
 SELECT name, 'final', (SELECT count(*) FROM ratio_datasets WHERE dataset = name) FROM names
 UNION ALL
-SELECT name, 'cleaned', (SELECT count(*) FROM all_liquidity WHERE dataset = name) FROM names WHERE name LIKE '%liquidity'
+SELECT name, 'cleaned', (SELECT count(*) FROM all_liquidity WHERE dataset = name)
+FROM names WHERE name LIKE '%liquidity'
 UNION ALL
-SELECT name, 'constant_series', (SELECT count(DISTINCT unique_id) FROM all_liquidity WHERE dataset = name AND is_constant)
+SELECT name, 'constant_series',
+       (SELECT count(DISTINCT unique_id) FROM all_liquidity WHERE dataset = name AND is_constant)
 FROM names WHERE name LIKE '%liquidity'
 UNION ALL
 SELECT 'cohorts', 'observations', count(*) FROM panel WHERE {VALID_LEVERAGE}

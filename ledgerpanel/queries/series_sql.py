@@ -23,7 +23,10 @@ FROM usable JOIN levels USING (dataset, unique_id) WHERE mad > 0 AND abs(score)
 """
 
 REGULAR_QUARTERLY_SERIES = f"""WITH {SERIES_POINTS},
-grid AS (SELECT dataset, unique_id, unnest(generate_series(min(quarter), max(quarter))) AS quarter FROM points GROUP BY 1, 2),
+grid AS (
+    SELECT dataset, unique_id, unnest(generate_series(min(quarter), max(quarter))) AS quarter
+    FROM points GROUP BY dataset, unique_id
+),
 known AS (SELECT * RENAME (quarter AS known_in) FROM points)
 SELECT grid.dataset, grid.unique_id, {QUARTER_END} AS ds, y, (quarter - known_in)::INTEGER AS quarters_stale
 FROM grid ASOF JOIN known ON known.dataset = grid.dataset AND known.unique_id = grid.unique_id AND quarter >= known_in
@@ -52,7 +55,8 @@ fits AS (
            regr_slope(y, quarter_ago) AS slope, max(lagged.quarter) + 1 AS quarter, arg_max(y, lagged.quarter) AS latest
     FROM lagged GROUP BY dataset, unique_id HAVING n_pairs >= 8 AND count(DISTINCT quarter_ago) > 1
 )
-SELECT dataset, unique_id, n_pairs, intercept, slope, {QUARTER_END} AS forecast_ds, intercept + slope * latest AS forecast
+SELECT dataset, unique_id, n_pairs, intercept, slope, {QUARTER_END} AS forecast_ds,
+       intercept + slope * latest AS forecast
 FROM fits
 """
 
@@ -65,11 +69,13 @@ numbered AS (
 smoothed(dataset, unique_id, n_points, alpha, step, level, sse) AS (
     SELECT dataset, unique_id, n_points, unnest(range(1, 11)) / 10, step, y, 0::DOUBLE FROM numbered WHERE step = 1
     UNION ALL
-    SELECT p.dataset, p.unique_id, p.n_points, alpha, p.step, level + alpha * (y - level), sse + (y - level) * (y - level)
+    SELECT p.dataset, p.unique_id, p.n_points, alpha, p.step,
+           level + alpha * (y - level), sse + (y - level) * (y - level)
     FROM smoothed AS s JOIN numbered AS p ON p.dataset = s.dataset AND p.unique_id = s.unique_id AND p.step = s.step + 1
 ),
 best AS (
-    SELECT * FROM smoothed WHERE step = n_points QUALIFY sse <= min(sse) OVER (PARTITION BY dataset, unique_id) * (1 + 1e-9)
+    SELECT * FROM smoothed WHERE step = n_points
+    QUALIFY sse <= min(sse) OVER (PARTITION BY dataset, unique_id) * (1 + 1e-9)
 )
 SELECT dataset, unique_id, n_points, alpha, sse / (n_points - 1) AS mse, level AS forecast
 FROM best QUALIFY alpha = min(alpha) OVER (PARTITION BY dataset, unique_id)

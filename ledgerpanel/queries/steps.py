@@ -102,7 +102,7 @@ def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_infinite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same without infinite leverage."""
+    """Unguarded leverage of the filings that have a bank, a date and a finite value."""
     return series.drop_infinite(drop_missing(spark, data_dir), "leverage")
 
 
@@ -112,7 +112,7 @@ def sum_to_parent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_placeholder_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for real holding companies only."""
+    """The measures summed per real holding company and date."""
     return ratios.holding_sums(inputs.panel(spark, data_dir))
 
 
@@ -161,7 +161,7 @@ def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cumulative_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That running total as a share of all initial assets."""
+    """Each bank's running total as a share of all initial assets."""
     return _accumulated(spark, data_dir).select("rssdid", "running_share")
 
 
@@ -193,7 +193,7 @@ def grouped_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with all four quartiles on every date."""
+    """Mean leverage with all four equal-weighted quartiles on every date."""
     return joins.complete_grid(grouped_mean(spark, data_dir), ["date"], "quartile", EW_LABELS)
 
 
@@ -205,7 +205,8 @@ def weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart label of each bank's quartile."""
-    return _quartiles(spark, data_dir).withColumn("label", labels.map_labels("quartile", dict(zip(EW_LABELS, DISPLAY_NAMES))))
+    label = labels.map_labels("quartile", dict(zip(EW_LABELS, DISPLAY_NAMES)))
+    return _quartiles(spark, data_dir).withColumn("label", label)
 
 
 def label_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,39 +223,40 @@ def sort_by_label_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five rows in published order."""
+    """The first five rows of bank leverage in published order."""
     return reports.head(_leverage(spark, data_dir))
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows and of columns."""
+    """The number of rows and of columns of bank leverage."""
     leverage = _leverage(spark, data_dir)
     return leverage.agg(F.count("*").alias("n_rows"), F.lit(len(leverage.columns)).alias("n_columns"))
 
 
 def distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact number of banks."""
+    """The exact number of banks with a published leverage."""
     return _leverage(spark, data_dir).agg(F.count_distinct("unique_id").alias("n_series"))
 
 
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earliest and the latest date."""
+    """The earliest and the latest date of bank leverage."""
     return _leverage(spark, data_dir).agg(*statistics.date_range())
 
 
 def describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, spread, extremes and exact quartiles per calendar year."""
+    """Count, mean, spread, extremes and exact quartiles of bank leverage per calendar year."""
     return statistics.describe(_leverage(spark, data_dir).withColumn("year", F.year("ds")), "y", ["year"])
 
 
 def cross_section(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median, mean, spread and count per date."""
+    """Median, mean, spread and count of bank leverage per date."""
     return statistics.cross_section(_leverage(spark, data_dir))
 
 
 def dispersion_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One standard deviation either side of each date's median."""
-    return statistics.with_dispersion_band(cross_section(spark, data_dir)).select("ds", "band_low", "median", "band_high")
+    """One standard deviation either side of each date's median bank leverage."""
+    banded = statistics.with_dispersion_band(cross_section(spark, data_dir))
+    return banded.select("ds", "band_low", "median", "band_high")
 
 
 def clip_upper(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """DuckDB statements of the single steps."""
 
-from ledgerpanel.queries.common_sql import CHART_NAMES, LEVERAGE_GUARD, LIQUIDITY_GUARD, WITH_PANEL
 from ledgerpanel.queries.cohorts_sql import COHORT_BANK_COUNTS, EW_COHORT_LEVERAGE
+from ledgerpanel.queries.common_sql import CHART_NAMES, LEVERAGE_GUARD, LIQUIDITY_GUARD, WITH_PANEL
 from ledgerpanel.queries.ratios_sql import BANK_LIQUIDITY
 from ledgerpanel.queries.reports_sql import CROSS_SECTION_BAND, RATIO_DISTRIBUTIONS
 from ledgerpanel.schemas import CODES
@@ -34,7 +34,8 @@ PROJECT = "SELECT rssdid, bhcid, date, assets, equity, cash FROM bank_panel"
 VALID_LEVERAGE_ROWS = f"{WITH_PANEL} SELECT * FROM panel WHERE {LEVERAGE_GUARD}"
 VALID_LIQUIDITY_ROWS = f"{WITH_PANEL} SELECT * FROM panel WHERE {LIQUIDITY_GUARD}"
 RATIO = """
-SELECT rssdid, date, nullif(assets / nullif(equity, 0), 'NaN') AS leverage, nullif(cash / nullif(assets, 0), 'NaN') AS liquidity
+SELECT rssdid, date, nullif(assets / nullif(equity, 0), 'NaN') AS leverage,
+       nullif(cash / nullif(assets, 0), 'NaN') AS liquidity
 FROM bank_panel
 """
 DROP_MISSING = f"SELECT * FROM (SELECT rssdid, date, leverage FROM ({RATIO})) WHERE COLUMNS(*) IS NOT NULL"
@@ -43,7 +44,9 @@ SUM_TO_PARENT = f"{WITH_PANEL} SELECT bhcid, date, assets, equity, cash FROM par
 DROP_PLACEHOLDER_ID = f"{WITH_PANEL} SELECT bhcid, date, assets, equity, cash FROM holdings"
 TO_SERIES = WRITE_SERIES
 DROP_CONSTANT_SERIES = BANK_LIQUIDITY
-SORT_ROWS = "SELECT rssdid, date, row_number() OVER (ORDER BY rssdid NULLS LAST, date NULLS LAST) AS rank FROM bank_panel"
+SORT_ROWS = """
+SELECT rssdid, date, row_number() OVER (ORDER BY rssdid NULLS LAST, date NULLS LAST) AS rank FROM bank_panel
+"""
 
 # Forming cohorts
 
@@ -62,7 +65,9 @@ WHERE date IS NOT NULL
 """
 GROUPED_MEAN = f"SELECT date, quartile, avg(leverage) AS leverage FROM ({ATTACH_COHORT}) GROUP BY ALL"
 COMPLETE_GRID = f"SELECT ds AS date, unique_id AS quartile, y AS leverage FROM ({EW_COHORT_LEVERAGE})"
-WEIGHTED_MEAN = f"SELECT date, quartile, weighted_avg(leverage, assets) AS leverage FROM ({ATTACH_COHORT}) GROUP BY 1, 2"
+WEIGHTED_MEAN = f"""
+SELECT date, quartile, weighted_avg(leverage, assets) AS leverage FROM ({ATTACH_COHORT}) GROUP BY date, quartile
+"""
 MAP_LABELS = f"{WITH_PANEL} SELECT rssdid, ew_quartile AS quartile, {CHART_NAMES}[ew_number] AS label FROM banks"
 LABEL_POSITION = f"{WITH_PANEL} SELECT rssdid, ew_quartile AS quartile, ew_number::BIGINT - 1 AS sort_order FROM banks"
 SORT_BY_LABEL_ORDER = f"SELECT *, row_number() OVER (ORDER BY sort_order, rssdid) AS rank FROM ({LABEL_POSITION})"

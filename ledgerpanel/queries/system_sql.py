@@ -17,7 +17,8 @@ FROM sums
 
 BANK_ENTRY_EXIT = f"""
 WITH lives AS (
-    SELECT list(DISTINCT year(date) * 4 + quarter(date) - 1) AS filed, list_min(filed) AS opened, list_max(filed) AS closed
+    SELECT list(DISTINCT year(date) * 4 + quarter(date) - 1) AS filed,
+           list_min(filed) AS opened, list_max(filed) AS closed
     FROM bank_panel WHERE rssdid IS NOT NULL AND date IS NOT NULL GROUP BY rssdid
 ),
 calendar AS (SELECT unnest(generate_series(min(opened), max(closed))) AS quarter FROM lives)

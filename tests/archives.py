@@ -12,9 +12,10 @@ import pandas as pd
 
 def filings(count: int = 3, first_bank: int = 1, **overrides) -> pd.DataFrame:
     """Valid filings with the twelve required variables."""
-    codes = {"chartertype": 200, "cert": 5, "bhcid": 90, "date": 20190331, "year": 2019, "month": 3, "quarter": 1, "day": 31}
+    ids = {"rssdid": range(first_bank, first_bank + count), "chartertype": 200, "cert": 5, "bhcid": 90}
+    calendar = {"date": 20190331, "year": 2019, "month": 3, "quarter": 1, "day": 31}
     measures = {"assets": 100.0, "equity": 8.0, "cash": 5.0}
-    return pd.DataFrame({"rssdid": range(first_bank, first_bank + count)} | codes | measures | overrides)
+    return pd.DataFrame(ids | calendar | measures | overrides)
 
 
 def stata_bytes(records: pd.DataFrame, version: int = 118, **options) -> bytes:

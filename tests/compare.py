@@ -25,7 +25,7 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(_same(*pair, tolerance) for pair in zip(got, wanted)), f"{got} != {wanted}"
+        assert all(_same(*pair, tolerance) for pair in zip(got, wanted, strict=True)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
@@ -50,11 +50,12 @@ def _is_number(value) -> bool:
 
 def _sort_key(row: tuple) -> tuple:
     exact = tuple("" if _is_number(value) else repr(value) for value in row)
-    numbers = tuple((math.isnan(value), 0 if math.isnan(value) else float(f"{value:.11g}")) for value in filter(_is_number, row))
+    numbers = [() if math.isnan(value) else (float(f"{value:.11g}"),) for value in filter(_is_number, row)]
     return exact, numbers
 
 
 def _same(got, wanted, tolerance: float) -> bool:
     if isinstance(got, float) and _is_number(wanted):
-        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance / 1000) or math.isnan(got) and math.isnan(wanted)
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance / 1000)
     return got == wanted

@@ -70,9 +70,9 @@ def amendment(number: int, day: int, filing: tuple, withdrawn: bool = False, rem
     return (*filing, number, datetime(2020, 1, day), withdrawn, remark)
 
 
-def odd_tables() -> dict[str, pa.Table]:
+def odd_tables(seed: int = 7) -> dict[str, pa.Table]:
     """Small tables dense with nulls, NaN, infinities, ties, copies, hot keys, strange ids and remote dates."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     panel = _odd_panel(chance)
     return {
         "bank_panel": arrow_table(panel, struct_of(*CORE_PANEL, chartertype=STRING)),
@@ -110,10 +110,13 @@ def _odd_panel(chance: random.Random) -> list[tuple]:
             parent = _mostly(chance, parent, parents, 0.12)
             day = _mostly(chance, quarter_end(quarter), [None, None, *_ODD_DATES])
             charter = chance.choice(["200", "300", "", None])
-            rows.append((_mostly(chance, bank, [None], 0.03), parent, day, *_measures(chance, number % 7 == 0), charter))
+            filer = _mostly(chance, bank, [None], 0.03)
+            rows.append((filer, parent, day, *_measures(chance, fixed_cash_share=number % 7 == 0), charter))
     rows += chance.sample(rows, 15)
-    rows += [(bank, chance.choice(parents), day, *_measures(chance), "200") for bank, _, day, *_ in chance.sample(rows, 15)]
-    rows += [("undated", "930", None, 30.0, 3.0, 1.0, "200"), ("residue", "931", quarter_end(3), 1e-10, 1e-10, 0.0, "200")]
+    for bank, _, day, *_ in chance.sample(rows, 15):
+        rows.append((bank, chance.choice(parents), day, *_measures(chance), "200"))
+    rows.append(("undated", "930", None, 30.0, 3.0, 1.0, "200"))
+    rows.append(("residue", "931", quarter_end(3), 1e-10, 1e-10, 0.0, "200"))
     rows += [("hot", "900", quarter_end(9), 160.0, 8.0, 4.0, "200")] * (len(rows) // 2)
     chance.shuffle(rows)
     return rows
@@ -126,7 +129,8 @@ def _odd_raw_filings(chance: random.Random) -> list[tuple]:
         usual = dict.fromkeys(CODES, 3.0) | {"rssdid": chance.randint(1, 25), "bhcid": chance.randint(0, 6)}
         usual["date"] = _mostly(chance, float(day.strftime("%Y%m%d")), _ODD_RAW_DATES, 0.15)
         codes = [_mostly(chance, usual[name], _ODD_CODES, 0.08) for name in CODES]
-        rows.append((*codes, *_measures(chance), nan, chance.choice([1.0, inf, None]), chance.choice(["", " Crédit ", None])))
+        measures = [*_measures(chance), nan, chance.choice([1.0, inf, None])]
+        rows.append((*codes, *measures, chance.choice(["", " Crédit ", None])))
     return rows + rows[:20]
 
 
@@ -143,13 +147,15 @@ def _odd_amendments(chance: random.Random, panel: list[tuple]) -> list[tuple]:
 
 def _odd_series(chance: random.Random) -> list[tuple]:
     rows = [(None, None, nan, "all unusable")]
+    odd_values = [900.0, -900.0, *_ODD_MEASURES]
     for dataset in ("loans", "Loans", "", "007", "a/b=é"):
         for number, series in enumerate(_ODD_IDS[:6]):
             for quarter in range(chance.choice([1, 2, 9, 20])):
-                y = 0.1 if number == 3 else _mostly(chance, chance.randint(-8, 40) / 4, [900.0, -900.0, *_ODD_MEASURES], 0.12)
+                y = 0.1 if number == 3 else _mostly(chance, chance.randint(-8, 40) / 4, odd_values, 0.12)
                 day = _mostly(chance, quarter_end(quarter), [None, *_ODD_DATES[1:3]], 0.04)
                 rows.append((_mostly(chance, series, [None], 0.02), day, y, dataset))
     rows += chance.sample(rows, 20)
-    rows += [("hot", quarter_end(chance.randint(0, 11)), chance.choice([1.0, 2.0, 2.0, 3.0, 50.0]), "loans") for _ in range(120)]
+    for _ in range(120):
+        rows.append(("hot", quarter_end(chance.randint(0, 11)), chance.choice([1.0, 2.0, 2.0, 3.0, 50.0]), "loans"))
     chance.shuffle(rows)
     return rows

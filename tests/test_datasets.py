@@ -56,7 +56,8 @@ def panel(spark):
 
 
 def in_file_order(folder):
-    return [tuple(row.values()) for file in sorted(Path(folder).glob("*.parquet")) for row in pq.ParquetFile(file).read().to_pylist()]
+    files = sorted(Path(folder).glob("*.parquet"))
+    return [tuple(row.values()) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
 
 
 def test_a_build_stores_the_six_datasets_in_order_with_both_reports(panel, at_any_size, tmp_path):
@@ -74,7 +75,8 @@ def test_a_rerun_replaces_the_earlier_output(spark, panel, tmp_path):
 
 
 def test_size_ties_go_by_id_as_text(panel):
-    quartiles = [(row.rssdid, row.ew_quartile[1], row.vw_quartile[1]) for row in cohorts.assign_cohorts(panel).collect()]
+    banks = cohorts.assign_cohorts(panel).collect()
+    quartiles = [(bank.rssdid, bank.ew_quartile[1], bank.vw_quartile[1]) for bank in banks]
     assert sorted(quartiles) == list(zip(["1", "10", "2", "3", "4", "5"], "112344", "111234"))
 
 
@@ -90,7 +92,8 @@ def test_a_repeated_row_counts_twice_and_makes_a_series_constant(spark):
 
 def test_profile_and_band_of_bank_leverage(panel):
     datasets = {"d": ratios.bank_leverage(panel)}
-    assert_same_rows(reports.series_profile(datasets), [("d", 6, 12, MAR, SEP, 17.583333, 14.393549, 5, 10, 14, 20, 60)], 1e-6)
+    profile = ("d", 6, 12, MAR, SEP, 17.583333, 14.393549, 5, 10, 14, 20, 60)
+    assert_same_rows(reports.series_profile(datasets), [profile], tolerance=1e-6)
     by_date = [(MAR, 10, 11, 30**0.5, 5), (JUN, 16, 15.2, 27.2**0.5, 5), (SEP, 40, 40, 800**0.5, 2)]
     expected = [("d", day, median, mean, std, n, median - std, median + std) for day, median, mean, std, n in by_date]
     assert_same_rows(reports.cross_section_band(datasets), expected)

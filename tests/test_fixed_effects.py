@@ -14,7 +14,8 @@ def assert_is_least_squares_fit(result: pd.DataFrame, rows: pd.DataFrame, entity
     expected = solved.groupby(["unique_id", "ds"])[["y", "fitted"]].mean()
     np.testing.assert_allclose(result.set_index(["unique_id", "ds"]).sort_index()[["y", "fitted"]], expected, atol=1e-6)
     np.testing.assert_allclose(result[entity_effect] + result.date_effect, result.fitted)
-    assert result.groupby("unique_id")[entity_effect].nunique().max() == result.groupby("ds").date_effect.nunique().max() == 1
+    assert result.groupby("unique_id")[entity_effect].nunique().max() == 1
+    assert result.groupby("ds").date_effect.nunique().max() == 1
 
 
 def test_odd_panels_are_fitted_like_a_dense_regression(spark, odd_dir):
@@ -24,7 +25,7 @@ def test_odd_panels_are_fitted_like_a_dense_regression(spark, odd_dir):
 
 def test_thinly_linked_and_disconnected_parts(spark, at_any_size):
     noise = np.random.default_rng(5)
-    rows = [(f"b{bank}", quarter_end(bank + step), float(noise.normal(bank))) for bank in range(6) for step in (0, 1, 1, 2)]
+    rows = [(str(bank), quarter_end(bank + step), noise.normal(bank)) for bank in range(6) for step in (0, 1, 1, 2)]
     rows += [("island", MAR, 4.0), ("island", MAR, 6.0)]
     result = two_way_effects(frame(spark, rows, SCHEMA), "unique_id", "ds", "y").toPandas()
     assert_is_least_squares_fit(result, pd.DataFrame(rows, columns=["unique_id", "ds", "y"]), "entity_effect")

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from ledgerpanel.functions.quarters import first_quarter_of
-from ledgerpanel.operators.forecasting import auto_forecast, backtest
+from ledgerpanel.operators.forecasting import auto_forecast, backtest, flatten_spikes
 from ledgerpanel.queries import models, ratios
 from tests.compare import assert_same_rows
 from tests.tables import frame, quarter_end
@@ -48,6 +48,12 @@ def test_short_and_constant_series_are_forecast_too(spark):
     np.testing.assert_allclose(found["flat"].upper_95, 0.1)
 
 
+def test_isolated_spikes_are_flattened_but_jumps_and_last_points_stay(spark):
+    series = {"spiked": [1e9, 1, 2, 1, 1e14, 2, 1, 2, 1], "jump": [1, 2, 1, 90, 91, 90, 91, 500], "pair": [1, 1e9]}
+    expected = series | {"spiked": [2, 1, 2, 1, 2, 2, 1, 2, 1]}
+    assert_same_rows(flatten_spikes(points(spark, series), ["name"]), points(spark, expected))
+
+
 def test_a_floor_holds_for_forecasts_and_intervals(spark):
     falling = forecasts(spark, {"falling": np.linspace(20, 1, 30)}, floor=0.0)["falling"]
     assert falling.forecast.iloc[-1] == 0 and falling.lower_95.min() == 0
@@ -74,7 +80,8 @@ def test_every_published_series_gets_eight_forecasts_within_nested_intervals(spa
     data_dir = request.getfixturevalue(tables)
     found = models.auto_model_forecasts(spark, data_dir).toPandas()
     published = ratios.build_ratio_datasets(spark, data_dir).select("dataset", "unique_id").distinct().collect()
-    assert found.groupby(["dataset", "unique_id"]).horizon.nunique().to_dict() == dict.fromkeys(map(tuple, published), 8)
+    horizons = found.groupby(["dataset", "unique_id"]).horizon.nunique()
+    assert horizons.to_dict() == dict.fromkeys(map(tuple, published), 8)
     assert np.isfinite(found.forecast).all()
     ladder = found[found.n_points > 1][["lower_95", "lower_80", "forecast", "upper_80", "upper_95"]].to_numpy()
     assert (ladder >= 0).all() and (np.diff(ladder, axis=1) >= 0).all()

@@ -56,4 +56,5 @@ def test_changes_are_folded_into_snapshots_without_losing_history(table, rows):
         table.upsert(rows(("latest", version), (f"k{version}", version)), version=version)
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= table.max_changes
     for before in (3, 4, 6):
-        assert_same_rows(table.read(before), [("latest", before - 1), *[(f"k{number}", number) for number in range(before)]])
+        added = [(f"k{number}", number) for number in range(before)]
+        assert_same_rows(table.read(before), [("latest", before - 1), *added])

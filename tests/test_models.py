@@ -15,7 +15,9 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import EDGE_PANEL, frame, quarter_end
 
 QUARTERS = f"""WITH {STORED_PANEL},
-dated AS (SELECT *, year(date) * 4 + quarter(date) - 1 AS quarter FROM panel WHERE rssdid IS NOT NULL AND date IS NOT NULL)"""
+dated AS (
+    SELECT *, year(date) * 4 + quarter(date) - 1 AS quarter FROM panel WHERE rssdid IS NOT NULL AND date IS NOT NULL
+)"""
 
 LIQUIDITY_EXAMPLES = f"""{QUARTERS},
 points AS (SELECT rssdid, quarter, max(cash / assets) AS y FROM dated WHERE {VALID_LIQUIDITY} GROUP BY ALL)
@@ -33,7 +35,8 @@ FROM points JOIN (SELECT rssdid, quarter AS later, capital AS later_capital FROM
 WHERE later - quarter BETWEEN 1 AND 4 AND capital >= 0.02 AND quarter >= 2011 * 4 GROUP BY ALL"""
 
 BANK_TRAITS = f"""WITH {STORED_PANEL}
-SELECT rssdid, avg(ln(assets)) AS log_assets, avg(equity / assets) AS capital, avg(cash / assets) AS liquidity FROM panel
+SELECT rssdid, avg(ln(assets)) AS log_assets, avg(equity / assets) AS capital, avg(cash / assets) AS liquidity
+FROM panel
 WHERE rssdid IS NOT NULL AND isfinite(assets) AND equity > 1e-10 AND equity <= assets AND cash BETWEEN 0 AND assets
 GROUP BY rssdid"""
 
@@ -58,7 +61,8 @@ def test_the_liquidity_forecast_beats_no_change_and_reports_both_errors(spark, s
     found = model_queries.pooled_liquidity_forecast(spark, sample_dir, str(tmp_path)).toPandas()
     error, no_change_error = (found.y - found.forecast).abs().mean(), (found.y - found.previous_y).abs().mean()
     assert error < 0.9 * no_change_error
-    assert_same_rows(spark.read.parquet(str(tmp_path / "reports" / "liquidity_forecast")), [(len(found), error, no_change_error)])
+    report = spark.read.parquet(str(tmp_path / "reports" / "liquidity_forecast"))
+    assert_same_rows(report, [(len(found), error, no_change_error)])
 
 
 def test_the_shortfall_score_ranks_and_calibrates_and_reports_both_measures(spark, sample_dir, tmp_path):
@@ -66,7 +70,8 @@ def test_the_shortfall_score_ranks_and_calibrates_and_reports_both_measures(spar
     margins = found.score[found.shortfall].to_numpy()[:, None] - found.score[~found.shortfall].to_numpy()
     report = spark.read.parquet(str(tmp_path / "reports" / "capital_shortfall")).first()
     assert report.auc == pytest.approx((np.sign(margins).mean() + 1) / 2) and report.auc > 0.8
-    assert report.mse == pytest.approx(((found.score - found.shortfall) ** 2).mean()) and report.mse < 0.8 * report.base_rate_mse
+    assert report.mse == pytest.approx(((found.score - found.shortfall) ** 2).mean())
+    assert report.mse < 0.8 * report.base_rate_mse
 
 
 @pytest.mark.parametrize(
@@ -81,7 +86,8 @@ def test_changing_the_future_changes_no_earlier_estimate(spark, sample_dir, mode
     panel = inputs.panel(spark, sample_dir)
     factor = F.when(F.year("date") >= 2013, 0.25).otherwise(1.0)
     altered = panel.withColumns({name: F.col(name) * factor for name in ("cash", "equity")})
-    before, after = (model(rows).predictions.where(F.col(day) <= last_unaffected).select(day, estimate) for rows in (panel, altered))
+    unaffected = F.col(day) <= last_unaffected
+    before, after = (model(rows).predictions.where(unaffected).select(day, estimate) for rows in (panel, altered))
     assert_same_rows(before, after, tolerance=1e-6)
 
 

@@ -92,7 +92,9 @@ def test_equal_count_cohorts(spark, expected):
     assert cohorts_in_size_order(spark, equal_count_cohorts, [5.0] * len(expected)) == expected
 
 
-@pytest.mark.parametrize(("sizes", "expected"), [([25] * 4, "1234"), ([0.1] * 4, "1234"), ([1, 1, 98], "114"), ([3], "4")])
+@pytest.mark.parametrize(
+    ("sizes", "expected"), [([25] * 4, "1234"), ([0.1] * 4, "1234"), ([1, 1, 98], "114"), ([3], "4")]
+)
 def test_equal_share_cohorts(spark, sizes, expected):
     assert cohorts_in_size_order(spark, equal_share_cohorts, sizes) == expected
 

@@ -42,7 +42,8 @@ def test_holding_leverage_drops_the_placeholder_at_the_scan_and_sums_before_its_
 
 
 def test_the_largest_holdings_are_limited_before_the_shuffle(spark, sample_dir, plan_of):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(holdings.largest_holdings(inputs.panel(spark, sample_dir))))
+    plan = plan_of(holdings.largest_holdings(inputs.panel(spark, sample_dir)))
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
 @pytest.mark.parametrize("name", ["ew_cohorts", "vw_cohorts", "cross_section_band", "rebalanced_decile_leverage"])

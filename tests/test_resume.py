@@ -51,7 +51,8 @@ def test_a_stopped_build_keeps_finished_stages_and_redoes_the_half_written_one(s
     assert files_in(out) == everything
     uninterrupted = resume.resume_build(spark, str(source), str(tmp_path / "fresh"))
     assert_same_rows(resumed.drop("written_by_run"), uninterrupted.drop("written_by_run"))
-    assert rows_of(resumed.where("written_by_run = 2").select("dataset").distinct()) == [("ew_cohort_leverage",), ("vw_cohort_leverage",)]
+    redone = resumed.where("written_by_run = 2").select("dataset").distinct()
+    assert rows_of(redone) == [("ew_cohort_leverage",), ("vw_cohort_leverage",)]
 
 
 def test_a_stage_runs_again_when_its_output_its_record_or_its_input_changes(source, out, run):

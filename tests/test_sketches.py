@@ -38,7 +38,8 @@ def test_series_profile(spark, data_dir):
 
 
 def test_cross_section(spark, data_dir):
-    rows = run_sql(f"SELECT *, unnest([ds::VARCHAR, year(ds)::VARCHAR, 'all']) AS period FROM ({BANK_LEVERAGE})", data_dir).to_pandas()
+    in_periods = f"SELECT *, unnest([ds::VARCHAR, year(ds)::VARCHAR, 'all']) AS period FROM ({BANK_LEVERAGE})"
+    rows = run_sql(in_periods, data_dir).to_pandas()
     estimates = {row.period: row for row in system.approx_cross_section(spark, data_dir).collect()}
     assert set(estimates) == set(rows.period)
     for period, group in rows.groupby("period"):

@@ -26,7 +26,8 @@ from tests.tables import frame
 def test_members_are_numbered_sized_and_digested(spark, at_any_size, tmp_path):
     members = {"données brutes/": b"", "données brutes/ A.TXT": b"x" * 5000, "empty": b""}
     good = zip_bytes(members, zipfile.ZIP_STORED)
-    archives = {1: good, 2: good, 3: b"", 4: good[:-9], 5: b"not a zip", 6: zip_bytes({}), -7: good.replace(b"xxx", b"xyx", 1)}
+    bad_checksum = good.replace(b"xxx", b"xyx", 1)
+    archives = {1: good, 2: good, 3: b"", 4: good[:-9], 5: b"not a zip", 6: zip_bytes({}), -7: bad_checksum}
     land_archives(frame(spark, archives.items(), "archive_id long, content binary"), str(tmp_path / "new arrivals"))
 
     listed = read_zip_members(scan_archives(spark, str(tmp_path / "new arrivals")))
@@ -82,7 +83,8 @@ def test_lettered_missing_values_are_null_and_text_ends_at_a_zero_byte(spark, tm
     plain = stata_bytes(pd.DataFrame({"code": np.array([123456789, 5], "int32"), "name": ["keep#drop", "whole"]}))
     missing_z = struct.pack("<i", 2**31 - 1)
     edited = plain.replace(struct.pack("<i", 123456789), missing_z).replace(b"keep#", b"keep\0")
-    decoded = read_stata(scan_archives(spark, land(tmp_path, {1: zip_bytes({"a.dta": edited})})), struct_of(code=DOUBLE, name=STRING))
+    archives = scan_archives(spark, land(tmp_path, {1: zip_bytes({"a.dta": edited})}))
+    decoded = read_stata(archives, struct_of(code=DOUBLE, name=STRING))
     assert_same_rows(decoded.select("code", "name"), [(None, "keep"), (5, "whole")])
 
 
@@ -102,27 +104,31 @@ def test_a_member_cut_short_anywhere_gives_one_rejection_and_no_records(spark, t
 def test_one_large_file_is_decoded_by_several_tasks(spark, configure, tmp_path):
     configure({FILE_BYTES.key: "2000"})
     archives = scan_archives(spark, land(tmp_path, {1: zip_bytes({"all.dta": stata_bytes(filings(3000))})}))
-    decoded = read_stata(archives, STATA_FILING).select("row_no", "rssdid", F.spark_partition_id().alias("task")).toPandas()
+    decoded = read_stata(archives, STATA_FILING).withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(decoded.row_no) == list(range(1, 3001)) and (decoded.row_no == decoded.rssdid).all()
     assert decoded.task.value_counts().max() < 1500
 
 
 def test_variables_are_inferred_across_files_and_periods_become_days(spark, tmp_path):
-    moments = pd.DataFrame(dict.fromkeys(["tc", "td", "tm", "tq", "th", "ty", "tw"], pd.to_datetime(["1959-11-30 13:00"])))
+    formats = ["tc", "td", "tm", "tq", "th", "ty", "tw"]
+    moments = pd.DataFrame(dict.fromkeys(formats, pd.to_datetime(["1959-11-30 13:00"])))
     first = stata_bytes(moments.assign(mixed=1.5), convert_dates={name: name for name in moments})
     second = stata_bytes(pd.DataFrame({"mixed": ["text"], "extra": [2]}))
-    archives = scan_archives(spark, land(tmp_path, {1: zip_bytes({"a.dta": first, "b.dta": second, "c.dta": b"?"}), 2: b""}))
+    members = {"a.dta": first, "b.dta": second, "c.dta": b"?"}
+    archives = scan_archives(spark, land(tmp_path, {1: zip_bytes(members), 2: b""}))
 
     variables = stata_variables(archives)
     assert variables == struct_of(extra=DOUBLE, mixed=STRING, **dict.fromkeys(sorted(moments), DATE))
     days = [date(1959, month, day) for month, day in [(11, 30), (11, 30), (11, 1), (10, 1), (7, 1), (1, 1), (11, 26)]]
-    assert_same_rows(read_stata(archives, variables).where("member = 'a.dta'").select("mixed", *moments), [("1.5", *days)])
+    decoded = read_stata(archives, variables).where("member = 'a.dta'")
+    assert_same_rows(decoded.select("mixed", *moments), [("1.5", *days)])
 
 
 def legacy_table(date_type):
     days = [datetime(1969, 12, 31), datetime(2020, 3, 31), None]
     measures = {"assets": pa.array([1.5, inf, None], pa.float32()), "equity": pa.array([1, 2, 3], pa.int32())}
-    return pa.table({"rssdid": ["1", "2", None], "bhcid": ["0"] * 3, "date": pa.array(days).cast(date_type)} | measures | {"cash": [0.0] * 3})
+    keys = {"rssdid": ["1", "2", None], "bhcid": ["0"] * 3, "date": pa.array(days).cast(date_type)}
+    return pa.table(keys | measures | {"cash": [0.0] * 3})
 
 
 @pytest.mark.parametrize("zone", ["America/Los_Angeles", "Pacific/Kiritimati"])
@@ -135,10 +141,14 @@ def legacy_table(date_type):
         (pa.date32(), {}),
     ],
 )
-def test_panels_written_by_pandas_keep_their_days_in_any_time_zone(spark, configure, tmp_path, zone, date_type, options):
+def test_pandas_panels_keep_their_days_in_any_time_zone(spark, configure, tmp_path, zone, date_type, options):
     configure({"spark.sql.session.timeZone": zone})
     pq.write_table(legacy_table(date_type), tmp_path / "panel.parquet", **options)
-    expected = [("1", "0", date(1969, 12, 31), 1.5, 1, 0), ("2", "0", date(2020, 3, 31), inf, 2, 0), (None, "0", None, None, 3, 0)]
+    expected = [
+        ("1", "0", date(1969, 12, 31), 1.5, 1, 0),
+        ("2", "0", date(2020, 3, 31), inf, 2, 0),
+        (None, "0", None, None, 3, 0),
+    ]
     assert_same_rows(scan_panel(spark, str(tmp_path)), expected)
 
 

@@ -44,7 +44,8 @@ def test_an_amended_store_equals_a_rebuild_and_ignores_a_second_delivery(spark,
 
     store.export_datasets(spark, store_dir, str(tmp_path / "out"))
     assert_same_rows(stored_rows(spark, str(tmp_path / "out"), store.ALL_DATASETS), rebuilt)
-    assert_same_rows(store.quarantine_table(spark, store_dir).read().select("amendment_id", "remark"), [(21, "no bank")])
+    quarantined = store.quarantine_table(spark, store_dir).read()
+    assert_same_rows(quarantined.select("amendment_id", "remark"), [(21, "no bank")])
 
 
 def test_a_run_stopped_between_datasets_is_completed_by_the_next(spark, store_dir, rebuilt, monkeypatch):
@@ -68,7 +69,8 @@ def test_an_older_amendment_merged_later_does_not_undo_a_newer_one(spark, store_
     newer = [amendment(1, 20, ("1", "9", MAR, 7, 7, 7)), amendment(2, 20, ("2", "9", MAR, 7, 7, 7), withdrawn=True)]
     older = [amendment(3, 10, ("1", "9", MAR, 3, 3, 3)), amendment(4, 10, ("2", "9", MAR, 3, 3, 3))]
     for delivery in (newer, older):
-        assert_same_rows(store.upsert_amendments(frame(spark, delivery, AMENDMENT), store_dir), [("1", "9", MAR, 7, 7, 7, 1)])
+        merged = store.upsert_amendments(frame(spark, delivery, AMENDMENT), store_dir)
+        assert_same_rows(merged, [("1", "9", MAR, 7, 7, 7, 1)])
 
 
 def test_a_second_cohort_refresh_writes_nothing(spark, store_dir, tmp_path):
@@ -79,3 +81,16 @@ def test_a_second_cohort_refresh_writes_nothing(spark, store_dir, tmp_path):
     files = set(tmp_path.rglob("*"))
     assert store.refresh_cohort_datasets(panel, winners, store_dir).where("NOT y <=> old_y").count() == 0
     assert set(tmp_path.rglob("*")) == files
+
+
+def test_a_mistyped_store_is_not_taken_for_an_empty_one(spark, store_dir, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        store.amend_store(frame(spark, AMENDMENTS, AMENDMENT), store_dir)
+    with pytest.raises(FileNotFoundError):
+        store.export_datasets(spark, store_dir, str(tmp_path / "out"))
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_store_cannot_be_exported_over_itself(spark, store_dir):
+    with pytest.raises(ValueError, match="its own tables"):
+        store.export_datasets(spark, store_dir, f"{store_dir}/")

@@ -1,4 +1,4 @@
-"""Streams fed a batch at a time, with a restart before each batch and a crash after some."""
+"""Streams fed a batch at a time, with restarts and crashes between batches. All rows and archives are made up."""
 
 import os
 from datetime import datetime
@@ -48,7 +48,8 @@ def out_dir(tmp_path):
 
 
 def test_archives_are_decoded_once_and_bad_ones_do_not_stop_the_stream(spark, feed, out_dir):
-    job, content = ArchiveIngestStream(spark, out_dir), zip_bytes({"a.dta": stata_bytes(filings(2, date=[20190331, 7]))})
+    job = ArchiveIngestStream(spark, out_dir)
+    content = zip_bytes({"a.dta": stata_bytes(filings(2, date=[20190331, 7]))})
     feed(job, (1, "a.zip", datetime(2021, 5, 1), content), (2, "b.zip", datetime(2021, 5, 2), content[:50]))
     stored = feed(job, (3, "a.zip", datetime(1999, 1, 1), content))
     expected = [(archive, "1", "90", MAR, 100, 8, 5) for archive in (1, 3)]
@@ -89,7 +90,8 @@ def test_cohort_means_accumulate_against_fixed_cohorts(spark, feed, out_dir):
     job = CohortLeverageStream(spark, out_dir)
     job.fix_cohorts(frame(spark, [("1", None, MAR, 100, 10, 0)], CORE_PANEL))
     feed(job, ("1", None, JUN, 100, 10, 0), ("unknown", None, JUN, 5, 1, 0))
-    assert_same_rows(feed(job, ("1", None, JUN, 300, 15, 0)), [("Q1_small_ew", JUN, 2, 15), ("Q4_large_vw", JUN, 2, 17.5)])
+    stored = feed(job, ("1", None, JUN, 300, 15, 0))
+    assert_same_rows(stored, [("Q1_small_ew", JUN, 2, 15), ("Q4_large_vw", JUN, 2, 17.5)])
 
 
 def test_redelivered_and_late_amendments_cannot_revive_a_withdrawn_filing(spark, feed, out_dir):
