@@ -136,7 +136,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (SchemaError, ingest.RejectedInput, FileNotFoundError) as error:
+    except (SchemaError, ingest.RejectedInput, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpanel.functions.numbers import is_finite, is_missing
@@ -10,7 +10,7 @@ from ledgerpanel.functions.quarters import quarter_end, quarter_index
 from ledgerpanel.operators.joins import join_lookup
 from ledgerpanel.operators.series import blank_nans, drop_null_keys
 from ledgerpanel.plans.ratios import has_parent
-from ledgerpanel.schemas import CORE_PANEL, FILING_KEY, MEASURES
+from ledgerpanel.schemas import CORE_PANEL, FILING_KEY, MEASURES, SERIES_KEY
 
 
 def duplicate_filings(panel: DataFrame) -> DataFrame:
@@ -40,35 +40,40 @@ def panel_coverage(panel: DataFrame) -> DataFrame:
 def validate_series(series: DataFrame) -> DataFrame:
     """Per ``dataset``: counts of the faults that would break a quarterly forecast.
 
-    Rows are rolled up by day, then by series, then by dataset, so a series never holds more rows than days.
+    Rows are rolled up by quarter, then by series, then by dataset, with aggregates of fixed size at every level.
     """
-    keyed = F.isnotnull("unique_id") & F.isnotnull("ds")
-    usable_y = F.when(keyed & is_finite("y"), F.col("y"))
-    days = series.groupBy("dataset", "unique_id", "ds").agg(
-        F.count("*").alias("rows"),
-        F.count(usable_y).alias("usable"),
-        F.min(usable_y).alias("lowest"),
-        F.max(usable_y).alias("highest"),
+    is_keyed = F.isnotnull("unique_id") & F.isnotnull("ds")
+    is_usable = is_keyed & is_finite("y")
+    # The unusable rows of a series gather under a null quarter.
+    quarters = series.groupBy(*SERIES_KEY, F.when(is_usable, quarter_index("ds")).alias("quarter")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(~is_keyed).alias("n_null_key"),
+        F.count_if(is_usable).alias("n_usable"),
+        F.count_if(is_usable & (F.col("ds") != quarter_end(quarter_index("ds")))).alias("n_off_quarter"),
+        _distinct_days_of_quarter(F.when(is_usable, F.col("ds"))).alias("n_days"),
+        F.min(F.when(is_usable, F.col("y"))).alias("lowest"),
+        F.max(F.when(is_usable, F.col("y"))).alias("highest"),
     )
-
-    usable, quarter = F.col("usable"), F.col("quarter")
-    days = days.withColumn("quarter", F.when(usable > 0, quarter_index("ds")))
-    by_series = days.groupBy("dataset", "unique_id").agg(
-        F.sum("rows").alias("rows"),
-        F.sum(F.when(keyed, 0).otherwise(F.col("rows"))).alias("null_key"),
-        F.sum(usable).alias("usable"),
-        F.count(quarter).alias("days"),
-        F.sum(F.when(F.col("ds") != quarter_end(quarter), usable).otherwise(0)).alias("off_quarter"),
+    by_series = quarters.groupBy(*SERIES_KEY).agg(
+        *[F.sum(name).alias(name) for name in ("n_rows", "n_null_key", "n_usable", "n_off_quarter", "n_days")],
         (F.min("lowest") == F.max("highest")).alias("is_flat"),
-        (F.size(F.collect_set(quarter)) <= F.max(quarter) - F.min(quarter)).alias("has_gap"),
+        (F.count("quarter") <= F.max("quarter") - F.min("quarter")).alias("has_gap"),
     )
+    usable = F.col("n_usable")
     return by_series.groupBy("dataset").agg(
-        F.sum("rows").alias("n_rows"),
-        F.sum("null_key").alias("n_null_key"),
-        F.sum(F.col("rows") - F.col("null_key") - usable).alias("n_bad_y"),
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_null_key").alias("n_null_key"),
+        F.sum(F.col("n_rows") - F.col("n_null_key") - usable).alias("n_bad_y"),
         F.count_if(usable > 0).alias("n_series"),
-        F.sum(usable - F.col("days")).alias("n_repeated"),
-        F.sum("off_quarter").alias("n_off_quarter"),
+        F.sum(usable - F.col("n_days")).alias("n_repeated"),
+        F.sum("n_off_quarter").alias("n_off_quarter"),
         F.count_if(F.col("is_flat") & (usable > 1)).alias("n_constant"),
         F.count_if("has_gap").alias("n_with_gaps"),
     )
+
+
+def _distinct_days_of_quarter(day: Column) -> Column:
+    """Aggregate: the distinct dates within one quarter, from a bit per day of each month instead of another shuffle."""
+    day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth(day) - 1)
+    month_masks = [F.bit_or(F.when(F.month(day) % 3 == month, day_bit).otherwise(0)) for month in range(3)]
+    return sum(map(F.bit_count, month_masks))

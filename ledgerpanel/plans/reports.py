@@ -19,6 +19,7 @@ from ledgerpanel.plans.cohorts import COHORT_DATASETS
 from ledgerpanel.plans.ratios import RATIO_DATASETS
 from ledgerpanel.schemas import SERIES
 from ledgerpanel.sources.datasets import scan_datasets
+from ledgerpanel.sources.parquet import replace_parquet
 from ledgerpanel.workspace import run_concurrently
 
 Datasets = Mapping[str, DataFrame]
@@ -73,10 +74,8 @@ def write_chart_tables(datasets: Datasets, out_dir: str) -> DataFrame:
     spark = next(iter(datasets.values())).sparkSession
 
     def write(scheme: str) -> DataFrame:
-        path = f"{out_dir}/charts/{scheme}"
         table = stack({scheme: chart_table(datasets[COHORT_DATASETS[scheme]], SCHEME_LABELS[scheme])}, "chart")
-        table.orderBy("row_no").write.mode("overwrite").parquet(path)
-        return spark.read.schema(table.schema).parquet(path)
+        return replace_parquet(table.orderBy("row_no"), f"{out_dir}/charts/{scheme}")
 
     return union_all(run_concurrently(spark, [partial(write, scheme) for scheme in COHORT_DATASETS]))
 
@@ -88,7 +87,7 @@ def write_reports(spark: SparkSession, out_dir: str) -> None:
     banks = {name: stored[name] for name in ("bank_leverage", "bank_liquidity")}
 
     def write(report: Callable[[Datasets], DataFrame], datasets: Datasets) -> None:
-        report(datasets).write.mode("overwrite").parquet(f"{out_dir}/reports/{report.__name__}")
+        replace_parquet(report(datasets), f"{out_dir}/reports/{report.__name__}")
 
     scopes = {dataset_preview: ratios, ratio_distributions: ratios, series_profile: banks, cross_section_band: banks}
     writes = [partial(write, report, datasets) for report, datasets in scopes.items()]

@@ -11,8 +11,8 @@ from ledgerpanel.sources.panel import scan_panel
 from ledgerpanel.workspace import scratch_folder
 
 
-def panel(spark: SparkSession, data_dir: str, *also_required: str) -> DataFrame:
-    return scan_panel(spark, f"{data_dir}/bank_panel.parquet", [*CORE_PANEL.names, *also_required])
+def panel(spark: SparkSession, data_dir: str, **also_required: T.DataType) -> DataFrame:
+    return scan_panel(spark, f"{data_dir}/bank_panel.parquet", struct_of(*CORE_PANEL, **also_required))
 
 
 def raw_filings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerpanel.operators import sketches
 from ledgerpanel.plans import ratios, system
 from ledgerpanel.queries import inputs
+from ledgerpanel.schemas import STRING
 
 
 def system_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate leverage and liquidity per date, by charter type and overall."""
-    return system.system_ratios(inputs.panel(spark, data_dir, "chartertype"))
+    return system.system_ratios(inputs.panel(spark, data_dir, chartertype=STRING))
 
 
 def bank_entry_exit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ Each is read from the Spark session, so it can be set with ``--conf`` or ``spark
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -37,3 +38,8 @@ MATRIX_PERIODS = Limit("spark.ledgerpanel.matrixPeriods", 1_500)
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks to spread work over: the session's shuffle width, but at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process on this machine."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerpanel.operators.joins import stack
 from ledgerpanel.operators.ranking import sort_rows
 from ledgerpanel.schemas import SERIES, require_schema
+from ledgerpanel.sources.parquet import replace_parquet
 from ledgerpanel.workspace import map_concurrently
 
 log = logging.getLogger(__name__)
@@ -22,8 +23,7 @@ _PLAIN_NAME = r"\A[a-z0-9][a-z0-9_.-]{0,99}\z"
 def write_series(series: DataFrame, path: str) -> DataFrame:
     """Store a dataset in place of the earlier one, ordered by id as text, then date, and return the stored rows."""
     series = require_schema(series, SERIES, "the dataset").select(*SERIES.names)
-    sort_rows(series, ["unique_id", "ds"]).write.mode("overwrite").parquet(path)
-    return series.sparkSession.read.schema(SERIES).parquet(path)
+    return replace_parquet(sort_rows(series, ["unique_id", "ds"]), path)
 
 
 def write_datasets(datasets: Mapping[str, DataFrame], folder: str) -> None:
@@ -35,7 +35,7 @@ def write_datasets(datasets: Mapping[str, DataFrame], folder: str) -> None:
 def write_report(report: DataFrame, path: str) -> None:
     """Store and log a table with a fixed handful of rows."""
     table = report.toArrow()
-    report.sparkSession.createDataFrame(table).coalesce(1).write.mode("overwrite").parquet(path)
+    replace_parquet(report.sparkSession.createDataFrame(table).coalesce(1), path)
     log.info("%s\n%s", path, table.to_pandas().to_string(index=False))
 
 
@@ -60,6 +60,5 @@ def write_by_dataset(rows: DataFrame, folder: str, order: str) -> DataFrame:
     Datasets land in ``name=<dataset>``. The column also stays in the files, so that any name survives unchanged.
     """
     name = F.when(F.col("dataset").rlike(_PLAIN_NAME), F.col("dataset")).otherwise(F.sha2("dataset", 256))
-    writer = rows.withColumn("name", name).orderBy("name", order).write.partitionBy("name")
-    writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(folder)
+    ordered = rows.withColumn("name", name).orderBy("name", order)
+    return replace_parquet(ordered, folder, partition_by=["name"]).drop("name")

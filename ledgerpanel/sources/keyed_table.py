@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ledgerpanel.operators.joins import join_lookup
 from ledgerpanel.schemas import BOOLEAN, LONG, struct_of
 from ledgerpanel.sources import folders
+from ledgerpanel.sources.parquet import is_complete, replace_parquet
 
 _FOLDER = re.compile(r"(\d{10})-(snapshot|change)")
 
@@ -54,7 +55,7 @@ class KeyedTable:
         return bool(self._current_folders())
 
     def has(self, version: int) -> bool:
-        return self._is_complete(self._folder(version, "change"))
+        return is_complete(self.spark, self._folder(version, "change"))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -86,8 +87,7 @@ class KeyedTable:
 
     def _write(self, marked: DataFrame, version: int, kind: str) -> None:
         stored = marked.withColumn("_version", F.lit(version).cast("long")).select(*self.schema.names, *_MARKS.names)
-        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._folder(version, kind))
+        replace_parquet(stored, self._folder(version, kind))
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(struct_of(*self.schema, *_MARKS)).parquet(*paths)
@@ -95,9 +95,6 @@ class KeyedTable:
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:010d}-{kind}"
 
-    def _is_complete(self, folder: str) -> bool:
-        return folders.exists(self.spark, f"{folder}/_SUCCESS")
-
     def _versions(self) -> list[tuple[int, str]]:
         """Every folder, finished or not, newest first. A snapshot is newer than the change it absorbs."""
         matches = map(_FOLDER.fullmatch, folders.list_names(self.spark, self.path))
@@ -111,7 +108,7 @@ class KeyedTable:
         current = []
         for version, kind in self._versions():
             folder = self._folder(version, kind)
-            if (before is None or version < before) and self._is_complete(folder):
+            if (before is None or version < before) and is_complete(self.spark, folder):
                 current.insert(0, folder)
                 if kind == "snapshot":
                     break

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,14 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerpanel.schemas import CORE_PANEL, MEASURES, require_schema, struct_of
+from ledgerpanel.schemas import CORE_PANEL, MEASURES, require_schema
 from ledgerpanel.sources import folders
+from ledgerpanel.sources.parquet import replace_parquet
 
 _MICROS_PER_DAY = 86_400_000_000
 _NANOS_PER_MICRO = 1_000
 
 
-def scan_panel(spark: SparkSession, path: str, required: Sequence[str] = tuple(CORE_PANEL.names)) -> DataFrame:
+def scan_panel(spark: SparkSession, path: str, required: T.StructType = CORE_PANEL) -> DataFrame:
     """Read a stored panel, stopping if a required column is absent or has an unusable type.
 
     Panels written by pandas load too: a timestamp ``date`` of any precision becomes its calendar day, whatever the
@@ -31,18 +30,12 @@ def scan_panel(spark: SparkSession, path: str, required: Sequence[str] = tuple(C
         conversions["date"] = F.col("date").cast("date")
     elif isinstance(types.get("date"), T.TimestampType):
         conversions["date"] = F.date_from_unix_date(_floor_divide(F.unix_micros("date"), _MICROS_PER_DAY).cast("int"))
-    expected = struct_of(*[CORE_PANEL[name] if name in CORE_PANEL.names else _text_field(name) for name in required])
-    return require_schema(panel.withColumns(conversions), expected, f"the panel at {path}")
+    return require_schema(panel.withColumns(conversions), required, f"the panel at {path}")
 
 
 def write_panel(panel: DataFrame, path: str) -> DataFrame:
     """Store a panel in place of the earlier one and return the stored rows."""
-    panel.write.mode("overwrite").parquet(path)
-    return panel.sparkSession.read.schema(panel.schema).parquet(path)
-
-
-def _text_field(name: str) -> T.StructField:
-    return T.StructField(name, T.StringType())
+    return replace_parquet(require_schema(panel, CORE_PANEL, "the panel"), path)
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -13,8 +13,8 @@ from ledgerpanel.operators.joins import join_lookup
 from ledgerpanel.plans import cohorts
 from ledgerpanel.plans.ratios import has_parent, ratio_series
 from ledgerpanel.schemas import CORE_PANEL, DATE, DOUBLE, LONG, SERIES, STRING, struct_of
-from ledgerpanel.sources import folders
 from ledgerpanel.sources.keyed_table import KeyedTable
+from ledgerpanel.sources.parquet import is_complete, replace_parquet
 from ledgerpanel.streaming.job import StreamJob, append_batch, read_batches
 from ledgerpanel.workspace import Pinned, pin, run_concurrently
 
@@ -136,8 +136,8 @@ class CohortLeverageStream(StreamJob):
 
     def fix_cohorts(self, panel: DataFrame) -> None:
         """Store every bank's two quartiles. Once fixed they stay, since the stored sums depend on them."""
-        if not folders.exists(self.spark, f"{self.cohorts_dir}/_SUCCESS"):
-            cohorts.assign_cohorts(panel).write.mode("overwrite").parquet(self.cohorts_dir)
+        if not is_complete(self.spark, self.cohorts_dir):
+            replace_parquet(cohorts.assign_cohorts(panel), self.cohorts_dir)
 
     @cached_property
     def assignments(self) -> Pinned:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import ClassVar
 
@@ -13,7 +13,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerpanel.schemas import LONG, require_schema, struct_of
+from ledgerpanel.settings import is_local
 from ledgerpanel.sources import folders
+from ledgerpanel.sources.parquet import replace_parquet
 
 # State is never evicted and so grows with the history. It belongs on disk, not in the executors' heaps.
 _STATE_ON_DISK = {
@@ -60,7 +62,7 @@ class StreamJob(ABC):
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _session_defaults(self.spark, _STATE_ON_DISK):
+        with _state_defaults(self.spark):
             return (
                 self.transform(reader.load(feed_dir))
                 .writeStream.outputMode(self.output_mode)
@@ -79,7 +81,7 @@ class StreamJob(ABC):
         if not folders.exists(self.spark, feed_dir):
             rows = require_schema(table, self.feed_schema, "the table to backfill").select(*self.feed_schema.names)
             dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-            dealt.write.partitionBy("delivery").mode("overwrite").parquet(outbox)
+            replace_parquet(dealt, outbox, partition_by=["delivery"])
             folders.make_folder(self.spark, feed_dir)
 
         waiting = [name for name in folders.list_names(self.spark, outbox) if name.startswith("delivery=")]
@@ -93,7 +95,7 @@ class StreamJob(ABC):
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add a batch to a plain Parquet dataset as the partition ``batch=<id>``, which a repeat simply rewrites."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    replace_parquet(rows, f"{path}/batch={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
@@ -104,8 +106,12 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: i
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the settings that the user has not chosen, just long enough for a starting query to copy them."""
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # State partitions are never coalesced, and one machine has no use for Spark's default of 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -74,6 +74,14 @@ def test_a_rerun_replaces_the_earlier_output(spark, panel, tmp_path):
     assert_same_rows(builds.build_datasets(panel, str(tmp_path)), EXPECTED_ROWS)
 
 
+def test_a_folder_of_other_files_is_never_replaced(panel, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_series(ratios.bank_leverage(panel), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_size_ties_go_by_id_as_text(panel):
     banks = cohorts.assign_cohorts(panel).collect()
     quartiles = [(bank.rssdid, bank.ew_quartile[1], bank.vw_quartile[1]) for bank in banks]

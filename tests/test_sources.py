@@ -101,6 +101,17 @@ def test_a_member_cut_short_anywhere_gives_one_rejection_and_no_records(spark, t
     assert [row.form for row in decoded if not row.reason] == ["short", "standard", "short"]
 
 
+def test_wild_offsets_in_a_header_reject_the_member_rather_than_fail_the_job(spark, at_any_size, tmp_path):
+    whole = stata_bytes(filings(2))
+    names_offset = whole.index(b"<map>") + len(b"<map>") + 3 * 8
+    members = {
+        f"{offset}.dta": whole[:names_offset] + struct.pack("<q", offset) + whole[names_offset + 8 :]
+        for offset in (-99, 2**62)
+    }
+    decoded = read_stata(scan_archives(spark, land(tmp_path, {1: zip_bytes(members)})), STATA_FILING, ["assets"])
+    assert_same_rows(decoded.select("member", F.isnotnull("reason")), [(name, True) for name in members])
+
+
 def test_one_large_file_is_decoded_by_several_tasks(spark, configure, tmp_path):
     configure({FILE_BYTES.key: "2000"})
     archives = scan_archives(spark, land(tmp_path, {1: zip_bytes({"all.dta": stata_bytes(filings(3000))})}))
