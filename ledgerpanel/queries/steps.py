@@ -215,8 +215,9 @@ def label_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_by_label_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bank's position when banks are listed in legend order, then by id."""
-    return ranking.ordinal_rank(label_position(spark, data_dir), ["sort_order", "rssdid"]).drop("n_ranked")
+    """The position of each quartile's mean when means are listed in legend order, then by date."""
+    means = grouped_mean(spark, data_dir).withColumn("sort_order", labels.label_position("quartile", EW_LABELS))
+    return ranking.ordinal_rank(means, ["sort_order", "date"]).drop("n_ranked")
 
 
 # Summarising bank leverage

@@ -70,7 +70,10 @@ SELECT date, quartile, weighted_avg(leverage, assets) AS leverage FROM ({ATTACH_
 """
 MAP_LABELS = f"{WITH_PANEL} SELECT rssdid, ew_quartile AS quartile, {CHART_NAMES}[ew_number] AS label FROM banks"
 LABEL_POSITION = f"{WITH_PANEL} SELECT rssdid, ew_quartile AS quartile, ew_number::BIGINT - 1 AS sort_order FROM banks"
-SORT_BY_LABEL_ORDER = f"SELECT *, row_number() OVER (ORDER BY sort_order, rssdid) AS rank FROM ({LABEL_POSITION})"
+SORT_BY_LABEL_ORDER = f"""
+SELECT *, quartile[2]::BIGINT - 1 AS sort_order, row_number() OVER (ORDER BY quartile, date) AS rank
+FROM ({GROUPED_MEAN})
+"""
 
 # Summarising bank leverage
 

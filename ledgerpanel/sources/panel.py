@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ledgerpanel.operators.series import blank_nans
 from ledgerpanel.schemas import CORE_PANEL, MEASURES, require_schema
 from ledgerpanel.sources import folders
 from ledgerpanel.sources.parquet import replace_parquet
@@ -21,7 +22,8 @@ def scan_panel(spark: SparkSession, path: str, required: T.StructType = CORE_PAN
     """Read a stored panel, stopping if a required column is absent or has an unusable type.
 
     Panels written by pandas load too: a timestamp ``date`` of any precision becomes its calendar day, whatever the
-    session's time zone, and measures of any numeric width become doubles. Other columns pass through.
+    session's time zone, and measures of any numeric width become doubles. Other columns pass through. NaN is
+    left as it is, so that filters on the measures still reach the scan.
     """
     panel = _read_parquet(spark, path)
     types = {field.name: field.dataType for field in panel.schema}
@@ -33,6 +35,11 @@ def scan_panel(spark: SparkSession, path: str, required: T.StructType = CORE_PAN
     return require_schema(panel.withColumns(conversions), required, f"the panel at {path}")
 
 
+def load_core_panel(spark: SparkSession, path: str) -> DataFrame:
+    """The six columns that the jobs use, with null for every missing value, whichever tool stored the panel."""
+    return blank_nans(scan_panel(spark, path).select(*CORE_PANEL.names))
+
+
 def write_panel(panel: DataFrame, path: str) -> DataFrame:
     """Store a panel in place of the earlier one and return the stored rows."""
     return replace_parquet(require_schema(panel, CORE_PANEL, "the panel"), path)

@@ -13,10 +13,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerpanel.schemas import DATE, DOUBLE, STATA_FILING, STRING, SchemaError, struct_of
+from ledgerpanel.schemas import CORE_PANEL, DATE, DOUBLE, STATA_FILING, STRING, SchemaError, struct_of
 from ledgerpanel.settings import FILE_BYTES
 from ledgerpanel.sources.archives import land_archives, read_zip_members, scan_archives
-from ledgerpanel.sources.panel import scan_panel
+from ledgerpanel.sources.panel import load_core_panel, scan_panel
 from ledgerpanel.sources.stata import read_stata, stata_variables
 from tests.archives import filings, land, stata_bytes, zip_bytes
 from tests.compare import assert_same_rows
@@ -163,6 +163,13 @@ def test_pandas_panels_keep_their_days_in_any_time_zone(spark, configure, tmp_pa
     assert_same_rows(scan_panel(spark, str(tmp_path)), expected)
 
 
+def test_the_core_panel_has_six_columns_and_no_nan(spark, tmp_path):
+    stored = legacy_table(pa.timestamp("ns")).drop_columns("cash").append_column("cash", pa.array([nan, -inf, 1.0]))
+    pq.write_table(stored.append_column("name", pa.array(["a", "b", "c"])), tmp_path / "panel.parquet")
+    loaded = load_core_panel(spark, str(tmp_path))
+    assert loaded.columns == CORE_PANEL.names and [row.cash for row in loaded.collect()] == [None, -inf, 1.0]
+
+
 def test_a_panel_without_a_required_column_is_refused_by_name(spark, tmp_path):
     pq.write_table(legacy_table(pa.timestamp("ns")).drop_columns(["cash", "bhcid"]), tmp_path / "panel.parquet")
     with pytest.raises(SchemaError, match="bhcid, cash"):
