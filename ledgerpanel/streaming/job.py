@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,6 +26,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Jobs borrow session settings while they start, so they start one at a time.
+_STARTING = threading.Lock()
+
 # By default the file source ignores files dated a week before the newest that it has seen.
 _FEED_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
@@ -62,7 +66,7 @@ class StreamJob(ABC):
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_defaults(self.spark):
+        with _STARTING, _state_defaults(self.spark):
             return (
                 self.transform(reader.load(feed_dir))
                 .writeStream.outputMode(self.output_mode)

@@ -120,6 +120,13 @@ def test_one_large_file_is_decoded_by_several_tasks(spark, configure, tmp_path):
     assert decoded.task.value_counts().max() < 1500
 
 
+def test_a_file_that_fits_in_memory_is_still_split_if_it_dwarfs_the_others(spark, tmp_path):
+    dominant = zip_bytes({"all.dta": stata_bytes(filings(60_000))}, zipfile.ZIP_STORED)
+    archives = scan_archives(spark, land(tmp_path, {1: dominant, 2: zip_bytes({"few.dta": stata_bytes(filings(3))})}))
+    by_task = read_stata(archives, STATA_FILING).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert by_task.sum() == 60_003 and by_task.max() < 45_000
+
+
 def test_variables_are_inferred_across_files_and_periods_become_days(spark, tmp_path):
     formats = ["tc", "td", "tm", "tq", "th", "ty", "tw"]
     moments = pd.DataFrame(dict.fromkeys(formats, pd.to_datetime(["1959-11-30 13:00"])))
