@@ -12,15 +12,17 @@ from ledgerpanel.functions.labels import label_at
 from ledgerpanel.operators.ranking import ordinal_rank, running_sum
 from ledgerpanel.workspace import stage
 
+_UNDATED = 2**31 - 1
+
 
 def earliest(value: str, date: str) -> Column:
     """Aggregate: the value on the earliest date. Undated rows come last, and the smaller value wins a tie."""
-    return F.min(F.struct(F.isnull(date), date, value))[value]
+    return _first_by(F.unix_date(date), value)
 
 
 def latest(value: str, date: str) -> Column:
     """Aggregate: the value on the latest date. Undated rows come last, and the smaller value wins a tie."""
-    return F.min(F.struct(F.isnull(date), -F.unix_date(date), value))[value]
+    return _first_by(-F.unix_date(date), value)
 
 
 def first_observation(df: DataFrame, key: str, date: str, value: str) -> DataFrame:
@@ -59,3 +61,8 @@ def approx_count_cohorts(sizes: DataFrame, size: str, labels: Sequence[str], ran
     bucket = threshold_bucket(size, cuts)
     upper_cut = F.try_element_at(F.lit(cuts).cast("array<double>"), bucket)
     return sizes.withColumns({"cohort": label_at(bucket, labels), "upper_cut": upper_cut})
+
+
+def _first_by(order: Column, value: str) -> Column:
+    """Like ``min_by``, which would skip rows without an order and break ties by chance."""
+    return F.min(F.struct(F.coalesce(order, F.lit(_UNDATED)), value))[value]

@@ -23,11 +23,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         graph = _simple_graph(_relabel(_relabel(graph.rows, "a", labels), "b", labels))
         merges.append(labels)
 
-    first, *later = merges or [graph]
-    components = first.rows.toDF("node", "component")
-    for labels in later:
-        components = _relabel(components, "component", labels)
-    return components
+    # Composing the merges from the last and smallest backward joins each of them only once.
+    components = (merges.pop() if merges else graph).rows
+    for labels in reversed(merges):
+        components = _relabel(labels.rows, "label", pin(components))
+    return components.toDF("node", "component")
 
 
 def follow_chains(links: DataFrame, node: str, successor: str) -> DataFrame:

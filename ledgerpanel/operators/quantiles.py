@@ -3,6 +3,8 @@
 Spark's exact ``percentile`` keeps all of a group's values in one buffer. Here a first pass counts each group's values
 into narrow logarithmic cells, which fixes the range of ranks in every cell. Only the few cells that contain a wanted
 rank are then sorted, so the bulk of the rows is never shuffled.
+
+The input is read more than once and must give the same values each time. Stage floating-point sums first.
 """
 
 from __future__ import annotations

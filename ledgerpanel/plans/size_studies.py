@@ -37,10 +37,16 @@ def holding_cohort_leverage(panel: DataFrame) -> DataFrame:
 
 def cohort_asset_shares(panel: DataFrame) -> DataFrame:
     """The banks and the share of current assets that each lifelong cohort holds on each date."""
-    filings = cohorts.dated_observations(panel).groupBy(*FILING_KEY).agg(F.sum("assets").alias("assets"))
-    tagged = cohorts.under_both_labels(cohorts.attach_cohorts(filings, cohorts.assign_cohorts(panel)))
-    by_cell = tagged.groupBy("unique_id", F.col("date").alias("ds"))
-    cells = by_cell.agg(F.count("*").alias("n_banks"), F.sum("assets").alias("assets"))
+    tagged = cohorts.attach_cohorts(cohorts.dated_observations(panel), cohorts.assign_cohorts(panel))
+    # A bank has one pair of quartiles, so distinct counts per pair add up to those of either scheme.
+    pairs = tagged.groupBy("date", "ew_quartile", "vw_quartile").agg(
+        F.count_distinct("rssdid").alias("n_banks"), F.sum("assets").alias("assets")
+    )
+    cells = (
+        cohorts.under_both_labels(pairs)
+        .groupBy("unique_id", F.col("date").alias("ds"))
+        .agg(F.sum("n_banks").alias("n_banks"), F.sum("assets").alias("assets"))
+    )
     same_scheme = Window.partitionBy("ds", F.col("unique_id").isin(*EW_LABELS))
     return cells.withColumn("share", F.col("assets") / F.sum("assets").over(same_scheme))
 

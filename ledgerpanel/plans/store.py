@@ -108,7 +108,10 @@ def refresh_ratio_datasets(panel: DataFrame, winners: Pinned, store_dir: str) ->
     touches both its old and its new holding company.
     """
     spark = panel.sparkSession
-    merged = apply_amendments(panel, winners)
+
+    def merged_rows_of(touched: Pinned) -> DataFrame:
+        filed = join_lookup(panel.select(*CORE_PANEL.names), touched, touched.rows.columns, "left_semi")
+        return apply_amendments(filed, winners)
 
     def replace_series(touched: Pinned, datasets: Mapping[str, DataFrame]) -> None:
         def replace_in(name: str) -> None:
@@ -118,14 +121,13 @@ def refresh_ratio_datasets(panel: DataFrame, winners: Pinned, store_dir: str) ->
 
     def refresh_banks() -> None:
         touched = pin(winners.rows.select("rssdid").distinct())
-        replace_series(touched, ratios.bank_datasets(join_lookup(merged, touched, ["rssdid"], "left_semi")))
+        replace_series(touched, ratios.bank_datasets(stage(merged_rows_of(touched))))
 
     def refresh_holdings() -> None:
         old_parents = join_lookup(panel, winners.select(*FILING_KEY), FILING_KEY, "left_semi").select("bhcid")
         new_parents = winners.rows.where(~F.col("withdrawn")).select("bhcid")
         touched = pin(old_parents.union(new_parents).where(ratios.has_parent()).distinct())
-        sums = stage(ratios.holding_sums(join_lookup(merged, touched, ["bhcid"], "left_semi")))
-        replace_series(touched, ratios.holding_datasets(sums))
+        replace_series(touched, ratios.holding_datasets(stage(ratios.holding_sums(merged_rows_of(touched)))))
 
     run_concurrently(spark, [refresh_banks, refresh_holdings])
     return stack(read_datasets(spark, store_dir, ratios.RATIO_DATASETS))
