@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from ledgerpanel.plans import builds, ingest, reports, resume, store
@@ -31,6 +32,9 @@ STREAMS = {
 }
 BUILDS = {"all": builds.build_datasets, "ratios": builds.build_ratio_datasets, "cohorts": builds.build_cohort_datasets}
 
+# Faults of the input or the arguments, which deserve a message rather than a stack trace.
+_INPUT_ERRORS = (SchemaError, ingest.RejectedInput, AnalysisException, FileNotFoundError, FileExistsError)
+
 
 def run_build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the panel and the six datasets, skipping stages that are up to date."""
@@ -136,7 +140,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (SchemaError, ingest.RejectedInput, FileNotFoundError, FileExistsError) as error:
+    except _INPUT_ERRORS as error:
         log.error("%s", error)
         return 1
     return 0

@@ -22,22 +22,31 @@ SELECT dataset, ds, median(y) AS median, avg(y) AS mean, stddev_samp(y) AS std,
 FROM ratio_datasets WHERE dataset LIKE 'bank%' GROUP BY dataset, ds
 """
 
-RATIO_DISTRIBUTIONS = f"""{WITH_PANEL},
-capped AS (SELECT dataset, if(dataset LIKE '%leverage', least(y, 50), y) AS y FROM ratio_datasets),
+# The histograms of a relation named ``capped``.
+BIN_COUNTS = """
 spans AS (
     SELECT dataset, coalesce(min(y) - if(min(y) = max(y), 0.5, 0), 0) AS lo,
            coalesce(max(y) + if(min(y) = max(y), 0.5, 0), 1) AS hi
-    FROM unnest(['bank_leverage', 'holding_leverage', 'bank_liquidity', 'holding_liquidity']) AS names(dataset)
-    LEFT JOIN capped USING (dataset) GROUP BY dataset
+    FROM capped GROUP BY dataset
 ),
 bins AS (
     SELECT dataset, bin, lo + bin * ((hi - lo) / 100) AS bin_low,
            if(bin = 99, hi, lo + (bin + 1) * ((hi - lo) / 100)) AS bin_high
     FROM (SELECT *, unnest(range(100)) AS bin FROM spans)
-)
-SELECT bins.*, count(y) AS count
-FROM bins LEFT JOIN capped ON capped.dataset = bins.dataset AND y >= bin_low AND (y < bin_high OR bin = 99)
-GROUP BY ALL
+),
+bin_counts AS (
+    SELECT bins.*, count(y) AS count
+    FROM bins LEFT JOIN capped ON capped.dataset = bins.dataset AND y >= bin_low AND (y < bin_high OR bin = 99)
+    GROUP BY ALL
+)"""
+
+RATIO_DISTRIBUTIONS = f"""{WITH_PANEL},
+capped AS (
+    SELECT dataset, if(dataset LIKE '%leverage' AND y > 50, 50, y) AS y
+    FROM unnest(['bank_leverage', 'holding_leverage', 'bank_liquidity', 'holding_liquidity']) AS names(dataset)
+    LEFT JOIN ratio_datasets USING (dataset)
+), {BIN_COUNTS}
+SELECT * FROM bin_counts
 """
 
 COHORT_CHART_TABLES = f"""{WITH_PANEL}

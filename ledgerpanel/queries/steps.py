@@ -266,8 +266,8 @@ def clip_upper(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Capped leverage counted into 100 bins."""
-    return histograms.histogram(joins.stack({"bank_leverage": clip_upper(spark, data_dir)}), "y", "dataset")
+    """Capped bank leverage counted into 100 bins per calendar year."""
+    return histograms.histogram(clip_upper(spark, data_dir).withColumn("year", F.year("ds")), "y", "year")
 
 
 def _each_code(spark: SparkSession, data_dir: str, convert: Callable[[str], Column]) -> DataFrame:

@@ -3,7 +3,7 @@
 from ledgerpanel.queries.cohorts_sql import COHORT_BANK_COUNTS, EW_COHORT_LEVERAGE
 from ledgerpanel.queries.common_sql import CHART_NAMES, LEVERAGE_GUARD, LIQUIDITY_GUARD, WITH_PANEL
 from ledgerpanel.queries.ratios_sql import BANK_LIQUIDITY
-from ledgerpanel.queries.reports_sql import CROSS_SECTION_BAND, RATIO_DISTRIBUTIONS
+from ledgerpanel.queries.reports_sql import BIN_COUNTS, CROSS_SECTION_BAND
 from ledgerpanel.schemas import CODES
 
 _EACH_CODE = f"COLUMNS({list(CODES)})"
@@ -90,5 +90,6 @@ CROSS_SECTION = f"SELECT ds, median, mean, std, count FROM ({CROSS_SECTION_BAND}
 DISPERSION_BAND = f"SELECT ds, band_low, median, band_high FROM ({CROSS_SECTION_BAND}) WHERE dataset = 'bank_leverage'"
 CLIP_UPPER = f"{WITH_PANEL} SELECT unique_id, ds, least(y, 50) AS y FROM bank_leverage"
 HISTOGRAM = f"""
-SELECT * FROM ({RATIO_DISTRIBUTIONS}) WHERE dataset = 'bank_leverage' QUALIFY sum(count) OVER () > 0
+WITH capped AS (SELECT year(ds)::INTEGER AS dataset, y FROM ({CLIP_UPPER})), {BIN_COUNTS}
+SELECT * RENAME (dataset AS year) FROM bin_counts
 """
