@@ -21,6 +21,12 @@ def blank_nans(df: DataFrame) -> DataFrame:
     return df.withColumns({name: nan_to_null(name) for name in floating})
 
 
+def widen_numbers(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Make doubles of those named columns that hold numbers of any width."""
+    numeric = [field.name for field in df.schema if field.name in names and isinstance(field.dataType, T.NumericType)]
+    return df.withColumns({name: F.col(name).cast("double") for name in numeric})
+
+
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep rows that have every key. Unlike ``dropna``, these filters reach the Parquet scan."""
     for key in keys:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerpanel.operators.joins import stack
 from ledgerpanel.operators.ranking import sort_rows
 from ledgerpanel.schemas import SERIES, require_schema
-from ledgerpanel.sources.parquet import replace_parquet
+from ledgerpanel.sources.parquet import read_parquet, replace_parquet
 from ledgerpanel.workspace import map_concurrently
 
 log = logging.getLogger(__name__)
@@ -40,8 +40,8 @@ def write_report(report: DataFrame, path: str) -> None:
 
 
 def scan_series(spark: SparkSession, path: str) -> DataFrame:
-    """Read a long-format table, stopping unless it has ``unique_id``, ``ds`` and ``y`` with their types."""
-    return require_schema(spark.read.parquet(path), SERIES, f"the dataset at {path}")
+    """Read a long-format table, stopping unless it has a usable ``unique_id``, ``ds`` and ``y``."""
+    return require_schema(read_parquet(spark, path, day_column="ds"), SERIES, f"the dataset at {path}")
 
 
 def scan_datasets(spark: SparkSession, folder: str, names: Collection[str]) -> dict[str, DataFrame]:

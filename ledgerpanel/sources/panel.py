@@ -2,37 +2,22 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerpanel.operators.series import blank_nans
+from ledgerpanel.operators.series import blank_nans, widen_numbers
 from ledgerpanel.schemas import CORE_PANEL, MEASURES, require_schema
-from ledgerpanel.sources import folders
-from ledgerpanel.sources.parquet import replace_parquet
-
-_MICROS_PER_DAY = 86_400_000_000
-_NANOS_PER_MICRO = 1_000
+from ledgerpanel.sources.parquet import read_parquet, replace_parquet
 
 
 def scan_panel(spark: SparkSession, path: str, required: T.StructType = CORE_PANEL) -> DataFrame:
     """Read a stored panel, stopping if a required column is absent or has an unusable type.
 
-    Panels written by pandas load too: a timestamp ``date`` of any precision becomes its calendar day, whatever the
-    session's time zone, and measures of any numeric width become doubles. Other columns pass through. NaN is
-    left as it is, so that filters on the measures still reach the scan.
+    Panels written by pandas load too, with measures of any numeric width. Other columns pass through. NaN is left as
+    it is, so that filters on the measures still reach the scan.
     """
-    panel = _read_parquet(spark, path)
-    types = {field.name: field.dataType for field in panel.schema}
-    conversions = {name: F.col(name).cast("double") for name in MEASURES if isinstance(types.get(name), T.NumericType)}
-    if isinstance(types.get("date"), T.TimestampNTZType):
-        conversions["date"] = F.col("date").cast("date")
-    elif isinstance(types.get("date"), T.TimestampType):
-        conversions["date"] = F.date_from_unix_date(_floor_divide(F.unix_micros("date"), _MICROS_PER_DAY).cast("int"))
-    return require_schema(panel.withColumns(conversions), required, f"the panel at {path}")
+    panel = widen_numbers(read_parquet(spark, path, day_column="date"), MEASURES)
+    return require_schema(panel, required, f"the panel at {path}")
 
 
 def load_core_panel(spark: SparkSession, path: str) -> DataFrame:
@@ -43,29 +28,3 @@ def load_core_panel(spark: SparkSession, path: str) -> DataFrame:
 def write_panel(panel: DataFrame, path: str) -> DataFrame:
     """Store a panel in place of the earlier one and return the stored rows."""
     return replace_parquet(require_schema(panel, CORE_PANEL, "the panel"), path)
-
-
-def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Spark refuses nanosecond timestamps, but reads them as integers when given a schema that says so."""
-    stored = _stored_schema(spark, path)
-    in_nanos = [column.name for column in stored or [] if "nanoseconds" in str(column.logical_type)]
-    if not in_nanos:
-        return spark.read.parquet(path)
-    fields = [field.with_type(pa.int64()) if field.name in in_nanos else field for field in stored.to_arrow_schema()]
-    rows = spark.read.schema(from_arrow_schema(pa.schema(fields), prefer_timestamp_ntz=True)).parquet(path)
-    in_micros = {name: _floor_divide(F.col(name), _NANOS_PER_MICRO) for name in in_nanos}
-    return rows.withColumns({name: F.timestamp_micros(micros) for name, micros in in_micros.items()})
-
-
-def _stored_schema(spark: SparkSession, path: str) -> pq.ParquetSchema | None:
-    """From one file's footer. A Parquet file ends with its footer, the footer's length and a magic word."""
-    sample = folders.any_data_file(spark, path)
-    trailer = folders.read_bytes(spark, sample, last=8) if sample else b""
-    if not trailer.endswith(b"PAR1"):
-        return None
-    footer = folders.read_bytes(spark, sample, last=int.from_bytes(trailer[:4], "little") + len(trailer))
-    return pq.read_metadata(pa.BufferReader(footer)).schema
-
-
-def _floor_divide(count: Column, divisor: int) -> Column:
-    return F.call_function("div", count - F.pmod(count, F.lit(divisor)), F.lit(divisor))

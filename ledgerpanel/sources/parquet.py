@@ -1,14 +1,21 @@
-"""The one way in which jobs replace earlier output."""
+"""Reading Parquet whichever tool wrote its dates, and the one way in which jobs replace earlier output."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerpanel.sources import folders
 
+_MICROS_PER_DAY = 86_400_000_000
+_NANOS_PER_MICRO = 1_000
+
 # Data files, partition folders, and markers or checksums.
 _WRITTEN_BY_SPARK = re.compile(r"part-\d|\w+=|[_.]")
 
@@ -16,6 +23,21 @@ _WRITTEN_BY_SPARK = re.compile(r"part-\d|\w+=|[_.]")
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+def read_parquet(spark: SparkSession, path: str, day_column: str) -> DataFrame:
+    """Read a table in which ``day_column`` may be a timestamp of any precision, as pandas stores dates.
+
+    It becomes its calendar day, whatever the session's time zone.
+    """
+    rows = _read_any_precision(spark, path)
+    stored_as = dict(rows.dtypes).get(day_column)
+    if stored_as == "timestamp_ntz":
+        return rows.withColumn(day_column, F.col(day_column).cast("date"))
+    if stored_as == "timestamp":
+        days = _floor_divide(F.unix_micros(day_column), _MICROS_PER_DAY)
+        return rows.withColumn(day_column, F.date_from_unix_date(days.cast("int")))
+    return rows
+
+
 def replace_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` in place of what an earlier run wrote at ``path``, and return the stored rows.
 
@@ -32,3 +54,29 @@ def replace_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ())
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` ran to its end."""
     return folders.exists(spark, f"{path}/_SUCCESS")
+
+
+def _read_any_precision(spark: SparkSession, path: str) -> DataFrame:
+    """Spark refuses nanosecond timestamps, but reads them as integers when given a schema that says so."""
+    stored = _stored_schema(spark, path)
+    in_nanos = [column.name for column in stored or [] if "nanoseconds" in str(column.logical_type)]
+    if not in_nanos:
+        return spark.read.parquet(path)
+    fields = [field.with_type(pa.int64()) if field.name in in_nanos else field for field in stored.to_arrow_schema()]
+    rows = spark.read.schema(from_arrow_schema(pa.schema(fields), prefer_timestamp_ntz=True)).parquet(path)
+    in_micros = {name: _floor_divide(F.col(name), _NANOS_PER_MICRO) for name in in_nanos}
+    return rows.withColumns({name: F.timestamp_micros(micros) for name, micros in in_micros.items()})
+
+
+def _stored_schema(spark: SparkSession, path: str) -> pq.ParquetSchema | None:
+    """From one file's footer. A Parquet file ends with its footer, the footer's length and a magic word."""
+    sample = folders.any_data_file(spark, path)
+    trailer = folders.read_bytes(spark, sample, last=8) if sample else b""
+    if not trailer.endswith(b"PAR1"):
+        return None
+    footer = folders.read_bytes(spark, sample, last=int.from_bytes(trailer[:4], "little") + len(trailer))
+    return pq.read_metadata(pa.BufferReader(footer)).schema
+
+
+def _floor_divide(count: Column, divisor: int) -> Column:
+    return F.call_function("div", count - F.pmod(count, F.lit(divisor)), F.lit(divisor))

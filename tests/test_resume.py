@@ -27,7 +27,7 @@ def run(spark, source, out):
 
 
 def deliver(source, first_bank):
-    pq.write_table(pa.Table.from_pandas(filings(5, first_bank).astype(float)), source / f"{first_bank}.parquet")
+    pq.write_table(pa.Table.from_pandas(filings(5, first_bank, assets=100)), source / f"{first_bank}.parquet")
 
 
 def files_in(folder):

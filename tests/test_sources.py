@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerpanel.schemas import CORE_PANEL, DATE, DOUBLE, STATA_FILING, STRING, SchemaError, struct_of
 from ledgerpanel.settings import FILE_BYTES
 from ledgerpanel.sources.archives import land_archives, read_zip_members, scan_archives
+from ledgerpanel.sources.datasets import scan_series
 from ledgerpanel.sources.panel import load_core_panel, scan_panel
 from ledgerpanel.sources.stata import read_stata, stata_variables
 from tests.archives import filings, land, stata_bytes, zip_bytes
@@ -181,3 +182,10 @@ def test_a_panel_without_a_required_column_is_refused_by_name(spark, tmp_path):
     pq.write_table(legacy_table(pa.timestamp("ns")).drop_columns(["cash", "bhcid"]), tmp_path / "panel.parquet")
     with pytest.raises(SchemaError, match="bhcid, cash"):
         scan_panel(spark, str(tmp_path / "panel.parquet"))
+
+
+def test_datasets_written_by_pandas_load_with_categorical_ids(spark, tmp_path):
+    stored = {"ds": pd.to_datetime(["2019-03-31"] * 2), "unique_id": pd.Categorical(["a", "b"]), "y": [9.0, nan]}
+    pd.DataFrame(stored).to_parquet(tmp_path / "cohorts.parquet")
+    loaded = scan_series(spark, str(tmp_path / "cohorts.parquet"))
+    assert_same_rows(loaded, [(date(2019, 3, 31), "a", 9.0), (date(2019, 3, 31), "b", None)])
