@@ -16,6 +16,8 @@ RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A build compiles several hundred classes, and the default cache of 100 would compile many of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile longer methods, which very wide panels would otherwise generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,6 +1,7 @@
 """Streams fed a batch at a time, with restarts and crashes between batches. All rows and archives are made up."""
 
 import os
+from dataclasses import replace
 from datetime import datetime
 from math import nan
 
@@ -130,3 +131,20 @@ def test_a_stopped_backfill_goes_on_and_a_finished_one_adds_nothing(spark, out_d
         assert_same_rows(stored.drop("n_rows"), holding_leverage(panel))
         assert sum(row.n_rows for row in stored.collect()) == 12
     assert spark.conf.getAll == settings_before
+
+
+def test_a_watching_stream_picks_up_new_files_and_survives_compaction(spark, out_dir, tmp_path):
+    job = HoldingLeverageStream(spark, out_dir)
+    job.dataset = replace(job.dataset, max_changes=1)
+    (tmp_path / "feed").mkdir()
+    query = job.start(str(tmp_path / "feed"), every="100 milliseconds")
+    try:
+        for count in (1, 2, 3):
+            pq.write_table(arrow_table([("1", "9", MAR, 100, 10, 0)], CORE_PANEL), tmp_path / "draft")
+            (tmp_path / "draft").rename(tmp_path / "feed" / f"{count}.parquet")
+            # The first call may return on a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_same_rows(job.read(), [("9", MAR, count, 10)])
+    finally:
+        query.stop()
