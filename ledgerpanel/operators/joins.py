@@ -9,50 +9,57 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerpanel.settings import BROADCAST_BYTES, GROUP_ROWS, shuffle_partitions
+from ledgerpanel.settings import GROUP_ROWS, broadcast_limit, shuffle_partitions
 from ledgerpanel.workspace import Pinned, pin
 
 # Hot keys are spotted in a sample sized so that a key at the group limit appears about this often.
 _SIGHTINGS_AT_LIMIT = 100
 # Keys beyond the hottest thousand each hold under 0.1% of the rows, and are joined without a salt.
 _MOST_SALTED_KEYS = 1_000
+_SALT = "_salt"
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame | Pinned, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame | Pinned, keys: Sequence[str], how: str = "inner", *, counts: str | None = None
+) -> DataFrame:
     """Join many rows to a lookup with one row per key, as an inner, left, semi or anti join.
 
     The lookup is computed and measured first. If it is small it is broadcast, and ``rows`` is never shuffled. If not,
-    the two are merge-joined, with the rows of hot keys salted over several tasks.
+    the two are merge-joined, with the rows of hot keys salted over several tasks. Finding those keys takes a pass over
+    ``rows``, unless ``counts`` names a column of the lookup that already holds the number of rows of each key.
     """
+    spark = rows.sparkSession
     lookup = lookup if isinstance(lookup, Pinned) else pin(lookup)
-    if lookup.n_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
+    if lookup.n_bytes <= broadcast_limit(spark):
         return rows.join(F.broadcast(lookup.rows), list(keys), how)
 
     key_hash = F.xxhash64(*keys)
-    hot_hashes, n_salts = _hot_keys(rows, key_hash)
+    sizes = lookup.rows.select(key_hash, counts) if counts else _estimate_sizes(rows, key_hash)
+    hot_hashes, n_salts = _hot_keys(sizes.toDF("hash", "n_rows"))
     if not hot_hashes:
         return rows.join(lookup.rows.hint("merge"), list(keys), how)
 
     # The input partition makes a salt that tells identical rows apart, yet is the same when a task is run again.
     is_hot = key_hash.isin(hot_hashes)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
+    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
-    replicated = lookup.rows.withColumn("_salt", every_salt)
-    return salted.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    replicated = lookup.rows.withColumn(_SALT, every_salt)
+    return salted.join(replicated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> tuple[list[int], int]:
-    """The hashes of keys with too many rows for one task, and the number of tasks that the hottest needs.
+def _estimate_sizes(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """Rows per key, from a sample that only steers where rows are joined. Every row is joined either way."""
+    fraction = min(1.0, _SIGHTINGS_AT_LIMIT / GROUP_ROWS.of(rows.sparkSession))
+    sightings = rows.select(key_hash.alias("hash")).sample(fraction, seed=0)
+    return sightings.groupBy("hash").agg(F.count("*") / fraction)
 
-    The sample only steers where rows are joined. Every row is joined either way.
-    """
-    limit = GROUP_ROWS.of(rows.sparkSession)
-    fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
-    sightings = rows.select(key_hash.alias("hash")).sample(fraction, seed=0).groupBy("hash")
-    estimates = sightings.agg((F.count("*") / fraction).alias("n_rows")).where(F.col("n_rows") > limit)
-    hottest = estimates.orderBy(F.desc("n_rows")).take(_MOST_SALTED_KEYS)
+
+def _hot_keys(sizes: DataFrame) -> tuple[list[int], int]:
+    """The hashes of keys with too many rows for one task, and the number of tasks that the hottest needs."""
+    limit = GROUP_ROWS.of(sizes.sparkSession)
+    hottest = sizes.where(F.col("n_rows") > limit).orderBy(F.desc("n_rows")).take(_MOST_SALTED_KEYS)
     tasks = math.ceil(hottest[0].n_rows / limit) if hottest else 1
-    return [key.hash for key in hottest], min(tasks, shuffle_partitions(rows.sparkSession))
+    return [key.hash for key in hottest], min(tasks, shuffle_partitions(sizes.sparkSession))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -35,6 +35,13 @@ FILE_BYTES = Limit("spark.ledgerpanel.fileBytes", 32 * MIB)
 MATRIX_PERIODS = Limit("spark.ledgerpanel.matrixPeriods", 1_500)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``BROADCAST_BYTES``, lowered for a small heap: building a hash table takes many times the bytes of its rows."""
+    amount, unit = re.match(r"(\d+)([kmgt]?)", spark.conf.get("spark.driver.memory", "1g").strip().lower()).groups()
+    heap_bytes = int(amount) << {"k": 10, "m": 20, "": 20, "g": 30, "t": 40}[unit]
+    return min(BROADCAST_BYTES.of(spark), heap_bytes // 40)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks to spread work over: the session's shuffle width, but at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
