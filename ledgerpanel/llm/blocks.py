@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -62,10 +62,14 @@ def split_by_bytes(batch: pa.RecordBatch, block_bytes: int) -> Iterator[pa.Recor
         yield batch[start:end]
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Make Arrow batches small, unless the session has chosen a size. A task holds several copies outside the heap."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def _apply(df: DataFrame, regroup: Callable, kernel: Kernel, schema: str) -> DataFrame:
-    # Spark's own limit would let each task hold several copies of 64 MiB outside the heap. A user's choice stands.
-    if df.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        df.sparkSession.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    limit_batch_bytes(df.sparkSession)
     fields = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

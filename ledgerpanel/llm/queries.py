@@ -5,16 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpanel.llm import decontamination, language, pieces, secret_scan, sharding
+from ledgerpanel.llm import (
+    decontamination,
+    language,
+    near_duplicates,
+    passages,
+    pieces,
+    quality,
+    secret_scan,
+    sharding,
+    toxicity,
+)
 from ledgerpanel.llm.training import in_fold
 
 N_SHARDS = 24
+MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text without the long passages that an earlier document has too, and how much was cut."""
+    return passages.remove_repeated_passages(read_table(spark, data_dir))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the matches of each pattern, a digest of their spans, and all spans with the entropy findings."""
     kinds = [pattern.kind for pattern in secret_scan.PATTERNS]
@@ -43,11 +60,31 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is to be good. The labels of a fifth of the documents are held out of training."""
+    docs, held_out = read_table(spark, data_dir), in_fold(0, 5)
+    model = quality.fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _with_decision(quality.score_quality(docs, model), held_out, MIN_QUALITY)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it overlaps a benchmark item, and how many."""
     return decontamination.flag_contamination(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its component among documents whose 4-word shingles have a Jaccard similarity of 0.8 or more."""
+    scheme = near_duplicates.CoordinateMatching(shingle_words=4, threshold=0.8)
+    return near_duplicates.find_near_duplicates(read_table(spark, data_dir), scheme)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is to be toxic. The labels of a third of the documents are held out of training."""
+    docs, held_out = read_table(spark, data_dir), in_fold(1, 3)
+    model = toxicity.fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _with_decision(toxicity.score_toxicity(docs, model), held_out, MIN_TOXICITY)
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its place in one of 24 shards of nearly equal bytes. Equal texts share a shard.
 
@@ -63,3 +100,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir), in_fold(2, 4)
     predicted = language.identify_language(docs, language.fit_language_model(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _with_decision(scored: DataFrame, held_out: Column, min_score: float) -> DataFrame:
+    predicted = (F.col("score") >= min_score).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

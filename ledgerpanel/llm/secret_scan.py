@@ -80,16 +80,26 @@ def find_secrets(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return texts_of(docs).select("doc_id", secret_spans(F.col("text"), rules).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, rules: Rules = Rules(), placeholder: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, rules: Rules = Rules(), placeholder: str = "[REDACTED]", length_column: str | None = None
+) -> DataFrame:
     """Replace each secret in ``text``, or each run of overlapping ones, by ``placeholder``.
 
-    All rows and all other columns stay. A text without secrets is unchanged, and a null text stays null.
+    All rows and columns stay. A row without secrets is unchanged, and a null text stays null. If the table has the
+    ``length_column``, it is set to the new length of each text that changes.
     """
 
     def rewrite(spans: Column) -> Column:
-        return F.when(F.size(spans) > 0, _replace_spans(whole_text(), spans, placeholder)).otherwise(F.col("text"))
+        return F.when(F.size(spans) > 0, _replace_spans(whole_text(), spans, placeholder))
 
-    return docs.withColumn("text", _let(secret_spans(whole_text(), rules), rewrite))
+    scanned = docs.select(F.struct("*").alias("row"), _let(secret_spans(whole_text(), rules), rewrite).alias("new"))
+    changes = {"text": F.col("new"), length_column: F.length("new")}
+
+    def column(name: str) -> Column:
+        before = F.col("row")[name]
+        return (F.coalesce(changes[name], before) if name in changes else before).alias(name)
+
+    return scanned.select(*map(column, docs.columns))
 
 
 def secret_spans(text: Column, rules: Rules = Rules()) -> Column:

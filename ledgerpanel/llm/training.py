@@ -41,7 +41,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """Draw at most ``max_rows`` labelled documents with at most ``max_bytes`` of text, evenly from the classes.
 
     Null ids, null labels and empty texts teach nothing and are left out, as is a text that alone would take over a
-    tenth of the bytes. An id counts once, with its largest label and its last text in sort order.
+    tenth of the bytes. A text counts once, and so does an id, with its largest label and its last text in order.
     """
     given = labels.select(F.col("doc_id").cast("long"), F.col(label).alias("label")).dropna()
     present = docs.select("doc_id").distinct()
@@ -60,7 +60,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     beyond_budget = order["turn"].to_numpy()[np.cumsum(order["bytes"].to_numpy()) > max_bytes]
     rows = stored.where(F.col("turn") < float(beyond_budget.min(initial=np.inf))).toArrow()
     rows = rows.sort_by([("turn", "ascending"), ("doc_id", "ascending")])
-    rows = rows.take(np.random.default_rng(0).permutation(len(rows)))
+    _, first_copies = np.unique(rows["text"].combine_chunks().dictionary_encode().indices, return_index=True)
+    rows = rows.take(np.random.default_rng(0).permutation(first_copies))
     return Sample(rows["text"].combine_chunks(), rows["label"].to_numpy(), rows["class_size"].to_numpy())
 
 
