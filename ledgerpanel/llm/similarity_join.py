@@ -117,16 +117,17 @@ def _links(homed: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
     part = F.pmod(F.xxhash64("node"), F.col("n_blocks"))
     members = join_lookup(homed, crowds, ["home"], "left", counts="n_nodes").withColumn("part", part)
 
+    is_crowded, is_hub = F.isnotnull("part"), F.col("node") == F.col("home")
     spokes = spark.createDataFrame([], "core long, node long").limit(0)
     if crowds.n_rows:
         every_part = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("part")
         hubs = crowds.rows.select(F.col("home").alias("node"), "home", every_part)
-        around = members.where(F.isnotnull("part") & (F.col("node") != F.col("home"))).select("node", "home", "part")
-        is_hub = F.col("node") == F.col("home")
+        around = members.where(is_crowded & ~is_hub).select("node", "home", "part")
         routes = hubs.union(around).select("node", F.xxhash64("home", "part"), is_hub, ~is_hub)
         spokes = stage(_compare_in_tiles(routes, texts, scheme).toDF("core", "node"))
 
-    with_cores = members.join(spokes, "node", "left").fillna(_NO_CORE, ["core"])
+    core = F.coalesce("core", F.when(is_crowded & is_hub, F.col("home")), F.lit(_NO_CORE))
+    with_cores = members.join(spokes, "node", "left").withColumn("core", core)
     blocked = stage(with_cores.select("node", "prefix", "core", F.xxhash64("home", "core", "part").alias("block")))
     return _compare_in_tiles(_routes(blocked, _collisions_needed(scheme)), texts, scheme).union(spokes)
 
