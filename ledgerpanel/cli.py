@@ -38,7 +38,8 @@ _INPUT_ERRORS = (SchemaError, ingest.RejectedInput, AnalysisException, FileNotFo
 
 def run_build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the panel and the six datasets, skipping stages that are up to date."""
-    resume.resume_build(spark, args.source, args.out_dir, archives=not args.decoded, strict=args.strict)
+    options = {"archives": not args.decoded, "strict": args.strict, "all_variables": args.all_variables}
+    resume.resume_build(spark, args.source, args.out_dir, **options)
 
 
 def run_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,8 +114,8 @@ def make_parser() -> argparse.ArgumentParser:
     build = command("build", run_build, "source", "out_dir")
     build.add_argument("--decoded", action="store_true", help="the source is Parquet of raw filings, not archives")
     landing = command("ingest", run_ingest, "landing_dir", "out_dir")
-    landing.add_argument("--all-variables", action="store_true", help="keep every variable that the files hold")
     for sub in (build, landing):
+        sub.add_argument("--all-variables", action="store_true", help="keep every variable that the files hold")
         sub.add_argument("--strict", action="store_true", help="stop on any rejection instead of quarantining it")
     command("datasets", run_datasets, "panel", "out_dir").add_argument("--only", choices=list(BUILDS), default="all")
     command("report", run_report, "out_dir")

@@ -1,4 +1,4 @@
-"""The five tables of a data folder, each checked as it is opened."""
+"""The tables of a data folder, each checked as it is opened."""
 
 from __future__ import annotations
 
@@ -19,8 +19,8 @@ def raw_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/raw_filings.parquet")
 
 
-def downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _checked(spark, f"{data_dir}/filing_archives.parquet", DOWNLOAD)
+def downloads(spark: SparkSession, data_dir: str, table: str = "filing_archives") -> DataFrame:
+    return _checked(spark, f"{data_dir}/{table}.parquet", DOWNLOAD)
 
 
 def amendments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +31,10 @@ def measure_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return _checked(spark, f"{data_dir}/measure_series.parquet", struct_of(*SERIES, dataset=STRING))
 
 
-def landing_folder(spark: SparkSession, data_dir: str) -> str:
-    """Write the table of downloads out as the files that the archive jobs read."""
+def landing_folder(spark: SparkSession, data_dir: str, table: str = "filing_archives") -> str:
+    """Write a table of downloads out as the files that the archive jobs read."""
     landing_dir = scratch_folder(spark, "landing")
-    land_archives(downloads(spark, data_dir), landing_dir)
+    land_archives(downloads(spark, data_dir, table), landing_dir)
     return landing_dir
 
 

@@ -8,7 +8,7 @@ from ledgerpanel.queries import inputs
 from ledgerpanel.schemas import CORE_PANEL
 from ledgerpanel.streaming.amendments import LatestAmendmentStream
 from ledgerpanel.streaming.datasets import BankLiquidityStream, CohortLeverageStream, HoldingLeverageStream
-from ledgerpanel.streaming.ingest import ArchiveIngestStream, BankLeverageStream
+from ledgerpanel.streaming.ingest import ArchiveIngestStream, BankLeverageStream, LandingFolderStream
 
 
 def stream_ingest_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -17,6 +17,14 @@ def stream_ingest_archives(spark: SparkSession, data_dir: str, out_dir: str | No
     return job.backfill(inputs.downloads(spark, data_dir)).select("archive_id", *CORE_PANEL.names)
 
 
+def stream_landing_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the bulk archives as they are moved into a watched folder; list each stored or quarantined row."""
+    job = LandingFolderStream(spark, inputs.output_folder(spark, out_dir))
+    records = job.backfill(inputs.downloads(spark, data_dir, "bulk_archives"))
+    rejections = job.rejections()
+    return rejections.unionByName(records, allowMissingColumns=True).select(*rejections.columns, *CORE_PANEL.names)
+
+
 def stream_bank_leverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append bank leverage as raw filings arrive."""
     job = BankLeverageStream(spark, inputs.output_folder(spark, out_dir))

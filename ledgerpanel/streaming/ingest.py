@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerpanel.plans.ingest import PANEL, QUARANTINE, decode_archives, screen_filings, screen_records
 from ledgerpanel.plans.ratios import bank_leverage
 from ledgerpanel.schemas import BINARY, DOWNLOAD, LONG, PANEL_FILING, RAW_FILING, SERIES, STRING, struct_of
-from ledgerpanel.sources.archives import archives_in_files, archives_in_table, spread_over_cores
+from ledgerpanel.sources import folders
+from ledgerpanel.sources.archives import archives_in_files, archives_in_table, land_archives, spread_over_cores
+from ledgerpanel.sources.blobs import blob_sizes
+from ledgerpanel.sources.stata import PROVENANCE
 from ledgerpanel.streaming.job import StreamJob, append_batch, read_batches
-from ledgerpanel.workspace import run_concurrently
+from ledgerpanel.workspace import pin, run_concurrently
 
-_STREAMED_PANEL = struct_of(DOWNLOAD["archive_id"], *PANEL_FILING)
+_ORIGIN = [PROVENANCE[name] for name in ("archive_id", "member_no", "row_no")]
+_STREAMED_PANEL = struct_of(*_ORIGIN, *PANEL_FILING)
 
 
 class ArchiveIngestStream(StreamJob):
@@ -27,26 +33,66 @@ class ArchiveIngestStream(StreamJob):
         return archives_in_table(feed)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_archives(spread_over_cores(batch)).persist()
-        try:
-            accepted, rejected = screen_records(decoded)
-            _append_all(self, {PANEL: accepted.select(*_STREAMED_PANEL.names), QUARANTINE: rejected}, batch_id)
-        finally:
-            decoded.unpersist()
+        accepted, rejected = screen_records(decode_archives(spread_over_cores(batch)))
+        _append_all(self, {PANEL: accepted.select(*_STREAMED_PANEL.names), QUARANTINE: rejected}, batch_id)
 
     def read(self) -> DataFrame:
         return read_batches(self.spark, f"{self.out_dir}/{PANEL}", _STREAMED_PANEL)
 
+    def rejections(self) -> DataFrame:
+        """Where each quarantined row came from, and why. A whole archive is member 0, and a whole member is row 0."""
+        schema = struct_of(*_ORIGIN, PROVENANCE["reason"])
+        return read_batches(self.spark, f"{self.out_dir}/{QUARANTINE}", schema).fillna({"row_no": 0})
+
 
 class LandingFolderStream(ArchiveIngestStream):
-    """The same for ZIP files moved into a landing folder. Spark's file source passes over empty files."""
+    """The same for ZIP files that are moved into a landing folder."""
 
     feed_format = "binaryFile"
     feed_schema = struct_of(path=STRING, modificationTime=T.TimestampType(), length=LONG, content=BINARY)
 
+    def start(self, feed_dir: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+        self._landing_dir = folders.qualified(self.spark, feed_dir)
+        return super().start(feed_dir, every, max_files)
+
     def transform(self, feed: DataFrame) -> DataFrame:
         """Only paths flow through the stream. Tasks open the files, so that any size will do."""
-        return archives_in_files(feed.withColumn("content", F.lit(None).cast(BINARY)))
+        return archives_in_files(feed.where(F.col("length") > 0).withColumn("content", F.lit(None).cast(BINARY)))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        super().store(batch.unionByName(self._new_empty_files(batch_id)), batch_id)
+
+    def backfill(self, table: DataFrame, deliveries: int = 3) -> DataFrame:
+        """Land a table of downloads in waves. The stream watches all but the last, and is then resumed for that one."""
+        outbox, feed_dir = f"{self.out_dir}/backfill/outbox", f"{self.out_dir}/backfill/feed"
+        if not folders.exists(self.spark, feed_dir):
+            land_archives(table, outbox, subfolder=F.format_string("wave-%d", F.pmod("archive_id", F.lit(deliveries))))
+            folders.make_folder(self.spark, feed_dir)
+
+        waves = folders.list_names(self.spark, outbox)
+        watching = self.start(feed_dir, every="100 milliseconds")
+        try:
+            for wave in waves[:-1]:
+                folders.move(self.spark, f"{outbox}/{wave}", f"{feed_dir}/{wave}")
+                # The first call may return on a look at the folder that began before the move.
+                watching.processAllAvailable()
+                watching.processAllAvailable()
+        finally:
+            watching.stop()
+        for wave in waves[-1:]:
+            folders.move(self.spark, f"{outbox}/{wave}", f"{feed_dir}/{wave}")
+        self.start(feed_dir).awaitTermination()
+        return self.read()
+
+    def _new_empty_files(self, batch_id: int) -> DataFrame:
+        """An empty file starts a batch but gives it no row. So each batch claims those that no earlier one has."""
+        claimed_dir, schema = f"{self.out_dir}/empty_files", struct_of(path=STRING)
+        paths = [path for path, size in blob_sizes(self._landing_dir).items() if size == 0]
+        empty = self.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}), schema)
+        if paths:
+            empty = empty.join(read_batches(self.spark, claimed_dir, schema, before=batch_id), "path", "left_anti")
+            empty = append_batch(pin(empty).rows, claimed_dir, batch_id)
+        return archives_in_files(empty.withColumns({"length": F.lit(0).cast(LONG), "content": F.lit(b"")}))
 
 
 class BankLeverageStream(StreamJob):

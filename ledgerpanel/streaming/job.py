@@ -97,9 +97,9 @@ class StreamJob(ABC):
         return self.read()
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Add a batch to a plain Parquet dataset as the partition ``batch=<id>``, which a repeat simply rewrites."""
-    replace_parquet(rows, f"{path}/batch={batch_id}")
+    return replace_parquet(rows, f"{path}/batch={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:

@@ -37,3 +37,14 @@ def land(folder: Path, archives: Mapping[int, bytes]) -> str:
     for number, content in archives.items():
         (folder / f"download_{number}.zip").write_bytes(content)
     return str(folder)
+
+
+def with_absent_long_strings(count: int, faulty_records: list[int]) -> bytes:
+    """A deliberately corrupted Stata file, in which some records refer to a long string that it does not have."""
+    content = stata_bytes(filings(count, remark=[f"remark {n}" for n in range(count)]), convert_strl=["remark"])
+    records_start = content.index(b"<data>") + len(b"<data>")
+    width = (content.index(b"</data>") - records_start) // count
+    damaged = bytearray(content)
+    for record in faulty_records:
+        damaged[records_start + record * width - 1] = 0x7F
+    return bytes(damaged)
