@@ -9,28 +9,49 @@ from pyspark.sql import functions as F
 
 from ledgerpanel.functions.numbers import is_finite
 from ledgerpanel.operators.joins import complete_grid, join_lookup
+from ledgerpanel.operators.series import drop_null_keys
 from ledgerpanel.workspace import pin
 
+_SPAN = ("_low", "_width")
 
-def histogram(df: DataFrame, value: str, by: str, bins: int = 100, groups: Sequence[str] | None = None) -> DataFrame:
-    """Count each group's finite values into ``bins`` bins between its own extremes; empty bins are included.
 
-    Bins hold their lower edge, and the last also holds its upper edge. A group of equal values spans that value plus
-    and minus 0.5. Given ``groups``, exactly those are reported, and one without values spans 0 to 1.
+def histogram(
+    df: DataFrame,
+    value: str,
+    by: str | None = None,
+    bins: int = 100,
+    groups: Sequence[str] | None = None,
+    extremes: DataFrame | None = None,
+) -> DataFrame:
+    """Count finite values into ``bins`` bins between their extremes, per ``by`` group or overall, empty bins included.
+
+    Bins hold their lower edge, and the last also holds its upper edge. Equal values span that value plus and minus 0.5,
+    and no values span 0 to 1. Given ``groups``, exactly those are reported. A caller that knows each group's
+    ``n_rows``, ``low`` and ``high`` passes them as ``extremes``, which saves one of the two passes.
     """
-    values = df.where(F.isnotnull(by) & is_finite(value)).select(by, F.col(value).alias("_value"))
-    extremes = values.groupBy(by).agg(F.min("_value").alias("_low"), F.max("_value").alias("_high"))
+    keys = [by] if by else []
+    values = drop_null_keys(df, keys).where(is_finite(value)).select(*keys, F.col(value).alias("_value"))
+    if extremes is None:
+        extremes = values.groupBy(*keys).agg(
+            F.count("*").alias("n_rows"), F.min("_value").alias("low"), F.max("_value").alias("high")
+        )
     if groups is not None:
-        extremes = complete_grid(extremes, [], by, groups).fillna({"_low": 0.0, "_high": 1.0})
-    margin = F.when(F.col("_low") == F.col("_high"), 0.5).otherwise(0.0)
-    spans = extremes.withColumns({"_low": F.col("_low") - margin, "_high": F.col("_high") + margin})
-    spans = pin(spans.withColumn("_width", (F.col("_high") - F.col("_low")) / bins))
+        extremes = complete_grid(extremes, [], by, groups)
+    low, high = F.coalesce("low", F.lit(0.0)), F.coalesce("high", F.lit(1.0))
+    margin = F.when(low == high, 0.5).otherwise(0.0)
+    spans = extremes.select(*keys, "n_rows", (low - margin).alias("_low"), (high + margin).alias("_high"))
+    spans = spans.withColumn("_width", (F.col("_high") - F.col("_low")) / bins)
+    spans = pin(spans, **{name: F.max(name) for name in _SPAN})
 
-    counts = _with_bin(join_lookup(values, spans, [by]), bins).groupBy(by, "bin").count()
+    if by:
+        values = join_lookup(values, spans, keys, counts="n_rows")
+    else:
+        values = values.withColumns({name: F.lit(spans.metrics[name]) for name in _SPAN})
+    counts = _with_bin(values, bins).groupBy(*keys, "bin").count()
     grid = spans.rows.withColumn("bin", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(bins - 1))))
     next_bin = F.col("bin") + 1
-    return grid.join(counts, [by, "bin"], "left").select(
-        by,
+    return grid.join(counts, [*keys, "bin"], "left").select(
+        *keys,
         "bin",
         _edge(F.col("bin")).alias("bin_low"),
         F.when(next_bin == bins, F.col("_high")).otherwise(_edge(next_bin)).alias("bin_high"),

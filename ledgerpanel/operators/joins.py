@@ -26,11 +26,15 @@ def join_lookup(
 
     The lookup is computed and measured first. If it is small it is broadcast, and ``rows`` is never shuffled. If not,
     the two are merge-joined, with the rows of hot keys salted over several tasks. Finding those keys takes a pass over
-    ``rows``, unless ``counts`` names a column of the lookup that already holds the number of rows of each key.
+    ``rows``, unless the lookup has every key that may be hot, and its number of rows in the column ``counts``.
     """
-    spark = rows.sparkSession
-    lookup = lookup if isinstance(lookup, Pinned) else pin(lookup)
-    if lookup.n_bytes <= broadcast_limit(spark):
+    limit = broadcast_limit(rows.sparkSession)
+    if isinstance(lookup, DataFrame):
+        lookup = pin(lookup)
+    elif lookup.is_filtered and lookup.n_bytes > limit > 0:
+        # Its size is only an upper bound. Measuring it costs less than a shuffle of the rows would.
+        lookup = pin(lookup.rows)
+    if lookup.n_bytes <= limit:
         return rows.join(F.broadcast(lookup.rows), list(keys), how)
 
     key_hash = F.xxhash64(*keys)

@@ -30,28 +30,37 @@ _LOG_RANGE = 746
 
 
 def exact_quantiles(df: DataFrame, value: str, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
-    """One row per group, with a column for each named probability.
+    """One row per group, with a column for each named probability. Without ``by``, the whole table is one group.
 
     Quantile p is interpolated linearly at position ``1 + p * (n - 1)`` of the group's n sorted values. Missing values
     and rows with a null group key are left out.
     """
-    values = _with_cell(df.select(*by, value), value, by)
-    positions = {name: (F.col("_group_rows") - 1) * p for name, p in probabilities.items()}
-    neighbours = {name: (F.floor(position) + 1, F.ceil(position) + 1) for name, position in positions.items()}
-    first_rank, last_rank = F.col("_below") + 1, F.col("_below") + F.col("_cell_rows")
-    overlaps = [(lower <= last_rank) & (upper >= first_rank) for lower, upper in neighbours.values()]
-    wanted = pin(_count_cells(values, by).where(reduce(operator.or_, overlaps)), largest=F.max("_cell_rows"))
+    values = _with_cell(df, value, by)
+    return _interpolate(values, value, by, probabilities, _count_cells(values, by), {})
 
-    candidates = join_lookup(values, wanted, [*by, "_cell"])
-    ranked = rank_within(candidates, [*by, "_cell"], [value], wanted.metrics["largest"] or 0)
-    rank = F.col("_below") + F.col("rank")
 
-    def interpolate(name: str) -> Column:
-        lower, upper = (F.max(F.when(rank == neighbour, F.col(value))) for neighbour in neighbours[name])
-        fraction = F.max(positions[name] - F.floor(positions[name]))
-        return F.when(lower == upper, lower).otherwise(lower + fraction * (upper - lower)).alias(name)
+def quantiles_and_moments(
+    df: DataFrame, value: str, by: Sequence[str], probabilities: Mapping[str, float], ranges_of: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`exact_quantiles` with ``n_rows``, ``mean``, ``std``, ``min`` and ``max``, in the same two passes.
 
-    return ranked.groupBy(*by).agg(*[interpolate(name) for name in probabilities])
+    Each column of ``ranges_of`` adds its extremes as ``first_<column>`` and ``last_<column>``. The moments are taken per
+    cell and then pooled. ``std`` has the divisor n - 1; it is exactly 0 for equal values and null for one.
+    """
+    extremes = {"min": (F.min, value), "max": (F.max, value)}
+    for column in ranges_of:
+        extremes |= {f"first_{column}": (F.min, column), f"last_{column}": (F.max, column)}
+    values = _with_cell(df, value, by)
+    per_cell = [extreme(column).alias(f"_{name}") for name, (extreme, column) in extremes.items()]
+    cells = _count_cells(values, by, F.avg(value).alias("_mean"), F.var_pop(value).alias("_variance"), *per_cell)
+
+    group, n_rows, weight = Window.partitionBy(*by), F.col("_group_rows"), F.col("_cell_rows")
+    pooled = {name: extreme(f"_{name}").over(group) for name, (extreme, _) in extremes.items()}
+    cells = cells.withColumns(pooled | {"mean": F.sum(weight * F.col("_mean")).over(group) / n_rows})
+    squares = F.sum(weight * (F.col("_variance") + (F.col("_mean") - F.col("mean")) ** 2)).over(group)
+    std = F.sqrt(F.try_divide(F.when(F.col("min") == F.col("max"), 0.0).otherwise(squares), n_rows - 1))
+    per_group = {"n_rows": n_rows, "std": std} | {name: F.col(name) for name in ("mean", *extremes)}
+    return _interpolate(values, value, by, probabilities, cells, per_group).fillna({"n_rows": 0})
 
 
 def quantile_buckets(df: DataFrame, order: Sequence[str], by: Sequence[str], buckets: int) -> DataFrame:
@@ -69,7 +78,7 @@ def quantile_buckets(df: DataFrame, order: Sequence[str], by: Sequence[str], buc
         largest=F.max(F.when(straddles, F.col("_cell_rows"))),
     )
 
-    located = join_lookup(rows, cells, [*by, "_cell"])
+    located = join_lookup(rows, cells, [*by, "_cell"], counts="_cell_rows")
     ranked = rank_within(located.where(straddles), [*by, "_cell"], order, cells.metrics["largest"] or 0)
     resolved = ranked.withColumn("bucket", rank_bucket(F.col("_below") + F.col("rank"), "_group_rows", buckets))
     columns = [*df.columns, "bucket"]
@@ -96,11 +105,45 @@ def with_median_and_mad(df: DataFrame, value: str, by: Sequence[str]) -> DataFra
     large = pin(sizes.where(F.col("n_rows") > GROUP_ROWS.of(df.sparkSession)))
     if large.n_rows == 0:
         return in_window(df)
-    small_groups = in_window(join_lookup(df, large, by, "left_anti"))
-    large_groups = with_median(join_lookup(df, large, by), F.col(value), "median")
+    small_groups = in_window(join_lookup(df, large, by, "left_anti", counts="n_rows"))
+    large_groups = with_median(join_lookup(df, large, by, counts="n_rows"), F.col(value), "median")
     return small_groups.unionByName(with_median(large_groups, distance, "mad"))
 
 
+def _interpolate(
+    values: DataFrame,
+    value: str,
+    by: Sequence[str],
+    probabilities: Mapping[str, float],
+    cells: DataFrame,
+    per_group: Mapping[str, Column],
+) -> DataFrame:
+    """Sort the cells that hold a wanted rank. ``per_group`` are further results, which every cell of a group knows."""
+    positions = {name: (F.col("_group_rows") - 1) * p for name, p in probabilities.items()}
+    neighbours = {name: (F.floor(position) + 1, F.ceil(position) + 1) for name, position in positions.items()}
+    first_rank, last_rank = F.col("_below") + 1, F.col("_below") + F.col("_cell_rows")
+    overlaps = [(lower <= last_rank) & (upper >= first_rank) for lower, upper in neighbours.values()]
+    is_wanted, size = reduce(operator.or_, overlaps), F.col("_cell_rows")
+    # The fullest cells are in the lookup too, so that the join knows which keys to salt.
+    notable = cells.withColumns(per_group).where(is_wanted | (size > GROUP_ROWS.of(values.sparkSession)))
+    lookup = pin(notable, largest=F.max(F.when(is_wanted, size)))
+
+    cell = [*by, "_cell"]
+    places = lookup.select(*cell, "_cell_rows", "_below", "_group_rows")
+    candidates = join_lookup(values.select(*cell, value), places, cell, counts="_cell_rows").where(is_wanted)
+    ranked = rank_within(candidates, cell, [value], lookup.metrics["largest"] or 0)
+    rank = F.col("_below") + F.col("rank")
+
+    def interpolate(name: str) -> Column:
+        lower, upper = (F.max(F.when(rank == neighbour, F.col(value))) for neighbour in neighbours[name])
+        fraction = F.max(positions[name] - F.floor(positions[name]))
+        return F.when(lower == upper, lower).otherwise(lower + fraction * (upper - lower)).alias(name)
+
+    if per_group:
+        ranked = ranked.unionByName(lookup.rows.select(*by, *per_group), allowMissingColumns=True)
+    return ranked.groupBy(*by).agg(*map(interpolate, probabilities), *[F.max(name).alias(name) for name in per_group])
+
+
 def _with_cell(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Add ``_cell``, which never decreases as the value grows."""
     magnitude = F.rint((F.log(F.abs(value)) + _LOG_RANGE) * _CELLS_PER_LOG_UNIT)
@@ -108,10 +151,10 @@ def _with_cell(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     return df.where(usable).withColumn("_cell", F.coalesce(F.signum(value) * magnitude, F.lit(0.0)))
 
 
-def _count_cells(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and cell: the rows in the cell, in lower cells and in the whole group."""
+def _count_cells(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Per group and cell: the rows in the cell, in lower cells and in the whole group, and any further aggregates."""
     ascending = Window.partitionBy(*by).orderBy("_cell")
     below = F.sum("_cell_rows").over(ascending.rowsBetween(Window.unboundedPreceding, -1))
     whole = F.sum("_cell_rows").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    counted = rows.groupBy(*by, "_cell").agg(F.count("*").alias("_cell_rows"))
+    counted = rows.groupBy(*by, "_cell").agg(F.count("*").alias("_cell_rows"), *aggregates)
     return counted.withColumns({"_below": F.zeroifnull(below), "_group_rows": whole})

@@ -6,7 +6,6 @@ a row's rank is then its place within its slice plus the number of rows in earli
 
 from __future__ import annotations
 
-import decimal
 import math
 from collections.abc import Sequence
 from itertools import accumulate
@@ -14,13 +13,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from ledgerpanel.functions.numbers import is_finite
 from ledgerpanel.operators.joins import join_lookup
 from ledgerpanel.settings import GROUP_ROWS
 from ledgerpanel.workspace import pin, stage
 
 _DECIMAL_DIGITS = 38
-# Totals in this range leave a decimal with room to spare on both sides of the point.
-_DECIMAL_RANGE = (1e-12, 1e24)
+_WHOLE_UNITS = f"decimal({_DECIMAL_DIGITS},0)"
 
 
 def sort_rows(df: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -42,22 +41,32 @@ def ordinal_rank(df: DataFrame, order: Sequence[str]) -> DataFrame:
 def running_sum(df: DataFrame, value: str, order: Sequence[str]) -> DataFrame:
     """Like :func:`ordinal_rank`, and add ``running_total`` (inclusive), ``grand_total`` and ``running_share``.
 
-    Sums are accumulated as decimals, so that a share on a threshold does not depend on where slices were cut.
+    Each value is split into whole units and a remainder. The unit is a power of ten some 35 digits below the total, and
+    units add up exactly, so a share on a threshold does not depend on where slices were cut. The remainders, which only
+    far smaller values have, are summed as doubles, so those values still show in their own running totals.
     """
-    sliced = pin(_slice(df, order), as_table=True, magnitude=F.sum(F.abs(value)))
-    sum_type = _exact_sum_type(sliced.metrics["magnitude"])
-    amount = F.zeroifnull(value).cast(sum_type)
-    slices = _summarise_slices(sliced.rows, F.sum(amount).alias("total"))
-    with decimal.localcontext(prec=_DECIMAL_DIGITS):
-        *earlier_totals, total = accumulate((row.total for row in slices), initial=0)
+    sliced = pin(_slice(df, order), as_table=True, largest=F.max(F.when(is_finite(value), F.abs(value))))
+    total_digits = math.ceil(math.log10(sliced.metrics["largest"] or 1) + math.log10(sliced.n_rows or 1))
+    places = _DECIMAL_DIGITS - 2 - total_digits
+
+    def from_units(units: Column) -> Column:
+        return _move_point(units, -places).cast("double")
+
+    amount = F.zeroifnull(F.col(value).cast("double"))
+    in_units = sliced.rows.withColumn("_units", F.zeroifnull(_move_point(amount, places).try_cast(_WHOLE_UNITS)))
+    rows = in_units.withColumn("_rest", amount - from_units(F.col("_units")))
+    slices = _summarise_slices(rows, F.sum("_units").alias("units"), F.sum("_rest").alias("rest"))
+    *earlier_units, all_units = accumulate((int(row.units) for row in slices), initial=0)
+    *earlier_rests, all_rest = accumulate((row.rest for row in slices), initial=0.0)
 
     so_far = Window.partitionBy("_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = _per_slice(slices, earlier_totals, sum_type) + F.sum(amount).over(so_far)
+    units = _per_slice(slices, earlier_units, _WHOLE_UNITS) + F.sum("_units").over(so_far)
+    rest = _per_slice(slices, earlier_rests, "double") + F.sum("_rest").over(so_far)
+    totals = {"running_total": from_units(units) + rest, "grand_total": F.lit(float(f"{all_units}E{-places}") + all_rest)}
     return (
-        sliced.rows.withColumns(_rank_columns(slices))
-        .withColumns({"running_total": running.cast("double"), "grand_total": F.lit(float(total))})
+        rows.withColumns(_rank_columns(slices) | totals)
         .withColumn("running_share", F.try_divide("running_total", "grand_total"))
-        .drop("_slice", "_place")
+        .drop("_slice", "_place", "_units", "_rest")
     )
 
 
@@ -106,10 +115,7 @@ def _per_slice(slices: list[Row], values: Sequence, data_type: str) -> Column:
     return F.get(F.split(F.lit(text), ",").cast(f"array<{data_type}>"), F.col("_slice"))
 
 
-def _exact_sum_type(magnitude: float | None) -> str:
-    """The decimal type with the most fraction digits that still holds the sum, or double where no decimal suits it."""
-    smallest, largest = _DECIMAL_RANGE
-    if not magnitude or not smallest < magnitude < largest:
-        return "double"
-    whole_digits = math.ceil(math.log10(max(magnitude, 1))) + 2
-    return f"decimal({_DECIMAL_DIGITS},{_DECIMAL_DIGITS - whole_digits})"
+def _move_point(number: Column, places: int) -> Column:
+    """The number times a power of ten, as text. Unlike a multiplication, this neither rounds nor overflows."""
+    parts = F.split(number.cast("string"), "E")
+    return F.concat_ws("E", parts[0], F.zeroifnull(F.get(parts, 1).cast("int")) + places)

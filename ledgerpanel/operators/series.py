@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,33 @@ from pyspark.sql import types as T
 from ledgerpanel.functions.numbers import is_finite, nan_to_null, never_changes, sum_reported
 from ledgerpanel.functions.quarters import quarter_index
 from ledgerpanel.functions.ratios import Ratio
-from ledgerpanel.operators.joins import join_lookup
+from ledgerpanel.operators.joins import join_lookup, stack
+
+
+@dataclass(frozen=True)
+class StackedDatasets:
+    """The ``rows`` of several datasets under a ``dataset`` column.
+
+    ``extents`` has each dataset's ``n_series``, ``n_rows`` and the ``low`` and ``high`` of its values. Whoever made the
+    rows can often tell those without another pass over them.
+    """
+
+    names: list[str]
+    rows: DataFrame
+    extents: DataFrame
+
+    @staticmethod
+    def of(datasets: Mapping[str, DataFrame] | StackedDatasets) -> StackedDatasets:
+        if isinstance(datasets, StackedDatasets):
+            return datasets
+        rows = stack(datasets)
+        totals = F.count_distinct("unique_id"), F.count("y"), F.min("y"), F.max("y")
+        extents = rows.where(is_finite("y")).groupBy("dataset").agg(*totals)
+        return StackedDatasets(list(datasets), rows, extents.toDF("dataset", "n_series", "n_rows", "low", "high"))
+
+    def __add__(self, other: StackedDatasets) -> StackedDatasets:
+        rows, extents = self.rows.unionByName(other.rows), self.extents.unionByName(other.extents)
+        return StackedDatasets(self.names + other.names, rows, extents)
 
 
 def blank_nans(df: DataFrame) -> DataFrame:

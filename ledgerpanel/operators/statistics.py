@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerpanel.functions.numbers import is_missing, sample_std
 from ledgerpanel.operators.joins import complete_grid
-from ledgerpanel.operators.quantiles import exact_quantiles
+from ledgerpanel.operators.quantiles import quantiles_and_moments
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
@@ -19,38 +18,20 @@ def date_range(date: str = "ds") -> list[Column]:
     return [F.min(date).alias(f"first_{date}"), F.max(date).alias(f"last_{date}")]
 
 
-def describe(df: DataFrame, value: str, by: Sequence[str], *extras: Column) -> DataFrame:
-    """Per group: count, mean, standard deviation, extremes and exact quartiles of the reported values.
+def describe(df: DataFrame, value: str, by: Sequence[str] = (), ranges_of: Sequence[str] = ()) -> DataFrame:
+    """Count, mean, standard deviation, extremes and exact quartiles of the reported values, per group or overall.
 
-    ``extras`` are further aggregates, evaluated in the same pass as the moments.
+    Each column of ``ranges_of`` adds its own extremes over the same rows, as ``first_<column>`` and ``last_<column>``.
     """
-    reported = df.where(~is_missing(value))
-    moments = reported.groupBy(*by).agg(
-        *extras,
-        F.count("*").alias("n_rows"),
-        F.avg(value).alias("mean"),
-        sample_std(value).alias("std"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-    )
-    described = moments.join(exact_quantiles(reported, value, by, QUARTILES), list(by))
-    return described.select(*moments.columns[:-1], *QUARTILES, "max")
-
-
-def series_profile(series: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: the number of series, the date range and the distribution of ``y``."""
-    profile = describe(series, "y", by, F.count_distinct("unique_id").alias("n_series"), *date_range())
-    return profile.select(*by, "n_series", "n_rows", "first_ds", "last_ds", "mean", "std", "min", *QUARTILES, "max")
+    ranges = [f"{end}_{column}" for column in ranges_of for end in ("first", "last")]
+    described = quantiles_and_moments(df, value, by, QUARTILES, ranges_of)
+    return described.select(*by, "n_rows", *ranges, "mean", "std", "min", *QUARTILES, "max")
 
 
 def cross_section(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and date: the exact median, the mean, the standard deviation and the count of ``y``."""
-    keys = [*by, "ds"]
-    reported = series.where(~is_missing("y"))
-    moments = reported.groupBy(*keys).agg(
-        F.avg("y").alias("mean"), sample_std("y").alias("std"), F.count("*").alias("count")
-    )
-    return exact_quantiles(reported, "y", keys, {"median": 0.5}).join(moments, keys)
+    by_date = quantiles_and_moments(series, "y", [*by, "ds"], {"median": 0.5})
+    return by_date.select(*by, "ds", "median", "mean", "std", F.col("n_rows").alias("count"))
 
 
 def with_dispersion_band(statistics: DataFrame, centre: str = "median", spread: str = "std") -> DataFrame:

@@ -2,23 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpanel.functions.numbers import never_changes
 from ledgerpanel.functions.ratios import LEVERAGE, LIQUIDITY, Ratio
-from ledgerpanel.operators.joins import stack
-from ledgerpanel.operators.series import constant_series, drop_constant_series, guarded_ratio, sum_to_parent, to_series
+from ledgerpanel.operators.joins import join_lookup, stack
+from ledgerpanel.operators.series import (
+    StackedDatasets,
+    constant_series,
+    drop_constant_series,
+    guarded_ratio,
+    sum_to_parent,
+    to_series,
+)
 from ledgerpanel.schemas import MEASURES
-from ledgerpanel.workspace import run_concurrently, stage
+from ledgerpanel.settings import GROUP_ROWS
+from ledgerpanel.workspace import Pinned, Result, pin, run_concurrently, stage
 
 # The holding company id on the filings of banks that have none.
 NO_PARENT = "0"
 
 RATIO_DATASETS = ("bank_leverage", "holding_leverage", "bank_liquidity", "holding_liquidity")
 
+_RATIOS = (LEVERAGE, LIQUIDITY)
+
 
 def has_parent() -> Column:
     """False for the placeholder id and null for a missing one, so a filter drops both."""
@@ -63,23 +75,100 @@ def holding_liquidity(panel: DataFrame) -> DataFrame:
     return drop_constant_series(stage(ratio_series(holding_sums(panel), "bhcid", LIQUIDITY)))
 
 
-def bank_datasets(panel: DataFrame) -> dict[str, DataFrame]:
-    return {"bank_leverage": bank_leverage(panel), "bank_liquidity": bank_liquidity(panel)}
+@dataclass(frozen=True)
+class Level:
+    """Both ratio datasets of banks, or of holding companies, from shared passes over their balance sheets.
 
+    One pass summarises every series. That tells which are constant, what each cleaning stage leaves, and the extent of
+    each dataset. Any later pass gives the rows of both datasets at once.
+    """
 
-def holding_datasets(sums: DataFrame) -> dict[str, DataFrame]:
-    """Both holding-company datasets from sums that are already stored, so that the panel is consolidated only once."""
-    holdings = sums.where(has_parent())
-    return {
-        "holding_leverage": ratio_series(holdings, "bhcid", LEVERAGE),
-        "holding_liquidity": drop_constant_series(ratio_series(holdings, "bhcid", LIQUIDITY)),
-    }
+    name: str
+    balances: DataFrame
+    key: str
+    publishable: Column
+
+    @property
+    def dataset_names(self) -> dict[str, str]:
+        """The name of each ratio's dataset."""
+        return {ratio.name: f"{self.name}_{ratio.name}" for ratio in _RATIOS}
+
+    @cached_property
+    def summary(self) -> Pinned:
+        return pin(self.summarise())
+
+    def both_ratios(self) -> DataFrame:
+        """``unique_id``, ``ds`` and both ratios of each row that is in either dataset. It has a null for the other."""
+        # The longest series are in the lookup too, so that the join knows which keys to salt.
+        is_long = F.col("input") > GROUP_ROWS.of(self.balances.sparkSession)
+        notable = self.summary.where(F.col("is_constant") | is_long).select(self.key, "is_constant", "input")
+        candidates = self.balances.where(self.publishable & (LEVERAGE.guard | LIQUIDITY.guard))
+        marked = join_lookup(candidates.select(self.key, "date", *MEASURES), notable, [self.key], "left", counts="input")
+        liquidity = F.when(~F.col("is_constant").eqNullSafe(True), LIQUIDITY.value)
+        rows = marked.select(self.key, "date", LEVERAGE.value, liquidity)
+        return rows.toDF("unique_id", "ds", *self.dataset_names).dropna(how="all", subset=list(self.dataset_names))
+
+    def datasets(self, rows: DataFrame | None = None) -> dict[str, DataFrame]:
+        """The two datasets by name, from :meth:`both_ratios` or from ``rows`` that were made of it."""
+        rows = self.both_ratios() if rows is None else rows
+        return {
+            name: rows.where(F.isnotnull(ratio)).select("unique_id", "ds", F.col(ratio).alias("y"))
+            for ratio, name in self.dataset_names.items()
+        }
+
+    def stacked(self) -> StackedDatasets:
+        def per_dataset(**fields: Callable[[str], Column]) -> Column:
+            def entry(ratio: str, name: str) -> Column:
+                return F.struct(F.lit(name).alias("dataset"), *[of(ratio).alias(field) for field, of in fields.items()])
+
+            return F.array(*[entry(*item) for item in self.dataset_names.items()])
+
+        rows = self.both_ratios().select("unique_id", "ds", F.inline(per_dataset(y=F.col))).where(F.isnotnull("y"))
+        totals = per_dataset(
+            n_series=lambda ratio: F.count_if(F.col(f"final_{ratio}") > 0),
+            n_rows=lambda ratio: F.sum(f"final_{ratio}"),
+            low=lambda ratio: F.min(F.when(F.col(f"final_{ratio}") > 0, F.col(f"low_{ratio}"))),
+            high=lambda ratio: F.max(F.when(F.col(f"final_{ratio}") > 0, F.col(f"high_{ratio}"))),
+        )
+        extents = self.summary.rows.agg(totals.alias("totals")).select(F.inline("totals"))
+        return StackedDatasets(list(self.dataset_names.values()), rows, extents)
+
+    def summarise(self) -> DataFrame:
+        """Per series: its rows at each cleaning stage, the extremes of its ratios, and whether its liquidity is constant."""
+        leverage, liquidity = (F.when(self.publishable, ratio.value) for ratio in _RATIOS)
+        return self.balances.groupBy(self.key).agg(
+            F.count("*").alias("input"),
+            F.count_if(LEVERAGE.guard).alias("guarded_leverage"),
+            F.count_if(LEVERAGE.is_valid).alias("valid_leverage"),
+            F.count(leverage).alias("final_leverage"),
+            F.min(leverage).alias("low_leverage"),
+            F.max(leverage).alias("high_leverage"),
+            F.count_if(LIQUIDITY.guard).alias("guarded_liquidity"),
+            F.count(liquidity).alias("cleaned_liquidity"),
+            never_changes(liquidity).alias("is_constant"),
+            F.when(never_changes(liquidity), 0).otherwise(F.count(liquidity)).alias("final_liquidity"),
+            F.min(liquidity).alias("low_liquidity"),
+            F.max(liquidity).alias("high_liquidity"),
+        )
+
+
+def bank_level(panel: DataFrame) -> Level:
+    return Level("bank", panel, "rssdid", F.isnotnull("rssdid") & F.isnotnull("date"))
+
+
+def holding_level(panel: DataFrame) -> Level:
+    """Stores the sums, so that the panel is consolidated only once."""
+    return Level("holding", stage(parent_sums(panel)), "bhcid", has_parent())
+
+
+def at_both_levels(panel: DataFrame, action: Callable[[Level], Result]) -> list[Result]:
+    """Run an action for banks and for holding companies, side by side."""
+    return run_concurrently(panel.sparkSession, [lambda: action(bank_level(panel)), lambda: action(holding_level(panel))])
 
 
 def ratio_datasets(panel: DataFrame) -> dict[str, DataFrame]:
     """All four datasets by name."""
-    levels = [lambda: bank_datasets(panel), lambda: holding_datasets(stage(holding_sums(panel)))]
-    banks, holdings = run_concurrently(panel.sparkSession, levels)
+    banks, holdings = at_both_levels(panel, Level.datasets)
     return banks | holdings
 
 
@@ -93,32 +182,19 @@ def removed_constant_series(panel: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_funnel(panel: DataFrame, sums: DataFrame | None = None) -> DataFrame:
-    """Rows left after each cleaning stage of every dataset, as ``(dataset, stage, n)``.
+def cleaning_funnel(panel: DataFrame) -> DataFrame:
+    """Rows left after each cleaning stage of every dataset, as ``(dataset, stage, n)``, in one pass per level."""
+    holdings = Level("holding", parent_sums(panel), "bhcid", has_parent())
+    return funnel_of(bank_level(panel).summarise(), holdings.summarise())
 
-    One pass per level gives all of its stages. A caller that has stored the :func:`parent_sums` passes them in.
-    """
-    banks = _count_by_series(panel, "rssdid", F.isnotnull("rssdid") & F.isnotnull("date"))
-    holdings = _count_by_series(parent_sums(panel) if sums is None else sums, "bhcid", has_parent())
+
+def funnel_of(bank_summary: DataFrame, holding_summary: DataFrame) -> DataFrame:
+    """The :func:`cleaning_funnel` from the summaries of the two levels."""
     bank_stages = _ratio_stages("bank") | {
         ("cohorts", "observations"): F.sum("valid_leverage"),
         ("cohorts", "banks"): F.count_if(F.isnotnull("rssdid") & (F.col("valid_leverage") > 0)),
     }
-    return _as_stages(banks, bank_stages).union(_as_stages(holdings, _ratio_stages("holding")))
-
-
-def _count_by_series(balances: DataFrame, key: str, publishable: Column) -> DataFrame:
-    valid_leverage = LEVERAGE.is_valid
-    liquidity = F.when(publishable, LIQUIDITY.value)
-    return balances.groupBy(key).agg(
-        F.count("*").alias("input"),
-        F.count_if(LEVERAGE.guard).alias("guarded_leverage"),
-        F.count_if(valid_leverage).alias("valid_leverage"),
-        F.count_if(valid_leverage & publishable).alias("final_leverage"),
-        F.count_if(LIQUIDITY.guard).alias("guarded_liquidity"),
-        F.count(liquidity).alias("cleaned_liquidity"),
-        never_changes(liquidity).alias("is_constant"),
-    )
+    return _as_stages(bank_summary, bank_stages).union(_as_stages(holding_summary, _ratio_stages("holding")))
 
 
 def _ratio_stages(level: str) -> dict[tuple[str, str], Column]:
@@ -131,7 +207,7 @@ def _ratio_stages(level: str) -> dict[tuple[str, str], Column]:
         (liquidity, "guarded"): F.sum("guarded_liquidity"),
         (liquidity, "cleaned"): F.sum("cleaned_liquidity"),
         (liquidity, "constant_series"): F.count_if("is_constant"),
-        (liquidity, "final"): F.sum(F.when(~F.col("is_constant"), F.col("cleaned_liquidity"))),
+        (liquidity, "final"): F.sum("final_liquidity"),
     }
 
 

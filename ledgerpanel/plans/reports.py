@@ -14,13 +14,13 @@ from ledgerpanel.functions.ratios import LEVERAGE, LEVERAGE_CAP
 from ledgerpanel.operators import statistics
 from ledgerpanel.operators.histogram import histogram
 from ledgerpanel.operators.joins import complete_grid, stack, union_all
-from ledgerpanel.operators.ranking import ordinal_rank
+from ledgerpanel.operators.series import StackedDatasets
 from ledgerpanel.plans.cohorts import COHORT_DATASETS
 from ledgerpanel.plans.ratios import RATIO_DATASETS
 from ledgerpanel.schemas import SERIES
 from ledgerpanel.sources.datasets import scan_datasets
 from ledgerpanel.sources.parquet import replace_parquet
-from ledgerpanel.workspace import run_concurrently
+from ledgerpanel.workspace import pin, run_concurrently
 
 Datasets = Mapping[str, DataFrame]
 
@@ -38,35 +38,40 @@ def dataset_preview(datasets: Datasets, n_rows: int = 5) -> DataFrame:
     return heads.select("dataset", row_no.alias("row_no"), *SERIES.names).join(sizes, "dataset")
 
 
-def series_profile(datasets: Datasets) -> DataFrame:
+def series_profile(datasets: Datasets | StackedDatasets) -> DataFrame:
     """One row per dataset, empty ones included: series, rows, date range and the exact distribution of ``y``."""
-    profiles = statistics.series_profile(stack(datasets), ["dataset"])
-    return complete_grid(profiles, [], "dataset", list(datasets)).fillna({"n_series": 0, "n_rows": 0})
+    stacked = StackedDatasets.of(datasets)
+    described = statistics.describe(stacked.rows, "y", ["dataset"], ranges_of=["ds"])
+    profiles = stacked.extents.select("dataset", "n_series").join(described, "dataset")
+    return complete_grid(profiles, [], "dataset", stacked.names).fillna({"n_series": 0, "n_rows": 0})
 
 
-def cross_section_band(datasets: Datasets) -> DataFrame:
+def cross_section_band(datasets: Datasets | StackedDatasets) -> DataFrame:
     """Per dataset and date: median, mean, spread and sample size, and a band of one spread around the median."""
-    return statistics.with_dispersion_band(statistics.cross_section(stack(datasets), ["dataset"]))
+    return statistics.with_dispersion_band(statistics.cross_section(StackedDatasets.of(datasets).rows, ["dataset"]))
 
 
-def ratio_distributions(datasets: Datasets, bins: int = 100) -> DataFrame:
+def ratio_distributions(datasets: Datasets | StackedDatasets, bins: int = 100) -> DataFrame:
     """A histogram per dataset. Leverage is capped first, or a few banks with almost no equity would set the scale."""
-    capped = {
-        name: series.withColumn("y", clip("y", upper=LEVERAGE_CAP)) if name.endswith(LEVERAGE.name) else series
-        for name, series in datasets.items()
-    }
-    return histogram(stack(capped), "y", "dataset", bins, groups=list(datasets))
+    stacked = StackedDatasets.of(datasets)
+    cap = F.when(F.col("dataset").endswith(LEVERAGE.name), LEVERAGE_CAP)
+    rows = stacked.rows.withColumn("y", clip("y", upper=cap))
+    extremes = stacked.extents.withColumns({end: clip(end, upper=cap) for end in ("low", "high")})
+    return histogram(rows, "y", "dataset", bins, stacked.names, extremes)
 
 
 def chart_table(series: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """A cohort dataset with display ``label``, ``sort_order`` and ``row_no``. An unknown cohort id stops the job."""
+    """A cohort dataset with display ``label``, ``sort_order`` and ``row_no``. An unknown cohort id stops the job.
+
+    The dataset has one row per cohort and report date however many banks there are, so one task numbers them.
+    """
     labelled = series.withColumns(
         {
             "label": map_labels("unique_id", dict(zip(labels, DISPLAY_NAMES))),
             "sort_order": label_position("unique_id", labels),
         }
     )
-    return ordinal_rank(labelled, ["sort_order", "ds"]).select(*labelled.columns, F.col("rank").alias("row_no"))
+    return labelled.withColumn("row_no", F.row_number().over(Window.orderBy("sort_order", "ds")).cast("long"))
 
 
 def write_chart_tables(datasets: Datasets, out_dir: str) -> DataFrame:
@@ -75,7 +80,8 @@ def write_chart_tables(datasets: Datasets, out_dir: str) -> DataFrame:
 
     def write(scheme: str) -> DataFrame:
         table = stack({scheme: chart_table(datasets[COHORT_DATASETS[scheme]], SCHEME_LABELS[scheme])}, "chart")
-        return replace_parquet(table.orderBy("row_no"), f"{out_dir}/charts/{scheme}")
+        # Computing the table first means that an unknown cohort leaves the earlier chart in place.
+        return replace_parquet(pin(table.orderBy("row_no")).rows, f"{out_dir}/charts/{scheme}")
 
     return union_all(run_concurrently(spark, [partial(write, scheme) for scheme in COHORT_DATASETS]))
 

@@ -105,29 +105,32 @@ def refresh_ratio_datasets(panel: DataFrame, winners: Pinned, store_dir: str) ->
     """Replace the stored ratio series that winning amendments to ``panel`` touch, and return all stored rows.
 
     Whole series are recomputed, because one filing can make a series constant or stop it being so. A moved bank
-    touches both its old and its new holding company.
+    touches both its old and its new holding company. The panel is read once for the banks and once for the companies.
     """
     spark = panel.sparkSession
 
-    def merged_rows_of(touched: Pinned) -> DataFrame:
-        filed = join_lookup(panel.select(*CORE_PANEL.names), touched, touched.rows.columns, "left_semi")
-        return apply_amendments(filed, winners)
+    def filings_of(touched: Pinned) -> DataFrame:
+        return join_lookup(panel.select(*CORE_PANEL.names), touched, touched.rows.columns, "left_semi")
+
+    def replace_series(touched: Pinned, level: ratios.Level) -> None:
+        datasets = level.datasets()
 
-    def replace_series(touched: Pinned, datasets: Mapping[str, DataFrame]) -> None:
         def replace_in(name: str) -> None:
             dataset_table(spark, store_dir, name).append(datasets[name], clearing=touched.rows.toDF("unique_id"))
 
         map_concurrently(spark, replace_in, datasets)
 
+    banks = pin(winners.rows.select("rssdid").distinct())
+    bank_filings = stage(filings_of(banks))
+
     def refresh_banks() -> None:
-        touched = pin(winners.rows.select("rssdid").distinct())
-        replace_series(touched, ratios.bank_datasets(stage(merged_rows_of(touched))))
+        replace_series(banks, ratios.bank_level(apply_amendments(bank_filings, winners)))
 
     def refresh_holdings() -> None:
-        old_parents = join_lookup(panel, winners.select(*FILING_KEY), FILING_KEY, "left_semi").select("bhcid")
+        old_parents = join_lookup(bank_filings, winners.select(*FILING_KEY), FILING_KEY, "left_semi").select("bhcid")
         new_parents = winners.rows.where(~F.col("withdrawn")).select("bhcid")
-        touched = pin(old_parents.union(new_parents).where(ratios.has_parent()).distinct())
-        replace_series(touched, ratios.holding_datasets(stage(ratios.holding_sums(merged_rows_of(touched)))))
+        parents = pin(old_parents.union(new_parents).where(ratios.has_parent()).distinct())
+        replace_series(parents, ratios.holding_level(apply_amendments(filings_of(parents), winners)))
 
     run_concurrently(spark, [refresh_banks, refresh_holdings])
     return stack(read_datasets(spark, store_dir, ratios.RATIO_DATASETS))

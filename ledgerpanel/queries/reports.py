@@ -19,17 +19,18 @@ def dataset_preview(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise both bank-level datasets, with exact quartiles."""
-    return reports.series_profile(ratios.bank_datasets(inputs.panel(spark, data_dir)))
+    return reports.series_profile(ratios.bank_level(inputs.panel(spark, data_dir)).stacked())
 
 
 def cross_section_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the median, mean, spread and sample size of both bank-level datasets by date."""
-    return reports.cross_section_band(ratios.bank_datasets(inputs.panel(spark, data_dir)))
+    return reports.cross_section_band(ratios.bank_level(inputs.panel(spark, data_dir)).stacked())
 
 
 def ratio_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each ratio dataset into 100 bins, with leverage capped."""
-    return reports.ratio_distributions(ratios.ratio_datasets(inputs.panel(spark, data_dir)))
+    banks, holdings = ratios.at_both_levels(inputs.panel(spark, data_dir), ratios.Level.stacked)
+    return reports.ratio_distributions(banks + holdings)
 
 
 def ew_chart_table(spark: SparkSession, data_dir: str) -> DataFrame:

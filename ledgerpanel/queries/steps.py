@@ -245,6 +245,11 @@ def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, spread, extremes and exact quartiles of all bank leverage."""
+    return statistics.describe(_leverage(spark, data_dir), "y")
+
+
+def describe_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of bank leverage per calendar year."""
     return statistics.describe(_leverage(spark, data_dir).withColumn("year", F.year("ds")), "y", ["year"])
 
@@ -266,6 +271,11 @@ def clip_upper(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All capped bank leverage counted into 100 bins."""
+    return histograms.histogram(clip_upper(spark, data_dir), "y")
+
+
+def histogram_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped bank leverage counted into 100 bins per calendar year."""
     return histograms.histogram(clip_upper(spark, data_dir).withColumn("year", F.year("ds")), "y", "year")
 

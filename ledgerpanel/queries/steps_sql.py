@@ -81,15 +81,18 @@ HEAD = f"{WITH_PANEL} SELECT * FROM bank_leverage ORDER BY unique_id, ds, y LIMI
 ROW_COUNT = f"{WITH_PANEL} SELECT count(*) AS n_rows, 3 AS n_columns FROM bank_leverage"
 DISTINCT_COUNT = f"{WITH_PANEL} SELECT count(DISTINCT unique_id) AS n_series FROM bank_leverage"
 DATE_RANGE = f"{WITH_PANEL} SELECT min(ds) AS first_ds, max(ds) AS last_ds FROM bank_leverage"
-DESCRIBE = f"""{WITH_PANEL}
-SELECT year(ds)::INTEGER AS year, count(*) AS n_rows, avg(y) AS mean, stddev_samp(y) AS std, min(y) AS min,
-       quantile_cont(y, 0.25) AS q25, median(y) AS median, quantile_cont(y, 0.75) AS q75, max(y) AS max
-FROM bank_leverage GROUP BY ALL
-"""
+_STATISTICS = """count(*) AS n_rows, avg(y) AS mean, stddev_samp(y) AS std, min(y) AS min,
+quantile_cont(y, 0.25) AS q25, median(y) AS median, quantile_cont(y, 0.75) AS q75, max(y) AS max"""
+DESCRIBE = f"{WITH_PANEL} SELECT {_STATISTICS} FROM bank_leverage"
+DESCRIBE_BY_YEAR = f"{WITH_PANEL} SELECT year(ds)::INTEGER AS year, {_STATISTICS} FROM bank_leverage GROUP BY ALL"
 CROSS_SECTION = f"SELECT ds, median, mean, std, count FROM ({CROSS_SECTION_BAND}) WHERE dataset = 'bank_leverage'"
 DISPERSION_BAND = f"SELECT ds, band_low, median, band_high FROM ({CROSS_SECTION_BAND}) WHERE dataset = 'bank_leverage'"
 CLIP_UPPER = f"{WITH_PANEL} SELECT unique_id, ds, least(y, 50) AS y FROM bank_leverage"
 HISTOGRAM = f"""
+WITH capped AS (SELECT 0 AS dataset, y FROM ({CLIP_UPPER}) UNION ALL SELECT 0, NULL), {BIN_COUNTS}
+SELECT * EXCLUDE (dataset) FROM bin_counts
+"""
+HISTOGRAM_BY_YEAR = f"""
 WITH capped AS (SELECT year(ds)::INTEGER AS dataset, y FROM ({CLIP_UPPER})), {BIN_COUNTS}
 SELECT * RENAME (dataset AS year) FROM bin_counts
 """

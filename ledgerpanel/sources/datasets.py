@@ -16,6 +16,8 @@ from ledgerpanel.workspace import map_concurrently
 
 log = logging.getLogger(__name__)
 
+SERIES_ORDER = ("unique_id", "ds")
+
 # Dataset names that are safe as folder names on every file system. Others are stored under their digest.
 _PLAIN_NAME = r"\A[a-z0-9][a-z0-9_.-]{0,99}\z"
 
@@ -23,7 +25,7 @@ _PLAIN_NAME = r"\A[a-z0-9][a-z0-9_.-]{0,99}\z"
 def write_series(series: DataFrame, path: str) -> DataFrame:
     """Store a dataset in place of the earlier one, ordered by id as text, then date, and return the stored rows."""
     series = require_schema(series, SERIES, "the dataset").select(*SERIES.names)
-    return replace_parquet(sort_rows(series, ["unique_id", "ds"]), path)
+    return replace_parquet(sort_rows(series, SERIES_ORDER), path)
 
 
 def write_datasets(datasets: Mapping[str, DataFrame], folder: str) -> None:

@@ -61,6 +61,7 @@ class Pinned:
     n_rows: int
     column_bytes: dict[str, int]
     metrics: dict[str, Any]
+    is_filtered: bool = False
 
     @property
     def n_bytes(self) -> int:
@@ -72,7 +73,7 @@ class Pinned:
 
     def where(self, condition: Column) -> Pinned:
         """Some of the rows. The measurements stay, as upper bounds."""
-        return replace(self, rows=self.rows.where(condition))
+        return replace(self, rows=self.rows.where(condition), is_filtered=True)
 
     def renamed(self, *names: str) -> Pinned:
         sizes = {new: self.column_bytes[old] for old, new in zip(self.rows.columns, names, strict=True)}

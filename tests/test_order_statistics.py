@@ -5,6 +5,7 @@ from itertools import accumulate
 from math import inf, nan
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from ledgerpanel.operators.cohorts import equal_count_cohorts, equal_share_cohor
 from ledgerpanel.operators.histogram import histogram
 from ledgerpanel.operators.quantiles import exact_quantiles, quantile_buckets, with_median_and_mad
 from ledgerpanel.operators.ranking import rank_within, running_sum, sort_rows
+from ledgerpanel.operators.statistics import describe
 from tests.compare import assert_same_rows
 from tests.conftest import AS_IF_HUGE
 from tests.tables import frame
@@ -114,3 +116,24 @@ def test_histogram_counts_follow_the_edges_even_where_edges_coincide(spark):
     values = [1.0, 1.0 + 2**-52, 1.0 + 2**-51]
     for row in histogram(frame(spark, [("a", value) for value in values], SCHEMA), "value", "group").collect():
         assert row["count"] == sum(row.bin_low <= value and (value < row.bin_high or row.bin == 99) for value in values)
+
+
+def test_a_value_far_below_the_total_keeps_its_own_running_total(spark, at_any_size):
+    rows = frame(spark, [(1e-30,), (3e-30,), (1e12,), (None,)], "size double")
+    totals = [row.running_total for row in running_sum(rows, "size", ["size"]).orderBy("rank").collect()]
+    assert totals == pytest.approx([1e-30, 4e-30, 1e12, 1e12], rel=1e-15, abs=0)
+
+
+@pytest.mark.parametrize("size", [1e-301, 1e-21, 0.1, 1.1e40, 1.1e300])
+def test_shares_on_a_threshold_are_exact_at_any_magnitude(spark, at_any_size, size):
+    assert cohorts_in_size_order(spark, equal_share_cohorts, [size] * 40)[:20] == "1" * 10 + "2" * 10
+
+
+@pytest.mark.parametrize("values", [np.random.default_rng(0).lognormal(size=500) - 1, [7.0, 7.0], [3.0], []])
+def test_a_whole_table_is_described_and_binned_as_by_pandas_and_numpy(spark, at_any_size, values):
+    rows = frame(spark, [(value,) for value in [*values, None, nan]], "value double")
+    described = [None if np.isnan(number) else number for number in pd.Series(values, dtype=float).describe()]
+    assert_same_rows(describe(rows, "value"), [described])
+    counts, edges = np.histogram(values, bins=20)
+    expected = [(number, edges[number], edges[number + 1], int(count)) for number, count in enumerate(counts)]
+    assert_same_rows(histogram(rows, "value", bins=20), expected)
