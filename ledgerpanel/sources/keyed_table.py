@@ -1,15 +1,17 @@
 """A Parquet table whose rows can be replaced by key, atomically and at a cost that follows the change.
 
-Parquet files cannot be edited, and overwriting a folder is not atomic. So each write adds a numbered folder: either a
-``snapshot`` of the whole table or a ``change`` to it. A folder counts once Spark has marked it with ``_SUCCESS``,
-so a stopped write leaves the earlier state readable. Folders before the newest snapshot are no longer read, and are
-left for the storage's own retention rules to remove.
+Parquet files cannot be edited, and overwriting a folder is not atomic. So each write adds a numbered folder: a
+``snapshot`` of the whole table, a ``change`` to it, or a ``compaction`` that absorbs the changes so far. A folder counts
+once Spark has marked it with ``_SUCCESS``, so a stopped write leaves the earlier state readable. Superseded files are no
+longer read, and are left for the storage's own retention rules to remove.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +22,31 @@ from ledgerpanel.schemas import BOOLEAN, LONG, struct_of
 from ledgerpanel.sources import folders
 from ledgerpanel.sources.parquet import is_complete, replace_parquet
 
-_FOLDER = re.compile(r"(\d{10})-(snapshot|change)")
+_FOLDER = re.compile(r"(\d{10})-(snapshot|compaction|change)")
+_BUCKET = re.compile(r"bucket=(\d+)")
 
 # Stored beside each row: whether it removes the key's earlier rows, whether it is data itself, and when it was written.
 _MARKS = struct_of(_clears_key=BOOLEAN, _is_row=BOOLEAN, _version=LONG)
 
 
+class _Part(NamedTuple):
+    """What one write stored for one bucket."""
+
+    version: int
+    kind: str
+    bucket: int
+    path: str
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A key may hold any number of rows. Rows with a null in their key are kept and never replaced.
 
     Writes take an optional ``version``. Writing a version that is already stored does nothing, which makes a repeated
     streaming batch harmless. The table expects one writer at a time.
+
+    Keys are hashed into ``n_buckets``, a number that is fixed for the table's life. A reader may open only some
+    buckets, and after ``max_changes`` changes only the buckets that they touched are rewritten.
     """
 
     spark: SparkSession
@@ -39,20 +54,26 @@ class KeyedTable:
     schema: T.StructType
     keys: tuple[str, ...]
     max_changes: int = 32
+    n_buckets: int = 1
+
+    def bucket(self) -> Column:
+        """The bucket of a row's key."""
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.n_buckets)).cast("int")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those as they were before a version was written."""
-        current = self._current_folders(before)
+    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those as they were before a version was written. Only the given ``buckets`` are opened."""
+        current = [part for part in self._current_parts(before) if buckets is None or part.bucket in buckets]
         rows = self._scan(current).where("_is_row")
-        if len(current) > 1:
-            clearings = self._scan(current[1:]).where("_clears_key")
+        oldest = min((part.version for part in current), default=0)
+        if changes := [part for part in current if part.kind == "change" and part.version > oldest]:
+            clearings = self._scan(changes).where("_clears_key")
             last_cleared = clearings.groupBy(*self.keys).agg(F.max("_version").alias("_cleared_in"))
             rows = join_lookup(rows, last_cleared, self.keys, "left")
             rows = rows.where(F.col("_version") >= F.zeroifnull("_cleared_in"))
         return rows.select(*self.schema.names)
 
     def exists(self) -> bool:
-        return bool(self._current_folders())
+        return any(is_complete(self.spark, self._folder(*version)) for version in self._versions())
 
     def has(self, version: int) -> bool:
         return is_complete(self.spark, self._folder(version, "change"))
@@ -78,38 +99,60 @@ class KeyedTable:
         if self.has(version):
             return
         self._write(change, version, "change")
-        if len(self._current_folders()) > self.max_changes:
-            self._write(self._mark(self.read(), clears_key=False, is_row=True), version, "snapshot")
+        changes = [part for part in self._current_parts() if part.kind == "change"]
+        if len({part.version for part in changes}) > self.max_changes:
+            self._compact({part.bucket for part in changes}, version)
+
+    def _compact(self, buckets: set[int], version: int) -> None:
+        rows = self._mark(self.read(buckets=buckets), clears_key=False, is_row=True)
+        # A placeholder gives a bucket its folder even if no row is left in it.
+        placeholders = self.spark.range(1).select(F.explode(F.lit(sorted(buckets))).alias("bucket"))
+        self._write(rows.unionByName(placeholders, allowMissingColumns=True), version, "compaction")
 
     def _mark(self, rows: DataFrame, clears_key: bool, is_row: Column | bool) -> DataFrame:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema if field.name in rows.columns]
-        return rows.select(*columns, F.lit(clears_key).alias("_clears_key"), F.lit(is_row).alias("_is_row"))
+        marked = rows.select(*columns, F.lit(clears_key).alias("_clears_key"), F.lit(is_row).alias("_is_row"))
+        return marked.withColumn("bucket", self.bucket())
 
     def _write(self, marked: DataFrame, version: int, kind: str) -> None:
-        stored = marked.withColumn("_version", F.lit(version).cast("long")).select(*self.schema.names, *_MARKS.names)
-        replace_parquet(stored, self._folder(version, kind))
+        by_bucket = ["bucket"] if self.n_buckets > 1 else []
+        stored = marked.withColumn("_version", F.lit(version).cast("long"))
+        stored = stored.select(*self.schema.names, *_MARKS.names, *by_bucket)
+        # Rebalancing gathers a small bucket into one file, and still splits a large one over tasks.
+        replace_parquet(stored.hint("rebalance", "bucket") if by_bucket else stored, self._folder(version, kind), by_bucket)
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(struct_of(*self.schema, *_MARKS)).parquet(*paths)
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        return self.spark.read.schema(struct_of(*self.schema, *_MARKS)).parquet(*[part.path for part in parts])
 
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:010d}-{kind}"
 
     def _versions(self) -> list[tuple[int, str]]:
-        """Every folder, finished or not, newest first. A snapshot is newer than the change it absorbs."""
+        """Every folder, finished or not, newest first. A compaction is newer than the change it absorbs."""
         matches = map(_FOLDER.fullmatch, folders.list_names(self.spark, self.path))
         return sorted(((int(match[1]), match[2]) for match in matches if match), reverse=True)
 
     def _next_version(self) -> int:
         return max((version for version, _ in self._versions()), default=-1) + 1
 
-    def _current_folders(self, before: int | None = None) -> list[str]:
-        """The newest finished snapshot, if any, and the finished changes after it, oldest first."""
-        current = []
+    def _current_parts(self, before: int | None = None) -> list[_Part]:
+        """The finished changes that nothing has absorbed yet, and for each bucket the newest full copy before them."""
+        current, copied = [], set()
         for version, kind in self._versions():
-            folder = self._folder(version, kind)
-            if (before is None or version < before) and is_complete(self.spark, folder):
-                current.insert(0, folder)
-                if kind == "snapshot":
-                    break
+            is_superseded = bool(copied) and kind == "change"
+            is_too_new = before is not None and version >= before
+            if is_superseded or is_too_new or not is_complete(self.spark, self._folder(version, kind)):
+                continue
+            parts = [part for part in self._parts(version, kind) if part.bucket not in copied]
+            current += parts
+            copied |= {part.bucket for part in parts if kind != "change"}
+            if kind == "snapshot" or len(copied) == self.n_buckets:
+                break
         return current
+
+    def _parts(self, version: int, kind: str) -> list[_Part]:
+        folder = self._folder(version, kind)
+        if self.n_buckets == 1:
+            return [_Part(version, kind, 0, folder)]
+        matches = map(_BUCKET.fullmatch, folders.list_names(self.spark, folder))
+        return [_Part(version, kind, int(match[1]), f"{folder}/{match[0]}") for match in matches if match]

@@ -41,12 +41,13 @@ class LatestAmendmentStream(StreamJob):
     def transform(self, feed: DataFrame) -> DataFrame:
         # An amendment without a filing forms a group of its own, so that it reaches the quarantine whole.
         stray_id = F.when(~names_a_filing(), F.col("amendment_id")).alias("stray_id")
-        stray_remark = F.when(~names_a_filing(), F.col("remark")).alias("remark")
+        stray_remark = F.when(~names_a_filing(), F.col("remark"))
         return (
-            feed.mapInArrow(_without_nearby_copies, feed.schema)
+            feed.withColumn("remark", stray_remark)
+            .mapInArrow(_without_nearby_copies, feed.schema)
             .dropDuplicates(["amendment_id"])
             .groupBy(*FILING_KEY, stray_id)
-            .agg(latest_version(stray_remark).alias("winner"), F.count("*").alias("n_amendments"))
+            .agg(latest_version("remark").alias("winner"), F.count("*").alias("n_amendments"))
             .select(*FILING_KEY, "winner.*", "n_amendments")
         )
 

@@ -15,7 +15,7 @@ from ledgerpanel.plans.ratios import has_parent, ratio_series
 from ledgerpanel.schemas import CORE_PANEL, DATE, DOUBLE, LONG, SERIES, STRING, struct_of
 from ledgerpanel.sources.keyed_table import KeyedTable
 from ledgerpanel.sources.parquet import is_complete, replace_parquet
-from ledgerpanel.streaming.job import StreamJob, append_batch, read_batches
+from ledgerpanel.streaming.job import StreamJob
 from ledgerpanel.workspace import Pinned, pin, run_concurrently
 
 COUNTED_SERIES = struct_of(unique_id=STRING, ds=DATE, n_rows=LONG, y=DOUBLE)
@@ -59,35 +59,38 @@ class BankLiquidityStream(StreamJob):
 
     ``banks`` holds each bank's count and extremes. Rows of banks that have not varied yet wait in ``held``, a table
     rather than per-key state, since one bank may repeat a value without limit. Once a bank varies it never needs
-    another update, and its new rows go straight to ``bank_liquidity``.
+    another update, and its new rows go straight to ``bank_liquidity``. A batch opens only the buckets of ``banks``
+    that its own banks are in, and those of ``held`` that it releases rows from.
     """
 
     feed_schema = CORE_PANEL
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(self, spark: SparkSession, out_dir: str, n_buckets: int = 16):
         super().__init__(spark, out_dir)
         summary = struct_of(unique_id=STRING, n_rows=LONG, lowest=DOUBLE, highest=DOUBLE)
-        self.banks = KeyedTable(spark, f"{out_dir}/banks", summary, ("unique_id",))
+        self.banks = KeyedTable(spark, f"{out_dir}/banks", summary, ("unique_id",), n_buckets=n_buckets)
+        self.held = KeyedTable(spark, f"{out_dir}/held", SERIES, ("unique_id",), n_buckets=n_buckets)
         self.dataset = KeyedTable(spark, f"{out_dir}/bank_liquidity", SERIES, ("unique_id",))
-        self.held_dir = f"{out_dir}/held"
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return ratio_series(feed, "rssdid", LIQUIDITY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        banks = pin(self._advance(batch, batch_id))
         was_withheld, is_withheld = _withheld("earlier_"), _withheld()
+        is_released = was_withheld & ~is_withheld
+        banks = pin(self._advance(batch, batch_id), releasing=F.collect_set(F.when(is_released, self.held.bucket())))
 
-        arrived = join_lookup(batch, banks, ["unique_id"])
-        held = read_batches(self.spark, self.held_dir, SERIES, before=batch_id)
-        released = join_lookup(held, banks.where(was_withheld & ~is_withheld).select("unique_id"), ["unique_id"])
+        arrived = join_lookup(batch, banks, ["unique_id"], counts="n_rows")
+        held = self.held.read(before=batch_id, buckets=banks.metrics["releasing"])
+        released = join_lookup(held, banks.where(is_released).select("unique_id"), ["unique_id"])
         to_publish = arrived.where(~is_withheld).select(*SERIES.names).unionByName(released)
         to_retract = banks.rows.where(is_withheld & ~was_withheld)
         to_hold = arrived.where(~_varies()).select(*SERIES.names)
+        to_forget = banks.rows.where(_varies() & ~_varies("earlier_") & F.isnotnull("earlier_n_rows"))
 
         writes = [
             partial(self.dataset.append, to_publish, clearing=to_retract, version=batch_id),
-            partial(append_batch, to_hold, self.held_dir, batch_id),
+            partial(self.held.append, to_hold, clearing=to_forget, version=batch_id),
             partial(self.banks.upsert, banks.rows.where(~_varies("earlier_")), version=batch_id),
         ]
         run_concurrently(self.spark, writes)
@@ -97,12 +100,13 @@ class BankLiquidityStream(StreamJob):
 
     def _advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """For each bank in the batch, its summary now and, under ``earlier_`` names, before the batch."""
-        arrived = batch.groupBy("unique_id").agg(
+        summaries = batch.groupBy("unique_id").agg(
             F.count("*").alias("n_rows"), F.min("y").alias("lowest"), F.max("y").alias("highest")
         )
-        stored = self.banks.read(before=batch_id)
+        arrived = pin(summaries, buckets=F.collect_set(self.banks.bucket()))
+        stored = self.banks.read(before=batch_id, buckets=arrived.metrics["buckets"])
         earlier = stored.toDF("unique_id", "earlier_n_rows", "earlier_lowest", "earlier_highest")
-        return arrived.join(earlier, "unique_id", "left").withColumns(
+        return arrived.rows.join(earlier, "unique_id", "left").withColumns(
             {
                 "n_rows": F.col("n_rows") + F.zeroifnull("earlier_n_rows"),
                 "lowest": F.least("lowest", "earlier_lowest"),

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +60,18 @@ def test_changes_are_folded_into_snapshots_without_losing_history(table, rows):
     for before in (3, 4, 6):
         added = [(f"k{number}", number) for number in range(before)]
         assert_same_rows(table.read(before), [("latest", before - 1), *added])
+
+
+def test_buckets_are_read_alone_and_only_touched_ones_are_compacted(table, rows):
+    table = replace(table, n_buckets=8, max_changes=1)
+    table.overwrite(rows(("a", 1), ("b", 2), ("c", 3)))
+    bucket_of = dict(table.read().select("key", table.bucket()).collect())
+    assert len(set(bucket_of.values())) == 3
+    untouched_files = table.read(buckets=[bucket_of["c"]]).inputFiles()
+
+    for key, value in [("a", 4), ("a", None), ("b", 5), ("b", 6)]:
+        table.upsert(rows((key, value)), keep=F.isnotnull("value"))
+    assert_same_rows(table.read(), [("b", 6), ("c", 3)])
+    assert_same_rows(table.read(before=2), [("a", 4), ("b", 2), ("c", 3)])
+    assert table.read(buckets=[bucket_of["c"]]).inputFiles() == untouched_files
+    assert not any("-change" in path for path in table.read().inputFiles())

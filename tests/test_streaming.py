@@ -1,6 +1,7 @@
 """Streams fed a batch at a time, with restarts and crashes between batches. All rows and archives are made up."""
 
 import os
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 from math import nan
@@ -10,7 +11,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerpanel.plans.ratios import holding_leverage
-from ledgerpanel.schemas import CORE_PANEL
+from ledgerpanel.schemas import CORE_PANEL, SERIES
+from ledgerpanel.sources.keyed_table import KeyedTable
 from ledgerpanel.streaming.amendments import LatestAmendmentStream
 from ledgerpanel.streaming.datasets import BankLiquidityStream, CohortLeverageStream, HoldingLeverageStream
 from ledgerpanel.streaming.ingest import ArchiveIngestStream, BankLeverageStream, LandingFolderStream
@@ -148,3 +150,23 @@ def test_a_watching_stream_picks_up_new_files_and_survives_compaction(spark, out
             assert_same_rows(job.read(), [("9", MAR, count, 10)])
     finally:
         query.stop()
+
+
+def test_a_batch_about_one_bank_reads_only_that_banks_bucket_and_forgets_released_rows(
+    spark, out_dir, monkeypatch
+):
+    job = BankLiquidityStream(spark, out_dir)
+    job.store(frame(spark, [(str(bank), day, 0.5) for bank in range(200) for day in (MAR, JUN)], SERIES), 0)
+
+    rows_opened, scan = Counter(), KeyedTable._scan
+
+    def counting_scan(table, parts):
+        rows_opened[os.path.basename(table.path)] += scan(table, parts).count()
+        return scan(table, parts)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_scan", counting_scan)
+        job.store(frame(spark, [("7", SEP, 0.3)], SERIES), 1)
+    assert 0 < rows_opened["banks"] < 200 / 8 and 0 < rows_opened["held"] < 400 / 8
+    assert_same_rows(job.read(), [("7", MAR, 0.5), ("7", JUN, 0.5), ("7", SEP, 0.3)])
+    assert job.held.read().count() == 398
