@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerpanel.functions.numbers import clip
-from ledgerpanel.functions.quarters import quarter_end
+from ledgerpanel.functions.quarters import QUARTERS_PER_YEAR, quarter_end
+from ledgerpanel.operators.joins import join_lookup
 from ledgerpanel.operators.smoothing_models import select_and_forecast
-from ledgerpanel.operators.time_series import histories, hold_out, in_time
+from ledgerpanel.operators.time_series import histories, hold_out, in_time, quarters_ago
 from ledgerpanel.schemas import DOUBLE, LONG, STRING, struct_of
 from ledgerpanel.workspace import stage
 
@@ -22,52 +23,151 @@ INTERVAL_LEVELS = (80, 95)
 # A point this many typical steps beyond both its neighbours is taken for a reporting error.
 SPIKE_STEPS = 10
 
+# Two peaks a year apart are one season if neither is more than this many times as high as the other.
+_SEASON_FACTOR = 3
+# Fewer errors than this say too little about their own tail to calibrate an interval.
+_LEAST_REHEARSALS = 40
 # Series fitted together: enough to amortise NumPy's overhead, few enough for the states to stay in cache.
 _SERIES_PER_BLOCK = 256
 _FITTED = struct_of(n_points=LONG, model=STRING, freedom=LONG, step=LONG, quarter=LONG, mean=DOUBLE, std_error=DOUBLE)
 
 
-def auto_forecast(points: DataFrame, keys: Sequence[str], horizon: int = 8, floor: float = -math.inf) -> DataFrame:
+def auto_forecast(
+    points: DataFrame,
+    keys: Sequence[str],
+    horizon: int = 8,
+    floor: float = -math.inf,
+    in_logs: Column | bool = False,
+    calibrate_by: Sequence[str] | None = None,
+    spike_steps: float = SPIKE_STEPS,
+) -> DataFrame:
     """Forecast the ``horizon`` quarters after each series' last point with the model that suits it best.
 
     Each series chooses among a plain level, a linear or damped trend and a seasonal pattern. Gaps are skipped, not
     filled. Forecasts and their 80% and 95% intervals never fall below ``floor``; a single point gets no interval.
+
+    ``in_logs``, a condition on the keys, picks series of values from 0 upward to be fitted as log(1 + y).
+    ``calibrate_by`` widens the intervals of each such group as far as its errors on the latest known quarters demand.
+    ``n_flattened`` counts the points that :func:`flatten_spikes` moved; an infinite ``spike_steps`` moves none.
+    """
+    scaled = points.withColumn("y", F.when(F.lit(in_logs), F.log1p("y")).otherwise(F.col("y")))
+    if calibrate_by is None:
+        fitted = _fit(scaled, keys, horizon, spike_steps)
+    else:
+        fitted = _fit_and_calibrate(scaled, keys, horizon, spike_steps, calibrate_by)
+
+    def restored(value: Column) -> Column:
+        return clip(F.when(F.lit(in_logs), F.expm1(value)).otherwise(value), floor)
+
+    bounds = [
+        restored(F.col("mean") + sign * F.col(f"width_{level}")).alias(f"{side}_{level}")
+        for level in INTERVAL_LEVELS
+        for side, sign in (("lower", -1), ("upper", 1))
+    ]
+    described = [quarter_end("quarter").alias("ds"), "horizon", "model", "n_points", "n_flattened"]
+    return fitted.select(*keys, *described, restored(F.col("mean")).alias("forecast"), *bounds)
+
+
+def backtest(points: DataFrame, keys: Sequence[str], by: Sequence[str], horizon: int = 8, **options) -> DataFrame:
+    """Hide each series' last ``horizon`` quarters, forecast them, and score the result per ``by`` group and horizon.
+
+    This is a harsh test where series end for a reason, as a failing bank's does. ``options`` go to :func:`auto_forecast`.
+    """
+    return _score(hold_out(points, keys, horizon), keys, by, horizon, options)
+
+
+def rolling_backtest(
+    points: DataFrame, keys: Sequence[str], by: Sequence[str], horizon: int = 8, every: int = 20, **options
+) -> DataFrame:
+    """Like :func:`backtest`, but forecast from calendar dates ``every`` so many quarters apart, as a user would have."""
+    quarter, trial = F.col("quarter"), [*keys, "origin"]
+    origins = F.collect_list(F.when(quarter % every == every - 1, quarter)).over(Window.partitionBy(*keys))
+    marked = (
+        points.withColumn("origins", origins)
+        .select(*points.columns, F.explode("origins").alias("origin"))
+        .where(quarter <= F.col("origin") + horizon)
+        .withColumn("is_test", quarter > F.col("origin"))
+        .withColumn("last_known", F.max(F.when(quarter == F.col("origin"), F.col("y"))).over(Window.partitionBy(*trial)))
+    )
+    if options.get("calibrate_by") is not None:
+        # What is known at one origin must not calibrate the forecasts from an earlier one.
+        options["calibrate_by"] = [*options["calibrate_by"], "origin"]
+    return _score(marked, trial, by, horizon, options)
+
+
+def flatten_spikes(points: DataFrame, keys: Sequence[str], steps: float = SPIKE_STEPS) -> DataFrame:
+    """Move an isolated spike onto its nearer neighbour; one such point would otherwise dominate a least-squares fit.
+
+    A peak that recurs in the same quarter of the year before or after is a season, and stays. A lasting jump has a
+    neighbour on its own level and stays too. So does the last point, which may be the start of one.
     """
-    series = histories(flatten_spikes(points, keys), keys)
+    y, excess, history = F.col("y"), F.col("excess"), in_time(keys)
+    before = F.coalesce(F.lag(y).over(history), F.lead(y, 2).over(history))
+    after = F.lead(y).over(history)
+    between_neighbours = F.when(before.isNotNull() & after.isNotNull(), _middle_of(before, y, after))
+    stands_out = F.abs(excess) > steps * F.median("step").over(Window.partitionBy(*keys))
+
+    def recurs(quarters: int) -> Column:
+        alike = F.try_divide(quarters_ago(excess, quarters, keys), excess).between(1 / _SEASON_FACTOR, _SEASON_FACTOR)
+        return alike.eqNullSafe(True)
+
+    is_spike = stands_out & ~recurs(QUARTERS_PER_YEAR) & ~recurs(-QUARTERS_PER_YEAR)
+    return (
+        points.withColumns({"middle": between_neighbours, "step": F.abs(after - y)})
+        .withColumn("excess", y - F.col("middle"))
+        .withColumn("y", F.when(is_spike, F.col("middle")).otherwise(y))
+        .drop("middle", "step", "excess")
+    )
+
+
+def _fit(points: DataFrame, keys: Sequence[str], horizon: int, spike_steps: float) -> DataFrame:
+    """Per series and coming quarter: the ``mean`` and, for each level, the ``width_<level>`` to either side of it."""
+    flattened = flatten_spikes(points.withColumn("reported", F.col("y")), keys, spike_steps)
+    n_flattened = F.count_if(F.col("y") != F.col("reported")).over(Window.partitionBy(*keys))
+    carried = [*keys, "n_flattened"]
+    series = histories(flattened.withColumn("n_flattened", n_flattened), carried)
     series = series.withColumn("span", F.array_max("quarters") - F.array_min("quarters") + 1)
 
     def forecast_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             longest_first = batch.sort_by([("span", "descending")])
             for start in range(0, len(batch), _SERIES_PER_BLOCK):
-                yield _forecast_block(longest_first.slice(start, _SERIES_PER_BLOCK), keys, horizon)
+                yield _forecast_block(longest_first.slice(start, _SERIES_PER_BLOCK), carried, horizon)
 
-    bounds = [
-        clip(F.col("mean") + sign * _t_quantile(level) * F.col("std_error"), floor).alias(f"{side}_{level}")
+    fitted = series.mapInArrow(forecast_all, struct_of(*[series.schema[name] for name in carried], *_FITTED))
+    widths = {f"width_{level}": _t_quantile(level) * F.col("std_error") for level in INTERVAL_LEVELS}
+    return fitted.withColumns(widths | {"quarter": F.col("quarter").cast("int"), "horizon": F.col("step").cast("int")})
+
+
+def _fit_and_calibrate(
+    points: DataFrame, keys: Sequence[str], horizon: int, spike_steps: float, by: Sequence[str]
+) -> DataFrame:
+    """Rehearse on the latest known quarters, and stretch each width to cover its share of the errors made there."""
+    marked, pool = stage(hold_out(points, keys, horizon)), [*by, "horizon"]
+    rehearsed = _fit(marked.where(~F.col("is_test")), keys, horizon, spike_steps)
+    error = F.abs(F.col("y") - F.col("mean"))
+    stretches = [
+        F.percentile_approx(F.try_divide(error, f"width_{level}"), level / 100).alias(f"stretch_{level}")
         for level in INTERVAL_LEVELS
-        for side, sign in (("lower", -1), ("upper", 1))
     ]
-    return series.mapInArrow(forecast_all, struct_of(*[series.schema[key] for key in keys], *_FITTED)).select(
-        *keys,
-        quarter_end(F.col("quarter").cast("int")).alias("ds"),
-        F.col("step").cast("int").alias("horizon"),
-        "model",
-        "n_points",
-        clip("mean", floor).alias("forecast"),
-        *bounds,
-    )
+    outcomes = rehearsed.join(marked.where("is_test"), [*keys, "quarter"])
+    pooled = outcomes.groupBy(*pool).agg(*stretches, F.count("*").alias("n")).where(F.col("n") >= _LEAST_REHEARSALS)
 
+    fitted, narrower = join_lookup(_fit(marked, keys, horizon, spike_steps), pooled, pool, "left"), F.lit(None)
+    for level in INTERVAL_LEVELS:
+        stretched = F.col(f"width_{level}") * F.greatest(f"stretch_{level}", F.lit(1.0))
+        fitted, narrower = fitted.withColumn(f"width_{level}", F.greatest(stretched, narrower)), f"width_{level}"
+    return fitted
 
-def backtest(
-    points: DataFrame, keys: Sequence[str], by: Sequence[str], horizon: int = 8, floor: float = -math.inf
-) -> DataFrame:
-    """Hide each series' last ``horizon`` quarters, forecast them, and score the result per ``by`` group and horizon."""
-    marked = stage(hold_out(points, keys, horizon))
+
+def _score(marked: DataFrame, keys: Sequence[str], by: Sequence[str], horizon: int, options: dict) -> DataFrame:
+    """Forecast the points marked ``is_test`` from the others, and measure errors and coverage."""
+    marked = stage(marked)
     hidden = marked.where("is_test").withColumn("ds", quarter_end("quarter"))
     y = F.col("y")
     covered = {level: y.between(F.col(f"lower_{level}"), F.col(f"upper_{level}")) for level in INTERVAL_LEVELS}
     return (
-        auto_forecast(marked.where(~F.col("is_test")), keys, horizon, floor)
+        auto_forecast(marked.where(~F.col("is_test")), keys, horizon, **options)
         .join(hidden, [*keys, "ds"])
         .groupBy(*by, "horizon")
         .agg(
@@ -79,23 +179,6 @@ def backtest(
     )
 
 
-def flatten_spikes(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Move an isolated spike onto its nearer neighbour; one such point would otherwise dominate a least-squares fit.
-
-    A lasting jump has a neighbour on its own level and stays. So does the last point, which may be the start of one.
-    """
-    y, history = F.col("y"), in_time(keys)
-    before = F.coalesce(F.lag(y).over(history), F.lead(y, 2).over(history))
-    after = F.lead(y).over(history)
-    between_neighbours = F.when(before.isNotNull() & after.isNotNull(), _middle_of(before, y, after))
-    is_spike = F.abs(y - F.col("middle")) > SPIKE_STEPS * F.median("step").over(Window.partitionBy(*keys))
-    return (
-        points.withColumns({"middle": between_neighbours, "step": F.abs(after - y)})
-        .withColumn("y", F.when(is_spike, F.col("middle")).otherwise(y))
-        .drop("middle", "step")
-    )
-
-
 def _middle_of(first: Column, second: Column, third: Column) -> Column:
     return clip(second, F.least(first, third), F.greatest(first, third))
 

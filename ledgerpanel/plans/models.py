@@ -166,8 +166,12 @@ def _liquidity_examples(panel: DataFrame) -> DataFrame:
 
 
 def _capital_examples(panel: DataFrame) -> DataFrame:
-    """Bank-quarters with adequate capital and a known outcome, with the logarithm of capital now and before."""
-    in_order = in_time(["rssdid"])
+    """Bank-quarters with adequate capital and a known outcome, with the logarithm of capital now and before.
+
+    The outcome goes by a quarter's lowest capital. The ``level`` is the mean over all its filings, which one bad filing
+    among many cannot move.
+    """
+    capital, in_order = F.col("equity") / F.col("assets"), in_time(["rssdid"])
     neighbours = {
         "last_level": F.lag("level").over(in_order),
         "peak_level": F.max("level").over(in_order.rangeBetween(-QUARTERS_PER_YEAR, -1)),
@@ -177,8 +181,7 @@ def _capital_examples(panel: DataFrame) -> DataFrame:
         drop_null_keys(panel, FILING_KEY)
         .where(is_finite("equity") & is_finite("assets") & (F.col("assets") > DENOMINATOR_FLOOR))
         .groupBy("rssdid", quarter_index("date").alias("quarter"))
-        .agg(F.min(F.col("equity") / F.col("assets")).alias("capital"))
-        .withColumn("level", F.log(clip("capital", MIN_CAPITAL, 1.0)))
+        .agg(F.min(capital).alias("capital"), F.avg(F.log(clip(capital, MIN_CAPITAL, 1.0))).alias("level"))
         .withColumns(neighbours)
         .where((F.col("capital") >= MIN_CAPITAL) & F.isnotnull("shortfall"))
     )

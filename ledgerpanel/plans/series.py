@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerpanel.functions.ratios import LEVERAGE
 from ledgerpanel.operators import forecasting
 from ledgerpanel.operators.joins import stack
 from ledgerpanel.operators.quantiles import with_median_and_mad
@@ -35,11 +36,23 @@ def series_outliers(series: DataFrame, threshold: float = OUTLIER_SCORE, min_row
 
 
 def forecast_ratios(datasets: Mapping[str, DataFrame], horizon: int = 8) -> DataFrame:
-    """Forecast every series of the ratio datasets. Neither ratio can be negative, so no forecast is."""
-    return forecasting.auto_forecast(quarterly_points(stack(datasets), SERIES_KEY), SERIES_KEY, horizon, floor=0.0)
+    """Forecast every series of the ratio datasets, with intervals that are calibrated per dataset."""
+    return forecasting.auto_forecast(_points(datasets), SERIES_KEY, horizon, **_ratio_options())
 
 
-def backtest_ratio_forecasts(datasets: Mapping[str, DataFrame], horizon: int = 8) -> DataFrame:
-    """Error and interval coverage of :func:`forecast_ratios` on held-out quarters, per dataset and horizon."""
-    points = quarterly_points(stack(datasets), SERIES_KEY)
-    return forecasting.backtest(points, SERIES_KEY, ["dataset"], horizon, floor=0.0)
+def backtest_ratio_forecasts(datasets: Mapping[str, DataFrame], horizon: int = 8, rolling: bool = False) -> DataFrame:
+    """Error and interval coverage of :func:`forecast_ratios`, per dataset and horizon.
+
+    The test quarters are each series' last or, if ``rolling``, those after the end of every fifth year.
+    """
+    test = forecasting.rolling_backtest if rolling else forecasting.backtest
+    return test(_points(datasets), SERIES_KEY, ["dataset"], horizon, **_ratio_options())
+
+
+def _points(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    return quarterly_points(stack(datasets), SERIES_KEY)
+
+
+def _ratio_options() -> dict:
+    """Neither ratio can be negative. Leverage moves by factors, the more so the thinner equity becomes."""
+    return {"floor": 0.0, "in_logs": F.col("dataset").endswith(LEVERAGE.name), "calibrate_by": ["dataset"]}

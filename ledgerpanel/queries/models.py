@@ -37,3 +37,8 @@ def auto_model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the automatic forecasts on each series' last eight quarters, beside a no-change forecast."""
     return series.backtest_ratio_forecasts(ratio_datasets(inputs.panel(spark, data_dir)))
+
+
+def rolling_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the automatic forecasts as they would have been made at the end of every fifth year."""
+    return series.backtest_ratio_forecasts(ratio_datasets(inputs.panel(spark, data_dir)), rolling=True)

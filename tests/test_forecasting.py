@@ -91,3 +91,30 @@ def test_liquidity_forecasts_beat_no_change_on_the_sample(spark, sample_dir):
     scores = models.forecast_backtest(spark, sample_dir).toPandas().groupby("dataset").mean()
     liquidity = scores.loc[["bank_liquidity", "holding_liquidity"]]
     assert (liquidity.mae < liquidity.no_change_mae).all() and (liquidity.coverage_95 > 0.85).all()
+
+
+def test_a_yearly_peak_in_any_quarter_is_a_season_at_any_length(spark):
+    noise, time = np.random.default_rng(3), np.arange(51)
+    truths = {(peak, length): 0.05 + 0.05 * (time % 4 == peak) for peak in range(4) for length in range(40, 44)}
+    series = {str(case): truth[: case[1]] + noise.normal(0, 0.0005, case[1]) for case, truth in truths.items()}
+    found = forecasts(spark, series)
+    for (peak, length), truth in truths.items():
+        forecast = found[str((peak, length))]
+        assert forecast.model.str.endswith("season").all() and not forecast.n_flattened.any()
+        np.testing.assert_allclose(forecast.forecast, truth[length : length + 8], rtol=0.05)
+
+
+def test_flattened_points_are_counted_and_flattening_can_be_turned_off(spark):
+    series = {"spiked": [1, 2, 1, 2, 1, 900, 1, 2, 1, 2, 1], "otherwise flat": [1, 1, 1, 900, 1, 1, 1]}
+    for steps, expected in [(10, 1), (np.inf, 0)]:
+        assert all((found.n_flattened == expected).all() for found in forecasts(spark, series, spike_steps=steps).values())
+
+
+def test_steady_growth_is_continued_on_the_log_scale(spark):
+    truth = 1.1 ** np.arange(48) - 1
+    np.testing.assert_allclose(forecasts(spark, {"a": truth[:40]}, in_logs=True)["a"].forecast, truth[40:], rtol=1e-6)
+
+
+def test_intervals_of_all_four_datasets_cover_what_followed_calendar_dates(spark, sample_dir):
+    scores = models.rolling_forecast_backtest(spark, sample_dir).toPandas().groupby("dataset").mean()
+    assert len(scores) == 4 and scores.coverage_95.between(0.9, 0.99).all() and scores.coverage_80.between(0.75, 0.9).all()

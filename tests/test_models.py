@@ -121,3 +121,16 @@ def test_fewer_banks_than_groups_each_get_their_own(spark):
 def test_identical_banks_share_one_group(spark, n_banks):
     panel = frame(spark, [(str(bank), None, None, 10, 1, 1) for bank in range(n_banks)], CORE_PANEL)
     assert [row.cluster for row in models.bank_peer_clusters(panel).collect()] == [0] * n_banks
+
+
+@pytest.mark.parametrize("crowded_date", [date(2011, 6, 30), date(2015, 12, 31)])
+def test_the_shortfall_score_beats_the_base_rate_with_masses_of_copies_and_one_crowded_date(
+    spark, sample_dir, crowded_date
+):
+    panel = inputs.panel(spark, sample_dir.replace("sf0.01", "sf0.1"))
+    is_moved = F.pmod(F.xxhash64("rssdid", "date"), F.lit(4)) == 0
+    skewed = panel.withColumn("date", F.when(is_moved, crowded_date).otherwise(F.col("date")))
+    copy = frame(spark, [("hot", "900", crowded_date, 160, 8, 4)], CORE_PANEL)
+    copies = copy.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(90_000)))).drop("n")
+    measures = models.capital_shortfall_classifier(skewed.select(*CORE_PANEL.names).union(copies)).measures.first()
+    assert measures.auc > 0.7 and measures.mse < 0.95 * measures.base_rate_mse
