@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerpanel.functions.numbers import is_finite, sum_reported
-from ledgerpanel.functions.ratios import LEVERAGE, LIQUIDITY
+from ledgerpanel.functions.quarters import quarter_end, quarter_index
+from ledgerpanel.functions.ratios import DENOMINATOR_FLOOR, LEVERAGE, LIQUIDITY
 from ledgerpanel.operators.joins import join_lookup
 from ledgerpanel.operators.series import drop_null_keys, guarded_ratio
+from ledgerpanel.operators.time_series import quarters_ago
 from ledgerpanel.plans.cohorts import dated_observations
 from ledgerpanel.plans.ratios import has_parent, holding_sums
-from ledgerpanel.schemas import MEASURES
+from ledgerpanel.schemas import FILING_KEY, MEASURES
+from ledgerpanel.workspace import pin, stage
 
 
 def holding_totals(panel: DataFrame) -> DataFrame:
@@ -30,20 +33,53 @@ def largest_holdings(panel: DataFrame, top: int = 10) -> DataFrame:
 
 def holding_concentration(panel: DataFrame) -> DataFrame:
     """Per date: the Herfindahl-Hirschman index of company assets, and the share of the ten largest."""
-    sizes = _sized(holding_sums(panel, ["assets"]))
+    sizes = stage(_sized(holding_sums(panel, ["assets"])))
+    markets = sizes.groupBy("ds").agg(F.count("*").alias("n_holdings"), F.sum("assets").alias("total_assets"))
     total = F.col("total_assets")
-    market = sizes.groupBy("ds").agg(
-        F.count("*").alias("n_holdings"),
-        F.sum("assets").alias("total_assets"),
-        F.sum(F.col("assets") * F.col("assets")).alias("squares"),
-    )
+    by_market = join_lookup(sizes, markets, ["ds"], counts="n_holdings").groupBy(*markets.columns)
+    indices = by_market.agg(F.sum((F.col("assets") / total) ** 2).alias("hhi"))
     leaders = _largest(sizes, 10).groupBy("ds").agg(F.sum("assets").alias("top_assets"))
-    return market.join(leaders, "ds").select(
-        "ds",
-        "n_holdings",
-        total,
-        (F.col("squares") / total / total).alias("hhi"),
-        (F.col("top_assets") / total).alias("top10_share"),
+    return indices.join(leaders, "ds").select(*indices.columns, (F.col("top_assets") / total).alias("top10_share"))
+
+
+def holding_growth_sources(panel: DataFrame) -> DataFrame:
+    """Split each company's quarterly change in assets by what happened to its banks, to explain jumps in its series.
+
+    ``organic`` is the change of the banks that it holds in both quarters. A bank that it holds only now was ``acquired``
+    if it filed a quarter earlier, and else ``entered``. One that it held only then was ``sold`` if it still files, and
+    else ``exited``. So ``assets = previous_assets + organic + acquired + entered - sold - exited``.
+    """
+    filing, owner, assets = F.struct("bhcid", "assets"), F.col("bhcid"), F.col("assets")
+    neighbours = {"before": quarters_ago(filing, 1, ["rssdid"]), "after": quarters_ago(filing, -1, ["rssdid"])}
+    filings = pin(_quarterly_filings(panel), as_table=True, last_quarter=F.max("quarter"))
+    was_held, stays = owner.eqNullSafe(F.col("before.bhcid")), owner.eqNullSafe(F.col("after.bhcid"))
+
+    # Each filing is booked twice: into its own quarter, and as the starting point of the next.
+    this_quarter = {
+        "organic": F.when(was_held, assets - F.col("before.assets")),
+        "acquired": F.when(~was_held & F.isnotnull("before"), assets),
+        "entered": F.when(F.isnull("before"), assets),
+        "assets": assets,
+    }
+    next_quarter = {
+        "previous_assets": assets,
+        "sold": F.when(~stays & F.isnotnull("after"), assets),
+        "exited": F.when(F.isnull("after"), assets),
+    }
+    totals = {
+        name: F.zeroifnull(F.sum(F.when(F.col("ahead") == ahead, amount))).alias(name)
+        for ahead, amounts in enumerate([this_quarter, next_quarter])
+        for name, amount in amounts.items()
+    }
+    columns = ("previous_assets", "organic", "acquired", "entered", "sold", "exited", "assets")
+    quarter = F.col("quarter") + F.col("ahead")
+    return (
+        filings.rows.withColumns(neighbours)
+        .where(has_parent())
+        .withColumn("ahead", F.explode(F.lit([0, 1])))
+        .where(quarter <= filings.metrics["last_quarter"])
+        .groupBy("bhcid", quarter_end(quarter).alias("ds"))
+        .agg(*[totals[name] for name in columns])
     )
 
 
@@ -56,6 +92,14 @@ def bank_versus_parent(panel: DataFrame) -> DataFrame:
     return compared.select("rssdid", "bhcid", "date", "leverage", "parent_leverage", asset_share)
 
 
+def _quarterly_filings(panel: DataFrame) -> DataFrame:
+    """One filing per bank and ``quarter``: the latest, then the largest, then that of the first parent, none last."""
+    usable = drop_null_keys(panel, FILING_KEY).where(is_finite("assets") & (F.col("assets") > DENOMINATOR_FLOOR))
+    preference = F.struct(-F.unix_date("date"), -F.col("assets"), F.isnull("bhcid"), "bhcid", "assets")
+    chosen = usable.groupBy("rssdid", quarter_index("date").alias("quarter")).agg(F.min(preference).alias("filing"))
+    return chosen.select("rssdid", "quarter", "filing.bhcid", "filing.assets")
+
+
 def _sized(sums: DataFrame) -> DataFrame:
     return sums.where(is_finite("assets") & (F.col("assets") > 0)).withColumnRenamed("date", "ds")
 

@@ -21,6 +21,7 @@ TOPICS = (
     "amendments",
     "holdings",
     "system",
+    "lending",
     "series",
     "models",
     "streams",

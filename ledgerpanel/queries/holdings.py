@@ -18,6 +18,11 @@ def holding_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.holding_concentration(inputs.panel(spark, data_dir))
 
 
+def holding_growth_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each holding company's quarterly change in assets into own growth, purchases, sales, entries and exits."""
+    return holdings.holding_growth_sources(inputs.panel(spark, data_dir))
+
+
 def largest_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten largest holding companies of each date with their ratios."""
     return holdings.largest_holdings(inputs.panel(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB statements of the holding-company and ownership jobs."""
 
-from ledgerpanel.queries.common_sql import VALID_LEVERAGE, VALID_LIQUIDITY, WITH_PANEL
+from ledgerpanel.queries.common_sql import QUARTER_END, VALID_LEVERAGE, VALID_LIQUIDITY, WITH_PANEL
 
 _SIZED = """
 sized AS (
@@ -87,3 +87,28 @@ walk(bhcid, reached, hops) AS (
 SELECT bhcid, last_date, successor, arg_max(reached, hops) AS final_bhcid, max(hops) AS hops
 FROM companies JOIN walk USING (bhcid) GROUP BY ALL
 """
+
+HOLDING_GROWTH_SOURCES = f"""
+WITH filings AS (
+    SELECT rssdid, year(date) * 4 + quarter(date) - 1 AS quarter, bhcid, assets FROM bank_panel
+    WHERE rssdid IS NOT NULL AND date IS NOT NULL AND isfinite(assets) AND assets > 1e-10
+    QUALIFY row_number() OVER (
+        PARTITION BY rssdid, year(date), quarter(date) ORDER BY date DESC, assets DESC, bhcid NULLS LAST
+    ) = 1
+),
+moves AS (
+    SELECT quarter, now.bhcid AS owner, now.assets AS new, before.bhcid AS former_owner, before.assets AS old,
+           unnest(list_distinct([now.bhcid, before.bhcid])) AS company
+    FROM filings AS now FULL JOIN (SELECT * REPLACE (quarter + 1 AS quarter) FROM filings) AS before
+    USING (rssdid, quarter)
+),
+sides AS (
+    SELECT *, owner IS NOT DISTINCT FROM company AS holds, former_owner IS NOT DISTINCT FROM company AS held FROM moves
+    WHERE company <> '0' AND quarter <= (SELECT max(quarter) FROM filings)
+)
+SELECT company AS bhcid, {QUARTER_END} AS ds, sum(if(held, old, 0)) AS previous_assets,
+       sum(if(holds AND held, new - old, 0)) AS organic, sum(if(NOT held AND old IS NOT NULL, new, 0)) AS acquired,
+       sum(if(old IS NULL, new, 0)) AS entered, sum(if(NOT holds AND new IS NOT NULL, old, 0)) AS sold,
+       sum(if(new IS NULL, old, 0)) AS exited, sum(if(holds, new, 0)) AS assets
+FROM sides GROUP BY company, quarter
+"""

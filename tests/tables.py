@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerpanel.schemas import AMENDMENT, CODES, CORE_PANEL, RAW_FILING, SERIES, STRING, struct_of
+from ledgerpanel.schemas import AMENDMENT, CODES, CORE_PANEL, DOUBLE, RAW_FILING, SERIES, STRING, struct_of
 
 MAR, JUN, SEP, DEC = date(2019, 3, 31), date(2019, 6, 30), date(2019, 9, 30), date(2019, 12, 31)
 
@@ -74,8 +74,10 @@ def odd_tables(seed: int = 7) -> dict[str, pa.Table]:
     """Small tables dense with nulls, NaN, infinities, ties, copies, hot keys, strange ids and remote dates."""
     chance = random.Random(seed)
     panel = _odd_panel(chance)
+    funding = random.Random(seed + 1)
+    wide = [(*row, *[_mostly(funding, funding.randint(0, 90), _ODD_MEASURES) for _ in range(2)]) for row in panel]
     return {
-        "bank_panel": arrow_table(panel, struct_of(*CORE_PANEL, chartertype=STRING)),
+        "bank_panel": arrow_table(wide, struct_of(*CORE_PANEL, chartertype=STRING, deposits=DOUBLE, loans=DOUBLE)),
         "raw_filings": arrow_table(_odd_raw_filings(chance), RAW_FILING),
         "filing_amendments": arrow_table(_odd_amendments(chance, panel), AMENDMENT),
         "measure_series": arrow_table(_odd_series(chance), struct_of(*SERIES, dataset=STRING)),
