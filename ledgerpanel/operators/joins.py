@@ -25,8 +25,7 @@ def join_lookup(
     """Join many rows to a lookup with one row per key, as an inner, left, semi or anti join.
 
     The lookup is computed and measured first. If it is small it is broadcast, and ``rows`` is never shuffled. If not,
-    the two are merge-joined, with the rows of hot keys salted over several tasks. Finding those keys takes a pass over
-    ``rows``, unless the lookup has every key that may be hot, and its number of rows in the column ``counts``.
+    this is a :func:`salted_join`.
     """
     limit = broadcast_limit(rows.sparkSession)
     if isinstance(lookup, DataFrame):
@@ -36,18 +35,28 @@ def join_lookup(
         lookup = pin(lookup.rows)
     if lookup.n_bytes <= limit:
         return rows.join(F.broadcast(lookup.rows), list(keys), how)
+    return salted_join(rows, lookup.rows, keys, how, counts=counts)
 
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, counts: str | None = None
+) -> DataFrame:
+    """Merge-join many rows to a stored lookup of any size, with the rows of hot keys salted over several tasks.
+
+    Finding those keys takes a pass over ``rows``, unless the lookup has every key that may be hot, and its number of
+    rows in the column ``counts``.
+    """
     key_hash = F.xxhash64(*keys)
-    sizes = lookup.rows.select(key_hash, counts) if counts else _estimate_sizes(rows, key_hash)
+    sizes = lookup.select(key_hash, counts) if counts else _estimate_sizes(rows, key_hash)
     hot_hashes, n_salts = _hot_keys(sizes.toDF("hash", "n_rows"))
     if not hot_hashes:
-        return rows.join(lookup.rows.hint("merge"), list(keys), how)
+        return rows.join(lookup.hint("merge"), list(keys), how)
 
     # The input partition makes a salt that tells identical rows apart, yet is the same when a task is run again.
     is_hot = key_hash.isin(hot_hashes)
     salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
-    replicated = lookup.rows.withColumn(_SALT, every_salt)
+    replicated = lookup.withColumn(_SALT, every_salt)
     return salted.join(replicated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
