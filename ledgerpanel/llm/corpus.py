@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerpanel.operators.joins import join_lookup
+from ledgerpanel.llm.bloom import split_by_membership
+from ledgerpanel.operators.joins import join_lookup, salted_join
+from ledgerpanel.settings import broadcast_limit
 from ledgerpanel.workspace import Pinned
 
 
@@ -31,4 +33,18 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 def without_rows(docs: DataFrame, unwanted: Pinned) -> DataFrame:
     """Drop the rows whose ``row_key`` is in ``unwanted``, and keep all columns."""
-    return join_lookup(keyed_rows(docs), unwanted.select("row_key"), ["row_key"], "left_anti").select("row.*")
+    return join_findings(keyed_rows(docs), unwanted.select("row_key"), "left_anti").select("row.*")
+
+
+def join_findings(rows: DataFrame, findings: Pinned, how: str = "inner") -> DataFrame:
+    """Join whole documents to findings about a few of them on ``row_key``, by broadcast if the findings measure small."""
+    if findings.n_bytes <= broadcast_limit(rows.sparkSession):
+        return join_lookup(rows, findings, ["row_key"], how)
+    return shuffle_affected(rows, findings.rows, how)
+
+
+def shuffle_affected(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """An inner, left or anti join to stored findings of any size, which shuffles only the documents that may have one."""
+    affected, unaffected = split_by_membership(rows, findings, "row_key")
+    joined = salted_join(affected, findings, ["row_key"], how)
+    return joined if how == "inner" else joined.unionByName(unaffected, allowMissingColumns=True)

@@ -2,7 +2,7 @@
 
 A mask picks some of the words that follow a position, and the hash of those words is a seed. Documents and benchmark
 items are joined on their seeds, and the words around each hit are then compared one by one. The seeds of the documents
-first pass a Bloom filter of fixed size, so that the corpus is never shuffled, however large the benchmark is.
+first pass a Bloom filter of fixed size, so even a benchmark too large to broadcast shuffles only likely hits.
 
 Only DataFrame functions are used: no Python runs on executors.
 """
@@ -10,12 +10,12 @@ Only DataFrame functions are used: no Python runs on executors.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerpanel.llm.bloom import DEFAULT_CELLS, split_by_membership
 from ledgerpanel.llm.corpus import row_key, whole_text, without_rows
 from ledgerpanel.operators.joins import join_lookup
 from ledgerpanel.workspace import pin
@@ -61,7 +61,7 @@ class OverlapRule:
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), filter_cells: int = 1 << 19
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), filter_cells: int = DEFAULT_CELLS
 ) -> DataFrame:
     """One row per distinct document and ``item_id`` of ``benchmark`` (``item_id``, ``text``) that it overlaps.
 
@@ -73,10 +73,8 @@ def find_overlaps(
     needed = F.least(F.size("words"), F.lit(rule.min_matches)).alias("needed")
     item_seeds = pin(items.select("seed", "item_id", _context(rule).alias("item_context"), needed).distinct())
 
-    cell, bits = F.pmod(F.shiftright("seed", 24), filter_cells).alias("cell"), _filter_bits()
-    bloom_filter = item_seeds.rows.groupBy(cell).agg(F.bit_or(bits).alias("set_bits"))
-    doc_seeds = _seeds(docs.select(row_key(), F.col("doc_id").cast("long"), _words()), rule).select("*", cell)
-    likely = doc_seeds.join(F.broadcast(bloom_filter), "cell").where(bits.bitwiseAND(F.col("set_bits")) == bits)
+    doc_seeds = _seeds(docs.select(row_key(), F.col("doc_id").cast("long"), _words()), rule)
+    likely, _ = split_by_membership(doc_seeds, item_seeds.rows, "seed", filter_cells)
     in_context = likely.select("seed", "row_key", "doc_id", "position", "mask", _context(rule).alias("context"))
 
     hits = join_lookup(in_context, item_seeds, ["seed"]).withColumn("matches", _best_window(rule))
@@ -124,13 +122,6 @@ def _seeds(tokenised: DataFrame, rule: OverlapRule) -> DataFrame:
     return seeds.where(F.isnotnull("seed"))
 
 
-def _filter_bits() -> Column:
-    """The four bits of its cell that a seed sets."""
-    distances = [F.shiftright("seed", low).bitwiseAND(63).cast("int") for low in range(0, 24, 6)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), distance) for distance in distances]
-    return reduce(lambda left, right: left.bitwiseOR(right), bits)
-
-
 def _context(rule: OverlapRule) -> Column:
     """All words that can share a window with the seed, and nulls beyond the ends of the text."""
     around = F.sequence(F.col("position") - rule.lead, F.col("position") + rule.window - 1)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpanel.llm.blocks import map_blocks
-from ledgerpanel.llm.corpus import keyed_rows, row_key, texts_of, without_rows
+from ledgerpanel.llm.corpus import join_findings, keyed_rows, row_key, texts_of, without_rows
 from ledgerpanel.llm.posting_lists import Scheme
 from ledgerpanel.llm.shingle_sets import ShingleSets
 from ledgerpanel.llm.similarity_join import SKETCH_COLUMNS, cluster, sketch
@@ -73,15 +73,17 @@ def drop_near_duplicates(docs: DataFrame, scheme: CoordinateMatching = Coordinat
 
 
 def _decide(docs: DataFrame, scheme: CoordinateMatching) -> DataFrame:
-    texts = texts_of(docs).withColumn("place", row_key())
+    texts = texts_of(docs).select(row_key(), "*")
 
     def kernel(block: pa.RecordBatch) -> list:
         sets = ShingleSets.of_texts(block["text"], scheme.shingle_words)
-        return [block["doc_id"], block["place"], *sketch(sets, scheme)]
+        return [block["doc_id"], block["row_key"], *sketch(sets, scheme)]
+
+    def with_text(wanted: DataFrame) -> DataFrame:
+        return join_findings(texts, pin(wanted.withColumnRenamed("place", "row_key")))
 
     sketches = stage(map_blocks(texts, kernel, f"doc_id long, place long, {SKETCH_COLUMNS}"))
-    with_words = sketches.where(F.col("n_shingles") > 0)
-    clusters = cluster(with_words, lambda wanted: join_lookup(texts, wanted, ["place"]), scheme)
+    clusters = cluster(sketches.where(F.col("n_shingles") > 0), with_text, scheme)
     component_id = F.coalesce("first_doc", "doc_id")
     return join_lookup(sketches, clusters, ["digest"], "left", counts="n_rows").select(
         F.col("place").alias("row_key"),

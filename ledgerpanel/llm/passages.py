@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpanel.llm.blocks import map_blocks
-from ledgerpanel.llm.corpus import row_key, texts_of
+from ledgerpanel.llm.corpus import join_findings, row_key, shuffle_affected, texts_of
 from ledgerpanel.llm.posting_lists import Scheme
 from ledgerpanel.llm.ragged import offsets_of, ranges, run_offsets, utf8_bytes
 from ledgerpanel.llm.shingle_sets import ShingleSets
 from ledgerpanel.llm.similarity_join import SKETCH_COLUMNS, cluster, sketch
 from ledgerpanel.llm.words import Words, mix, shingles, split_words
-from ledgerpanel.operators.joins import join_lookup
+from ledgerpanel.operators.joins import salted_join
 from ledgerpanel.workspace import pin, stage
 
 
@@ -85,18 +85,21 @@ def find_repeated_passages(docs: DataFrame, min_words: int = 50, scheme: Banding
     spans_documents = F.col("first_doc") < F.col("last_doc")
 
     def with_text(wanted: DataFrame) -> DataFrame:
-        located = join_lookup(texts, wanted.select("node", "place.*"), ["row_key"])
+        located = join_findings(texts, pin(wanted.select("node", "place.*")))
         return located.withColumn("text", _bytes_between(F.col("start"), F.col("end")))
 
     paragraphs = cut_up.select("row_key", "doc_id", F.inline("paragraphs"))
     clusters = cluster(paragraphs.withColumn("place", F.struct("row_key", "start", "end")), with_text, scheme)
-    similar = join_lookup(paragraphs, clusters.where(spans_documents), ["digest"], counts="n_rows")
+    similar = salted_join(paragraphs, stage(clusters), ["digest"], counts="n_rows").where(spans_documents)
 
     windows = cut_up.select("row_key", "doc_id", F.inline("windows"))
-    copies = windows.groupBy("hash").agg(
-        F.count("*").alias("n_rows"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
+    # Nearly all windows are unique, so they are counted by their bare hashes, and only the others are looked at again.
+    counts = windows.groupBy("hash").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
+    repeated = stage(salted_join(windows, stage(counts), ["hash"], counts="n_rows"))
+    copies = repeated.groupBy("hash").agg(
+        F.count("*").alias("n_copies"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
     )
-    verbatim = join_lookup(windows, pin(copies.where(spans_documents), as_table=True), ["hash"], counts="n_rows")
+    verbatim = salted_join(repeated, stage(copies), ["hash"], counts="n_copies").where(spans_documents)
 
     columns = ["row_key", "doc_id", "start", "end", "first_doc"]
     return similar.select(columns).union(verbatim.select(columns))
@@ -112,7 +115,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, scheme: Bandi
     is_later = F.col("doc_id") > F.col("first_doc")
     doomed = F.sort_array(F.collect_set(F.when(is_later, F.struct("start", "end")))).alias("spans")
     per_document = find_repeated_passages(docs, min_words, scheme).groupBy("row_key").agg(doomed)
-    marked = join_lookup(texts_of(docs).select(row_key(), "*"), pin(per_document, as_table=True), ["row_key"], "left")
+    marked = shuffle_affected(texts_of(docs).select(row_key(), "*"), stage(per_document), "left")
 
     def kernel(block: pa.RecordBatch) -> list:
         texts, spans = block["text"].to_pylist(), block["spans"]

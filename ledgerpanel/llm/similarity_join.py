@@ -27,7 +27,7 @@ from ledgerpanel.llm.components import label_components
 from ledgerpanel.llm.posting_lists import Scheme, spanning_links
 from ledgerpanel.llm.ragged import run_offsets
 from ledgerpanel.llm.shingle_sets import ShingleSets
-from ledgerpanel.operators.joins import join_lookup
+from ledgerpanel.operators.joins import join_lookup, salted_join
 from ledgerpanel.settings import MIB, Limit, shuffle_partitions
 from ledgerpanel.workspace import pin, stage
 
@@ -89,7 +89,7 @@ def _shared_prefixes(nodes: DataFrame, scheme: Scheme) -> DataFrame:
     """
     postings = nodes.select("node", F.explode("keys").alias("key"))
     lengths = postings.groupBy("key").agg(F.count("*").alias("length")).where(F.col("length") > 1)
-    shared = join_lookup(postings, pin(lengths, as_table=True), ["key"], counts="length")
+    shared = salted_join(postings, stage(lengths), ["key"], counts="length")
     rarest_first = F.sort_array(F.collect_list(F.struct("length", "key")))["key"]
     per_node = shared.groupBy("node").agg(rarest_first.alias("shared"), F.sum("length").alias("weight"))
     spare = F.size("shared") - scheme.min_matches
