@@ -27,11 +27,12 @@ _DICTIONARY_BYTES = 110 * 1024
 _LEVEL = 3
 # The frame and block headers of each compressed chunk, which say nothing about its text.
 _HEADER_BYTES = 9
-# Added to every size, so that the ratios of very short texts stay near one and those of empty texts are defined.
-_SMOOTHING_BYTES = 8
+# Each is added to all sizes before their ratios are taken. The first only keeps those of an empty text defined. The
+# second mutes short texts, so that the calibration can weigh a ratio by the amount of text behind it.
+_SMOOTHING_BYTES = (8, 256)
 _CALIBRATION_FOLDS = 4
 _RIDGE = 0.01
-_NEWTON_STEPS = 30
+_NEWTON_STEPS = 60
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,11 @@ class Dictionaries:
         owner, chunks = _chunks(texts)
         compressed = ([len(one.compress(chunk)) - _HEADER_BYTES for chunk in chunks] for one in self._compressors)
         sizes = (list(map(len, chunks)), *compressed)
-        raw, good, bad, plain = (np.bincount(owner, size, len(texts)) + _SMOOTHING_BYTES for size in sizes)
-        return np.stack([(bad - good) / (bad + good), np.log(good / raw), np.log(plain / raw)], axis=1)
+        totals, ratios = np.array([np.bincount(owner, size, len(texts)) for size in sizes]), []
+        for smoothing in _SMOOTHING_BYTES:
+            raw, good, bad, plain = totals + smoothing
+            ratios += [(bad - good) / (bad + good), np.log(good / raw), np.log(plain / raw)]
+        return np.stack(ratios, axis=1)
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -88,7 +92,7 @@ def fit_quality_model(
     """
     sample = labelled_sample(docs, labels, label, max_rows, max_bytes)
     texts, is_good = sample.texts, sample.labels == 1
-    evidence = np.zeros((len(texts), 3))
+    evidence = np.zeros((len(texts), 3 * len(_SMOOTHING_BYTES)))
     for fold in range(_CALIBRATION_FOLDS):
         unseen = np.arange(len(texts)) % _CALIBRATION_FOLDS == fold
         evidence[unseen] = Dictionaries.build(texts.filter(~unseen), is_good[~unseen]).evidence(texts.filter(unseen))

@@ -1,14 +1,14 @@
 """Score toxicity by logistic regression over hashed word n-grams and skip-grams, fitted with FTRL-proximal.
 
-Per-coordinate learning rates let rare terms learn from a few examples, and the L1 penalty leaves most weights at exactly
-zero. Only the others are kept, so the model is small enough to broadcast. See McMahan et al., "Ad Click Prediction: a
-View from the Trenches" (2013).
+Per-coordinate learning rates let rare terms learn from a few examples, and the L1 penalty leaves most weights at
+exactly zero. Only the others are kept, so the model is small enough to broadcast. See McMahan et al., "Ad Click
+Prediction: a View from the Trenches" (2013).
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -39,20 +39,18 @@ class Ftrl:
 
     alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 1.0
+    l1: float = 3.0
     l2: float = 0.01
-    epochs: int = 8
 
-    def fit(self, examples: Sequence[tuple[np.ndarray, float, float]], n_coordinates: int) -> np.ndarray:
-        """The weights for examples of (distinct coordinates that are 1, label, importance)."""
+    def fit(self, examples: Iterable[tuple[np.ndarray, float, float]], n_coordinates: int) -> np.ndarray:
+        """The weights after a stream of examples of (distinct coordinates that are 1, label, importance)."""
         pull, squares = np.zeros(n_coordinates), np.zeros(n_coordinates)
-        for _ in range(self.epochs):
-            for active, label, importance in examples:
-                before = squares[active]
-                weights = self._weights(pull[active], before)
-                gradient = importance * (sigmoid(weights.sum()) - label)
-                squares[active] = after = before + gradient * gradient
-                pull[active] += gradient - weights * (np.sqrt(after) - np.sqrt(before)) / self.alpha
+        for active, label, importance in examples:
+            before = squares[active]
+            weights = self._weights(pull[active], before)
+            gradient = importance * (sigmoid(weights.sum()) - label)
+            squares[active] = after = before + gradient * gradient
+            pull[active] += gradient - weights * (np.sqrt(after) - np.sqrt(before)) / self.alpha
         return self._weights(pull, squares)
 
     def _weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
@@ -75,12 +73,15 @@ def fit_toxicity_model(
     *,
     max_rows: int = 20_000,
     max_bytes: int = 32 * MIB,
+    epochs: int = 8,
+    dropout: float = 0.25,
     optimiser: Ftrl = Ftrl(),
 ) -> ToxicityModel:
     """Train on a sample of at most ``max_rows`` labelled documents and ``max_bytes`` of text. Label 1 is toxic.
 
     A feature counts once per text, so that abuse is not diluted by a long document around it. It is admitted only if
-    its frequency differs significantly between the classes. Without any labels, the model scores every text 0.5.
+    its frequency differs significantly between the classes. Each epoch hides a share ``dropout`` of every text's
+    features, so that terms which mostly come together each learn to count alone. Without labels, every score is 0.5.
     """
     sample = labelled_sample(docs, labels, label, max_rows, max_bytes)
     is_toxic = sample.labels == 1
@@ -91,8 +92,13 @@ def fit_toxicity_model(
 
     admitted = _telling_features(per_text, is_toxic)
     find, intercept = _finder(admitted), len(admitted)
-    coordinates = [np.append(find(features)[1], intercept) for features in per_text]
-    weights = optimiser.fit(list(zip(coordinates, is_toxic.astype(float), sample.weights())), intercept + 1)
+    examples = list(zip((find(features)[1] for features in per_text), is_toxic.astype(float), sample.weights()))
+    rng = np.random.default_rng(0)
+    thinned = (
+        (np.append(active[rng.random(len(active)) >= dropout], intercept), outcome, importance)
+        for active, outcome, importance in examples * epochs
+    )
+    weights = optimiser.fit(thinned, intercept + 1)
     used = np.flatnonzero(weights[:intercept])
     return ToxicityModel(admitted[used], weights[used].astype(np.float32), float(weights[intercept]))
 
@@ -131,7 +137,7 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 
 def _finder(known: np.ndarray) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
-    """A search for the places of known features, and their numbers in ``known``. A bitmap rules out most at a glance."""
+    """A search for the places of known features, and their numbers in ``known``. A bitmap rules out most first."""
     might_be_known = np.zeros(1 << _FILTER_BITS, bool)
     might_be_known[known >> (32 - _FILTER_BITS)] = True
 

@@ -47,7 +47,9 @@ def test_language_is_accurate_on_held_out_documents(spark, corpus_dir):
     assert ((rows.lang_pred == rows.lang).groupby(rows.lang).mean() > 0.95).all()
 
 
-@pytest.mark.parametrize(("query", "fold", "n_folds"), [(queries.quality_scores, 0, 5), (queries.toxicity_scores, 1, 3)])
+@pytest.mark.parametrize(
+    ("query", "fold", "n_folds"), [(queries.quality_scores, 0, 5), (queries.toxicity_scores, 1, 3)]
+)
 def test_held_out_labels_and_the_order_of_rows_change_no_score(spark, sample_dir, tmp_path, query, fold, n_folds):
     labels = sample_table(sample_dir, "labels")
     held_out = [zlib.crc32(str(doc_id).encode()) % n_folds == fold for doc_id in labels.doc_id]
@@ -121,8 +123,8 @@ def test_backpropagation_through_time_matches_finite_differences():
 def test_one_ftrl_step_matches_the_closed_form_and_l1_zeroes_weak_coordinates():
     example = [(np.array([0]), 1.0, 1.0)]
     # The gradient is -0.5, so the weight is (0.5 - l1) / ((beta + 0.5) / alpha + l2).
-    assert toxicity.Ftrl(alpha=3, beta=1, l1=0.1, l2=0.5, epochs=1).fit(example, 2).tolist() == pytest.approx([0.4, 0])
-    assert not toxicity.Ftrl(l1=0.5, epochs=1).fit(example, 2).any()
+    assert toxicity.Ftrl(alpha=3, beta=1, l1=0.1, l2=0.5).fit(example, 2).tolist() == pytest.approx([0.4, 0])
+    assert not toxicity.Ftrl(l1=0.5).fit(example, 2).any()
 
 
 def test_skip_grams_learn_a_phrase_whose_single_words_are_harmless(spark):
