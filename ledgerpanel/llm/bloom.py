@@ -16,7 +16,8 @@ def split_by_membership(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key``, a 64-bit hash, may be in ``members``, and those whose key certainly is not.
 
-    A key sets four bits in one of ``cells`` 64-bit words. Only those words are broadcast, however many members there are.
+    A key sets four bits in one of ``cells`` 64-bit words. Only those words are broadcast, however many members there
+    are.
     """
     cell = F.pmod(F.shiftright(key, 24), cells).alias("_cell")
     distances = [F.shiftright(key, low).bitwiseAND(63).cast("int") for low in range(0, 24, 6)]

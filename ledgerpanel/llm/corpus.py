@@ -37,14 +37,14 @@ def without_rows(docs: DataFrame, unwanted: Pinned) -> DataFrame:
 
 
 def join_findings(rows: DataFrame, findings: Pinned, how: str = "inner") -> DataFrame:
-    """Join whole documents to findings about a few of them on ``row_key``, by broadcast if the findings measure small."""
+    """Join whole documents to findings about some of them on ``row_key``, by broadcast if those measure small."""
     if findings.n_bytes <= broadcast_limit(rows.sparkSession):
         return join_lookup(rows, findings, ["row_key"], how)
     return shuffle_affected(rows, findings.rows, how)
 
 
 def shuffle_affected(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """An inner, left or anti join to stored findings of any size, which shuffles only the documents that may have one."""
+    """An inner, left or anti join to stored findings of any size. Only documents that may have one are shuffled."""
     affected, unaffected = split_by_membership(rows, findings, "row_key")
     joined = salted_join(affected, findings, ["row_key"], how)
     return joined if how == "inner" else joined.unionByName(unaffected, allowMissingColumns=True)

@@ -65,9 +65,10 @@ def find_overlaps(
 ) -> DataFrame:
     """One row per distinct document and ``item_id`` of ``benchmark`` (``item_id``, ``text``) that it overlaps.
 
-    Returns ``row_key``, ``doc_id``, ``item_id``, ``matches``, the most equal words in one window, and ``first_word`` and
-    ``last_word``, the document's outermost words in verified seeds, from 0. Null and empty texts overlap nothing. Null
-    ids are reported as they are. ``filter_cells`` bounds the 64-bit words of the Bloom filter, and changes no result.
+    Returns ``row_key``, ``doc_id``, ``item_id``, ``matches``, the most equal words in one window, and ``first_word``
+    and ``last_word``, the document's outermost words in verified seeds, from 0. Null and empty texts overlap nothing.
+    Null ids are reported as they are. ``filter_cells`` bounds the 64-bit words of the Bloom filter, and changes no
+    result.
     """
     items = _seeds(benchmark.select("item_id", _words()), rule)
     needed = F.least(F.size("words"), F.lit(rule.min_matches)).alias("needed")
@@ -91,7 +92,7 @@ def find_overlaps(
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """For every row: ``doc_id``, ``contaminated``, the number of items that it overlaps, and its best ``matches`` or 0."""
+    """For every row: ``doc_id``, ``contaminated``, the ``n_items`` that it overlaps, and its best ``matches``."""
     overlaps = find_overlaps(docs, benchmark, rule).groupBy("row_key")
     per_document = overlaps.agg(F.count("*").alias("n_items"), F.max("matches").alias("matches"))
     flagged = join_lookup(docs.select(row_key(), F.col("doc_id").cast("long")), per_document, ["row_key"], "left")

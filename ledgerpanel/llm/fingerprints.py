@@ -98,7 +98,8 @@ def likeness(left: str, right: str) -> float:
         return hashes[end - _HEX_DIGITS : end]
 
     def shared(ours: str, theirs: str) -> int:
-        return stride * _longest(min(sizes) // stride, lambda n: sample(ours, sizes[0], n) == sample(theirs, sizes[1], n))
+        most = min(sizes) // stride
+        return stride * _longest(most, lambda n: sample(ours, sizes[0], n) == sample(theirs, sizes[1], n))
 
     return min(sum(map(shared, left_ends, right_ends)), *sizes) / max(sizes)
 
@@ -133,7 +134,7 @@ def compare_texts(rows: DataFrame, others: Mapping[str, str], keep: Sequence[str
 
 
 def common_extensions(pairs: DataFrame) -> DataFrame:
-    """For rows of ``doc_id``, ``text``, ``start``, ``other_text`` and ``other_start``: how many characters agree onward.
+    """For rows of ``doc_id``, ``text``, ``start``, ``other_text`` and ``other_start``: how far the texts agree.
 
     Returns ``doc_id``, both starts and ``extension``. Two spans from those starts are equal exactly if they are no
     longer than that. Starts count code points from 0; one that is null or outside its text gives 0.
@@ -155,7 +156,7 @@ def common_extensions(pairs: DataFrame) -> DataFrame:
 
 
 def _stride(size: int) -> int:
-    """The least power of two that covers the text in ``SAMPLES`` steps, so a longer text's steps fit a shorter one's."""
+    """The least power of two that covers the text in ``SAMPLES`` steps. Any two texts then have steps in common."""
     return 1 << (max(size - 1, 0) // SAMPLES).bit_length()
 
 

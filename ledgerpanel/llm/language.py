@@ -1,4 +1,4 @@
-"""Language identification: a bidirectional GRU labels every byte, and a document pools the probabilities of its bytes."""
+"""Language identification: a bidirectional GRU labels every byte, and a document pools their probabilities."""
 
 from __future__ import annotations
 

@@ -1,8 +1,8 @@
 """Near-duplicate documents, by an inverted join on the coordinates of MinHash signatures.
 
 A document is posted under each (coordinate, value) pair of its signature. Two documents agree on a coordinate with a
-probability equal to their Jaccard similarity, so the pairs that collide on enough lists include the similar ones.
-Those are confirmed on their full shingle sets. ``similarity_join`` distributes the lists; ``posting_lists`` merges them.
+probability equal to their Jaccard similarity, so the pairs that collide on enough lists include the similar ones. Those
+are confirmed on their full shingle sets. ``similarity_join`` distributes the lists; ``posting_lists`` merges them.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def find_near_duplicates(docs: DataFrame, scheme: CoordinateMatching = Coordinat
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: CoordinateMatching = CoordinateMatching()) -> DataFrame:
-    """The rows that :func:`find_near_duplicates` keeps, with all their columns. Of rows equal in id and text, one stays."""
+    """The rows that :func:`find_near_duplicates` keeps, with all columns. Of rows equal in id and text, one stays."""
     decisions = _decide(docs, scheme).groupBy("row_key", "kept").agg(F.count("*").alias("n_rows"))
     affected = pin(decisions.where(~F.col("kept") | (F.col("n_rows") > 1)), repeated=F.count_if("kept"))
     unique = without_rows(docs, affected)

@@ -3,9 +3,9 @@
 Paragraphs whose signatures share a band are joined, confirmed by exact Jaccard similarity, and clustered by connected
 components. Each cluster stays in its earliest document and is cut from the others.
 
-A passage that was pasted into a longer paragraph, or that runs over several short ones, makes no two paragraphs similar.
-To catch it too, word windows are picked by their content (winnowing), so that two copies of a long passage pick the
-same ones, and equal windows form clusters of their own.
+A passage that was pasted into a longer paragraph, or that runs over several short ones, makes no two paragraphs
+similar. To catch it too, word windows are picked by their content (winnowing), so that two copies of a long passage
+pick the same ones, and equal windows form clusters of their own.
 """
 
 from __future__ import annotations
@@ -128,12 +128,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, scheme: Bandi
     return map_blocks(marked.drop("row_key"), kernel, schema)
 
 
-def _paragraphs(words: Words, line_breaks: np.ndarray, offsets: np.ndarray, min_words: int, scheme: Banding) -> pa.Array:
+def _paragraphs(
+    words: Words, line_breaks: np.ndarray, offsets: np.ndarray, min_words: int, scheme: Banding
+) -> pa.Array:
+    """The lines of at least ``min_words`` words, with their band keys."""
     bounds = np.union1d(np.searchsorted(words.starts, line_breaks), words.offsets)
     is_long = np.diff(bounds) >= min_words
     first, n_words = bounds[:-1][is_long], np.diff(bounds)[is_long]
     sets = ShingleSets.of_words(words.hashes[ranges(first, n_words)], offsets_of(n_words), scheme.shingle_words)
-    return _spans_per_text(words, offsets, first, n_words, dict(zip(("n_shingles", "digest", "keys"), sketch(sets, scheme))))
+    sketches = dict(zip(("n_shingles", "digest", "keys"), sketch(sets, scheme)))
+    return _spans_per_text(words, offsets, first, n_words, sketches)
 
 
 def _windows(words: Words, offsets: np.ndarray, min_words: int) -> pa.Array:

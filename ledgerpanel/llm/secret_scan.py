@@ -59,6 +59,8 @@ ALLOW_LIST = (
     "(?i).*(?:example|placeholder|abcdefgh|0123456789).*",  # placeholders and alphabets
 )
 
+_SPAN_FIELDS = ("kind", "start", "end")
+# While spans are gathered, their fields are in the order that sorts them.
 _SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
@@ -110,7 +112,7 @@ def secret_spans(text: Column, rules: Rules = Rules()) -> Column:
         for rule in rules.classes:
             found.append(_entropy_spans(bound, rule, len(found), rules.allow_list))
         ordered = F.sort_array(F.concat(F.array().cast(_SPANS), *found))
-        return F.transform(ordered, lambda span: F.struct(*[span[name].alias(name) for name in ("kind", "start", "end")]))
+        return F.transform(ordered, lambda span: F.struct(*[span[name].alias(name) for name in _SPAN_FIELDS]))
 
     return _let(text, scan)
 

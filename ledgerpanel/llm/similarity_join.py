@@ -7,8 +7,9 @@
 4. Homes are cut into blocks of bounded size. A node travels to the tile of its own and another block only if it
    collides with that block often enough. Tasks count collisions within a tile and confirm them on the full sets.
 
-Nothing is capped, so every pair that the scheme proposes ends up in one component or is refuted. Copies, and near copies
-of one text, cost linear work. Only a crowd of texts that collide without matching costs tiles by the square of its blocks.
+Nothing is capped, so every pair that the scheme proposes ends up in one component or is refuted. Copies, and near
+copies of one text, cost linear work. Only a crowd of texts that collide without matching costs tiles by the square of
+its blocks.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def sketch(sets: ShingleSets, scheme: Scheme) -> list:
 
 
 def cluster(sketches: DataFrame, with_text: Callable[[DataFrame], DataFrame], scheme: Scheme) -> DataFrame:
-    """For each ``digest`` with a copy or a similar set: its ``n_rows``, and its component's ``first_doc`` and ``last_doc``.
+    """Per ``digest`` with a copy or a similar set: ``n_rows``, and its component's ``first_doc`` and ``last_doc``.
 
     ``sketches`` is a stored table of ``doc_id``, ``place`` and the ``SKETCH_COLUMNS``, without empty sets.
     ``with_text`` adds the ``text`` to rows of ``node`` and ``place``; it is asked only for the nodes that need a check.
@@ -100,7 +101,8 @@ def _shared_prefixes(nodes: DataFrame, scheme: Scheme) -> DataFrame:
 def _with_homes(prefixes: DataFrame) -> DataFrame:
     """``node``, ``n_shingles``, ``home``, and the ``prefix`` without the keys that are in no other prefix."""
     postings = prefixes.select("node", "n_shingles", "weight", F.explode("prefix").alias("key"))
-    lists = postings.groupBy("key").agg(F.count("*").alias("length"), F.max(F.struct("weight", "node"))["node"].alias("hub"))
+    hub = F.max(F.struct("weight", "node"))["node"].alias("hub")
+    lists = postings.groupBy("key").agg(F.count("*").alias("length"), hub)
     shared = join_lookup(postings, pin(lists.where(F.col("length") > 1), as_table=True), ["key"], counts="length")
     home = F.max(F.struct("length", "hub"))["hub"].alias("home")
     return stage(shared.groupBy("node", "n_shingles").agg(home, F.collect_list("key").alias("prefix")))
@@ -133,7 +135,7 @@ def _links(homed: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
 
 
 def _routes(blocked: DataFrame, collisions_needed: int) -> DataFrame:
-    """Send each node to a tile for every block, its own included, that holds enough of its prefix keys in other nodes."""
+    """Send each node to a tile for every block, its own included, whose other nodes hold enough of its keys."""
     postings = blocked.select("node", "core", "block", F.explode("prefix").alias("key"))
     per_block = postings.groupBy("key", "core", "block").agg(F.count("*").alias("n"))
     per_key = per_block.groupBy("key").agg(

@@ -53,7 +53,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     drawn = join_lookup(labelled, sizes, ["label"], counts="class_size").withColumn("turn", turn)
     chosen = drawn.where(F.col("turn") <= max_rows).orderBy("turn", "doc_id").limit(max_rows)
 
-    usable = texts_of(docs).join(F.broadcast(chosen), "doc_id").groupBy(*chosen.columns).agg(F.max("text").alias("text"))
+    by_id = texts_of(docs).join(F.broadcast(chosen), "doc_id").groupBy(*chosen.columns)
+    usable = by_id.agg(F.max("text").alias("text"))
     sized = usable.withColumn("bytes", F.octet_length("text")).where(F.col("bytes").between(1, max_bytes // 10))
     stored = stage(sized)
     order = stored.select("turn", "bytes").toArrow().sort_by("turn")

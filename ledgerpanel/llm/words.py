@@ -25,7 +25,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts. ``starts`` and ``ends`` count bytes over all texts; ``offsets`` delimits the texts."""
+    """The words of several texts, which ``offsets`` delimits. ``starts`` and ``ends`` count bytes over all texts."""
 
     hashes: np.ndarray
     starts: np.ndarray
@@ -49,7 +49,7 @@ def split_words(texts: pa.Array, separators: str = string.whitespace) -> Words:
 
 
 def shingles(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every run of ``width`` words of each text, in order. A text with fewer words is one shingle, if it has any."""
+    """Hash every run of ``width`` words of each text, in order. Fewer words, if there are any, make one shingle."""
     n_words = np.diff(offsets)
     # Zeros after each text keep a shingle from reaching into the next one.
     padded = np.zeros(len(hashes) + width * len(offsets), np.uint64)

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 VOCABULARY = ["".join(random.Random(seed).choices(string.ascii_lowercase, k=2 + seed % 11)) for seed in range(5000)]
 
 # Names of working columns in the operators, which a caller's table may use too.
-CLASHING_NAMES = ("row", "row_key", "score", "spans", "words", "seed", "digest", "node", "size", "label", "new", "_salt")
+CLASHING_NAMES = "row row_key score spans words seed digest node size label new _salt _cell".split()
 
 
 def prose(n_words: int, seed: object) -> str:

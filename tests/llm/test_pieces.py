@@ -33,7 +33,8 @@ def test_every_piece_every_run_of_spaces_and_random_mixtures_encode_as_in_the_li
 
 def test_any_ids_decode_as_in_the_library_even_control_ids_and_stray_bytes(library, codec):
     rng = random.Random(0)
-    pools = [range(3), range(3, 259), range(259, 32000), library.encode("  \U000e0067"), [library.piece_to_id("<0x20>")]]
+    awkward = [*library.encode("  \U000e0067"), library.piece_to_id("<0x20>")]
+    pools = [range(3), range(3, 259), range(259, 32000), awkward]
     lists = [[rng.choice(rng.choice(pools)) for _ in range(rng.randint(1, 8))] for _ in range(5000)]
     assert codec.decode(pa.array(lists)) == library.decode(lists)
 
