@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter by quality, deduplicate, decontaminate, redact and encode.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where the folder holds ``documents``, ``labels`` and ``benchmark``.
-All but the last return the columns that they were given, extra ones included. A null text is judged as an empty one and
-stays null, a null id is carried along, and an empty table gives an empty result.
+Each stage is a function of ``(spark, docs, sf_dir)``, where the folder holds ``documents``, ``labels`` and
+``benchmark``. All but the last return the columns that they were given, extra ones included. A null text is judged as
+an empty one and stays null, a null id is carried along, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ from ledgerpanel.workspace import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a compression classifier, trained on the labelled rows of ``docs``, rejects. Without labels, keep all."""
+    """Drop what a compression classifier, trained on the labelled rows, rejects. Without labels, keep all."""
     model = quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return quality.keep_good_documents(docs, model, MIN_QUALITY)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, and one of each repeated row. Texts without words form no group."""
+    """Keep the smallest id of each group of near copies, and one of each repeated row. Blank texts form no group."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written to a new Parquet folder in ``out_dir``, and read by the next."""
+    """Apply the stages to ``documents``. Each is written to a new Parquet folder in ``out_dir`` and read back."""
     out_dir = out_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
