@@ -71,7 +71,8 @@ def auto_forecast(
 def backtest(points: DataFrame, keys: Sequence[str], by: Sequence[str], horizon: int = 8, **options) -> DataFrame:
     """Hide each series' last ``horizon`` quarters, forecast them, and score the result per ``by`` group and horizon.
 
-    This is a harsh test where series end for a reason, as a failing bank's does. ``options`` go to :func:`auto_forecast`.
+    This is a harsh test where series end for a reason, as a failing bank's does. ``options`` go to
+    :func:`auto_forecast`.
     """
     return _score(hold_out(points, keys, horizon), keys, by, horizon, options)
 
@@ -79,15 +80,15 @@ def backtest(points: DataFrame, keys: Sequence[str], by: Sequence[str], horizon:
 def rolling_backtest(
     points: DataFrame, keys: Sequence[str], by: Sequence[str], horizon: int = 8, every: int = 20, **options
 ) -> DataFrame:
-    """Like :func:`backtest`, but forecast from calendar dates ``every`` so many quarters apart, as a user would have."""
-    quarter, trial = F.col("quarter"), [*keys, "origin"]
+    """Like :func:`backtest`, but forecast from calendar dates ``every`` so many quarters apart, as a user would."""
+    quarter, origin, trial = F.col("quarter"), F.col("origin"), [*keys, "origin"]
     origins = F.collect_list(F.when(quarter % every == every - 1, quarter)).over(Window.partitionBy(*keys))
     marked = (
         points.withColumn("origins", origins)
         .select(*points.columns, F.explode("origins").alias("origin"))
-        .where(quarter <= F.col("origin") + horizon)
-        .withColumn("is_test", quarter > F.col("origin"))
-        .withColumn("last_known", F.max(F.when(quarter == F.col("origin"), F.col("y"))).over(Window.partitionBy(*trial)))
+        .where(quarter <= origin + horizon)
+        .withColumn("is_test", quarter > origin)
+        .withColumn("last_known", F.max(F.when(quarter == origin, F.col("y"))).over(Window.partitionBy(*trial)))
     )
     if options.get("calibrate_by") is not None:
         # What is known at one origin must not calibrate the forecasts from an earlier one.

@@ -44,8 +44,8 @@ def quantiles_and_moments(
 ) -> DataFrame:
     """:func:`exact_quantiles` with ``n_rows``, ``mean``, ``std``, ``min`` and ``max``, in the same two passes.
 
-    Each column of ``ranges_of`` adds its extremes as ``first_<column>`` and ``last_<column>``. The moments are taken per
-    cell and then pooled. ``std`` has the divisor n - 1; it is exactly 0 for equal values and null for one.
+    Each column of ``ranges_of`` adds its extremes as ``first_<column>`` and ``last_<column>``. The moments are taken
+    per cell and then pooled. ``std`` has the divisor n - 1; it is exactly 0 for equal values and null for one.
     """
     extremes = {"min": (F.min, value), "max": (F.max, value)}
     for column in ranges_of:

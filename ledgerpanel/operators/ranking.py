@@ -62,7 +62,8 @@ def running_sum(df: DataFrame, value: str, order: Sequence[str]) -> DataFrame:
     so_far = Window.partitionBy("_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     units = _per_slice(slices, earlier_units, _WHOLE_UNITS) + F.sum("_units").over(so_far)
     rest = _per_slice(slices, earlier_rests, "double") + F.sum("_rest").over(so_far)
-    totals = {"running_total": from_units(units) + rest, "grand_total": F.lit(float(f"{all_units}E{-places}") + all_rest)}
+    grand_total = float(f"{all_units}E{-places}") + all_rest
+    totals = {"running_total": from_units(units) + rest, "grand_total": F.lit(grand_total)}
     return (
         rows.withColumns(_rank_columns(slices) | totals)
         .withColumn("running_share", F.try_divide("running_total", "grand_total"))

@@ -15,8 +15,8 @@ _LEAST_VARIATION = 1e-12
 def within_slope(df: DataFrame, x: str, y: str, by: str, period: str, cluster: str) -> DataFrame:
     """Per ``by`` group: the least-squares slope of ``y`` on ``x`` after each ``period``'s means are subtracted.
 
-    Returns ``n_obs``, ``n_clusters``, ``slope`` and its cluster-robust ``std_error``, without a small-sample correction.
-    Both are null where ``x`` does not vary within periods.
+    Returns ``n_obs``, ``n_clusters``, ``slope`` and its cluster-robust ``std_error``, without a small-sample
+    correction. Both are null where ``x`` does not vary within periods.
     """
     rows = stage(df.select(by, period, cluster, x, y))
     means = rows.groupBy(by, period).agg(F.avg(x).alias("_x"), F.avg(y).alias("_y"), F.count("*").alias("_rows"))

@@ -45,9 +45,9 @@ def holding_concentration(panel: DataFrame) -> DataFrame:
 def holding_growth_sources(panel: DataFrame) -> DataFrame:
     """Split each company's quarterly change in assets by what happened to its banks, to explain jumps in its series.
 
-    ``organic`` is the change of the banks that it holds in both quarters. A bank that it holds only now was ``acquired``
-    if it filed a quarter earlier, and else ``entered``. One that it held only then was ``sold`` if it still files, and
-    else ``exited``. So ``assets = previous_assets + organic + acquired + entered - sold - exited``.
+    ``organic`` is the change of the banks that it holds in both quarters. A bank that it holds only now was
+    ``acquired`` if it filed a quarter earlier, and else ``entered``. One that it held only then was ``sold`` if it
+    still files, and else ``exited``. So ``assets = previous_assets + organic + acquired + entered - sold - exited``.
     """
     filing, owner, assets = F.struct("bhcid", "assets"), F.col("bhcid"), F.col("assets")
     neighbours = {"before": quarters_ago(filing, 1, ["rssdid"]), "after": quarters_ago(filing, -1, ["rssdid"])}

@@ -28,7 +28,8 @@ def capital_stress_test(
     """Write off a percentage of every filing's loans, and measure per date the equity that ``max_leverage`` then needs.
 
     ``shortfall`` is what is missing if each bank stands alone. ``pooled_shortfall`` is what is still missing once the
-    banks of a holding company have shared their surpluses. Filings whose loans do not fit within their assets are left out.
+    banks of a holding company have shared their surpluses. Filings whose loans do not fit within their assets are left
+    out.
     """
     assets, equity, loans = F.col("assets"), F.col("equity"), F.col("loans")
     plausible = is_finite(assets) & is_finite(equity) & (assets > 0) & loans.between(0, assets)

@@ -103,7 +103,8 @@ class Level:
         is_long = F.col("input") > GROUP_ROWS.of(self.balances.sparkSession)
         notable = self.summary.where(F.col("is_constant") | is_long).select(self.key, "is_constant", "input")
         candidates = self.balances.where(self.publishable & (LEVERAGE.guard | LIQUIDITY.guard))
-        marked = join_lookup(candidates.select(self.key, "date", *MEASURES), notable, [self.key], "left", counts="input")
+        narrowed = candidates.select(self.key, "date", *MEASURES)
+        marked = join_lookup(narrowed, notable, [self.key], "left", counts="input")
         liquidity = F.when(~F.col("is_constant").eqNullSafe(True), LIQUIDITY.value)
         rows = marked.select(self.key, "date", LEVERAGE.value, liquidity)
         return rows.toDF("unique_id", "ds", *self.dataset_names).dropna(how="all", subset=list(self.dataset_names))
@@ -134,7 +135,7 @@ class Level:
         return StackedDatasets(list(self.dataset_names.values()), rows, extents)
 
     def summarise(self) -> DataFrame:
-        """Per series: its rows at each cleaning stage, the extremes of its ratios, and whether its liquidity is constant."""
+        """Per series: its rows at each cleaning stage, its extreme ratios, and whether its liquidity is constant."""
         leverage, liquidity = (F.when(self.publishable, ratio.value) for ratio in _RATIOS)
         return self.balances.groupBy(self.key).agg(
             F.count("*").alias("input"),
@@ -163,7 +164,8 @@ def holding_level(panel: DataFrame) -> Level:
 
 def at_both_levels(panel: DataFrame, action: Callable[[Level], Result]) -> list[Result]:
     """Run an action for banks and for holding companies, side by side."""
-    return run_concurrently(panel.sparkSession, [lambda: action(bank_level(panel)), lambda: action(holding_level(panel))])
+    actions = [lambda: action(bank_level(panel)), lambda: action(holding_level(panel))]
+    return run_concurrently(panel.sparkSession, actions)
 
 
 def ratio_datasets(panel: DataFrame) -> dict[str, DataFrame]:

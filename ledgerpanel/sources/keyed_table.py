@@ -1,9 +1,9 @@
 """A Parquet table whose rows can be replaced by key, atomically and at a cost that follows the change.
 
 Parquet files cannot be edited, and overwriting a folder is not atomic. So each write adds a numbered folder: a
-``snapshot`` of the whole table, a ``change`` to it, or a ``compaction`` that absorbs the changes so far. A folder counts
-once Spark has marked it with ``_SUCCESS``, so a stopped write leaves the earlier state readable. Superseded files are no
-longer read, and are left for the storage's own retention rules to remove.
+``snapshot`` of the whole table, a ``change`` to it, or a ``compaction`` that absorbs the changes so far. A folder
+counts once Spark has marked it with ``_SUCCESS``, so a stopped write leaves the earlier state readable. Superseded
+files are no longer read, and are left for the storage's own retention rules to remove.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ class KeyedTable:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.n_buckets)).cast("int")
 
     def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
-        """The current rows, or those as they were before a version was written. Only the given ``buckets`` are opened."""
+        """The current rows, or those before a version was written. Given ``buckets``, only those are opened."""
         current = [part for part in self._current_parts(before) if buckets is None or part.bucket in buckets]
         rows = self._scan(current).where("_is_row")
         oldest = min((part.version for part in current), default=0)
@@ -119,7 +119,8 @@ class KeyedTable:
         stored = marked.withColumn("_version", F.lit(version).cast("long"))
         stored = stored.select(*self.schema.names, *_MARKS.names, *by_bucket)
         # Rebalancing gathers a small bucket into one file, and still splits a large one over tasks.
-        replace_parquet(stored.hint("rebalance", "bucket") if by_bucket else stored, self._folder(version, kind), by_bucket)
+        stored = stored.hint("rebalance", "bucket") if by_bucket else stored
+        replace_parquet(stored, self._folder(version, kind), by_bucket)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         return self.spark.read.schema(struct_of(*self.schema, *_MARKS)).parquet(*[part.path for part in parts])

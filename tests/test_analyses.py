@@ -43,7 +43,8 @@ def test_cohort_shares_and_liquidity_use_current_assets(panel):
 def test_the_two_smallest_banks_swap_quartiles(panel):
     matrix = size_studies.cohort_migration(panel).collect()
     assert len(matrix) == 16
-    assert_same_rows([cell for cell in matrix if cell.n_banks], [(1, 2, 1, 1), (2, 1, 1, 1), (3, 3, 1, 1), (4, 4, 1, 1)])
+    expected = [(1, 2, 1, 1), (2, 1, 1, 1), (3, 3, 1, 1), (4, 4, 1, 1)]
+    assert_same_rows([cell for cell in matrix if cell.n_banks], expected)
 
 
 def test_holding_companies_form_their_own_cohorts(panel):

@@ -107,7 +107,8 @@ def test_a_yearly_peak_in_any_quarter_is_a_season_at_any_length(spark):
 def test_flattened_points_are_counted_and_flattening_can_be_turned_off(spark):
     series = {"spiked": [1, 2, 1, 2, 1, 900, 1, 2, 1, 2, 1], "otherwise flat": [1, 1, 1, 900, 1, 1, 1]}
     for steps, expected in [(10, 1), (np.inf, 0)]:
-        assert all((found.n_flattened == expected).all() for found in forecasts(spark, series, spike_steps=steps).values())
+        for found in forecasts(spark, series, spike_steps=steps).values():
+            assert (found.n_flattened == expected).all()
 
 
 def test_steady_growth_is_continued_on_the_log_scale(spark):
@@ -117,4 +118,5 @@ def test_steady_growth_is_continued_on_the_log_scale(spark):
 
 def test_intervals_of_all_four_datasets_cover_what_followed_calendar_dates(spark, sample_dir):
     scores = models.rolling_forecast_backtest(spark, sample_dir).toPandas().groupby("dataset").mean()
-    assert len(scores) == 4 and scores.coverage_95.between(0.9, 0.99).all() and scores.coverage_80.between(0.75, 0.9).all()
+    assert len(scores) == 4
+    assert scores.coverage_95.between(0.9, 0.99).all() and scores.coverage_80.between(0.75, 0.9).all()
