@@ -70,11 +70,11 @@ def find_overlaps(
     Null ids are reported as they are. ``filter_cells`` bounds the 64-bit words of the Bloom filter, and changes no
     result.
     """
-    items = _seeds(benchmark.select("item_id", _words()), rule)
-    needed = F.least(F.size("words"), F.lit(rule.min_matches)).alias("needed")
+    items = _seeds(benchmark.select("item_id", _words(rule)), rule)
+    needed = F.least(F.size("words") - rule.lead, F.lit(rule.min_matches)).alias("needed")
     item_seeds = pin(items.select("seed", "item_id", _context(rule).alias("item_context"), needed).distinct())
 
-    doc_seeds = _seeds(docs.select(row_key(), F.col("doc_id").cast("long"), _words()), rule)
+    doc_seeds = _seeds(docs.select(row_key(), F.col("doc_id").cast("long"), _words(rule)), rule)
     likely, _ = split_by_membership(doc_seeds, item_seeds.rows, "seed", filter_cells)
     in_context = likely.select("seed", "row_key", "doc_id", "position", "mask", _context(rule).alias("context"))
 
@@ -105,28 +105,29 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     return without_rows(docs, pin(find_overlaps(docs, benchmark, rule).select("row_key").distinct()))
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0).alias("words")
+def _words(rule: OverlapRule) -> Column:
+    """The words of the text, after enough nulls to give the first one a full context."""
+    padding = F.array_repeat(F.lit(None).cast("string"), rule.lead)
+    return F.concat(padding, F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)).alias("words")
 
 
 def _seeds(tokenised: DataFrame, rule: OverlapRule) -> DataFrame:
     """Add ``position``, ``mask`` and ``seed``. Generated code refers to the array of words without copying it."""
-    words, position = F.col("words"), F.col("position")
+    words, place = F.col("words"), F.col("place")
 
     def seed(mask: str) -> Column:
-        picked = [F.get(words, position + offset) for offset in _offsets(mask)]
-        return F.when(position + len(mask) <= F.size(words), F.xxhash64(F.lit(int(mask, 2)), *picked))
+        picked = [F.get(words, place + offset) for offset in _offsets(mask)]
+        return F.when(place + len(mask) <= F.size(words), F.xxhash64(F.lit(int(mask, 2)), *picked))
 
     # For a plain explode, the optimiser would split every text a second time, to filter out the empty ones.
-    positions = tokenised.select("*", F.posexplode_outer(words).alias("position", "word"))
-    seeds = positions.select("*", F.posexplode(F.array(*map(seed, rule.masks))).alias("mask", "seed"))
-    return seeds.where(F.isnotnull("seed"))
+    places = tokenised.select("*", F.posexplode_outer(words).alias("place", "word")).where(place >= rule.lead)
+    seeds = places.select("*", F.posexplode(F.array(*map(seed, rule.masks))).alias("mask", "seed"))
+    return seeds.where(F.isnotnull("seed")).withColumn("position", place - rule.lead)
 
 
 def _context(rule: OverlapRule) -> Column:
-    """All words that can share a window with the seed, and nulls beyond the ends of the text."""
-    around = F.sequence(F.col("position") - rule.lead, F.col("position") + rule.window - 1)
-    return F.transform(around, lambda at: F.get("words", at))
+    """All words that can share a window with the seed."""
+    return F.slice("words", F.col("position") + 1, rule.lead + rule.window)
 
 
 def _best_window(rule: OverlapRule) -> Column:

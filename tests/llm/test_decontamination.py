@@ -81,3 +81,9 @@ def test_the_sample_corpus_is_flagged_without_python(spark, sample_dir, capsys):
     assert set() < verbatim <= flagged and len(flagged) <= 1.2 * len(verbatim)
     find_overlaps(queries.read_table(spark, sample_dir), queries.read_table(spark, sample_dir, "benchmark")).explain()
     assert not re.search("Python|Arrow|Pandas|SortMergeJoin", capsys.readouterr().out)
+
+
+def test_a_dump_of_the_whole_benchmark_in_one_document_overlaps_every_item(spark):
+    items = [prose(40, number) for number in range(3000)]
+    flags = flag_contamination(documents(spark, ["\n".join(items)]), benchmark_of(spark, items))
+    assert_same_rows(flags, [(0, True, 3000, 16)])

@@ -25,6 +25,7 @@ def test_the_sample_corpus_matches_a_comparison_of_all_pairs(spark, sample_dir):
 
 def test_crowds_chains_and_borderline_variants_lose_no_link_in_blocks_and_salted_joins(spark, configure):
     configure({CROWD_NODES.key: "12", BROADCAST_BYTES.key: "-1", GROUP_ROWS.key: "150"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
     rng, base, chain = random.Random(0), prose(150, "base"), prose(400, "chain").split()
     texts = [substituted(base, rng.sample(range(150), rng.randint(1, 7)), n) for n in range(300)]
     texts += [substituted(rng.choice(texts), rng.sample(range(150), 3), f"{n}b") for n in range(100)]
