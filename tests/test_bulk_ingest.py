@@ -47,6 +47,15 @@ def test_faults_in_one_part_or_two_give_one_rejection_each_in_batch_and_stream(s
         assert_same_rows(rejected, [(1, "once.dta", ABSENT), (2, "twice.dta", ABSENT)])
 
 
+def test_a_failed_checksum_rejects_the_archive_once_however_many_tasks_expand_it(spark, at_any_size, tmp_path):
+    members = {"a.dta": stata_bytes(filings(2)), "b.txt": b"xxx", "c.dta": stata_bytes(filings(3)), "d.txt": b"xxx"}
+    good = zip_bytes(members, zipfile.ZIP_STORED)
+    landing = land(tmp_path / "landing", {1: good, 2: good.replace(b"xxx", b"xyx")})
+    assert ingest_archives(spark, landing, str(tmp_path / "out")).count() == 5
+    rejected = spark.read.parquet(str(tmp_path / "out" / "quarantine")).select("archive_id", "member_no", "reason")
+    assert_same_rows(rejected, [(2, 0, "unreadable archive: Bad CRC-32 for file 'b.txt'")])
+
+
 def test_the_landing_stream_quarantines_each_empty_file_once_even_if_it_comes_alone(spark, tmp_path):
     job = LandingFolderStream(spark, str(tmp_path / "out"))
     good = zip_bytes({"a.dta": stata_bytes(filings(2))})
