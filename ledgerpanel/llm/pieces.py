@@ -48,6 +48,7 @@ def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``doc_id`` and ``ids`` of every row, without begin or end ids. A null or empty text has no ids.
 
     ``model_path`` defaults to ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names.
+    Rows with a null id and repeated rows each get their own result, other columns are ignored, and no rows give none.
     """
     codec = PieceCodec.load(model_path)
 
@@ -107,13 +108,12 @@ class PieceCodec:
         scores = {piece: model.get_score(number) for piece, number in ids.items()}
         tables = ids, scores, byte_ids, model.unk_id(), [surfaces.get(number, b"") for number in range(len(model))]
 
-        spans_words = any(" " in piece.lstrip(" ") for piece in ids)
-        if spans_words or PieceCodec(*tables).encode(pa.array([_PROBE])).to_pylist() != [model.encode(_PROBE)]:
-            raise ValueError(f"{path} is not a word-wise BPE model with byte fallback and without normalisation")
+        if PieceCodec(*tables).encode(pa.array([_PROBE])).to_pylist() != [model.encode(_PROBE)]:
+            raise ValueError(f"{path} is not a BPE model with byte fallback and without normalisation")
         return PieceCodec(*tables)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        words, word_offsets = _space_led_words(texts)
+        words, word_offsets = _segments(texts, self._can_cut)
         distinct = words.dictionary_encode()
         spellings = distinct.dictionary.cast(pa.large_string()).to_pylist()
         remembered = self._remembered
@@ -169,6 +169,16 @@ class PieceCodec:
     def _remembered(self) -> dict[str, bytes]:
         return {}
 
+    @cached_property
+    def _can_cut(self) -> np.ndarray:
+        """For two adjacent bytes: whether the second starts a character, and no piece has them side by side."""
+        can_cut = np.ones((256, 256), bool)
+        can_cut[:, 0x80:0xC0] = False
+        data, offsets = utf8_bytes(pa.array(self.ids))
+        inner = np.delete(np.arange(len(data)), offsets[:-1])
+        can_cut[data[inner - 1], data[inner]] = False
+        return can_cut
+
     @cached_property
     def _packed(self) -> dict[str, bytes]:
         return {piece: _pack([number]) for piece, number in self.ids.items()}
@@ -233,15 +243,14 @@ def pair_test(scores: dict[str, float]) -> Callable[[str, str], bool]:
     return compatible
 
 
-def _space_led_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Put a space before each text that is not empty, and cut before each run of spaces, where no piece can cross."""
+def _segments(texts: pa.Array, can_cut: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Put a space before each text that is not empty, and cut it into words wherever no piece can lie across."""
     data, offsets = utf8_bytes(pc.replace_substring(texts, _SPACE_MARK, " "))
     filled = np.diff(offsets) > 0
     data = np.insert(data, offsets[:-1][filled], ord(" "))
     offsets = offsets + offsets_of(filled)
-    is_space = data == ord(" ")
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_cut[1:-1] = can_cut[data[:-1], data[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return byte_strings(data, cuts), np.searchsorted(cuts, offsets)
