@@ -92,7 +92,11 @@ def find_overlaps(
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """For every row: ``doc_id``, ``contaminated``, the ``n_items`` that it overlaps, and its best ``matches``."""
+    """For every row: ``doc_id``, ``contaminated``, the ``n_items`` that it overlaps, and its best ``matches``.
+
+    Both counts are 0 for a clean, null or empty text. Items that share an id count once.
+    Rows with a null id and repeated rows each get their own result, other columns are ignored, and no rows give none.
+    """
     overlaps = find_overlaps(docs, benchmark, rule).groupBy("row_key")
     per_document = overlaps.agg(F.count("*").alias("n_items"), F.max("matches").alias("matches"))
     flagged = join_lookup(docs.select(row_key(), F.col("doc_id").cast("long")), per_document, ["row_key"], "left")

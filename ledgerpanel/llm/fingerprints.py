@@ -105,7 +105,10 @@ def likeness(left: str, right: str) -> float:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_chars`` in code points and ``fingerprint`` of every row. A null text is the empty text."""
+    """``doc_id``, ``n_chars`` in code points and ``fingerprint`` of every row. A null text is the empty text.
+
+    Rows with a null id and repeated rows each get their own result, other columns are ignored, and no rows give none.
+    """
     return compare_texts(texts_of(docs), {})
 
 

@@ -57,6 +57,7 @@ def find_near_duplicates(docs: DataFrame, scheme: CoordinateMatching = Coordinat
     reach the scheme's Jaccard threshold. ``component_id`` is the smallest id that links lead to, and the row with that
     id is kept. A text with too few words is one shingle; one without words, or null, is linked with nothing. Repeated
     rows get equal results. A null id ranks last, so its row is kept only if its component has no id at all.
+    Other columns are ignored, and no rows give none.
     """
     return _decide(docs, scheme).drop("row_key")
 

@@ -110,7 +110,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, scheme: Bandi
 
     Returns for every row ``doc_id``, ``has_repeat`` (also true where the passage stays), ``n_removed``, the number of
     separate stretches cut, ``removed_chars`` and the remaining ``text``. A null text becomes empty. Repeats within one
-    document stay, repeated rows get equal results, and a row without an id is unchanged.
+    document stay, repeated rows get equal results, and a row without an id is unchanged. Other columns are ignored,
+    and no rows give none.
     """
     is_later = F.col("doc_id") > F.col("first_doc")
     doomed = F.sort_array(F.collect_set(F.when(is_later, F.struct("start", "end")))).alias("spans")

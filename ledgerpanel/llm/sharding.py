@@ -36,6 +36,7 @@ def assign_shards(docs: DataFrame, n_shards: int, group: Column | None = None, c
     that are equal in ``group``, by default in text, share a shard and take adjacent slots in order of id, null ids
     last. Null counts as empty, in texts and groups. Repeated rows each take a slot. Ties in size go by the group's
     digest, so the result does not depend on partitioning. With fewer groups than shards, some shards stay empty.
+    Columns that ``group`` does not use are ignored, and no rows give none.
     """
     checksum = F.crc32(whole_text().cast("binary")).alias("text_crc32")
     rows = stage(docs.select(F.col("doc_id").cast("long"), _size(), checksum, _digest(group)))

@@ -104,7 +104,11 @@ def fit_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score``, the probability of being toxic, for every row. An empty text scores the intercept."""
+    """``doc_id`` and ``score``, the probability of being toxic, for every row.
+
+    A null or empty text has no features, and scores the intercept.
+    Rows with a null id and repeated rows each get their own result, other columns are ignored, and no rows give none.
+    """
     # The model has at most one weight per feature of the bounded sample.
     shared = docs.sparkSession.sparkContext.broadcast((model.features, model.weights, model.intercept))
 
