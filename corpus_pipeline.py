@@ -7,11 +7,14 @@ an empty one and stays null, a null id is carried along, and an empty table give
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpanel.llm import decontamination, near_duplicates, pieces, quality, secret_scan
 from ledgerpanel.llm.queries import MIN_QUALITY, read_table
+from ledgerpanel.session import build_session
 from ledgerpanel.workspace import scratch_folder
 
 
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}")
         docs = spark.read.parquet(f"{out_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="folder for the output of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.out_dir)
