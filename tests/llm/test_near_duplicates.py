@@ -11,6 +11,7 @@ from ledgerpanel.llm.similarity_join import CROWD_NODES
 from ledgerpanel.settings import BROADCAST_BYTES, GROUP_ROWS
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_table, shingle_set, smallest_similar, substituted
+from tests.test_recovery import read_while_losing_executors
 
 
 def brute_force(texts, width):
@@ -71,6 +72,12 @@ def test_dropping_keeps_one_of_each_group_and_of_each_repeated_row_with_all_colu
     assert_same_rows(kept, documents(spark, set(ODD_ROWS), clashing=True))
 
 
+def test_dropping_through_shuffles_survives_the_loss_of_their_output(spark, configure):
+    configure({BROADCAST_BYTES.key: "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    texts = [substituted(prose(100, n % 60), [n // 60], n) for n in range(180)]
+    assert_same_rows(read_while_losing_executors(drop_near_duplicates(documents(spark, texts))), enumerate(texts[:60]))
+
+
 def test_an_empty_table_has_no_components(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 
