@@ -7,24 +7,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerpanel.llm.blocks import map_blocks
 from ledgerpanel.operators.graphs import connected_components
-from ledgerpanel.settings import GROUP_ROWS
-from ledgerpanel.workspace import pin
+from ledgerpanel.operators.joins import join_lookup
+from ledgerpanel.workspace import pin, stage
 
 
 def label_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the id of one of its members, for every node in two columns of integer links.
 
-    The links are stored and counted. As many as one task may hold are labelled in one pass, which saves the many small
-    jobs of the distributed contraction that labels any larger graph.
+    Links that were found together are stored together, so most components lie within one block of rows, and are
+    labelled where they are read. A node that several blocks hold ties their roots together. Only those ties go through
+    the distributed contraction.
     """
-    graph = pin(links.toDF("a", "b"), as_table=True)
-    if graph.n_rows > GROUP_ROWS.of(links.sparkSession):
-        return connected_components(graph.rows)
-    return graph.rows.groupBy(F.lit(True)).applyInArrow(_label_in_memory, "node long, component long")
+    in_blocks = stage(map_blocks(stage(links.toDF("a", "b")), _label_block, "node long, block_root long"))
+    per_node = in_blocks.groupBy("node").agg(F.min("block_root").alias("root"), F.count("*").alias("n_blocks"))
+    roots = pin(per_node, as_table=True)
+    ties = join_lookup(in_blocks, roots.where(F.col("n_blocks") > 1), ["node"], counts="n_blocks")
+    merged = connected_components(ties.select("root", "block_root")).toDF("root", "component")
+    labelled = join_lookup(roots.rows, merged, ["root"], "left")
+    return labelled.select("node", F.coalesce("component", "root").alias("component"))
 
 
-def _label_in_memory(links: pa.Table) -> pa.Table:
+def _label_block(links: pa.RecordBatch) -> list[np.ndarray]:
     """Hook each root under its smallest neighbouring root and flatten the trees, until no link joins two trees."""
     nodes, ends = np.unique(np.stack([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
     parent = np.arange(len(nodes))
@@ -32,4 +37,4 @@ def _label_in_memory(links: pa.Table) -> pa.Table:
         np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
         while (parent[parent] != parent).any():
             parent = parent[parent]
-    return pa.table({"node": nodes, "component": nodes[parent]})
+    return [nodes, nodes[parent]]
