@@ -4,8 +4,7 @@ Paragraphs whose signatures share a band are joined, confirmed by exact Jaccard
 components. Each cluster stays in its earliest document and is cut from the others.
 
 A passage that was pasted into a longer paragraph, or that runs over several short ones, makes no two paragraphs
-similar. To catch it too, word windows are picked by their content (winnowing), so that two copies of a long passage
-pick the same ones, and equal windows form clusters of their own.
+similar. ``pasted_runs`` adds those passages, if they are verbatim.
 """
 
 from __future__ import annotations
@@ -15,16 +14,17 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpanel.llm.blocks import map_blocks
 from ledgerpanel.llm.corpus import join_findings, row_key, shuffle_affected, texts_of
+from ledgerpanel.llm.pasted_runs import STRETCH_COLUMNS, find_pasted_runs, spans_documents, stretches_of
 from ledgerpanel.llm.posting_lists import Scheme
-from ledgerpanel.llm.ragged import offsets_of, ranges, run_offsets, utf8_bytes
+from ledgerpanel.llm.ragged import offsets_of, ranges, utf8_bytes
 from ledgerpanel.llm.shingle_sets import ShingleSets
 from ledgerpanel.llm.similarity_join import SKETCH_COLUMNS, cluster, sketch
-from ledgerpanel.llm.words import Words, mix, shingles, split_words
+from ledgerpanel.llm.words import Words, mix, split_words
 from ledgerpanel.operators.joins import salted_join
 from ledgerpanel.workspace import pin, stage
 
@@ -63,11 +63,11 @@ class Banding(Scheme):
 
 
 def find_repeated_passages(docs: DataFrame, min_words: int = 50, scheme: Banding = Banding()) -> DataFrame:
-    """One row per paragraph or window whose cluster reaches another document.
+    """One row per paragraph whose cluster reaches another document, and per part of a passage that another holds.
 
-    Returns ``row_key``, ``doc_id``, ``start`` and ``end`` in UTF-8 bytes, and ``first_doc``, the smallest id in the
-    cluster. A paragraph is a line of at least ``min_words`` words. Every verbatim repeat of that many words is found
-    wherever it lies, apart from under two fifths of ``min_words`` at either end; one of under three fifths never is.
+    Returns ``row_key``, ``doc_id``, ``start`` and ``end`` in words from 0, and ``first_doc``, the smallest id among
+    the holders. Spans may overlap. A paragraph is a line of at least ``min_words`` words. A verbatim repeat of that
+    many words is covered from its first word to its last, wherever it lies, and a shorter one is not reported.
     Case of A-Z and white space do not matter. Rows with one id are one document, and rows without an id take no part.
     """
     if min_words < 2:
@@ -77,32 +77,23 @@ def find_repeated_passages(docs: DataFrame, min_words: int = 50, scheme: Banding
     def kernel(block: pa.RecordBatch) -> list:
         words, (data, offsets) = split_words(block["text"]), utf8_bytes(block["text"])
         paragraphs = _paragraphs(words, np.flatnonzero(data == ord("\n")), offsets, min_words, scheme)
-        return [block["row_key"], block["doc_id"], paragraphs, _windows(words, offsets, min_words)]
+        return [block["row_key"], block["doc_id"], paragraphs, stretches_of(words, min_words)]
 
-    span = "start int, end int"
-    units = f"paragraphs array<struct<{span}, {SKETCH_COLUMNS}>>, windows array<struct<{span}, hash long>>"
+    paragraph = f"start int, end int, first_byte int, n_bytes int, {SKETCH_COLUMNS}"
+    units = f"paragraphs array<struct<{paragraph}>>, stretches array<struct<{STRETCH_COLUMNS}>>"
     cut_up = stage(map_blocks(texts, kernel, f"row_key long, doc_id long, {units}"))
-    spans_documents = F.col("first_doc") < F.col("last_doc")
 
     def with_text(wanted: DataFrame) -> DataFrame:
         located = join_findings(texts, pin(wanted.select("node", "place.*")))
-        return located.withColumn("text", _bytes_between(F.col("start"), F.col("end")))
+        line = F.col("text").cast("binary").substr(F.col("first_byte") + 1, F.col("n_bytes"))
+        return located.withColumn("text", line.cast("string"))
 
     paragraphs = cut_up.select("row_key", "doc_id", F.inline("paragraphs"))
-    clusters = cluster(paragraphs.withColumn("place", F.struct("row_key", "start", "end")), with_text, scheme)
-    similar = salted_join(paragraphs, stage(clusters), ["digest"], counts="n_rows").where(spans_documents)
+    clusters = cluster(paragraphs.withColumn("place", F.struct("row_key", "first_byte", "n_bytes")), with_text, scheme)
+    similar = salted_join(paragraphs, stage(clusters), ["digest"], counts="n_rows").where(spans_documents())
 
-    windows = cut_up.select("row_key", "doc_id", F.inline("windows"))
-    # Nearly all windows are unique, so they are counted by their bare hashes, and only the others are looked at again.
-    counts = windows.groupBy("hash").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
-    repeated = stage(salted_join(windows, stage(counts), ["hash"], counts="n_rows"))
-    copies = repeated.groupBy("hash").agg(
-        F.count("*").alias("n_copies"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
-    )
-    verbatim = salted_join(repeated, stage(copies), ["hash"], counts="n_copies").where(spans_documents)
-
-    columns = ["row_key", "doc_id", "start", "end", "first_doc"]
-    return similar.select(columns).union(verbatim.select(columns))
+    pasted = find_pasted_runs(cut_up.select("row_key", "doc_id", F.inline("stretches")), texts, min_words)
+    return similar.select(pasted.columns).union(pasted)
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, scheme: Banding = Banding()) -> DataFrame:
@@ -137,50 +128,18 @@ def _paragraphs(
     is_long = np.diff(bounds) >= min_words
     first, n_words = bounds[:-1][is_long], np.diff(bounds)[is_long]
     sets = ShingleSets.of_words(words.hashes[ranges(first, n_words)], offsets_of(n_words), scheme.shingle_words)
+    starts, text_starts = words.starts[first], offsets[np.searchsorted(words.offsets, first, "right") - 1]
+    in_bytes = {"first_byte": starts - text_starts, "n_bytes": words.ends[first + n_words - 1] - starts}
     sketches = dict(zip(("n_shingles", "digest", "keys"), sketch(sets, scheme)))
-    return _spans_per_text(words, offsets, first, n_words, sketches)
-
-
-def _windows(words: Words, offsets: np.ndarray, min_words: int) -> pa.Array:
-    """Of the windows within every run of ``min_words`` words, the one with the least hash."""
-    width = -(-3 * min_words // 5)
-    choices = min_words - width + 1
-    hashes, hash_offsets = shingles(words.hashes, words.offsets, width)
-
-    # With its place in the low bits, a sliding minimum by doubling also tells where the least hash is.
-    least, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
-    while covered < choices:
-        step = min(covered, choices - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    n_runs = np.maximum(np.diff(words.offsets) - min_words + 1, 0)
-    picks = least[ranges(hash_offsets[:-1], n_runs)]
-    picked = (picks[run_offsets(picks)[:-1]] & 0xFFFFFFFF).astype(np.int64)
-
-    text = np.searchsorted(hash_offsets, picked, "right") - 1
-    first = picked - hash_offsets[text] + words.offsets[text]
-    return _spans_per_text(words, offsets, first, width, {"hash": hashes[picked].view(np.int64)})
-
-
-def _spans_per_text(
-    words: Words, offsets: np.ndarray, first: np.ndarray, n_words: np.ndarray | int, fields: dict
-) -> pa.Array:
-    """Runs of words, given in order, as one list per text of their bytes' ``start`` and ``end`` and further fields."""
-    list_offsets = np.searchsorted(first, words.offsets)
-    text_start = np.repeat(offsets[:-1], np.diff(list_offsets))
-    span = {"start": words.starts[first] - text_start, "end": words.ends[first + n_words - 1] - text_start}
-    return pa.ListArray.from_arrays(list_offsets, pa.record_batch(span | fields).to_struct_array())
-
-
-def _bytes_between(start: Column, end: Column) -> Column:
-    return F.col("text").cast("binary").substr(start + 1, end - start).cast("string")
+    return words.spans_per_text(first, n_words, in_bytes | sketches)
 
 
 def _cut(text: str, spans: list[dict]) -> list[str]:
-    """What lies before, between and after sorted spans. Spans that overlap, or that only white space parts, are one."""
-    data = text.encode()
-    pieces, covered = [data[: spans[0]["start"]]], spans[0]["start"]
+    """What lies before, between and after sorted spans of words. Spans that overlap or touch are one."""
+    data, words = text.encode(), split_words(pa.array([text]))
+    pieces, covered = [data[: words.starts[spans[0]["start"]]]], spans[0]["end"]
     for span in spans:
-        if (gap := data[covered : span["start"]]).strip():
-            pieces.append(gap)
+        if span["start"] > covered:
+            pieces.append(data[words.ends[covered - 1] : words.starts[span["start"]]])
         covered = max(covered, span["end"])
-    return [piece.decode() for piece in (*pieces, data[covered:])]
+    return [piece.decode() for piece in (*pieces, data[words.ends[covered - 1] :])]

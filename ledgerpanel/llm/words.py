@@ -32,6 +32,13 @@ class Words:
     ends: np.ndarray
     offsets: np.ndarray
 
+    def spans_per_text(self, first: np.ndarray, n_words: np.ndarray, fields: dict) -> pa.Array:
+        """Runs of words, given in order, as one list per text of ``start`` and ``end`` in words and further fields."""
+        list_offsets = np.searchsorted(first, self.offsets)
+        start = first - np.repeat(self.offsets[:-1], np.diff(list_offsets))
+        spans = pa.record_batch({"start": start, "end": start + n_words} | fields)
+        return pa.ListArray.from_arrays(list_offsets, spans.to_struct_array())
+
 
 def split_words(texts: pa.Array, separators: str = string.whitespace) -> Words:
     """Words are the runs between ASCII ``separators``, with A-Z folded to lower case."""

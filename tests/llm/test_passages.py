@@ -6,6 +6,7 @@ import pytest
 from ledgerpanel.llm import queries
 from ledgerpanel.llm.passages import find_repeated_passages, remove_repeated_passages, tune_bands
 from tests.compare import assert_same_rows
+from tests.conftest import AS_IF_HUGE
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_table, shingle_set, smallest_similar, substituted
 
 
@@ -30,8 +31,8 @@ def test_a_passage_stays_in_its_first_document_and_is_cut_from_the_others(spark)
     assert (first.has_repeat, first.n_removed, first.text) == (True, 0, texts[0])
     assert (edited.n_removed, edited.text) == (1, f"é😀 {prose(20, 1)}\n\nthe end")
     assert edited.removed_chars == len(texts[1]) - len(edited.text)
-    assert pasted.text.startswith(prose(90, 2)) and pasted.text.endswith(prose(90, 3))
-    assert len(pasted.text.split()) <= 180 + 40 and len(reflowed.text.split()) <= 40
+    assert (pasted.n_removed, pasted.text) == (1, f"{prose(90, 2)}  {prose(90, 3)}")
+    assert (reflowed.n_removed, reflowed.text) == (1, "")
     assert [(row.has_repeat, row.text) for row in clean] == [(False, text) for text in texts[4:]]
 
 
@@ -40,10 +41,43 @@ def test_paragraph_clusters_match_a_comparison_of_all_pairs(spark):
     texts = [substituted(prose(120, n % 25), rng.sample(range(120), rng.randint(0, 4)), n) for n in range(200)]
     first = smallest_similar([shingle_set(text, 5) for text in texts])
     found = find_repeated_passages(documents(spark, texts)).collect()
-    whole = [(row.doc_id, row.first_doc) for row in found if (row.start, row.end) == (0, len(texts[row.doc_id]))]
+    whole = [(row.doc_id, row.first_doc) for row in found if (row.start, row.end) == (0, 120)]
     assert sorted(whole) == [(n, label) for n, label in enumerate(first) if first.count(label) > 1]
 
 
+def test_a_pasted_passage_is_cut_whole_at_fifty_words_and_stays_at_forty_nine(spark):
+    lengths = [49, 50] * 10
+    first = [f"{prose(30, (n, 'a'))} {prose(length, n)} {prose(30, (n, 'b'))}" for n, length in enumerate(lengths)]
+    later = [f"before{n} {prose(length, n)} after{n}".replace(" ", "\n") for n, length in enumerate(lengths)]
+    rows = remove_repeated_passages(documents(spark, first + later)).sort("doc_id").collect()
+    rests = [later[n] if length == 49 else f"before{n}\n\nafter{n}" for n, length in enumerate(lengths)]
+    assert [row.text for row in rows] == first + rests
+    assert [row.has_repeat for row in rows] == [length == 50 for length in lengths] * 2
+
+
+@pytest.mark.parametrize("min_words, settings", [(12, {}), (50, AS_IF_HUGE)], ids=["short", "as_if_huge"])
+def test_exactly_the_words_of_runs_that_an_earlier_document_holds_are_cut(spark, configure, min_words, settings):
+    configure(settings)
+    rng = random.Random(min_words)
+    sources = [prose(6 * min_words, "source").split(), ["tick", "tock"] * min_words, rng.choices("ab", k=4 * min_words)]
+
+    def excerpt():
+        source = rng.choice(sources)
+        start = rng.randrange(len(source))
+        return source[start : start + rng.randrange(2 * min_words)] + prose(rng.randrange(3), rng.random()).split()
+
+    corpus = [[word for _ in range(4) for word in excerpt()] for _ in range(60)]
+    seen, expected = set(), []
+    for words in corpus:
+        runs = [tuple(words[at : at + min_words]) for at in range(len(words) - min_words + 1)]
+        cut = {at + step for at, run in enumerate(runs) if run in seen for step in range(min_words)}
+        expected.append([word for at, word in enumerate(words) if at not in cut])
+        seen.update(runs)
+    # One word a line leaves no paragraph that could be cut for being merely similar.
+    rows = remove_repeated_passages(documents(spark, ["\n".join(words) for words in corpus]), min_words)
+    assert [row.text.split() for row in rows.sort("doc_id").collect()] == expected != corpus
+
+
 def test_in_the_sample_corpus_every_long_repeat_is_found_and_no_short_one(spark, sample_dir):
     corpus = sample_table(sample_dir)
 
