@@ -16,8 +16,8 @@ from ledgerpanel.sources import folders
 _MICROS_PER_DAY = 86_400_000_000
 _NANOS_PER_MICRO = 1_000
 
-# Data files, partition folders, and markers or checksums.
-_WRITTEN_BY_SPARK = re.compile(r"part-\d|\w+=|[_.]")
+# Data files and markers with their checksums, partition folders, and the work folders of an interrupted write.
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-\d|_SUCCESS|_(common_)?metadata)|\w+=|_temporary|\.spark-staging-|__magic")
 
 # Whatever the cluster's defaults: replace the whole folder, and mark it once it is complete.
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}

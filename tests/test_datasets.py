@@ -82,6 +82,20 @@ def test_a_folder_of_other_files_is_never_replaced(panel, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize("name", [".git", "_drafts"])
+def test_hidden_folders_of_other_tools_are_never_replaced(panel, tmp_path, name):
+    (tmp_path / name).mkdir()
+    with pytest.raises(FileExistsError, match=name):
+        write_series(ratios.bank_leverage(panel), str(tmp_path))
+    assert (tmp_path / name).is_dir()
+
+
+def test_what_an_interrupted_write_left_is_replaced(panel, tmp_path):
+    for name in ("_temporary", ".spark-staging-1"):
+        (tmp_path / name).mkdir()
+    assert_same_rows(write_series(ratios.bank_leverage(panel), str(tmp_path)), ratios.bank_leverage(panel))
+
+
 def test_size_ties_go_by_id_as_text(panel):
     banks = cohorts.assign_cohorts(panel).collect()
     quartiles = [(bank.rssdid, bank.ew_quartile[1], bank.vw_quartile[1]) for bank in banks]
