@@ -71,7 +71,7 @@ def spans_documents() -> Column:
 
 
 def _places_of_least(hashes: np.ndarray, choices: int) -> np.ndarray:
-    """Where the least of every ``choices`` consecutive hashes is. A sliding minimum carries the place in its low bits."""
+    """Where the least of every ``choices`` consecutive hashes is: a sliding minimum with places in the low bits."""
     least, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
     while covered < choices:
         step = min(covered, choices - covered)
