@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,8 +22,11 @@ _NANOS_PER_MICRO = 1_000
 # Data files and markers with their checksums, partition folders, and the work folders of an interrupted write.
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-\d|_SUCCESS|_(common_)?metadata)|\w+=|_temporary|\.spark-staging-|__magic")
 
-# Whatever the cluster's defaults: replace the whole folder, and mark it once it is complete.
-_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Whatever the cluster's defaults, a folder is marked once it is complete.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+# The folder beside an output that keeps its earlier versions. Spark and Arrow skip it for its leading underscore.
+HISTORY = "_history"
 
 
 def read_parquet(spark: SparkSession, path: str, day_column: str) -> DataFrame:
@@ -41,13 +47,23 @@ def read_parquet(spark: SparkSession, path: str, day_column: str) -> DataFrame:
 def replace_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` in place of what an earlier run wrote at ``path``, and return the stored rows.
 
-    A path that holds anything but Spark's own output is refused, so that a mistyped folder costs nobody their files.
+    Nothing is deleted. Earlier output stays readable until the new one is complete, so a failed run leaves it in place
+    and ``df`` may be computed from it. It is then kept in ``_history/<name>/<time>/previous`` beside ``path``. A path
+    that holds anything but Spark's own output is refused.
     """
     spark = df.sparkSession
-    foreign = [name for name in folders.list_names(spark, path) if not _WRITTEN_BY_SPARK.match(name)]
-    if foreign:
+    earlier = folders.list_names(spark, path)
+    if foreign := [name for name in earlier if not _WRITTEN_BY_SPARK.match(name)]:
         raise FileExistsError(f"{path} is not the output of an earlier run: it holds {foreign[0]}")
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
+    writer = df.write.mode("append").options(**_WRITE_OPTIONS).partitionBy(*partition_by)
+    if earlier:
+        parent, name = posixpath.split(folders.qualified(spark, path))
+        swap = f"{parent}/{HISTORY}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        writer.parquet(f"{swap}/next")
+        folders.move(spark, path, f"{swap}/previous")
+        folders.move(spark, f"{swap}/next", path)
+    else:
+        writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -9,6 +9,7 @@ from ledgerpanel.plans import builds, cohorts, ratios, reports
 from ledgerpanel.plans.series import publish_series
 from ledgerpanel.schemas import CORE_PANEL, SERIES, SchemaError
 from ledgerpanel.sources.datasets import scan_series, write_series
+from ledgerpanel.sources.parquet import is_complete, replace_parquet
 from tests.compare import assert_same_rows
 from tests.tables import EDGE_PANEL, JUN, MAR, SEP, frame
 
@@ -74,6 +75,22 @@ def test_a_rerun_replaces_the_earlier_output(spark, panel, tmp_path):
     assert_same_rows(builds.build_datasets(panel, str(tmp_path)), EXPECTED_ROWS)
 
 
+def test_replaced_output_is_kept_and_may_be_the_input_of_its_successor(spark, tmp_path):
+    first = write_series(frame(spark, [("a", MAR, 1)], SERIES), f"{tmp_path}/series")
+    second = write_series(first.withColumn("y", first.y * 2), f"{tmp_path}/series/")
+    assert_same_rows(second, [("a", MAR, 2)])
+    assert [in_file_order(kept) for kept in tmp_path.glob("_history/series/*/*")] == [[("a", MAR, 1)]]
+
+
+def test_a_failed_rerun_leaves_the_earlier_output_in_place(spark, tmp_path):
+    path = f"{tmp_path}/numbers"
+    replace_parquet(spark.range(2), path)
+    with pytest.raises(Exception, match="broken input"):
+        replace_parquet(spark.range(5).where("id < 4 or raise_error('broken input') is null"), path)
+    assert is_complete(spark, path)
+    assert_same_rows(spark.read.parquet(path), [(0,), (1,)])
+
+
 def test_a_folder_of_other_files_is_never_replaced(panel, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (tmp_path, tmp_path / "notes.txt"):
