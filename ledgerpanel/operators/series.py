@@ -50,8 +50,9 @@ def blank_nans(df: DataFrame) -> DataFrame:
 
 def widen_numbers(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Make doubles of those named columns that hold numbers of any width."""
-    numeric = [field.name for field in df.schema if field.name in names and isinstance(field.dataType, T.NumericType)]
-    return df.withColumns({name: F.col(name).cast("double") for name in numeric})
+    numeric = [field for field in df.schema if field.name in names and isinstance(field.dataType, T.NumericType)]
+    widened = {field.name: F.col(field.name).cast("double") for field in numeric if field.dataType != T.DoubleType()}
+    return df.withColumns(widened) if widened else df
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,24 +11,28 @@ from ledgerpanel.sources.panel import scan_panel
 from ledgerpanel.workspace import scratch_folder
 
 
+def table_path(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"
+
+
 def panel(spark: SparkSession, data_dir: str, **also_required: T.DataType) -> DataFrame:
-    return scan_panel(spark, f"{data_dir}/bank_panel.parquet", struct_of(*CORE_PANEL, **also_required))
+    return scan_panel(spark, table_path(data_dir, "bank_panel"), struct_of(*CORE_PANEL, **also_required))
 
 
 def raw_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/raw_filings.parquet")
+    return spark.read.parquet(table_path(data_dir, "raw_filings"))
 
 
 def downloads(spark: SparkSession, data_dir: str, table: str = "filing_archives") -> DataFrame:
-    return _checked(spark, f"{data_dir}/{table}.parquet", DOWNLOAD)
+    return _checked(spark, table_path(data_dir, table), DOWNLOAD)
 
 
 def amendments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _checked(spark, f"{data_dir}/filing_amendments.parquet", AMENDMENT)
+    return _checked(spark, table_path(data_dir, "filing_amendments"), AMENDMENT)
 
 
 def measure_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _checked(spark, f"{data_dir}/measure_series.parquet", struct_of(*SERIES, dataset=STRING))
+    return _checked(spark, table_path(data_dir, "measure_series"), struct_of(*SERIES, dataset=STRING))
 
 
 def landing_folder(spark: SparkSession, data_dir: str, table: str = "filing_archives") -> str:

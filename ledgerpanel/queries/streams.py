@@ -1,4 +1,4 @@
-"""The streaming jobs as backfills: a stored table arrives in several deliveries, with a restart between them."""
+"""The streaming jobs, each fed with a stored table in several batches."""
 
 from __future__ import annotations
 
@@ -14,7 +14,8 @@ from ledgerpanel.streaming.ingest import ArchiveIngestStream, BankLeverageStream
 def stream_ingest_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Grow the stored panel as downloads land."""
     job = ArchiveIngestStream(spark, inputs.output_folder(spark, out_dir))
-    return job.backfill(inputs.downloads(spark, data_dir)).select("archive_id", *CORE_PANEL.names)
+    stored = job.replay(inputs.downloads(spark, data_dir), inputs.table_path(data_dir, "filing_archives"))
+    return stored.select("archive_id", *CORE_PANEL.names)
 
 
 def stream_landing_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -28,19 +29,19 @@ def stream_landing_folder(spark: SparkSession, data_dir: str, out_dir: str | Non
 def stream_bank_leverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append bank leverage as raw filings arrive."""
     job = BankLeverageStream(spark, inputs.output_folder(spark, out_dir))
-    return job.backfill(inputs.raw_filings(spark, data_dir))
+    return job.replay(inputs.raw_filings(spark, data_dir), inputs.table_path(data_dir, "raw_filings"))
 
 
 def stream_holding_leverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep holding-company leverage current as its banks' filings arrive."""
     job = HoldingLeverageStream(spark, inputs.output_folder(spark, out_dir))
-    return job.backfill(inputs.panel(spark, data_dir))
+    return job.replay(inputs.panel(spark, data_dir), inputs.table_path(data_dir, "bank_panel"))
 
 
 def stream_bank_liquidity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep bank liquidity current, withholding a series while it is constant."""
     job = BankLiquidityStream(spark, inputs.output_folder(spark, out_dir))
-    return job.backfill(inputs.panel(spark, data_dir))
+    return job.replay(inputs.panel(spark, data_dir), inputs.table_path(data_dir, "bank_panel"))
 
 
 def stream_cohort_leverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,10 +49,10 @@ def stream_cohort_leverage(spark: SparkSession, data_dir: str, out_dir: str | No
     panel = inputs.panel(spark, data_dir)
     job = CohortLeverageStream(spark, inputs.output_folder(spark, out_dir))
     job.fix_cohorts(panel)
-    return job.backfill(panel)
+    return job.replay(panel, inputs.table_path(data_dir, "bank_panel"))
 
 
 def stream_latest_amendments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain the current version of every amended filing."""
     job = LatestAmendmentStream(spark, inputs.output_folder(spark, out_dir))
-    return job.backfill(inputs.amendments(spark, data_dir))
+    return job.replay(inputs.amendments(spark, data_dir), inputs.table_path(data_dir, "filing_amendments"))

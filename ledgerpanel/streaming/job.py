@@ -76,6 +76,19 @@ class StreamJob(ABC):
                 .start()
             )
 
+    def replay(self, table: DataFrame, stored_at: str, batches: int = 3) -> DataFrame:
+        """Stream a table that was read from the Parquet folder ``stored_at``, in at least so many batches.
+
+        The files are streamed where they lie. Only a table that cannot be, because it has too few files or its rows
+        are not just what the files hold, is copied by :meth:`backfill`. Either way, a stopped replay can be resumed.
+        """
+        require_schema(table, self.feed_schema, "the table to replay")
+        n_files = _plain_files(table, stored_at) if self.feed_format == "parquet" else 0
+        if n_files < batches or folders.exists(self.spark, f"{self.out_dir}/backfill"):
+            return self.backfill(table, batches)
+        self.start(stored_at, max_files=n_files // batches).awaitTermination()
+        return self.read()
+
     def backfill(self, table: DataFrame, deliveries: int = 3) -> DataFrame:
         """Stream a stored table: deal all its rows into deliveries, and run the job as each one lands.
 
@@ -109,6 +122,16 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: i
     return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 
+def _plain_files(table: DataFrame, folder: str) -> int:
+    """How many files ``table`` has, if a feed on ``folder`` gives exactly its rows, and otherwise 0."""
+    spark = table.sparkSession
+    has_partition_columns = any("=" in name for name in folders.list_names(spark, folder))
+    if has_partition_columns or not table.sameSemantics(spark.read.schema(table.schema).parquet(folder)):
+        return 0
+    n_fed = len(spark.read.schema(table.schema).options(**_FEED_OPTIONS).parquet(folder).inputFiles())
+    return n_fed if n_fed == len(table.inputFiles()) else 0
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the settings that the user has not chosen, just long enough for a starting query to copy them."""

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerpanel.plans.ratios import holding_leverage
+from ledgerpanel.queries.streams import stream_holding_leverage
 from ledgerpanel.schemas import CORE_PANEL, SERIES
 from ledgerpanel.sources.keyed_table import KeyedTable
 from ledgerpanel.streaming.amendments import LatestAmendmentStream
@@ -135,6 +136,27 @@ def test_a_stopped_backfill_goes_on_and_a_finished_one_adds_nothing(spark, out_d
     assert spark.conf.getAll == settings_before
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies_and_only_once(spark, out_dir, tmp_path):
+    panel = frame(spark, EDGE_PANEL, CORE_PANEL)
+    panel.repartition(3).write.parquet(f"{tmp_path}/bank_panel.parquet")
+    for _ in range(2):
+        stored = stream_holding_leverage(spark, str(tmp_path), out_dir)
+        assert_same_rows(stored.drop("n_rows"), holding_leverage(panel))
+        assert sum(row.n_rows for row in stored.collect()) == 12
+    assert os.path.exists(f"{out_dir}/_progress/commits/2") and not os.path.exists(f"{out_dir}/backfill")
+
+
+@pytest.mark.parametrize("difference", ["partition column", "filter", "nested folder"])
+def test_a_table_that_is_not_just_its_files_is_copied_to_be_streamed(spark, out_dir, tmp_path, monkeypatch, difference):
+    path, panel = f"{tmp_path}/panel", frame(spark, EDGE_PANEL, CORE_PANEL).repartition(3)
+    panel.write.partitionBy(["date"] if difference == "partition column" else []).parquet(path)
+    if difference == "nested folder":
+        panel.write.parquet(f"{path}/old")
+    table, job = spark.read.parquet(path), HoldingLeverageStream(spark, out_dir)
+    monkeypatch.setattr(job, "backfill", lambda *_: "copied")
+    assert job.replay(table.where("assets > 50") if difference == "filter" else table, path) == "copied"
+
+
 def test_a_watching_stream_picks_up_new_files_and_survives_compaction(spark, out_dir, tmp_path):
     job = HoldingLeverageStream(spark, out_dir)
     job.dataset = replace(job.dataset, max_changes=1)
