@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpanel.llm import decontamination, near_duplicates, pieces, quality, secret_scan
-from ledgerpanel.llm.queries import MIN_QUALITY, read_table
+from ledgerpanel.llm.queries import MIN_QUALITY, read_documents, read_table
 from ledgerpanel.session import build_session
 from ledgerpanel.workspace import scratch_folder
 
@@ -56,7 +56,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each is written to a new Parquet folder in ``out_dir`` and read back."""
     out_dir = out_dir or scratch_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}")
         docs = spark.read.parquet(f"{out_dir}/{name}")

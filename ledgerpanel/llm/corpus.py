@@ -7,9 +7,24 @@ from pyspark.sql import functions as F
 
 from ledgerpanel.llm.bloom import split_by_membership
 from ledgerpanel.operators.joins import join_lookup, salted_join
-from ledgerpanel.settings import broadcast_limit
+from ledgerpanel.settings import MIB, broadcast_limit
 from ledgerpanel.workspace import Pinned
 
+# Parquet's usual size of a row group, which a scan cannot split.
+_ROW_GROUP_BYTES = 128 * MIB
+
+
+def spread_small_table(docs: DataFrame) -> DataFrame:
+    """Deal a stored table out over the cores, a mebibyte or more to each, if its scan would leave most of them idle.
+
+    That is so for a few files that together would fit one row group. Any larger table is returned as it is.
+    """
+    n_bytes = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    n_tasks = min(docs.sparkSession.sparkContext.defaultParallelism, n_bytes // MIB)
+    if n_bytes > _ROW_GROUP_BYTES or not 0 < 2 * len(docs.inputFiles()) <= n_tasks:
+        return docs
+    return docs.repartition(n_tasks, "doc_id")
+
 
 def whole_text(column: str = "text") -> Column:
     """The text as valid UTF-8, and empty where it is null."""

@@ -16,6 +16,7 @@ from ledgerpanel.llm import (
     sharding,
     toxicity,
 )
+from ledgerpanel.llm.corpus import spread_small_table
 from ledgerpanel.llm.training import in_fold
 
 N_SHARDS = 24
@@ -27,9 +28,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for work that costs far more per text than reading it does."""
+    return spread_small_table(read_table(spark, data_dir))
+
+
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text without the long passages that an earlier document has too, and how much was cut."""
-    return passages.remove_repeated_passages(read_table(spark, data_dir))
+    return passages.remove_repeated_passages(read_documents(spark, data_dir))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +48,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return secret_scan.find_secrets(read_table(spark, data_dir)).select(
+    return secret_scan.find_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
@@ -52,7 +58,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the number of SentencePiece ids, and digests of the ids and of the text that they decode to."""
-    return pieces.round_trip(read_table(spark, data_dir)).select(
+    return pieces.round_trip(read_documents(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
@@ -62,25 +68,26 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how likely it is to be good. The labels of a fifth of the documents are held out of training."""
-    docs, held_out = read_table(spark, data_dir), in_fold(0, 5)
+    docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
     model = quality.fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return _with_decision(quality.score_quality(docs, model), held_out, MIN_QUALITY)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it overlaps a benchmark item, and how many."""
-    return decontamination.flag_contamination(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.flag_contamination(read_documents(spark, data_dir), benchmark)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its component among documents whose 4-word shingles have a Jaccard similarity of 0.8 or more."""
     scheme = near_duplicates.CoordinateMatching(shingle_words=4, threshold=0.8)
-    return near_duplicates.find_near_duplicates(read_table(spark, data_dir), scheme)
+    return near_duplicates.find_near_duplicates(read_documents(spark, data_dir), scheme)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how likely it is to be toxic. The labels of a third of the documents are held out of training."""
-    docs, held_out = read_table(spark, data_dir), in_fold(1, 3)
+    docs, held_out = read_documents(spark, data_dir), in_fold(1, 3)
     model = toxicity.fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return _with_decision(toxicity.score_toxicity(docs, model), held_out, MIN_TOXICITY)
 
@@ -97,7 +104,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its likeliest language. A quarter of the documents is held out of training."""
-    docs, held_out = read_table(spark, data_dir), in_fold(2, 4)
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 4)
     predicted = language.identify_language(docs, language.fit_language_model(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
