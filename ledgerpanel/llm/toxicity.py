@@ -14,6 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgerpanel.llm.blocks import map_blocks, split_by_bytes
@@ -26,6 +27,8 @@ from ledgerpanel.settings import MIB
 # How far the second word of a feature lies from the first: single words, bigrams, and pairs that skip one word.
 _DISTANCES = (0, 1, 2)
 _SEPARATORS = string.whitespace + string.punctuation
+# Beyond ASCII, whatever is no letter, digit or accent separates words too: curly quotes, dashes, emoji and the like.
+_OTHER_SEPARATORS = r"[^\x00-\x7f\pL\pN\pM]"
 _FILTER_BITS = 20
 # The 99.9th percentile of a likelihood-ratio statistic, for a feature that has nothing to do with the label.
 _SIGNIFICANT = 10.83
@@ -124,8 +127,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 32-bit hashes of the features of each text, repeats included, and the offsets that delimit the texts."""
-    words = split_words(texts, _SEPARATORS)
+    """The 32-bit hashes of the features of each text, repeats included, and the offsets that delimit the texts.
+
+    Neither case nor punctuation matters, in any script.
+    """
+    words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _SEPARATORS)
     owner = owners(words.offsets)
     # A pair that would reach past the end of its text repeats its first word instead.
     features = np.repeat(words.hashes[:, None], len(_DISTANCES), axis=1)
