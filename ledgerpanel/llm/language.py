@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from ledgerpanel.llm import gru
 from ledgerpanel.llm.blocks import map_blocks
 from ledgerpanel.llm.corpus import texts_of
-from ledgerpanel.llm.ragged import fixed_chunks, utf8_bytes
+from ledgerpanel.llm.ragged import byte_strings, fixed_chunks, offsets_of, run_offsets, utf8_bytes
 from ledgerpanel.llm.training import labelled_sample
 from ledgerpanel.settings import MIB
 
@@ -46,6 +46,13 @@ class LanguageModel:
             np.add.at(totals, owner[lanes], per_byte.sum(axis=0).T)
         return totals / np.maximum(np.diff(offsets), 1)[:, None]
 
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The likeliest language of each text and its probability, or ``und`` and 0 for a text without a letter."""
+        pooled = self.probabilities(texts)
+        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        names = np.where(has_letter, np.array(self.languages)[pooled.argmax(axis=1)], UNDETERMINED)
+        return names, np.where(names == UNDETERMINED, 0.0, pooled.max(axis=1).clip(0, 1))
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -79,14 +86,37 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def kernel(block: pa.RecordBatch) -> list:
-        pooled = model.probabilities(block["text"])
-        has_letter = pc.match_substring_regex(block["text"], r"\pL").to_numpy(zero_copy_only=False)
-        names = np.where(has_letter, np.array(model.languages)[pooled.argmax(axis=1)], UNDETERMINED)
-        return [block["doc_id"], names, np.where(names == UNDETERMINED, 0.0, pooled.max(axis=1).clip(0, 1))]
+        return [block["doc_id"], *model.predict(block["text"])]
 
     return map_blocks(texts_of(docs), kernel, "doc_id long, lang_pred string, score double", 2 * MIB)
 
 
+def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Where each language lies in texts that mix several: the bytes' labels are pooled by line instead of by document.
+
+    Returns ``doc_id``, ``start`` and ``end`` in code points, ``lang_pred`` and ``score`` for every run of lines in one
+    language. The spans of a text cover it without gaps, and lines without a letter are ``und``. A null or empty text
+    has no spans. Null ids, repeated rows, ties and other columns are treated as by :func:`identify_language`.
+    """
+
+    def kernel(block: pa.RecordBatch) -> list:
+        data, offsets = utf8_bytes(block["text"])
+        cuts = np.union1d(offsets, np.flatnonzero(data == ord("\n")) + 1)
+        lines = byte_strings(data, cuts).cast(pa.large_string())
+        names, scores = model.predict(lines)
+
+        first_lines = np.searchsorted(cuts, offsets)
+        bounds = np.union1d(run_offsets(names), first_lines)
+        row = np.searchsorted(first_lines, bounds[:-1], "right") - 1
+        chars = offsets_of(pc.utf8_length(lines).to_numpy())
+        start, end = (chars[line] - chars[first_lines[row]] for line in (bounds[:-1], bounds[1:]))
+        pooled = np.add.reduceat(scores * np.diff(cuts), bounds[:-1]) / np.diff(cuts[bounds])
+        return [block["doc_id"].take(row), start, end, names[bounds[:-1]], pooled]
+
+    schema = "doc_id long, start long, end long, lang_pred string, score double"
+    return map_blocks(texts_of(docs), kernel, schema, 2 * MIB)
+
+
 def _training_windows(
     texts: pa.Array, classes: np.ndarray, window: int, rng: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

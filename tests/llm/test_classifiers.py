@@ -93,6 +93,20 @@ def test_texts_without_letters_are_undetermined_and_so_is_everything_without_tra
     assert language.identify_language(documents(spark, []), untrained).collect() == []
 
 
+def test_spans_tell_where_a_text_changes_language_and_cover_odd_texts_whole(spark):
+    examples = [(1, prose(80, 0), "plain"), (2, "ééé èèè\n" * 9, "accents")]
+    model = language.fit_language_model(spark.createDataFrame(examples, ["doc_id", "text", "lang"]), steps=60)
+    parts = [(f"{prose(9, 1)}\n{prose(9, 2)}\n", "plain"), ("éè èé éé\n", "accents"), ("1 😀\n\n", "und")]
+    ends = np.cumsum([len(text) for text, _ in parts]).tolist()
+    expected = [(end - len(text), end, name) for (text, name), end in zip(parts, ends)]
+    mixed = language.language_spans(documents(spark, ["".join(text for text, _ in parts)] * 4), model)
+    assert_same_rows(mixed.drop("score"), [(doc_id, *span) for doc_id in range(4) for span in expected])
+
+    odd = language.language_spans(documents(spark, ODD_ROWS, clashing=True), model).where("score between 0 and 1")
+    assert_same_rows(odd.select("doc_id", "start", "end"), [(key, 0, len(text)) for key, text in ODD_ROWS if text])
+    assert language.language_spans(documents(spark, [None, ""]), model).collect() == []
+
+
 def test_a_sample_keeps_its_bounds_and_its_weights_restore_the_class_shares(spark):
     docs = documents(spark, [f"{n:0100}" for n in range(2000)])
     labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("rare"))
@@ -137,6 +151,12 @@ def test_skip_grams_learn_a_phrase_whose_single_words_are_harmless(spark):
     assert phrase.score > 0.9 and harmless.score < 0.1
 
 
+@pytest.mark.parametrize("dressed_up", ["“ÉPAIS”…ДУРАК—fool😀", "«Épais»\u00a0Дурак, FOOL!"])
+def test_case_and_punctuation_of_any_script_hide_no_term(dressed_up):
+    features, offsets = toxicity.hashed_features(pa.array([dressed_up, "épais дурак fool"]))
+    assert features[: offsets[1]].tolist() == features[offsets[1] :].tolist()
+
+
 def test_the_size_difference_has_the_sign_of_the_closer_dictionary_and_covers_whole_texts():
     good, bad = [prose(200, n) for n in range(40)], [prose(200, -n).upper().replace(" ", "!! ") for n in range(40)]
     dictionaries = quality.Dictionaries.build(pa.array(good[1:] + bad[1:]), np.arange(78) < 39)
