@@ -6,6 +6,7 @@ import hashlib
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -69,10 +70,19 @@ def any_data_file(spark: SparkSession, path: str) -> str | None:
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
-    """A digest of the names, sizes and modification times of the data files at the paths. Reads no data."""
-    entries = (entry for path in paths for entry in _data_files(spark, path))
-    lines = sorted(f"{entry.getPath().toString()} {entry.getLen()} {entry.getModificationTime()}" for entry in entries)
-    return hashlib.sha256("\n".join(lines).encode()).hexdigest()
+    """A digest of the names, sizes and modification times of the data files at the paths. Reads no data.
+
+    Spark lists the files and tasks hash their entries, so millions of files cost no Python call each.
+    """
+    present = [path for path in paths if next(_data_files(spark, path), None) is not None]
+    if not present:
+        return "no files"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
+    entry_hash = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    (total,) = files.coalesce(spark.sparkContext.defaultParallelism).agg(F.sum(entry_hash)).first()
+    # An empty file gives no row, so it counts by its name in the listing.
+    names = spark._jvm.org.apache.hadoop.util.StringUtils.arrayToString(files._jdf.inputFiles()).split(",")
+    return hashlib.sha256("\n".join([str(total), *sorted(names)]).encode()).hexdigest()
 
 
 def _data_files(spark: SparkSession, path: str) -> Iterator:

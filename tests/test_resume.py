@@ -1,3 +1,4 @@
+import os
 from dataclasses import replace
 
 import pyarrow as pa
@@ -5,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerpanel.plans import resume
+from ledgerpanel.sources.folders import fingerprint
 from tests.archives import filings
 from tests.compare import assert_same_rows, rows_of
 
@@ -63,3 +65,20 @@ def test_a_stage_runs_again_when_its_output_its_record_or_its_input_changes(sour
     assert run() == [1, 2, 3]
     deliver(source, first_bank=50)
     assert run() == [4, 4, 4]
+
+
+def test_a_fingerprint_notices_names_sizes_times_and_empty_files_but_no_hidden_ones(spark, tmp_path):
+    def current():
+        return fingerprint(spark, [str(tmp_path), f"{tmp_path}-absent"])
+
+    file = tmp_path / "year=2020" / "a.zip"
+    file.parent.mkdir()
+    seen = [current()]
+    for content, modified in (("x", 1), ("x", 2), ("xy", 2)):
+        file.write_text(content)
+        os.utime(file, (modified, modified))
+        seen.append(current())
+    (tmp_path / "empty.zip").touch()
+    seen.append(current())
+    (tmp_path / "_SUCCESS").write_text("done")
+    assert len(set(seen)) == 5 and current() == seen[-1]
