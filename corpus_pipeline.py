@@ -8,13 +8,19 @@ an empty one and stays null, a null id is carried along, and an empty table give
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpanel.llm import decontamination, near_duplicates, pieces, quality, secret_scan
+from ledgerpanel.llm.corpus import spread_small_table
 from ledgerpanel.llm.queries import MIN_QUALITY, read_documents, read_table
+from ledgerpanel.plans.resume import Stage, run_stages
 from ledgerpanel.session import build_session
+from ledgerpanel.sources.folders import fingerprint
+from ledgerpanel.sources.parquet import replace_parquet
 from ledgerpanel.workspace import scratch_folder
 
 
@@ -52,6 +58,9 @@ STAGES = [
     ("sentencepiece", encode),
 ]
 
+# The tables that a stage reads beside the output of the stage before it.
+_SIDE_TABLES = {"quality": ["labels"], "decontamination": ["benchmark"]}
+
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each is written to a new Parquet folder in ``out_dir`` and read back."""
@@ -63,9 +72,28 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep the stages in ``out_dir`` that are complete and whose input files are unchanged.
+
+    A stopped job goes on at the stage where it was, and a new benchmark costs no second deduplication.
+    """
+
+    def store(stage: Callable[..., DataFrame], source: str, target: str) -> None:
+        replace_parquet(stage(spark, spread_small_table(spark.read.parquet(source)), sf_dir), target)
+
+    steps, source = [], f"{sf_dir}/documents.parquet"
+    for name, stage in STAGES:
+        target = f"{out_dir}/{name}"
+        also_read = {table: fingerprint(spark, [f"{sf_dir}/{table}.parquet"]) for table in _SIDE_TABLES.get(name, [])}
+        steps.append(Stage(name, source, [target], partial(store, stage, source, target), also_read))
+        source = target
+    run_stages(spark, steps, out_dir)
+    return spark.read.parquet(source)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("out_dir", help="folder for the output of each stage")
+    parser.add_argument("out_dir", help="folder for the output of each stage; name it again to resume or update")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir, arguments.out_dir)
+    resume(build_session(), arguments.data_dir, arguments.out_dir)

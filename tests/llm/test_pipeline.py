@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +61,23 @@ def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     write_inputs(spark, tmp_path, [])
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert (result.columns, result.count()) == (["doc_id", "ids", "n_tokens"], 0)
+
+
+def test_a_restart_redoes_only_the_stages_from_a_failure_or_a_changed_table_onward(spark, tmp_path, monkeypatch):
+    names, started = [name for name, _ in corpus_pipeline.STAGES], []
+
+    def pass_through(name, spark, docs, sf_dir):
+        started.append(name)
+        assert started != names[:2], "stopped"
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(pass_through, name)) for name in names])
+    write_inputs(spark, tmp_path, CLEAN)
+    resume = partial(corpus_pipeline.resume, spark, str(tmp_path), f"{tmp_path}/out")
+    with pytest.raises(AssertionError, match="stopped"):
+        resume()
+    assert resume().count() == len(CLEAN) and started == names[:2] + names[1:]
+
+    new_item = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+    new_item.write.mode("append").parquet(f"{tmp_path}/benchmark.parquet")
+    assert resume().count() == len(CLEAN) and started == names[:2] + names[1:] + names[2:]
