@@ -6,8 +6,9 @@ import pandas as pd
 import pytest
 from pyspark import AccumulatorParam
 
-from ledgerpanel.plans.ingest import ingest_archives
+from ledgerpanel.plans.ingest import count_rejections, ingest_archives
 from ledgerpanel.settings import BATCH_BYTES, MIB
+from ledgerpanel.sources.archives import land_archives, scan_archives
 from ledgerpanel.sources.batches import ARROW_BATCH_BYTES, small_batches
 from tests.archives import filings, land, stata_bytes, zip_bytes
 from tests.compare import assert_same_rows
@@ -70,3 +71,12 @@ def test_the_session_gets_its_own_batch_limit_back_even_after_a_failure(spark, c
         assert spark.conf.get(ARROW_BATCH_BYTES) == str(MIB)
         raise InterruptedError
     assert spark.conf.get(ARROW_BATCH_BYTES, None) == own_limit
+
+
+def test_many_small_archives_are_landed_and_screened_in_small_batches(spark, largest_batch, tmp_path):
+    content = zip_bytes({"a.dta": stata_bytes(filings(400, date=20190231, name="x" * 500))}, zipfile.ZIP_STORED)
+    one_download = spark.createDataFrame([(content,)], "content binary")
+    land_archives(spark.range(300).toDF("archive_id").crossJoin(one_download).coalesce(1), str(tmp_path))
+    counts = count_rejections(scan_archives(spark, str(tmp_path)).coalesce(1))
+    assert_same_rows(counts.drop("reason"), [("record", 120_000, 300)])
+    assert 0 < largest_batch.value < MOST_BYTES
