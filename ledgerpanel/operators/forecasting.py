@@ -1,21 +1,28 @@
-"""Automatic trend and seasonal forecasts for many quarterly series, and a backtest of them."""
+"""Automatic trend and seasonal forecasts for many quarterly series, and a backtest of them.
+
+Points are shuffled once, into one row per series. Such a row is cut, fitted and compared with its hidden points where
+it lies, so neither more origins nor calibration add a sort or a join of the points.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerpanel.functions.numbers import clip
-from ledgerpanel.functions.quarters import QUARTERS_PER_YEAR, quarter_end
+from ledgerpanel.functions.quarters import quarter_end
 from ledgerpanel.operators.joins import join_lookup
 from ledgerpanel.operators.smoothing_models import select_and_forecast
-from ledgerpanel.operators.time_series import histories, hold_out, in_time, quarters_ago
+from ledgerpanel.operators.spikes import without_spikes
+from ledgerpanel.operators.time_series import histories
 from ledgerpanel.schemas import DOUBLE, LONG, STRING, struct_of
 from ledgerpanel.workspace import stage
 
@@ -23,13 +30,13 @@ INTERVAL_LEVELS = (80, 95)
 # A point this many typical steps beyond both its neighbours is taken for a reporting error.
 SPIKE_STEPS = 10
 
-# Two peaks a year apart are one season if neither is more than this many times as high as the other.
-_SEASON_FACTOR = 3
 # Fewer errors than this say too little about their own tail to calibrate an interval.
 _LEAST_REHEARSALS = 40
 # Series fitted together: enough to amortise NumPy's overhead, few enough for the states to stay in cache.
 _SERIES_PER_BLOCK = 256
-_FITTED = struct_of(n_points=LONG, model=STRING, freedom=LONG, step=LONG, quarter=LONG, mean=DOUBLE, std_error=DOUBLE)
+_DOUBLES = T.ArrayType(DOUBLE)
+_FITTED = struct_of(n_points=LONG, n_flattened=LONG, model=STRING, freedom=LONG, means=_DOUBLES, std_errors=_DOUBLES)
+_SIDES = {"lower": -1, "upper": 1}
 
 
 def auto_forecast(
@@ -50,22 +57,12 @@ def auto_forecast(
     ``calibrate_by`` widens the intervals of each such group as far as its errors on the latest known quarters demand.
     ``n_flattened`` counts the points that :func:`flatten_spikes` moved; an infinite ``spike_steps`` moves none.
     """
-    scaled = points.withColumn("y", F.when(F.lit(in_logs), F.log1p("y")).otherwise(F.col("y")))
-    if calibrate_by is None:
-        fitted = _fit(scaled, keys, horizon, spike_steps)
-    else:
-        fitted = _fit_and_calibrate(scaled, keys, horizon, spike_steps, calibrate_by)
-
-    def restored(value: Column) -> Column:
-        return clip(F.when(F.lit(in_logs), F.expm1(value)).otherwise(value), floor)
-
-    bounds = [
-        restored(F.col("mean") + sign * F.col(f"width_{level}")).alias(f"{side}_{level}")
-        for level in INTERVAL_LEVELS
-        for side, sign in (("lower", -1), ("upper", 1))
-    ]
-    described = [quarter_end("quarter").alias("ds"), "horizon", "model", "n_points", "n_flattened"]
-    return fitted.select(*keys, *described, restored(F.col("mean")).alias("forecast"), *bounds)
+    last = F.element_at("quarters", -1)
+    coming = F.transform(F.sequence(last + 1, last + horizon), lambda quarter: F.struct(quarter.alias("quarter")))
+    series = _series(points, keys, calibrate_by).withColumn("targets", coming)
+    found = _forecast(series, keys, horizon, floor, in_logs, calibrate_by, spike_steps)
+    bounds = [f"{side}_{level}" for level in INTERVAL_LEVELS for side in _SIDES]
+    return found.select(*keys, "ds", "horizon", "model", "n_points", "n_flattened", "forecast", *bounds)
 
 
 def backtest(points: DataFrame, keys: Sequence[str], by: Sequence[str], horizon: int = 8, **options) -> DataFrame:
@@ -74,26 +71,21 @@ def backtest(points: DataFrame, keys: Sequence[str], by: Sequence[str], horizon:
     This is a harsh test where series end for a reason, as a failing bank's does. ``options`` go to
     :func:`auto_forecast`.
     """
-    return _score(hold_out(points, keys, horizon), keys, by, horizon, options)
+    trials = _hide_last(_series(points, keys, options.get("calibrate_by")), horizon)
+    return _score(_forecast(trials, keys, horizon, **options), points, keys, by)
 
 
 def rolling_backtest(
     points: DataFrame, keys: Sequence[str], by: Sequence[str], horizon: int = 8, every: int = 20, **options
 ) -> DataFrame:
     """Like :func:`backtest`, but forecast from calendar dates ``every`` so many quarters apart, as a user would."""
-    quarter, origin, trial = F.col("quarter"), F.col("origin"), [*keys, "origin"]
-    origins = F.collect_list(F.when(quarter % every == every - 1, quarter)).over(Window.partitionBy(*keys))
-    marked = (
-        points.withColumn("origins", origins)
-        .select(*points.columns, F.explode("origins").alias("origin"))
-        .where(quarter <= origin + horizon)
-        .withColumn("is_test", quarter > origin)
-        .withColumn("last_known", F.max(F.when(quarter == origin, F.col("y"))).over(Window.partitionBy(*trial)))
-    )
+    origins = F.filter("quarters", lambda quarter: quarter % every == every - 1)
+    series = _series(points, keys, options.get("calibrate_by")).withColumn("origin", F.explode(origins))
+    trials = _hide_after(series, F.col("origin"), horizon)
     if options.get("calibrate_by") is not None:
         # What is known at one origin must not calibrate the forecasts from an earlier one.
         options["calibrate_by"] = [*options["calibrate_by"], "origin"]
-    return _score(marked, trial, by, horizon, options)
+    return _score(_forecast(trials, keys, horizon, **options), points, keys, by)
 
 
 def flatten_spikes(points: DataFrame, keys: Sequence[str], steps: float = SPIKE_STEPS) -> DataFrame:
@@ -102,74 +94,126 @@ def flatten_spikes(points: DataFrame, keys: Sequence[str], steps: float = SPIKE_
     A peak that recurs in the same quarter of the year before or after is a season, and stays. A lasting jump has a
     neighbour on its own level and stays too. So does the last point, which may be the start of one.
     """
-    y, excess, history = F.col("y"), F.col("excess"), in_time(keys)
-    before = F.coalesce(F.lag(y).over(history), F.lead(y, 2).over(history))
-    after = F.lead(y).over(history)
-    between_neighbours = F.when(before.isNotNull() & after.isNotNull(), _middle_of(before, y, after))
-    stands_out = F.abs(excess) > steps * F.median("step").over(Window.partitionBy(*keys))
 
-    def recurs(quarters: int) -> Column:
-        alike = F.try_divide(quarters_ago(excess, quarters, keys), excess).between(1 / _SEASON_FACTOR, _SEASON_FACTOR)
-        return alike.eqNullSafe(True)
+    def flatten(quarters: pa.Array, values: pa.Array) -> pa.Array:
+        n_points = values.value_lengths().to_numpy()
+        reported = values.flatten().to_numpy(zero_copy_only=False)
+        flattened = without_spikes(quarters.flatten().to_numpy(), reported, n_points, steps)
+        return _as_lists(flattened, n_points)
+
+    in_order = F.array_sort(F.collect_list(F.struct("*")), lambda a, b: (a["quarter"] - b["quarter"]).cast("int"))
+    values = F.arrow_udf(flatten, _DOUBLES)("points.quarter", F.col("points.y").cast(_DOUBLES))
+    series = points.groupBy(*keys).agg(in_order.alias("points")).select("points", values.alias("values"))
+    moved = F.zip_with("points", "values", lambda point, y: point.withField("y", F.coalesce(y, point["y"])))
+    return series.select(F.inline(moved))
+
+
+def _series(points: DataFrame, keys: Sequence[str], calibrate_by: Sequence[str] | None) -> DataFrame:
+    """The histories, stored if a calibration will read them too."""
+    # Lists collected before the shuffle would hold about one point each, and cost more than the points themselves.
+    series = histories(points.repartition(*keys) if keys else points, keys)
+    return series if calibrate_by is None else stage(series)
 
-    is_spike = stands_out & ~recurs(QUARTERS_PER_YEAR) & ~recurs(-QUARTERS_PER_YEAR)
-    return (
-        points.withColumns({"middle": between_neighbours, "step": F.abs(after - y)})
-        .withColumn("excess", y - F.col("middle"))
-        .withColumn("y", F.when(is_spike, F.col("middle")).otherwise(y))
-        .drop("middle", "step", "excess")
-    )
 
+def _hide_last(series: DataFrame, horizon: int) -> DataFrame:
+    return _hide_after(series, F.element_at("quarters", -1) - horizon, horizon)
 
-def _fit(points: DataFrame, keys: Sequence[str], horizon: int, spike_steps: float) -> DataFrame:
-    """Per series and coming quarter: the ``mean`` and, for each level, the ``width_<level>`` to either side of it."""
-    flattened = flatten_spikes(points.withColumn("reported", F.col("y")), keys, spike_steps)
-    n_flattened = F.count_if(F.col("y") != F.col("reported")).over(Window.partitionBy(*keys))
-    carried = [*keys, "n_flattened"]
-    series = histories(flattened.withColumn("n_flattened", n_flattened), carried)
-    series = series.withColumn("span", F.array_max("quarters") - F.array_min("quarters") + 1)
+
+def _hide_after(series: DataFrame, cut: Column, horizon: int) -> DataFrame:
+    """End histories at the quarter ``cut``, with the value ``last_known``. The next points become their ``targets``."""
+    n_known = F.col("n_known")
+    quarters, values = (F.slice(name, n_known + 1, horizon) for name in ("quarters", "values"))
+    parts = {
+        "quarters": F.slice("quarters", 1, n_known),
+        "values": F.slice("values", 1, n_known),
+        "last_known": F.element_at("values", n_known),
+        "targets": F.arrays_zip(quarters.alias("quarter"), values.alias("y")),
+    }
+    begun = series.where(F.element_at("quarters", 1) <= cut)
+    counted = begun.withColumn("n_known", F.size(F.filter("quarters", lambda quarter: quarter <= cut)))
+    return counted.withColumns(parts).drop("n_known")
+
+
+def _forecast(
+    series: DataFrame,
+    keys: Sequence[str],
+    horizon: int,
+    floor: float = -math.inf,
+    in_logs: Column | bool = False,
+    calibrate_by: Sequence[str] | None = None,
+    spike_steps: float = SPIKE_STEPS,
+) -> DataFrame:
+    """The work of :func:`auto_forecast`, for each history's ``targets``. Their fields and its other columns stay."""
+    logs = F.transform("values", lambda y: F.log1p(y))
+    scaled = series.withColumn("values", F.when(F.lit(in_logs), logs).otherwise(F.col("values")))
+    if calibrate_by is None:
+        fitted = _fit(scaled, horizon, spike_steps)
+    else:
+        fitted = _fit_and_calibrate(scaled, keys, horizon, spike_steps, calibrate_by)
+
+    def restored(value: Column) -> Column:
+        return clip(F.when(F.lit(in_logs), F.expm1(value)).otherwise(value), floor)
+
+    bounds = {
+        f"{side}_{level}": restored(F.col("mean") + sign * F.col(f"width_{level}"))
+        for level in INTERVAL_LEVELS
+        for side, sign in _SIDES.items()
+    }
+    return fitted.withColumns({"ds": quarter_end("quarter"), "forecast": restored(F.col("mean"))} | bounds)
+
+
+def _fit(series: DataFrame, horizon: int, spike_steps: float) -> DataFrame:
+    """Per target within the horizon: the ``mean`` and, for each level, the ``width_<level>`` to either side of it."""
+    last = F.element_at("quarters", -1)
+    series = series.withColumns({"last_quarter": last, "span": last - F.element_at("quarters", 1) + 1})
+    carried = [name for name in series.columns if name not in ("quarters", "values", "span")]
 
     def forecast_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             longest_first = batch.sort_by([("span", "descending")])
             for start in range(0, len(batch), _SERIES_PER_BLOCK):
-                yield _forecast_block(longest_first.slice(start, _SERIES_PER_BLOCK), carried, horizon)
+                yield _forecast_block(longest_first.slice(start, _SERIES_PER_BLOCK), carried, horizon, spike_steps)
 
-    fitted = series.mapInArrow(forecast_all, struct_of(*[series.schema[name] for name in carried], *_FITTED))
-    widths = {f"width_{level}": _t_quantile(level) * F.col("std_error") for level in INTERVAL_LEVELS}
-    return fitted.withColumns(widths | {"quarter": F.col("quarter").cast("int"), "horizon": F.col("step").cast("int")})
+    step = F.col("horizon")
+    return (
+        series.mapInArrow(forecast_all, struct_of(*[series.schema[name] for name in carried], *_FITTED))
+        .select("*", F.inline("targets"))
+        .withColumn("quarter", F.col("quarter").cast("int"))
+        .withColumn("horizon", (F.col("quarter") - F.col("last_quarter")).cast("int"))
+        .where(step <= horizon)
+        .withColumns({"mean": F.get("means", step - 1), "std_error": F.get("std_errors", step - 1)})
+        .withColumns({f"width_{level}": _t_quantile(level) * F.col("std_error") for level in INTERVAL_LEVELS})
+        .drop("targets", "means", "std_errors")
+    )
 
 
 def _fit_and_calibrate(
-    points: DataFrame, keys: Sequence[str], horizon: int, spike_steps: float, by: Sequence[str]
+    series: DataFrame, keys: Sequence[str], horizon: int, spike_steps: float, by: Sequence[str]
 ) -> DataFrame:
     """Rehearse on the latest known quarters, and stretch each width to cover its share of the errors made there."""
-    marked, pool = stage(hold_out(points, keys, horizon)), [*by, "horizon"]
-    rehearsed = _fit(marked.where(~F.col("is_test")), keys, horizon, spike_steps)
+    outcomes, pool = _identified(_fit(_hide_last(series, horizon), horizon, spike_steps), keys), [*by, "horizon"]
     error = F.abs(F.col("y") - F.col("mean"))
     stretches = [
         F.percentile_approx(F.try_divide(error, f"width_{level}"), level / 100).alias(f"stretch_{level}")
         for level in INTERVAL_LEVELS
     ]
-    outcomes = rehearsed.join(marked.where("is_test"), [*keys, "quarter"])
     pooled = outcomes.groupBy(*pool).agg(*stretches, F.count("*").alias("n")).where(F.col("n") >= _LEAST_REHEARSALS)
 
-    fitted, narrower = join_lookup(_fit(marked, keys, horizon, spike_steps), pooled, pool, "left"), F.lit(None)
+    fitted, narrower = join_lookup(_fit(series, horizon, spike_steps), pooled, pool, "left"), F.lit(None)
     for level in INTERVAL_LEVELS:
         stretched = F.col(f"width_{level}") * F.greatest(f"stretch_{level}", F.lit(1.0))
         fitted, narrower = fitted.withColumn(f"width_{level}", F.greatest(stretched, narrower)), f"width_{level}"
     return fitted
 
 
-def _score(marked: DataFrame, keys: Sequence[str], by: Sequence[str], horizon: int, options: dict) -> DataFrame:
-    """Forecast the points marked ``is_test`` from the others, and measure errors and coverage."""
-    marked = stage(marked)
-    hidden = marked.where("is_test").withColumn("ds", quarter_end("quarter"))
+def _score(forecasts: DataFrame, points: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Measure errors and coverage on hidden points. ``points`` supplies the ``by`` columns that a history lacks."""
+    if further := [name for name in by if name not in forecasts.columns]:
+        forecasts = forecasts.join(points.select(*keys, "quarter", *further), [*keys, "quarter"])
     y = F.col("y")
     covered = {level: y.between(F.col(f"lower_{level}"), F.col(f"upper_{level}")) for level in INTERVAL_LEVELS}
     return (
-        auto_forecast(marked.where(~F.col("is_test")), keys, horizon, **options)
-        .join(hidden, [*keys, "ds"])
+        _identified(forecasts, keys)
         .groupBy(*by, "horizon")
         .agg(
             F.count("*").alias("n_forecasts"),
@@ -180,32 +224,38 @@ def _score(marked: DataFrame, keys: Sequence[str], by: Sequence[str], horizon: i
     )
 
 
-def _middle_of(first: Column, second: Column, third: Column) -> Column:
-    return clip(second, F.least(first, third), F.greatest(first, third))
+def _identified(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Points without a full key need not be one series, so their errors do not count."""
+    return reduce(lambda rows, key: rows.where(F.isnotnull(key)), keys, forecasts)
 
 
-def _forecast_block(block: pa.RecordBatch, keys: Sequence[str], horizon: int) -> pa.RecordBatch:
-    """Lay ragged histories out as rows of a matrix, fit them, and return one row per series and step."""
+def _forecast_block(block: pa.RecordBatch, carried: Sequence[str], horizon: int, spike_steps: float) -> pa.RecordBatch:
+    """Flatten the spikes of ragged histories, lay them out as rows of a matrix, and fit them."""
     spans = block["span"].to_numpy()
     n_points = block["quarters"].value_lengths().to_numpy().astype("int64")
-    quarters = block["quarters"].flatten().to_numpy()
+    quarters, reported = (block[name].flatten().to_numpy() for name in ("quarters", "values"))
+    values = without_spikes(quarters, reported, n_points, spike_steps)
     owner = np.repeat(np.arange(len(block)), n_points)
     first_quarter = quarters[np.cumsum(n_points) - n_points]
     aligned = np.full((len(block), spans[0]), np.nan)
-    aligned[owner, quarters - first_quarter[owner]] = block["values"].flatten().to_numpy()
+    aligned[owner, quarters - first_quarter[owner]] = values
 
     result = select_and_forecast(aligned, spans, horizon)
-    row, step = np.divmod(np.arange(len(block) * horizon), horizon)
+    n_steps = np.full(len(block), horizon)
     fitted = {
-        "n_points": n_points[row],
-        "model": pa.array(result.model).take(row),
-        "freedom": result.freedom[row],
-        "step": step + 1,
-        "quarter": (first_quarter + spans)[row] + step,
-        "mean": result.mean.ravel(),
-        "std_error": pa.array(result.std_error.ravel(), from_pandas=True),
+        "n_points": n_points,
+        "n_flattened": np.bincount(owner[np.abs(values - reported) > 0], minlength=len(block)),
+        "model": pa.array(result.model),
+        "freedom": result.freedom,
+        "means": _as_lists(result.mean.ravel(), n_steps, nan_is_null=False),
+        "std_errors": _as_lists(result.std_error.ravel(), n_steps),
     }
-    return pa.record_batch({key: block[key].take(row) for key in keys} | fitted)
+    return pa.record_batch({name: block[name] for name in carried} | fitted)
+
+
+def _as_lists(values: np.ndarray, lengths: np.ndarray, nan_is_null: bool = True) -> pa.Array:
+    offsets = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.array(values, from_pandas=nan_is_null))
 
 
 def _t_quantile(level: int) -> Column:
