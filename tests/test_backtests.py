@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerpanel.functions.quarters import quarter_end
-from ledgerpanel.operators.forecasting import auto_forecast, flatten_spikes, rolling_backtest
+from ledgerpanel.operators.forecasting import auto_forecast, backtest, flatten_spikes, rolling_backtest
+from ledgerpanel.operators.time_series import hold_out
 from tests.compare import assert_same_rows
 from tests.event_log import execute
 from tests.tables import frame
@@ -58,3 +59,12 @@ def test_a_rolling_backtest_scores_the_forecasts_from_each_origin(walks):
 
 def test_a_rolling_backtest_needs_no_window_or_join_over_the_points(sample_dir, tmp_path):
     assert not passes_over_points("rolling_forecast_backtest", sample_dir, tmp_path)
+
+
+def test_a_backtest_scores_the_forecasts_of_the_last_quarters(walks):
+    expected = scored_by_join(hold_out(walks, ["name"], 8), ["name"], [])
+    assert_same_rows(backtest(walks, ["name"], ["season"], calibrate_by=[], **OPTIONS), expected)
+
+
+def test_a_backtest_needs_no_window_or_join_over_the_points(sample_dir, tmp_path):
+    assert not passes_over_points("forecast_backtest", sample_dir, tmp_path)
