@@ -10,6 +10,7 @@ from ledgerpanel.plans.ingest import count_rejections, ingest_archives
 from ledgerpanel.settings import BATCH_BYTES, MIB
 from ledgerpanel.sources.archives import land_archives, scan_archives
 from ledgerpanel.sources.batches import ARROW_BATCH_BYTES, small_batches
+from ledgerpanel.streaming.ingest import LandingFolderStream
 from tests.archives import filings, land, stata_bytes, zip_bytes
 from tests.compare import assert_same_rows
 
@@ -66,7 +67,9 @@ def test_a_member_with_damaged_labels_is_rejected_once_however_small_the_batches
 
 @pytest.mark.parametrize("own_limit", [None, "5000000"])
 def test_the_session_gets_its_own_batch_limit_back_even_after_a_failure(spark, configure, own_limit):
-    configure({ARROW_BATCH_BYTES: own_limit} if own_limit else {})
+    configure({ARROW_BATCH_BYTES: own_limit or "1"})
+    if own_limit is None:
+        spark.conf.unset(ARROW_BATCH_BYTES)
     with pytest.raises(InterruptedError), small_batches(spark):
         assert spark.conf.get(ARROW_BATCH_BYTES) == str(MIB)
         raise InterruptedError
@@ -80,3 +83,15 @@ def test_many_small_archives_are_landed_and_screened_in_small_batches(spark, lar
     counts = count_rejections(scan_archives(spark, str(tmp_path)).coalesce(1))
     assert_same_rows(counts.drop("reason"), [("record", 120_000, 300)])
     assert 0 < largest_batch.value < MOST_BYTES
+
+
+def test_the_landing_stream_decodes_small_and_large_members_in_small_batches(spark, largest_batch, tmp_path):
+    small = stata_bytes(filings(400, name="x" * 500))
+    archives = {1: zip_bytes({f"{number}.dta": small for number in range(50)})}
+    archives[2] = zip_bytes({"large.dta": stata_bytes(filings(50_000))})
+    job = LandingFolderStream(spark, str(tmp_path / "out"))
+    job.start(land(tmp_path / "landing", archives)).awaitTermination()
+    expected = [(1, member, row, str(row)) for member in range(1, 51) for row in range(1, 401)]
+    expected += [(2, 1, row, str(row)) for row in range(1, 50_001)]
+    assert_same_rows(job.read().select("archive_id", "member_no", "row_no", "rssdid"), expected)
+    assert 0 < largest_batch.value < MOST_BYTES
