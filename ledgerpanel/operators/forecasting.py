@@ -1,7 +1,8 @@
 """Automatic trend and seasonal forecasts for many quarterly series, and a backtest of them.
 
 Points are shuffled once, into one row per series. Such a row is cut, fitted and compared with its hidden points where
-it lies, so neither more origins nor calibration add a sort or a join of the points.
+it lies, so neither more origins nor calibration add a sort or a join of the points. Forecasts and backtests also take
+the points by year, as :func:`~ledgerpanel.operators.series.quarterly_points` can give them, and pack those faster.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from ledgerpanel.operators.smoothing_models import select_and_forecast
 from ledgerpanel.operators.spikes import without_spikes
 from ledgerpanel.operators.time_series import histories
 from ledgerpanel.schemas import DOUBLE, LONG, STRING, struct_of
+from ledgerpanel.settings import shuffle_partitions
 from ledgerpanel.workspace import stage
 
 INTERVAL_LEVELS = (80, 95)
@@ -110,8 +112,11 @@ def flatten_spikes(points: DataFrame, keys: Sequence[str], steps: float = SPIKE_
 
 def _series(points: DataFrame, keys: Sequence[str], calibrate_by: Sequence[str] | None) -> DataFrame:
     """The histories, stored if a calibration will read them too."""
+    # Every core gets the same number of partitions. A few left over would add a whole wave of tasks to each fit.
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    tasks = shuffle_partitions(points.sparkSession) // cores * cores
     # Lists collected before the shuffle would hold about one point each, and cost more than the points themselves.
-    series = histories(points.repartition(*keys) if keys else points, keys)
+    series = histories(points.repartition(tasks, *keys) if keys else points, keys)
     return series if calibrate_by is None else stage(series)
 
 
@@ -129,9 +134,11 @@ def _hide_after(series: DataFrame, cut: Column, horizon: int) -> DataFrame:
         "last_known": F.element_at("values", n_known),
         "targets": F.arrays_zip(quarters.alias("quarter"), values.alias("y")),
     }
-    begun = series.where(F.element_at("quarters", 1) <= cut)
-    counted = begun.withColumn("n_known", F.size(F.filter("quarters", lambda quarter: quarter <= cut)))
-    return counted.withColumns(parts).drop("n_known")
+    has_begun = F.element_at("quarters", 1) <= F.col("_cut")
+    count = F.when(has_begun, F.size(F.filter("quarters", lambda quarter: quarter <= F.col("_cut"))))
+    # Spark would push a plain filter below an earlier cut and compute that cut again. A generated column stops it.
+    counted = series.withColumn("_cut", cut).withColumn("n_known", F.explode(F.array(count)))
+    return counted.where(n_known > 0).withColumns(parts).drop("_cut", "n_known")
 
 
 def _forecast(

@@ -6,6 +6,7 @@ The models, their forecast variances and selection by corrected AIC follow Hyndm
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import product
 from typing import NamedTuple
 
@@ -64,6 +65,7 @@ def select_and_forecast(series: np.ndarray, spans: np.ndarray, horizon: int) ->
     return Forecasts(chosen.name.ravel(), freedom.ravel(), mean, np.sqrt(variance * growth))
 
 
+@cache
 def _candidates() -> np.recarray:
     """The first candidate repeats the last value. It stands in where a series is too short for any other."""
     rows = []

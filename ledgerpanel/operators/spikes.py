@@ -44,6 +44,8 @@ def without_spikes(quarters: np.ndarray, values: np.ndarray, n_points: np.ndarra
 
 def _medians(values: np.ndarray, owner: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Per series, the median of its values other than NaN, which sorts last."""
-    ordered = values[np.lexsort((values, owner))]
+    by_value = np.argsort(values)
+    # NumPy sorts narrow integers by counting, which makes these two sorts cheaper than one on both keys.
+    ordered = values[by_value[np.argsort(owner.astype(np.min_scalar_type(len(starts)))[by_value], kind="stable")]]
     counts = np.bincount(owner[~np.isnan(values)], minlength=len(starts))
     return ordered[starts + np.maximum(counts - 1, 0) // 2] / 2 + ordered[starts + counts // 2] / 2

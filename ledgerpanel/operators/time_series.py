@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerpanel.functions.quarters import QUARTERS_PER_YEAR, quarter_end
 
@@ -27,11 +28,26 @@ def quarters_ago(value: Column | str, quarters: int, keys: Sequence[str]) -> Col
 
 
 def histories(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per series, with its ``quarters`` and ``values`` as arrays in time order."""
+    """One row per series, with its ``quarters`` and ``values`` as arrays in time order. Points may come by year."""
+    if isinstance(points.select("y").schema[0].dataType, T.ArrayType):
+        return _histories_of_years(points, keys)
     packed = points.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("quarter", "y"))).alias("points"))
     return packed.select(*keys, F.col("points.quarter").alias("quarters"), F.col("points.y").alias("values"))
 
 
+def _histories_of_years(years: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def quarters_of(year: Column) -> Column:
+        return F.sequence(year * QUARTERS_PER_YEAR, (year + 1) * QUARTERS_PER_YEAR - 1)
+
+    # Spark sorts rows to collect them, and that is quick only if the first grouping column tells most groups apart.
+    groups = years.groupBy(F.xxhash64(*keys), *keys) if keys else years.groupBy()
+    packed = groups.agg(F.sort_array(F.collect_list(F.struct("year", "y"))).alias("years"))
+    calendar = F.flatten(F.transform("years.year", quarters_of))
+    filled = F.filter(calendar, lambda _, place: F.isnotnull(F.get("slots", place)))
+    with_gaps = packed.withColumn("slots", F.flatten("years.y"))
+    return with_gaps.select(*keys, filled.alias("quarters"), F.array_compact("slots").alias("values"))
+
+
 def hold_out(points: DataFrame, keys: Sequence[str], quarters: int) -> DataFrame:
     """Add ``is_test`` for each series' last quarters, and ``last_known``, its latest value before them."""
     whole_series = Window.partitionBy(*keys)

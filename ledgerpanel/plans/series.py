@@ -50,7 +50,8 @@ def backtest_ratio_forecasts(datasets: Mapping[str, DataFrame], horizon: int = 8
 
 
 def _points(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    return quarterly_points(stack(datasets), SERIES_KEY)
+    """Stacked only once they are aggregated, so that no observation drags its dataset's name through a shuffle."""
+    return stack({name: quarterly_points(rows, ["unique_id"], by_year=True) for name, rows in datasets.items()})
 
 
 def _ratio_options() -> dict:

@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerpanel.functions.quarters import quarter_end
+from ledgerpanel.operators import forecasting
 from ledgerpanel.operators.forecasting import auto_forecast, backtest, flatten_spikes, rolling_backtest
-from ledgerpanel.operators.time_series import hold_out
+from ledgerpanel.operators.series import quarterly_points
+from ledgerpanel.operators.time_series import histories, hold_out
+from ledgerpanel.plans.series import backtest_ratio_forecasts
 from tests.compare import assert_same_rows
 from tests.event_log import execute
 from tests.tables import frame
@@ -68,3 +71,32 @@ def test_a_backtest_scores_the_forecasts_of_the_last_quarters(walks):
 
 def test_a_backtest_needs_no_window_or_join_over_the_points(sample_dir, tmp_path):
     assert not passes_over_points("forecast_backtest", sample_dir, tmp_path)
+
+
+@pytest.fixture(scope="module")
+def observations(walks):
+    """The walks as a dataset in which each quarter also has a smaller value and several unusable ones."""
+    values = F.array("y", F.col("y") / 2, F.lit(None), F.lit(np.nan), F.lit(np.inf))
+    return walks.select("name", quarter_end("quarter"), F.explode(values)).toDF("unique_id", "ds", "y")
+
+
+@pytest.mark.parametrize("keys", [["unique_id"], []])
+def test_points_by_year_give_the_same_histories(observations, keys):
+    by_year = histories(quarterly_points(observations, keys, by_year=True), keys)
+    by_quarter = histories(quarterly_points(observations, keys), keys)
+    assert by_year.dtypes == by_quarter.dtypes
+    assert sorted(by_year.collect()) == sorted(by_quarter.collect())
+
+
+def test_ratio_series_are_packed_from_one_row_a_year_and_score_the_same(observations, monkeypatch):
+    points = quarterly_points(observations.withColumn("dataset", F.lit("bank_leverage")), ["dataset", "unique_id"])
+    expected = backtest(points, ["dataset", "unique_id"], ["dataset"], calibrate_by=["dataset"], **OPTIONS)
+    rows_packed = []
+
+    def counting(rows, keys):
+        rows_packed.append(rows.count())
+        return histories(rows, keys)
+
+    monkeypatch.setattr(forecasting, "histories", counting)
+    assert_same_rows(backtest_ratio_forecasts({"bank_leverage": observations}), expected)
+    assert rows_packed == [points.selectExpr("unique_id", "quarter div 4").distinct().count()]
