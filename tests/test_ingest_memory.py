@@ -1,5 +1,6 @@
 """How many bytes pass between Spark and Python at once. The damaged file is made up for the test."""
 
+import random
 import zipfile
 
 import pandas as pd
@@ -95,3 +96,22 @@ def test_the_landing_stream_decodes_small_and_large_members_in_small_batches(spa
     expected += [(2, 1, row, str(row)) for row in range(1, 50_001)]
     assert_same_rows(job.read().select("archive_id", "member_no", "row_no", "rssdid"), expected)
     assert 0 < largest_batch.value < MOST_BYTES
+
+
+def test_downloads_of_any_size_are_landed_byte_for_byte_in_small_batches(spark, largest_batch, tmp_path):
+    sizes = [0, 1, MIB - 1, MIB, MIB + 1, 0, 2 * MIB, 7 * MIB + 5]
+    downloads = [(number, random.Random(number).randbytes(size)) for number, size in enumerate(sizes)]
+    with_a_repeated_row = spark.createDataFrame([*downloads, downloads[-1]], "archive_id long, content binary")
+    land_archives(with_a_repeated_row.coalesce(1), str(tmp_path))
+    landed = {path.name: path.read_bytes() for path in tmp_path.iterdir()}
+    assert landed == {f"archive_{number}.zip": content for number, content in downloads}
+    assert 0 < largest_batch.value < MOST_BYTES
+
+
+def test_the_landing_stream_never_passes_a_large_download_to_python_whole(spark, largest_batch, tmp_path):
+    large = zip_bytes({"large.dta": stata_bytes(filings(12_000, name="x" * 500))}, zipfile.ZIP_STORED)
+    job = LandingFolderStream(spark, str(tmp_path))
+    stored = job.backfill(spark.createDataFrame([(1, large), (2, b"")], "archive_id long, content binary"))
+    assert_same_rows(stored.select("archive_id", "row_no", "rssdid"), [(1, row, str(row)) for row in range(1, 12_001)])
+    assert_same_rows(job.rejections().drop("reason"), [(2, 0, 0)])
+    assert 0 < largest_batch.value < MOST_BYTES < len(large)
